@@ -1,0 +1,43 @@
+"""Feed recorded messages to a streaming job in the order in which they arrived."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickstar.functions.times import EPOCH, micros_between, ntz
+from clickstar.sources.files import Folder
+from clickstar.sources.scratch import scratch_path
+from clickstar.sources.topic import MessageFiles
+from clickstar.streaming.job import StreamJob
+
+
+def arrivals(messages: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Yield one stream repeatedly, each time after the next share of the messages has arrived.
+
+    An export's files are in no particular order, but a job in which the first event wins relies
+    on one. So the messages are cut at quantiles of `kafka_ts` into up to `batches` shares, in one
+    write without a sort, and the shares enter the stream's folder one after another.
+    """
+    spark = messages.sparkSession
+    arrived = micros_between(ntz(EPOCH), F.col("kafka_ts"))
+    fractions = [share / batches for share in range(1, batches + 1)]
+    cuts = messages.agg(F.percentile_approx(arrived, fractions)).first()[0] or []
+    share = sum(((arrived > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+
+    folder = Folder(spark, scratch_path(spark, "replay"))
+    messages.withColumn("share", share).write.partitionBy("share").parquet(f"{folder.path}/waiting")
+    topic = MessageFiles(f"{folder.path}/arrived")
+    Folder(spark, topic.path).create()
+    for number in range(batches):
+        if folder.has(f"waiting/share={number}"):
+            folder.rename(f"waiting/share={number}", f"arrived/{number}")
+            yield topic.stream(spark)
+
+
+def replay(messages: DataFrame, job: StreamJob, batches: int = 2) -> None:
+    """Run a job over recorded messages. It stops after each batch and resumes from its checkpoint."""
+    for stream in arrivals(messages, batches):
+        job.catch_up(stream)
