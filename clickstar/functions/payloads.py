@@ -24,15 +24,13 @@ def payload_text(value: Column) -> Column:
 def is_json(value: Column) -> Column:
     """Whether `value` is UTF-8 text that holds exactly one standard JSON value.
 
-    Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
-    element of a list, and must be followed directly by a marker that it cannot contain: its
-    own digest.
+    Spark's parsers ignore whatever follows the first value. So the text is read once inside a
+    list and once inside an object: anything after its value breaks one of the two.
     """
     text = value.cast("string")
-    marker = F.md5(value)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
-    follower = F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1)
-    return F.coalesce(F.is_valid_utf8(text) & (follower == marker), F.lit(False))
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = _parse(F.concat(F.lit('{"value":'), text, F.lit("}")), {}, _STANDARD_JSON)
+    return F.is_valid_utf8(text) & in_list.eqNullSafe(1) & in_object["fault"].isNull()
 
 
 def decode_event(text: Column, fields: Collection[str]) -> Column:
@@ -69,24 +67,23 @@ def last_value(members: Column, name: str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def member_types(text: Column) -> Column:
-    """List (`field_name`, `json_type`) for the top level of a JSON object; null for other values.
+def tagged_members(text: Column) -> Column:
+    """The top-level (`key`, `value`) entries of a JSON object, as text; null for other values.
 
-    Reading members as text would make `"7"` and `7` look alike, so every string token, names
-    included, first gets a one-letter tag.
+    As text, `"7"` and `7` would look alike. So every string, names included, is tagged with a
+    leading letter, which `untagged` removes and `json_type` reads.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-    entries = _let(F.from_json(tagged, "map<string,string>", _STANDARD_JSON), last_entries)
-    return F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _type_of_tagged(entry["value"]).alias("json_type"),
-        ),
-    )
+    return _let(F.from_json(tagged, "map<string,string>", _STANDARD_JSON), last_entries)
+
+
+def untagged(string: Column) -> Column:
+    """A name or string value from `tagged_members` as it was written."""
+    return F.substr(string, F.lit(2))
 
 
-def _type_of_tagged(value: Column) -> Column:
+def json_type(value: Column) -> Column:
+    """The JSON type of a value from `tagged_members`. An integer has no fraction or exponent."""
     return (
         F.when(value.isNull(), "null")
         .when(value.startswith("s"), "string")
@@ -103,10 +100,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _parse(text: Column, types: Mapping[str, str]) -> Column:
+def _parse(
+    text: Column, types: Mapping[str, str], options: Mapping[str, str] | None = None
+) -> Column:
+    """Read an object into a struct of `types` and `fault`, which is set if anything went wrong."""
     # Passing an option also stops Spark from pruning unused fields, whose types must be checked.
     schema = ddl({**types, "fault": "string"})
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": "fault"})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": "fault", **(options or {})})
 
 
 def _diagnose(loose: Column, text: Column) -> Column:

@@ -72,3 +72,25 @@ def volume_anomalies(
         .withColumn("spread", F.median(F.abs(excess)).over(same_hour))
         .withColumn("verdict", verdict)
     )
+
+
+def alert_episodes(history: DataFrame) -> DataFrame:
+    """Merge consecutive failed runs of a `flow_history` into episodes, one alert each.
+
+    `recovered_at` is the next run that passed, or null if the episode is still going on.
+    """
+    # The history has one row per run, so this window is as long as the schedule.
+    from_here_on = Window.orderBy(F.desc("run_at"))
+    next_pass = F.min(F.when(F.col("passed"), F.col("run_at"))).over(from_here_on)
+    return (
+        history.withColumn("recovered_at", next_pass)
+        .where(~F.col("passed"))
+        .groupBy("recovered_at")
+        .agg(
+            F.min("run_at").alias("first_failed_at"),
+            F.count("*").alias("failed_runs"),
+            F.count_if(F.col("recent_rows") == 0).alias("silent_runs"),
+            F.max("ingest_lag_minutes").alias("worst_lag_minutes"),
+            F.max("bad_records").alias("most_bad_records"),
+        )
+    )

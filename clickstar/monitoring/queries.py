@@ -33,6 +33,11 @@ def flow_history(
     return flow.flow_history(warehouse.table(FACT), warehouse.table(DEAD_LETTERS), schedule)
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's stretches of failed flow checks, to see how often the limits would alert."""
+    return incidents.alert_episodes(flow_history(spark, folder))
+
+
 def ingest_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The times when loading stopped for over 15 minutes, and the views that each delayed."""
     return incidents.outages(snapshot.table(spark, folder, FACT))
@@ -56,6 +61,11 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return topic.offset_gaps(snapshot.messages(spark, folder))
 
 
+def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly the partitions are loaded, and which sender weighs most in each."""
+    return topic.partition_load(snapshot.messages(spark, folder))
+
+
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The valid and bad messages of each 30-second trigger, with a warning where any is bad."""
     return topic.trigger_counts(snapshot.messages(spark, folder))

@@ -80,3 +80,24 @@ def trigger_counts(messages: DataFrame, trigger_seconds: int = 30) -> DataFrame:
         )
         .withColumn("warning", F.col("bad_records") > 0)
     )
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes, and the key that sends most of them.
+
+    The key picks the partition, so one crawler can make one consumer fall behind the others.
+    """
+    key, size = F.col("kafka_key"), F.coalesce(F.length("kafka_value"), F.lit(0))
+    busiest = F.min(F.when(key.isNotNull(), F.struct(-F.col("messages"), key, "messages")))
+    return (
+        messages.groupBy("kafka_partition", key)
+        .agg(F.count("*").alias("messages"), F.sum(size).alias("bytes"))
+        .groupBy("kafka_partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.count(key).alias("senders"),
+            busiest["kafka_key"].alias("busiest_key"),
+            (busiest["messages"] / F.sum("messages")).alias("busiest_share"),
+        )
+    )

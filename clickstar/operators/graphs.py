@@ -76,7 +76,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     small = fits_broadcast(nodes)
 
     pool_id = F.lit(None).cast(nodes.schema["node"].dataType)
-    held = nodes.sparkSession.range(1).select(pool_id.alias("node"), F.lit(1.0).alias("amount"))
+    start = nodes.sparkSession.range(1, numPartitions=1)
+    held = start.select(pool_id.alias("node"), F.lit(1.0).alias("amount"))
     for iteration in range(1, iterations + 1):
         senders = F.broadcast(held) if small else held
         held = (

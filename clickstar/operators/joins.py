@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD_SETTING = "spark.clickstar.rowsPerShard"
-_DEFAULT_ROWS_PER_SHARD = 20_000
+_DEFAULT_ROWS_PER_SHARD = 5_000
+_SHARDS_PER_TASK = 8
 # Bounds the broadcast list of keys to split. Any other key holds under 0.01% of the rows.
 _MOST_SPLIT_KEYS = 10_000
 
@@ -33,7 +34,8 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
     """Left-join several tables, each on its own columns of `rows`.
 
     A small table is broadcast. Few rows pick their part out of a large table as it is scanned,
-    and that part is broadcast. Otherwise both sides are shuffled, with hot keys split up.
+    and that part is broadcast. Otherwise both sides are shuffled, with hot keys split up by a
+    hash of the whole row. So `rows` should hold no unused columns and no masses of exact copies.
     """
     joined = rows
     for table, key in tables:
@@ -81,8 +83,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def _hot_keys(keys: DataFrame) -> DataFrame:
     """The most frequent keys, null included, with the number of shards that each needs."""
     on = keys.columns
-    shard_size = int(keys.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, None) or 0)
-    shards = F.ceil(F.count("*") / (shard_size or _DEFAULT_ROWS_PER_SHARD))
+    conf = keys.sparkSession.conf
+    shard_size = int(conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
+    enough = _SHARDS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
+    shards = F.least(F.ceil(F.count("*") / shard_size), F.lit(enough))
     hot = keys.groupBy(*on).agg(shards.alias("_shards")).where(F.col("_shards") > 1)
     return _as_other(hot.orderBy(F.desc("_shards"), *on).limit(_MOST_SPLIT_KEYS), on)
 

@@ -22,7 +22,7 @@ from clickstar.plans.raw_landing import HOURLY_CAP, RawWriter, transfer
 from clickstar.plans.recovery import backfill, replay_dead_letters, replay_outcomes
 from clickstar.plans.repair import SET_ASIDE, repair_fact
 from clickstar.plans.retention import Archival, ArchivalError
-from clickstar.plans.star_load import StarLoader, insert_facts, load_backlog
+from clickstar.plans.star_load import StarLoader, added_views, insert_first_views, load_backlog
 from clickstar.quality.profiles import column_profile
 from clickstar.quality.suite import run_suite
 from clickstar.schemas import (
@@ -39,6 +39,7 @@ from clickstar.schemas import (
     NUMBERED_DIMENSIONS,
     RAW,
     RAW_ARCHIVE,
+    SURROGATE_KEYS,
     WAREHOUSE_TABLES,
     TableSpec,
 )
@@ -47,7 +48,6 @@ from clickstar.sources.snapshot import MONTH_END
 from clickstar.sources.tables import Table
 from clickstar.sources.warehouse import Warehouse
 
-_SURROGATE_KEYS = [spec.key for spec in NUMBERED_DIMENSIONS]
 _WEEK_AFTER_MONTH = MONTH_END + timedelta(days=7)
 
 
@@ -111,13 +111,16 @@ def merge_dim_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's five keys in the stored dimensions, and how many members are still missing."""
+    natural_keys = (name for spec in NUMBERED_DIMENSIONS for name in spec.natural_key)
     events = enriched_events(snapshot.messages(spark, folder))
-    keyed = with_dimension_keys(events, snapshot.warehouse(spark, folder))
+    keyed = with_dimension_keys(
+        events.select(*MESSAGE_KEY, "view_id", *natural_keys), snapshot.warehouse(spark, folder)
+    )
     unresolved = sum(
         (F.concat(*spec.natural_key).isNotNull() & F.col(spec.key).isNull()).cast("int")
         for spec in NUMBERED_DIMENSIONS
     )
-    return keyed.select(*MESSAGE_KEY, "view_id", *_SURROGATE_KEYS, unresolved.alias("unresolved"))
+    return keyed.select(*MESSAGE_KEY, "view_id", *SURROGATE_KEYS, unresolved.alias("unresolved"))
 
 
 def fact_insert_if_absent(
@@ -126,10 +129,10 @@ def fact_insert_if_absent(
     """The fact after two batches and a replay of the second. Dimensions are left out."""
     fact = snapshot.clone(spark, folder, [FACT]).table(FACT)
     events = enriched_events(with_topic_origin(snapshot.messages(spark, folder)))
-    unkeyed = events.withColumns({key: F.lit(None) for key in _SURROGATE_KEYS})
+    unkeyed = events.withColumns({key: F.lit(None) for key in SURROGATE_KEYS})
     is_early = F.col("ingested_at") < ntz(split_at)
     for batch in (is_early, ~is_early, ~is_early):
-        insert_facts(fact, unkeyed.where(batch))
+        insert_first_views(fact, unkeyed.where(batch))
     return _with_is_new(fact).select(
         "view_id", "time_stamp", "ip_address", "current_url", "collection", "ingested_at", "is_new"
     )
@@ -225,22 +228,6 @@ def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(FACT)
 
 
-def added_views(warehouse: Warehouse) -> DataFrame:
-    """The facts that loads have written, with their members in place of their surrogate keys."""
-    facts = warehouse.table(FACT).written()
-    return with_dimension_attributes(facts, warehouse).select(
-        *(name for name in FACT.columns if name not in _SURROGATE_KEYS),
-        "product_id",
-        "store_id",
-        "domain",
-        "country_code",
-        "browser",
-        "os",
-        "device_type",
-        "referrer_domain",
-    )
-
-
 def _merged_dimension(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     dimension = snapshot.clone(spark, folder, [spec]).table(spec)
     merge_dimension(dimension, enriched_events(with_topic_origin(snapshot.messages(spark, folder))))

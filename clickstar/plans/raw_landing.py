@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.events.parsing import json_messages
 from clickstar.functions.times import ntz, utc_now
 from clickstar.monitoring.topic import saved_positions
 from clickstar.operators.joins import absent
-from clickstar.operators.ranking import greatest_key, with_new_keys
+from clickstar.operators.ranking import greatest_key
 from clickstar.schemas import MESSAGE_KEY
 from clickstar.sources.literals import literal_rows
 from clickstar.sources.tables import Table
-from clickstar.sources.topic import MessageSource, position_in
+from clickstar.sources.topic import MessageSource, by_partition
 
 logger = logging.getLogger(__name__)
 
@@ -24,37 +26,66 @@ TRANSFER_GROUP = "raw-transfer"
 HOURLY_CAP = 1_000
 
 
+class OffsetRange(NamedTuple):
+    """The offsets that a batch spans in one partition, and when the first of them arrived."""
+
+    partition: int
+    first: int
+    last: int
+    earliest: datetime
+
+
+def offset_ranges(messages: DataFrame) -> list[OffsetRange]:
+    """One range for each partition that has a message."""
+    spans = messages.groupBy("kafka_partition").agg(
+        F.min("kafka_offset"), F.max("kafka_offset"), F.min("kafka_ts")
+    )
+    return sorted(OffsetRange(*row) for row in spans.collect())
+
+
 class RawWriter:
     """Appends to a raw table, with ids that neither it nor its archive has used."""
 
     def __init__(self, raw: Table, archive: Table):
         self.raw = raw.create()
         self.archive = archive.create()
-        self._last_id: int | None = None
-
-    def land(self, messages: DataFrame, run_number: int, earliest: datetime | None) -> int:
-        """Append the JSON messages that were not landed before, and return how many.
-
-        `earliest` is their least `kafka_ts`; rows from days before it are not searched.
-        """
-        landed = self.raw.since(earliest).select(*MESSAGE_KEY)
-        archived = self.archive.since(earliest).select(*MESSAGE_KEY)
-        new = json_messages(absent(messages, landed.union(archived), MESSAGE_KEY)).withColumns(
-            {"transferred_at": F.col("kafka_ts"), "run_number": F.lit(run_number)}
-        )
-        # The stored ids are scanned once. A failed write forgets the last id, as it may be stale.
-        last_id, self._last_id = self._last_id, None
-        if last_id is None:
-            used = self.raw.read().select("id").union(self.archive.read().select("id"))
-            last_id = used.agg(F.max("id")).first()[0] or 0
-
-        ids = Observation()
-        numbered = with_new_keys(new, "id", F.lit(last_id), MESSAGE_KEY)
-        count = self.raw.append(numbered.observe(ids, F.max("id").alias("last")))
-        self._last_id = ids.get["last"] if count else last_id
+        used = raw.read().select("id").union(archive.read().select("id"))
+        self._next_id = (used.agg(F.max("id")).first()[0] or 0) + 1
+
+    def land(self, messages: DataFrame, ranges: Sequence[OffsetRange], run_number: int) -> int:
+        """Append the JSON messages within `ranges` that were not landed before; return how many."""
+        count = 0
+        if ranges:
+            offset = F.col("kafka_offset")
+            inside = offset.between(
+                by_partition({span.partition: span.first for span in ranges}),
+                by_partition({span.partition: span.last for span in ranges}),
+            )
+            new = messages.where(inside)
+            landed = self._landed_since(min(span.earliest for span in ranges)).where(inside)
+            if not landed.isEmpty():
+                new = absent(new, landed, MESSAGE_KEY)
+            added = {
+                "id": offset + by_partition(self._reserve_ids(ranges)),
+                "transferred_at": F.col("kafka_ts"),
+                "run_number": F.lit(run_number),
+            }
+            count = self.raw.append(json_messages(new).withColumns(added))
         logger.info("Run %d landed %d messages in %s", run_number, count, self.raw.spec.name)
         return count
 
+    def _landed_since(self, moment: datetime) -> DataFrame:
+        kept, archived = (table.since(moment) for table in (self.raw, self.archive))
+        return kept.select(*MESSAGE_KEY).union(archived.select(*MESSAGE_KEY))
+
+    def _reserve_ids(self, ranges: Sequence[OffsetRange]) -> dict[int, int]:
+        """Give each range a block of ids, as what to add to its offsets. This needs no shuffle."""
+        shifts = {}
+        for span in ranges:
+            shifts[span.partition] = self._next_id - span.first
+            self._next_id += span.last - span.first + 1
+        return shifts
+
 
 def transfer(
     source: MessageSource,
@@ -74,27 +105,17 @@ def transfer(
     """
     if cap is not None and cap < 1:
         raise ValueError("The cap must be at least 1")
-    log = commits.create().read()
-    own = saved_positions(log.where(F.col("consumer_group") == group))
-    # Here and below, one row is collected for each partition of the topic.
-    starts = {row["kafka_partition"]: row["next_offset"] for row in own.collect()}
+    own = saved_positions(commits.create().read().where(F.col("consumer_group") == group))
+    starts = dict(own.select("kafka_partition", "next_offset").collect())
     unread = source.read(commits.spark, starts)
     if cap is not None:
         unread = _up_to_cap(unread, cap)
 
     # A live topic grows between two reads, so the end of this run is fixed before it lands rows.
-    ranges = (
-        unread.groupBy("kafka_partition")
-        .agg((F.max("kafka_offset") + 1).alias("end"), F.min("kafka_ts").alias("earliest"))
-        .collect()
-    )
-    if not ranges:
-        logger.info("Run %d found no unread message", run_number)
-        return 0
-    ends = {row["kafka_partition"]: row["end"] for row in ranges}
-    batch = unread.where(F.col("kafka_offset") < position_in(ends))
-    count = writer.land(batch, run_number, min(row["earliest"] for row in ranges))
-    _save_positions(commits, group, ends)
+    ranges = offset_ranges(unread)
+    count = writer.land(unread, ranges, run_number)
+    if ranges:
+        _save_positions(commits, group, ranges)
     return count
 
 
@@ -109,9 +130,15 @@ def _up_to_cap(messages: DataFrame, cap: int) -> DataFrame:
     return messages.where((offset < last[0]) | ((offset == last[0]) & (partition <= last[1])))
 
 
-def _save_positions(commits: Table, group: str, positions: dict[int, int]) -> None:
+def _save_positions(commits: Table, group: str, ranges: Sequence[OffsetRange]) -> None:
     rows = literal_rows(
-        commits.spark, positions.items(), {"kafka_partition": "bigint", "next_offset": "bigint"}
-    ).withColumns({"consumer_group": F.lit(group), "committed_at": ntz(utc_now())})
-    last_commit = greatest_key(commits.read(), "commit_id")
-    commits.append(with_new_keys(rows, "commit_id", last_commit, ["kafka_partition"]))
+        commits.spark,
+        ((number, span.partition, span.last + 1) for number, span in enumerate(ranges, start=1)),
+        dict.fromkeys(("number", "kafka_partition", "next_offset"), "bigint"),
+    )
+    details = {
+        "commit_id": F.col("number") + greatest_key(commits.read(), "commit_id"),
+        "consumer_group": F.lit(group),
+        "committed_at": ntz(utc_now()),
+    }
+    commits.append(rows.withColumns(details))

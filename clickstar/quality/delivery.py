@@ -44,13 +44,12 @@ def reconcile(messages: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy(F.when(is_valid(), F.col("id")).alias("view_id"), *cell)
         .agg(F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
     )
-    loaded = fact.select("view_id").distinct().withColumn("is_loaded", F.lit(True))
     is_bad, is_loaded = F.col("view_id").isNull(), F.col("is_loaded").isNotNull()
     is_new = ~is_bad & ~is_loaded
     pending = F.count_if(is_new & (F.col("arrival") == F.col("first_arrival")))
     return (
         sightings.withColumn("first_arrival", F.min("arrival").over(Window.partitionBy("view_id")))
-        .join(loaded, "view_id", "left")
+        .join(_loaded_ids(fact), "view_id", "left")
         .groupBy(*cell)
         .agg(
             F.sum("copies").alias("messages"),
@@ -75,3 +74,30 @@ def lateness_by_store(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.max(delay).alias("max_delay_seconds"))
         .withColumn("share", share_within("events", "store_id"))
     )
+
+
+def raw_coverage(raw: DataFrame, fact: DataFrame, retention_days: int) -> DataFrame:
+    """For each day of the raw table, the events that the star lacks and when they leave the table.
+
+    This sizes a backfill before it is run. An id that was landed on several days counts on each.
+    """
+    transfer_day = F.to_date("transferred_at").alias("transfer_day")
+    landed = (
+        route_messages(raw.select(transfer_day, F.col("raw_data").alias("kafka_value")))
+        .groupBy("transfer_day", F.when(is_valid(), F.col("id")).alias("view_id"))
+        .agg(F.count("*").alias("copies"))
+    )
+    return (
+        landed.join(_loaded_ids(fact), "view_id", "left")
+        .groupBy("transfer_day", F.date_add("transfer_day", retention_days).alias("expires_on"))
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            sum_if(F.col("view_id").isNull(), "copies").alias("invalid_rows"),
+            F.count("view_id").alias("events"),
+            (F.count("view_id") - F.count("is_loaded")).alias("missing_from_star"),
+        )
+    )
+
+
+def _loaded_ids(fact: DataFrame) -> DataFrame:
+    return fact.select("view_id").distinct().withColumn("is_loaded", F.lit(True))

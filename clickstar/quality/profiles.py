@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from clickstar.events.parsing import route_messages
 from clickstar.functions.numbers import sum_if
-from clickstar.functions.payloads import is_json, member_types
-from clickstar.functions.times import date_key
+from clickstar.functions.payloads import is_json, json_type, tagged_members, untagged
+from clickstar.functions.times import date_key, seconds_since
 from clickstar.functions.urls import country_of, domain_of
-from clickstar.operators.joins import lookup_each, union_all
+from clickstar.operators.joins import lookup, lookup_each, union_all
 from clickstar.schemas import EVENT_FIELDS, TableSpec
 
 _JSON_TYPES = {"string": "string", "bigint": "integer", "boolean": "boolean", "array": "array"}
+# Time zones run from UTC-12 to UTC+14.
+_ZONE_MINUTES = (-12 * 60, 14 * 60)
 
 
 def column_profile(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -49,8 +51,10 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     )
     as_declared = F.col("json_type").isin(F.lit("null"), F.col("declared_type"))
     return (
-        raw.select("transferred_at", F.inline(F.when(is_json(text), member_types(text))))
-        .groupBy("field_name", "json_type")
+        raw.select("transferred_at", F.inline(F.when(is_json(text), tagged_members(text))))
+        .groupBy(
+            untagged(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type")
+        )
         .agg(
             F.count("*").alias("documents"),
             F.min("transferred_at").alias("first_seen"),
@@ -105,3 +109,32 @@ def fact_consistency(fact: DataFrame, locations: DataFrame, referrers: DataFrame
             *(sum_if(~agrees, "count").alias(name) for name, agrees in agreements.items()),
         )
     )
+
+
+def clock_offsets(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Compare each store's two event clocks: the shopper's wall clock and the epoch stamp.
+
+    Their difference, to the nearest quarter hour, should be a time zone. `usual_offset_minutes`
+    is the store's most common one, and `wrong_clocks` counts views that fit no zone on earth.
+    """
+    difference = seconds_since(F.col("time_stamp"), F.col("event_ts"))
+    minutes = F.floor(difference / 900 + 0.5) * 15
+    offset, views = F.col("offset"), F.col("count")
+    usual = F.min(F.when(offset.isNotNull(), F.struct(-views, offset, views)))
+    zones = (
+        fact.dropna(subset=["event_ts", "time_stamp"])
+        .groupBy("store_key", F.when(minutes.between(*_ZONE_MINUTES), minutes).alias("offset"))
+        .count()
+    )
+    return (
+        lookup(zones, stores, ["store_key"])
+        .groupBy("store_id", offset)
+        .agg(F.sum(views).alias("count"))
+        .groupBy("store_id")
+        .agg(
+            F.sum(views).alias("views"),
+            usual["offset"].alias("usual_offset_minutes"),
+            F.coalesce(usual["count"], F.lit(0)).alias("in_usual_zone"),
+            sum_if(offset.isNull(), "count").alias("wrong_clocks"),
+        )
+    )

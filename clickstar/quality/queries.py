@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.functions.times import TimeGrid
+from clickstar.plans.retention import RETENTION_DAYS
 from clickstar.quality import constraints, delivery, profiles, suite
 from clickstar.quality.checks import Check, run_checks
 from clickstar.schemas import (
@@ -120,5 +121,16 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.lateness_by_store(snapshot.messages(spark, folder))
 
 
+def clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's usual time zone, and how many of its views come from a wrong clock."""
+    return profiles.clock_offsets(*snapshot.tables(spark, folder, FACT, DIM_STORE))
+
+
+def raw_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """By transfer day, the raw events that the star lacks and the day on which they expire."""
+    return delivery.raw_coverage(*snapshot.tables(spark, folder, RAW, FACT), RETENTION_DAYS)
+
+
 def _by_spec(spark: SparkSession, folder: str, specs: Iterable[TableSpec]) -> constraints.Tables:
-    return {spec: snapshot.table(spark, folder, spec) for spec in specs}
+    warehouse = snapshot.warehouse(spark, folder)
+    return {spec: warehouse.read(spec) for spec in specs}

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from clickstar.functions.numbers import percentage
 from clickstar.functions.times import TimeGrid, ntz
 from clickstar.monitoring.schedule import runs_of, seen_by_runs
-from clickstar.operators.joins import lookup
 from clickstar.quality.checks import Expectation, measure, verdicts
 from clickstar.schemas import DEAD_LETTERS, FACT
 from clickstar.sources.warehouse import Warehouse
@@ -103,7 +102,7 @@ def quality_by_sender(
 ) -> DataFrame:
     """The suite's measures for each store and tracker version, to find who sends faulty events."""
     return (
-        lookup(fact, stores, ["store_key"])
+        fact.join(stores, "store_key", "left")
         .groupBy("store_id", "api_version")
         .agg(
             F.count("*").alias("views"),

@@ -169,10 +169,10 @@ CONSUMER_COMMITS = TableSpec(
 )
 
 
-def archive_of(source: TableSpec) -> TableSpec:
+def archive_of(source: TableSpec, name: str | None = None) -> TableSpec:
     """Declare the archive of a table: its columns plus the time each row was copied."""
     return TableSpec(
-        f"{source.name}_archive",
+        name or f"{source.name}_archive",
         {**source.columns, "archived_at": "timestamp_ntz"},
         stamp="archived_at",
         day="archive_day",
@@ -184,6 +184,7 @@ RAW_ARCHIVE = archive_of(RAW)
 
 # The date key is computed from an event; the other five are numbered and must be looked up.
 NUMBERED_DIMENSIONS = (DIM_DEVICE, DIM_PRODUCT, DIM_STORE, DIM_LOCATION, DIM_REFERRER)
+SURROGATE_KEYS = tuple(dimension.key for dimension in NUMBERED_DIMENSIONS)
 DIMENSIONS = (DIM_DATE, *NUMBERED_DIMENSIONS)
 STAR_TABLES = (FACT, *DIMENSIONS, DEAD_LETTERS)
 WAREHOUSE_TABLES = (*STAR_TABLES, RAW, RAW_ARCHIVE)

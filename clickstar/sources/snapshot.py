@@ -1,7 +1,8 @@
 """Snapshots: the topic and the warehouse exported as one `<name>.parquet` each.
 
 The `queries` module of each package runs that package's jobs against a snapshot. Jobs that
-write do so in scratch space, so a snapshot is never changed.
+write do so in scratch space, so a snapshot is never changed. Queries that only read warehouse
+tables accept a working warehouse in its place.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.schemas import STAR_TABLES, TableSpec, ddl
+from clickstar.schemas import FACT, STAR_TABLES, TableSpec
 from clickstar.sources.scratch import scratch_path
 from clickstar.sources.topic import MessageFiles
 from clickstar.sources.warehouse import Warehouse
@@ -31,19 +32,20 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return topic(folder).read(spark)
 
 
-def table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The rows of one exported table."""
-    return spark.read.schema(ddl(spec.columns)).parquet(f"{folder}/{spec.name}.parquet")
+def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The tables in `folder` for reading, be it a snapshot or the root of a working warehouse."""
+    working = Warehouse(spark, root=folder)
+    return working if working.table(FACT).exists() else Warehouse(spark, None, snapshot=folder)
 
 
-def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
-    """The rows of several exported tables, in the order given."""
-    return [table(spark, folder, spec) for spec in specs]
+def table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The rows of one table."""
+    return warehouse(spark, folder).read(spec)
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The exported warehouse, read-only."""
-    return Warehouse(spark, root=None, snapshot=folder)
+def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
+    """The rows of several tables, in the order given."""
+    return list(map(warehouse(spark, folder).read, specs))
 
 
 def clone(spark: SparkSession, folder: str, specs: Iterable[TableSpec] = STAR_TABLES) -> Warehouse:

@@ -6,14 +6,14 @@ much as a metastore moves a partition's location. Readers therefore never see ha
 replacement, a job may rewrite a table from its own rows, and no job deletes data:
 `Table.retired_folders` lists what storage housekeeping may drop.
 
-A table has one writer at a time.
+A table has one appending job at a time. One replacement, of other days, may run beside it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from functools import cached_property
@@ -28,6 +28,10 @@ from clickstar.sources.files import Folder
 _SCHEMA_FILE = "_schema.json"
 _POINTER_FOLDER = "_versions"
 _VERSION = "version"
+# How Spark names the folder of a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+DayFilter = Callable[[date | None], bool]
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,13 @@ class Table:
         self.path = path
         self.base = base
 
+    def exists(self) -> bool:
+        return self._folder.has(_SCHEMA_FILE)
+
     def create(self) -> Table:
         """Create the table if it is missing. An existing one is checked, never altered."""
         declared = json.dumps(dict(self.spec.columns))
-        if not self._folder.has(_SCHEMA_FILE):
+        if not self.exists():
             self._folder.write_text(_SCHEMA_FILE, declared)
         elif (found := self._folder.read_text(_SCHEMA_FILE)) != declared:
             raise ValueError(f"{self.path} is not a {self.spec.name} table; it holds {found}")
@@ -72,39 +79,50 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, with the declared columns."""
-        return self.scan().select(*self.spec.columns)
+        return self.scan().select(*self.spec.columns) if self.path else self._read_base()
+
+    def scan(self, days: DayFilter | None = None) -> DataFrame:
+        """The rows as they are now, with the lineage and day columns too.
 
-    def scan(self) -> DataFrame:
-        """The rows as they are now, with the lineage and day columns too."""
+        The folders of days that `days` turns down are not even listed. It is a way to save work,
+        not a filter: inherited rows of such days still appear.
+        """
         if self.path is None:
             return self.inherited()
-        return self.written().union(self.inherited()) if self.base else self.written()
+        return self.written(days).union(self.inherited()) if self.base else self.written(days)
 
     def since(self, moment: datetime | None) -> DataFrame:
         """The rows without a stamp and those from the day of `moment` on; all if it is None."""
         if moment is None:
             return self.scan()
-        day = F.col(self.spec.day)
-        return self.scan().where(day.isNull() | (day >= moment.date()))
+        first, column = moment.date(), F.col(self.spec.day)
+        rows = self.scan(lambda day: day is None or day >= first)
+        return rows.where(column.isNull() | (column >= first))
 
     def after(self, moment: datetime) -> DataFrame:
-        """The rows stamped strictly after `moment`. Folders of earlier days are not read."""
-        return self.since(moment).where(F.col(self.spec.stamp) > ntz(moment))
+        """The rows stamped strictly after `moment`."""
+        rows = self.scan(lambda day: day is not None and day >= moment.date())
+        return rows.where(F.col(self.spec.stamp) > ntz(moment))
 
     def before(self, moment: datetime) -> DataFrame:
-        """The rows stamped strictly before `moment`. Folders of later days are not read."""
-        day, stamp = F.col(self.spec.day), F.col(self.spec.stamp)
-        return self.scan().where((day <= moment.date()) & (stamp < ntz(moment)))
+        """The rows stamped strictly before `moment`."""
+        rows = self.scan(lambda day: day is not None and day <= moment.date())
+        return rows.where(F.col(self.spec.stamp) < ntz(moment))
 
     def inherited(self) -> DataFrame:
         """The rows that a clone started with."""
-        return self._conform(self.spark.read.schema(ddl(self.spec.columns)).parquet(self.base))
+        return self._conform(self._read_base())
 
-    def written(self) -> DataFrame:
+    def written(self, days: DayFilter | None = None) -> DataFrame:
         """The rows in the table's own folder: for a clone, those added since it was made."""
-        schema = ddl({**self._stored_columns, _VERSION: "string"})
+        # The pointer is read before the files are listed, so all that it names is complete.
         current = self._pointer().version_of(self.spec.day)
-        files = self.spark.read.schema(schema).parquet(self.path)
+        paths = [self.path]
+        if days is not None:
+            names = self._folder.glob(f"{self.spec.day}=*")
+            paths = [f"{self.path}/{name}" for name in names if days(_day_of(name))]
+        schema = ddl({**self._stored_columns, _VERSION: "string"})
+        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return files.where(F.col(_VERSION) == current).drop(_VERSION)
 
     def append(self, rows: DataFrame) -> int:
@@ -155,6 +173,9 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [self.spec.day, _VERSION] if self.spec.day else [_VERSION]
 
+    def _read_base(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.spec.columns)).parquet(self.base)
+
     def _pointer(self) -> _Pointer:
         names = self._folder.glob(f"{_POINTER_FOLDER}/*.json")
         return _Pointer(**json.loads(self._folder.read_text(names[-1]))) if names else _Pointer()
@@ -180,3 +201,9 @@ class Table:
         rows = rows.withColumn(_VERSION, version).observe(seen, F.count("*").alias("rows"))
         rows.write.mode("append").partitionBy(*self._partition_columns).parquet(self.path)
         return seen.get["rows"]
+
+
+def _day_of(name: str) -> date | None:
+    """The day in a name that starts with `<column>=<day>`."""
+    text = name.partition("/")[0].partition("=")[2]
+    return None if text == _NO_DAY else date.fromisoformat(text)

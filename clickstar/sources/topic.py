@@ -134,16 +134,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def position_in(positions: Mapping[int, int]) -> Column:
-    """The offset that `positions` holds for a message's partition, or null."""
-    offsets = F.from_json(F.lit(json.dumps(dict(positions))), "map<string,bigint>")
-    return offsets[F.col("kafka_partition").cast("string")]
+def by_partition(numbers: Mapping[int, int]) -> Column:
+    """The number that is given for a message's partition, or null."""
+    table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return table.cast("map<bigint,bigint>")[F.col("kafka_partition")]
 
 
 def _unread(messages: DataFrame, positions: Mapping[int, int] | None) -> DataFrame:
     if not positions:
         return messages
-    return messages.where(F.coalesce(F.col("kafka_offset") >= position_in(positions), F.lit(True)))
+    return messages.where(F.coalesce(F.col("kafka_offset") >= by_partition(positions), F.lit(True)))
 
 
 def _quoted(text: str) -> str:

@@ -39,10 +39,10 @@ class EventLog:
         slotted = events.withColumn("slot", slot_of()).withColumn("slot_at", _slot_time())
         self.table.append(slotted.select(*self.table.spec.columns).distinct())
 
-    def within(self, slots: DataFrame) -> DataFrame:
-        """The events that agree with a row of `slots`. Only the folders of those slots are read."""
-        days = [day for (day,) in slots.select(F.to_date(_slot_time())).distinct().collect()]
-        return matching(self.table.scan().where(F.col("event_day").isin(days)), slots)
+    def around(self, slots: DataFrame) -> DataFrame:
+        """The events of the days in which the given rows' `slot` values lie."""
+        days = {day for (day,) in slots.select(F.to_date(_slot_time())).distinct().collect()}
+        return self.table.scan(lambda day: day in days)
 
 
 class DeviceSessions(StreamJob):
@@ -96,12 +96,14 @@ class DeviceSessions(StreamJob):
         covered = F.explode(F.sequence(slot_of("first_stamp"), slot_of("last_stamp")))
         slots = spans.select(*self.table.key, covered.alias("slot")).distinct()
         return (
-            slots.join(self.log.within(slots.drop("session_start")), ["device_id", "slot"])
+            slots.join(self.log.around(slots), ["device_id", "slot"])
+            .groupBy(*self.table.key, "id")
+            .agg(F.max("time_stamp").alias("time_stamp"), F.bool_or("adds").alias("adds"))
             .groupBy(*self.table.key)
             .agg(
                 F.max("time_stamp").alias("session_end"),
-                F.count_distinct("id").alias("events"),
-                F.count_distinct(F.when(F.col("adds"), F.col("id"))).alias("cart_adds"),
+                F.count("*").alias("events"),
+                F.count_if("adds").alias("cart_adds"),
             )
         )
 
@@ -152,7 +154,7 @@ class CartMatches(StreamJob):
     def _match(self, moments: DataFrame) -> DataFrame:
         stamp, slot = F.col("time_stamp"), F.col("slot")
         searched = moments.select(*self.SUBJECT, F.explode(F.array(slot - 1, slot)).alias("slot"))
-        views = self.views.within(searched).select(*self.SUBJECT, stamp, "id")
+        views = matching(self.views.around(searched), searched).select(*self.SUBJECT, stamp, "id")
         return as_of_join(moments, views, self.SUBJECT, "time_stamp", IDLE_SECONDS).select(
             *self.SUBJECT,
             stamp,

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.times import ntz
 from clickstar.operators.joins import union_all
-from clickstar.plans.queries import added_views
 from clickstar.plans.raw_landing import RawWriter
-from clickstar.plans.star_load import Stage, StarLoader
+from clickstar.plans.star_load import Stage, StarLoader, added_views
 from clickstar.schemas import DEAD_LETTERS, FACT, MESSAGE_KEY, RAW, RAW_ARCHIVE, STAR_TABLES
 from clickstar.sources import snapshot
 from clickstar.sources.scratch import scratch_path
