@@ -170,7 +170,7 @@ def last_touch(
 def entries(fact: DataFrame) -> DataFrame:
     """Follow each page view's referrers back to the page through which the visitor entered.
 
-    A view's parent is the visitor's latest earlier view of the referring page in the last half hour.
+    A view's parent is the visitor's latest view of the referring page in the half hour before.
     """
     page_views = materialize(
         timed_views(fact)
@@ -186,7 +186,8 @@ def entries(fact: DataFrame) -> DataFrame:
     matched = as_of_join(
         children, parents, ["ip_address", "page"], "time_stamp", IDLE_SECONDS, strictly_before=True
     )
-    links = materialize(matched.select("node", F.col("match.node").alias("parent")).dropna(), "links")
+    parent = F.col("match.node").alias("parent")
+    links = materialize(matched.select("node", parent).dropna(), "links")
 
     starts = page_views.select("node", "time_stamp", "current_url", "referrer").toDF(
         "root", "entry_stamp", "entry_url", "entry_referrer"

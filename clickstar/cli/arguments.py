@@ -62,7 +62,15 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.freshness, _warehouse, _as_of, _fail)
     _limits(sub, FRESHNESS_LIMITS)
     stamped = [name for name, spec in commands.TABLES.items() if spec.stamp]
-    sub.add_argument("--tables", nargs="+", choices=stamped, default=[FACT.name, RAW.name])
+    sub.add_argument("--tables", nargs="*", choices=stamped, default=[FACT.name, RAW.name])
+    sub.add_argument(
+        "--also",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FOLDER", "STAMP"),
+        help="any other Parquet table and its time column",
+    )
 
     sub = command(commands.archive, _warehouse, _raw_table, _as_of)
     sub.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
@@ -108,12 +116,12 @@ def _source(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="read a Kafka topic")
     where.add_argument("--messages", metavar="FOLDER", help="read messages from Parquet files")
+    parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="in messages")
     parser.add_argument("--files-per-batch", type=int, help="bounds a micro-batch of --messages")
     kafka = parser.add_argument_group(
         "Kafka", f"The login comes from {commands.KAFKA_USER} and {commands.KAFKA_PASSWORD}."
     )
     kafka.add_argument("--topic", default=KafkaTopic.topic)
-    kafka.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="in messages")
     kafka.add_argument("--security-protocol", default=KafkaTopic.security_protocol)
     kafka.add_argument("--sasl-mechanism", default=KafkaTopic.sasl_mechanism)
     kafka.add_argument("--partitions", type=int, help="lets a transfer seek to its positions")
@@ -130,6 +138,11 @@ def _trigger(parser: ArgumentParser) -> None:
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
     when.add_argument("--catch-up", action="store_true", help="stop when nothing is left to read")
+    when.add_argument(
+        "--replay",
+        action="store_true",
+        help="feed an unordered export in arrival order, about --batch-size messages at a time",
+    )
 
 
 def _utc_time(text: str) -> datetime:

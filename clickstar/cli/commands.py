@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from argparse import Namespace
 from collections.abc import Mapping
@@ -44,6 +45,7 @@ from clickstar.sources.topic import KafkaTopic, MessageFiles, MessageSource
 from clickstar.sources.warehouse import Warehouse
 from clickstar.streaming import aggregates, ingest, journeys
 from clickstar.streaming.job import StreamJob
+from clickstar.streaming.replay import replay
 
 # Secrets come from the environment, since a command line is visible to other users.
 KAFKA_USER, KAFKA_PASSWORD = "KAFKA_SASL_USERNAME", "KAFKA_SASL_PASSWORD"
@@ -132,8 +134,13 @@ def flow(spark: SparkSession, options: Namespace) -> None:
 
 def freshness(spark: SparkSession, options: Namespace) -> None:
     """Check that output tables got rows recently."""
-    tables = _chosen_tables(spark, options)
-    _judge(options, monitors.freshness(tables, options.as_of, _limits(options)))
+    settings = (options.as_of, _limits(options))
+    own = [monitors.table_freshness(table, *settings) for table in _chosen_tables(spark, options)]
+    others = [
+        monitors.freshness(path, spark.read.parquet(path), stamp, *settings)
+        for path, stamp in options.also
+    ]
+    _judge(options, *own, *others)
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
@@ -209,11 +216,14 @@ def _loader(spark: SparkSession, options: Namespace) -> StarLoader:
 
 
 def _run_stream(spark: SparkSession, job: StreamJob, options: Namespace) -> None:
-    messages = _source(options).stream(spark)
-    if options.catch_up:
-        job.catch_up(messages)
+    source = _source(options)
+    if options.replay:
+        messages = source.read(spark)
+        replay(messages, job, batches=math.ceil(messages.count() / options.batch_size))
+    elif options.catch_up:
+        job.catch_up(source.stream(spark))
     else:
-        job.start(messages, options.trigger_seconds).awaitTermination()
+        job.start(source.stream(spark), options.trigger_seconds).awaitTermination()
 
 
 def _raw_tables(spark: SparkSession, options: Namespace) -> tuple[Table, Table]:

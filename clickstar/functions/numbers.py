@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Divide and round down without passing through a double, which holds only 53 bits."""
+    """The floor of a quotient, without passing through a double, which holds only 53 bits."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 

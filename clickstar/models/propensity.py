@@ -22,7 +22,7 @@ _PRIOR_PRECISION = 8.0
 
 
 def session_openings(fact: DataFrame) -> DataFrame:
-    """Each session with the `FEATURES` of its first second, and whether it added to the cart later."""
+    """Each session's `FEATURES` in its first second, and whether a cart addition followed."""
     stamp = F.col("time_stamp")
     views = timed_views(fact).withColumn(
         "utm_source", F.lower(query_parameter(F.col("current_url"), "utm_source"))

@@ -36,7 +36,9 @@ def segment_visitors(fact: DataFrame, segments: int = 5, attempts: int = 6) -> D
     are one weighted point. K-means finds only a local optimum, so the best of several is kept.
     """
     visitors = materialize(visitor_measures(fact), "visitor-measures")
-    points, size = materialize_and_count(visitors.groupBy(*MEASURES).count(), "visitor-points")
+    alike = visitors.groupBy(*MEASURES).count()
+    # Seeds draw their first centres by position, so a fixed order makes a run repeatable.
+    points, size = materialize_and_count(alike.sortWithinPartitions(*MEASURES), "visitor-points")
     if not size:
         return visitors.withColumn("segment", F.lit(0))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -36,8 +35,9 @@ def flow_report(
     fact: Table, dead_letters: Table, as_of: datetime, limits: FlowLimits = FLOW_LIMITS
 ) -> DataFrame:
     """One row with the fact's throughput, lag and rate, the bad records, and their verdicts."""
-    bad_records = dead_letters.after(as_of - limits.window).select(F.count("*")).scalar()
-    figures = _activity(fact, as_of, limits).select(
+    start = as_of - limits.window
+    bad_records = dead_letters.after(start).select(F.count("*")).scalar()
+    figures = _activity(_latest_rows(fact, start), fact.spec.stamp, start).select(
         "recent_rows", _lag(ntz(as_of)), _rate(limits), bad_records.alias("bad_records")
     )
     verdicts = _verdicts(limits)
@@ -45,16 +45,23 @@ def flow_report(
 
 
 def freshness(
-    tables: Iterable[Table], as_of: datetime, limits: FlowLimits = FRESHNESS_LIMITS
+    name: str, rows: DataFrame, stamp: str, as_of: datetime, limits: FlowLimits = FRESHNESS_LIMITS
 ) -> DataFrame:
-    """One row per table, which says whether it got rows recently by its own stamp column."""
+    """One row that says whether any output got rows recently, by its time column `stamp`."""
     verdicts = _verdicts(limits)
-    return union_all(
-        _activity(table, as_of, limits).select(
-            F.lit(table.spec.name).alias("table_name"), "*", _lag(ntz(as_of))
-        )
-        for table in tables
-    ).withColumn("passed", verdicts["throughput_ok"] & verdicts["lag_ok"])
+    return (
+        _activity(rows, stamp, as_of - limits.window)
+        .select(F.lit(name).alias("table_name"), "*", _lag(ntz(as_of)))
+        .withColumn("passed", verdicts["throughput_ok"] & verdicts["lag_ok"])
+    )
+
+
+def table_freshness(
+    table: Table, as_of: datetime, limits: FlowLimits = FRESHNESS_LIMITS
+) -> DataFrame:
+    """The `freshness` of a warehouse table, from its latest day folders alone if they suffice."""
+    rows = _latest_rows(table, as_of - limits.window)
+    return freshness(table.spec.name, rows, table.spec.stamp, as_of, limits)
 
 
 def flow_history(
@@ -95,14 +102,15 @@ def flow_history(
     )
 
 
-def _activity(table: Table, as_of: datetime, limits: FlowLimits) -> DataFrame:
-    """The table's `recent_rows` and `latest_at`. Only a silent table is read beyond the window."""
-    stamp, start = F.col(table.spec.stamp), as_of - limits.window
+def _latest_rows(table: Table, start: datetime) -> DataFrame:
+    """The rows after `start`. Only a table that has none is searched whole for its last row."""
     recent = table.after(start)
-    rows = table.read() if recent.isEmpty() else recent
-    return rows.agg(
-        F.count_if(stamp > ntz(start)).alias("recent_rows"), F.max(stamp).alias("latest_at")
-    )
+    return table.read() if recent.isEmpty() else recent
+
+
+def _activity(rows: DataFrame, stamp: str, start: datetime) -> DataFrame:
+    recent_rows = F.count_if(F.col(stamp) > ntz(start))
+    return rows.agg(recent_rows.alias("recent_rows"), F.max(stamp).alias("latest_at"))
 
 
 def _lag(now: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.functions.times import TimeGrid
 from clickstar.monitoring import flow, incidents, topic
+from clickstar.operators.joins import union_all
 from clickstar.schemas import CONSUMER_COMMITS, DEAD_LETTERS, FACT, RAW
 from clickstar.sources import snapshot
 from clickstar.sources.snapshot import MONTH_END, MONTH_START
@@ -21,7 +22,8 @@ def data_flow_report(spark: SparkSession, folder: str, as_of: datetime = MONTH_E
 
 def output_freshness(spark: SparkSession, folder: str, as_of: datetime = MONTH_END) -> DataFrame:
     """Whether the fact and the raw table got rows recently."""
-    return flow.freshness(map(snapshot.warehouse(spark, folder).table, (FACT, RAW)), as_of)
+    warehouse = snapshot.warehouse(spark, folder)
+    return union_all(flow.table_freshness(warehouse.table(spec), as_of) for spec in (FACT, RAW))
 
 
 def flow_history(

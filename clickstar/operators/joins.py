@@ -16,13 +16,14 @@ _SHARDS_PER_TASK = 8
 _MOST_SPLIT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark puts the rows' size within the session's broadcast threshold.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: measured for files and filled caches, else derived."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    The size is measured for files and filled caches, and estimated from those otherwise.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def take_over(
     read_stored: Callable[[TableSpec], DataFrame],
     specs: Iterable[TableSpec] = WAREHOUSE_TABLES,
 ) -> dict[str, int]:
-    """Create missing tables and copy the stored rows, unchanged, into those that are empty.
+    """Create missing tables and copy the stored rows, unchanged, into those never written.
 
     A table appears filled all at once and is left alone from then on, so this is safe to repeat.
     Returns the number of rows copied into each table.
@@ -25,6 +25,6 @@ def take_over(
 
     def fill(spec: TableSpec) -> int:
         table = warehouse.table(spec).create()
-        return table.replace(read_stored(spec)) if table.read().isEmpty() else 0
+        return table.replace(read_stored(spec)) if table.is_untouched() else 0
 
     return concurrently(warehouse.spark, {spec.name: partial(fill, spec) for spec in specs})

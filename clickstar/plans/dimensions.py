@@ -22,8 +22,8 @@ def members(events: DataFrame, dimension: TableSpec) -> DataFrame:
     attributes = [name for name in dimension.columns if name not in (dimension.key, *natural_key)]
     if not attributes:
         return named.select(*natural_key).distinct()
-    firsts = first_per_key(named.select(*natural_key, *attributes, "arrival"), natural_key, "arrival")
-    return firsts.drop("arrival")
+    sightings = named.select(*natural_key, *attributes, "arrival")
+    return first_per_key(sightings, natural_key, "arrival").drop("arrival")
 
 
 def merge_dimension(table: Table, events: DataFrame) -> int:
@@ -37,17 +37,12 @@ def merge_dimension(table: Table, events: DataFrame) -> int:
 
 def with_dimension_keys(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the five surrogate keys; a null or unknown natural key gives a null one."""
-    # Files do not enforce unique natural keys, and a repeated one must not double events.
-    return lookup_each(
-        events,
-        (
-            (
-                warehouse.read(spec).groupBy(*spec.natural_key).agg(F.min(spec.key).alias(spec.key)),
-                spec.natural_key,
-            )
-            for spec in NUMBERED_DIMENSIONS
-        ),
-    )
+
+    def keys(spec: TableSpec) -> DataFrame:
+        # Files do not enforce unique natural keys, and a repeated one must not double events.
+        return warehouse.read(spec).groupBy(*spec.natural_key).agg(F.min(spec.key).alias(spec.key))
+
+    return lookup_each(events, ((keys(spec), spec.natural_key) for spec in NUMBERED_DIMENSIONS))
 
 
 def with_dimension_attributes(facts: DataFrame, warehouse: Warehouse) -> DataFrame:

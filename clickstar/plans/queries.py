@@ -46,7 +46,6 @@ from clickstar.schemas import (
 from clickstar.sources import snapshot
 from clickstar.sources.snapshot import MONTH_END
 from clickstar.sources.tables import Table
-from clickstar.sources.warehouse import Warehouse
 
 _WEEK_AFTER_MONTH = MONTH_END + timedelta(days=7)
 

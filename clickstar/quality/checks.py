@@ -97,10 +97,15 @@ def verdicts(measurements: Iterable[DataFrame]) -> DataFrame:
 
 
 def require_passed(report: DataFrame | Iterable[Row]) -> None:
-    """Raise `CheckFailed`, showing the first row of a report whose `passed` is false."""
+    """Raise `CheckFailed` for the first row of a report whose `passed` is false.
+
+    The message gives the row's figures and, where it has several verdicts, the broken limits.
+    """
     if isinstance(report, DataFrame):
         report = report.where(~F.col("passed")).take(1)
     for row in report:
-        figures = row.asDict()
-        if not figures.pop("passed"):
-            raise CheckFailed(", ".join(f"{name}={value}" for name, value in figures.items()))
+        cells = row.asDict()
+        if not cells.pop("passed"):
+            broken = [name.removesuffix("_ok") for name, cell in cells.items() if cell is False]
+            figures = [f"{name}={cell}" for name, cell in cells.items() if type(cell) is not bool]
+            raise CheckFailed(", ".join([*(f"{name} limit broken" for name in broken), *figures]))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +22,7 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_until_exit(self, prefix: str) -> str:
         """Make a subfolder with an unused name that goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         made = self._child(name)
@@ -28,6 +30,17 @@ class Folder:
         self._fs.deleteOnExit(made)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with an unused name, and remove that subfolder after the block."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        made = self._child(name)
+        self._fs.mkdirs(made)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(made, True)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,12 @@ from clickstar.sources.files import Folder
 
 SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself in each shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name an unused place inside the shared folder that `spark.checkpoint.dir` points to.
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one that `spark.checkpoint.dir` names.
 
     It lasts until the application ends. Only a local session may leave the setting unset.
     """
@@ -26,7 +27,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SETTING} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return f"{_application_folder(context, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    owner = (context.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared.rstrip("/")).create_until_exit("clickstar")
+    return _own_folders[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name an unused place under `scratch_root`."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,8 +57,3 @@ def materialize_and_count(
     count = F.count("*") if where is None else F.count_if(where)
     stored = materialize(rows.observe(seen, count.alias("rows")), purpose)
     return stored, seen.get["rows"]
-
-
-@cache
-def _application_folder(context: SparkContext, shared: str) -> str:
-    return Folder(SparkSession(context), shared.rstrip("/")).create_temporary("clickstar")

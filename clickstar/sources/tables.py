@@ -68,6 +68,10 @@ class Table:
     def exists(self) -> bool:
         return self._folder.has(_SCHEMA_FILE)
 
+    def is_untouched(self) -> bool:
+        """Whether the table is empty and has always been, as opposed to emptied by a purge."""
+        return self._pointer().number == 0 and self.read().isEmpty()
+
     def create(self) -> Table:
         """Create the table if it is missing. An existing one is checked, never altered."""
         declared = json.dumps(dict(self.spec.columns))

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import EPOCH, MICROSECOND, ntz
+from clickstar.operators.joins import estimated_bytes
 from clickstar.schemas import MESSAGE_COLUMNS, MESSAGE_KEY, ddl
 
 DEFAULT_BATCH_SIZE = 10_000
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Kafka's stand-in for a partition's earliest retained offset.
 _EARLIEST = -2
 _LOGIN_MODULES = {
@@ -112,7 +114,7 @@ class MessageFiles:
         messages = _unread(reader.parquet(self.path, recursiveFileLookup=True), positions)
         # Payloads compress tenfold and are slow to parse, so a few splits must not idle cores.
         cores = spark.sparkContext.defaultParallelism
-        if 2 * messages.rdd.getNumPartitions() <= cores:
+        if estimated_bytes(messages) <= cores / 2 * _SMALLEST_SPLIT_BYTES:
             return messages.repartition(cores, *MESSAGE_KEY)
         return messages
 

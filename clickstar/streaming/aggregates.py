@@ -36,7 +36,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 class FlowWindows(StreamJob):
     """Valid and bad messages in sliding windows of arrival time, judged by the flow limits."""
 
-    output_mode = "update"
+    aggregates = True
 
     def __init__(
         self,
@@ -83,7 +83,7 @@ class FlowWindows(StreamJob):
 class DeviceProfiles(StreamJob):
     """One profile per device. Each field comes from the newest event that has it, by event time."""
 
-    output_mode = "update"
+    aggregates = True
     FIELDS = ("store_id", "product_id", "resolution")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -125,7 +125,7 @@ class DeviceProfiles(StreamJob):
 class HourlyStoreViews(StreamJob):
     """Exact distinct views, visitors and purchases per store and local hour."""
 
-    output_mode = "update"
+    aggregates = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(f"{folder}/checkpoint")
@@ -158,7 +158,7 @@ class HourlyStoreViews(StreamJob):
 class TopProducts(StreamJob):
     """A board of each shop country's most viewed products, counting each event id once."""
 
-    output_mode = "update"
+    aggregates = True
 
     def __init__(self, spark: SparkSession, folder: str, places: int = 10):
         super().__init__(f"{folder}/checkpoint")

@@ -5,24 +5,34 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+from clickstar.session import temporary_settings
 
 TRIGGER_SECONDS = 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State is kept without a time limit, so it must be able to outgrow the executors' memory.
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
+# A stream runs with these unless its session has chosen otherwise.
+_DEFAULTS = {
+    # State is kept without a time limit, so it must be able to outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 class StreamJob(ABC):
-    """Consumes a stream of messages. An error stops it; the next start repeats that batch."""
+    """Consumes a stream of messages. An error stops it; the next start repeats that batch.
+
+    Attributes:
+        aggregates: Whether `transform` keeps state and emits the rows that a batch changed.
+        state_partitions: How many parts that state has; by default the session's shuffle
+            partitions. The first start fixes the number for the life of the checkpoint.
+    """
 
-    output_mode = "append"
+    aggregates = False
+    state_partitions: int | None = None
 
     def __init__(self, checkpoint: str):
         self.checkpoint = checkpoint
@@ -44,20 +54,17 @@ class StreamJob(ABC):
         self._start(messages, availableNow=True).awaitTermination()
 
     def _start(self, messages: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer: DataStreamWriter = (
+        spark = messages.sparkSession
+        writer = (
             self.transform(messages)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.aggregates else "append")
             .foreachBatch(self.write)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        # A query copies the session's settings as it starts. The caller's own choices win.
-        conf = messages.sparkSession.conf
-        defaults = {key: value for key, value in _STATE_ON_DISK.items() if not conf.get(key, None)}
-        for key, value in defaults.items():
-            conf.set(key, value)
-        try:
+        settings = {name: spark.conf.get(name, value) for name, value in _DEFAULTS.items()}
+        if self.aggregates and self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts.
+        with temporary_settings(spark, settings):
             return writer.start()
-        finally:
-            for key in defaults:
-                conf.unset(key)

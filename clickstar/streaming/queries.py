@@ -87,7 +87,8 @@ def stream_raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.empty_warehouse(spark)
     writer = RawWriter(warehouse.table(RAW), warehouse.table(RAW_ARCHIVE))
     replay(snapshot.messages(spark, folder), RawLanding(writer, scratch_path(spark, "checkpoint")))
-    return writer.raw.scan().select(*MESSAGE_KEY, "raw_data", "transferred_at", "transfer_day", "id")
+    landed = writer.raw.scan()
+    return landed.select(*MESSAGE_KEY, "raw_data", "transferred_at", "transfer_day", "id")
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import EPOCH, micros_between, ntz
 from clickstar.sources.files import Folder
-from clickstar.sources.scratch import scratch_path
+from clickstar.sources.scratch import scratch_root
 from clickstar.sources.topic import MessageFiles
 from clickstar.streaming.job import StreamJob
 
@@ -22,22 +22,30 @@ def arrivals(messages: DataFrame, batches: int) -> Iterator[DataFrame]:
     write without a sort, and the shares enter the stream's folder one after another.
     """
     spark = messages.sparkSession
-    arrived = micros_between(ntz(EPOCH), F.col("kafka_ts"))
-    fractions = [share / batches for share in range(1, batches + 1)]
-    cuts = messages.agg(F.percentile_approx(arrived, fractions)).first()[0] or []
-    share = sum(((arrived > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    messages.withColumn("share", share).write.partitionBy("share").parquet(f"{folder.path}/waiting")
-    topic = MessageFiles(f"{folder.path}/arrived")
-    Folder(spark, topic.path).create()
-    for number in range(batches):
-        if folder.has(f"waiting/share={number}"):
-            folder.rename(f"waiting/share={number}", f"arrived/{number}")
-            yield topic.stream(spark)
+    with Folder(spark, scratch_root(spark)).temporary("replay") as path:
+        shared_out = messages.withColumn("share", _share_by_arrival(messages, batches))
+        shared_out.write.partitionBy("share").parquet(f"{path}/waiting")
+        folder, topic = Folder(spark, path), MessageFiles(f"{path}/arrived")
+        Folder(spark, topic.path).create()
+        for number in range(batches):
+            if folder.has(f"waiting/share={number}"):
+                folder.rename(f"waiting/share={number}", f"arrived/{number}")
+                yield topic.stream(spark)
 
 
 def replay(messages: DataFrame, job: StreamJob, batches: int = 2) -> None:
-    """Run a job over recorded messages. It stops after each batch and resumes from its checkpoint."""
+    """Run a job over recorded messages. After each batch it stops and resumes."""
     for stream in arrivals(messages, batches):
+        # Spark cannot merge small state partitions, and each costs a commit in every batch.
+        cores = stream.sparkSession.sparkContext.defaultParallelism
+        job.state_partitions = job.state_partitions or cores
         job.catch_up(stream)
+
+
+def _share_by_arrival(messages: DataFrame, batches: int) -> Column:
+    if batches <= 1:
+        return F.lit(0)
+    arrived = micros_between(ntz(EPOCH), F.col("kafka_ts"))
+    fractions = [share / batches for share in range(1, batches)]
+    cuts = messages.agg(F.percentile_approx(arrived, fractions, 100 * batches)).first()[0]
+    return F.size(F.filter(F.lit(cuts or [0]), lambda cut: arrived > cut))

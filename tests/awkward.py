@@ -14,7 +14,7 @@ MONTH_END = datetime(2025, 3, 1)
 HOLD_OUT_STAMP = 1_740_182_400
 
 ADDRESSES = ["crawler"] * 4 + ["10.0.0.1", "10.0.0.2", "10.0.0.3", "::1", "", " ", None]
-PRODUCTS = ["", "1", "01", "1 ", "2", "3", "A", "a", "\uff5e", "\U0001f48d", *map(str, range(4, 12))]
+PRODUCTS = ["", "1", "01", "1 ", "2", "3", "A", "a", "\uff5e", "\U0001f48d", *"456789xy"]
 COLLECTIONS = ["product_view", "cart_add", "checkout", "purchase"] * 3 + ["", "Purchase", None]
 URLS = [
     "https://www.shop.fr/rings/1",
@@ -31,6 +31,7 @@ URLS = [
 ]
 DOMAINS = ["shop.fr", "shop.co.uk", "", "a.example", "B.example", "c.example", "d", "e", "\u00e9"]
 AGENTS = ["Android Chrome/1", "Android Mobile Firefox/2", "iPad Mobile Safari/3", "?", "", None]
+ACCOUNTS = ["", None, None, None, " U{}@x ", "u{}@x", "\u00c9{}", "\tu{}"]
 LOCAL_TIMES = [
     "2025-03-09 02:30:00",
     "2025-03-01 00:00:00",
@@ -154,9 +155,9 @@ def _event(dice):
         "show_recommendation": dice.choice([True, False, None]),
         "current_url": dice.choice(URLS),
         "referrer_url": dice.choice(URLS),
-        "email_address": dice.choice(["", None, None, None, " U{}@x ", "u{}@x", "\u00c9{}", "\tu{}"]),
+        "email_address": dice.choice(ACCOUNTS),
         "collection": dice.choice(COLLECTIONS),
-        "product_id": dice.choice([1, "1", "1", None, dice.choice(PRODUCTS), dice.choice(PRODUCTS)]),
+        "product_id": dice.choice([1, "1", "1", None, *dice.choices(PRODUCTS, k=2)]),
         "option": dice.choice(OPTIONS),
         "extra": dice.choice([{"id": 1}, 0.5, 5]),
     }

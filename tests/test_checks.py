@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from clickstar.monitoring.flow import flow_report, freshness
+from clickstar.monitoring.flow import flow_report, table_freshness
 from clickstar.quality.checks import Check, CheckFailed, require_passed, run_checks
 from clickstar.quality.constraints import unique_keys
 from clickstar.quality.suite import run_suite
@@ -55,7 +55,11 @@ def test_queries_may_use_any_sql_and_leave_no_views(spark):
 
 
 def test_a_run_fails_at_the_first_failed_check_in_list_order(spark):
-    checks = [Check("z", "SELECT 1"), Check("y", "SELECT 3", "lt", 2), Check("x", "SELECT 0", "gt", 0)]
+    checks = [
+        Check("z", "SELECT 1"),
+        Check("y", "SELECT 3", "lt", 2),
+        Check("x", "SELECT 0", "gt", 0),
+    ]
     with pytest.raises(CheckFailed, match="check_name=y, actual=3.0, operator=lt, expected=2.0"):
         require_passed(run_checks(spark, checks, {}, NOON))
 
@@ -88,8 +92,9 @@ def test_a_silent_table_reports_its_lag_however_old_its_last_row(warehouse):
     for minutes, expected in ((10, (0, 10, True)), (15, (0, 15, True)), (9_000, (0, 9_000, False))):
         report = flow_report(fact, letters, NOON + minutes * MINUTE)
         assert_rows(report, [expected], "recent_rows", "ingest_lag_minutes", "lag_ok")
+    require_passed(table_freshness(fact, NOON))
     with pytest.raises(CheckFailed, match="table_name=raw_product_view.*999999"):
-        require_passed(freshness([fact, warehouse.table(RAW)], NOON))
+        require_passed(table_freshness(warehouse.table(RAW), NOON))
 
 
 def test_natural_keys_compare_part_by_part(spark):

@@ -37,7 +37,9 @@ def test_stream_check_and_report(spark, run, tmp_path):
 
     assert len(run("quality --as-of 2025-03-01T13:05+01:00 --fail")) == 12
     assert run("flow --as-of 2025-03-01T12:05 --fail")[0]["ingest_lag_minutes"] == 5
-    assert "lag_ok=False" in run("flow --as-of 2025-03-01T12:05 --max-lag-minutes 4 --fail", 1)
+    assert "lag limit broken" in run("flow --as-of 2025-03-01T12:05 --max-lag-minutes 4 --fail", 1)
+    [other] = run("freshness --as-of 2025-03-01T12:05 --tables --also {tmp}/topic kafka_ts --fail")
+    assert other["recent_rows"] == 3
     (tmp_path / "checks.json").write_text(
         json.dumps([{"name": "stores", "sql": "SELECT count(*) FROM dim_store", "expected": 1}])
     )
@@ -54,7 +56,7 @@ def test_take_over_land_and_archive(run, tmp_path):
     write_snapshot(tmp_path / "export", consumer_commits=[(1, "raw-transfer", 0, 1, NOON)])
     assert run("bootstrap --from-snapshot {tmp}/export")[0]["consumer_commits"] == 1
     assert run("land --messages {tmp}/topic --cap 5") == [{"landed": 1}]
-    run("land-stream --messages {tmp}/topic --checkpoints {tmp}/checkpoints --catch-up")
+    run("land-stream --messages {tmp}/topic --checkpoints {tmp}/state --replay --batch-size 2")
     assert "table_name=fact_product_view" in run("freshness --as-of 2025-03-01T12:05 --fail", 1)
 
     assert run("archive --as-of 2025-04-01") == [{"archived": 2, "archived_last_hour": 2}]

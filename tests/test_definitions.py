@@ -36,7 +36,8 @@ def outcomes(request, inputs):
         expected = duck(folder).sql(definition(DEFINED[name])).to_arrow_table()
         return all_queries()[name](session, folder).toArrow(), expected
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["snapshot"]): pool.submit(compute, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

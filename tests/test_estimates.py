@@ -87,8 +87,9 @@ def test_delay_quantiles(spark, folder):
 
 def test_heavy_hitters(spark, folder):
     rows = analytics.approx_heavy_hitters(spark, folder).collect()
+    fact = duck(folder).sql("FROM fact_product_view").df()
     for column in ("ip_address", "current_url", "referrer_url"):
-        counts = duck(folder).sql(f"SELECT {column} FROM fact_product_view").df()[column].value_counts()
+        counts = fact[column].value_counts()
         total = counts.sum()
         found = {row["hot_value"]: row for row in rows if row["column_name"] == column}
         assert set(counts[counts >= total / 1_000].index) <= set(found)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.cooccurrence import best_partners
 from clickstar.operators.graphs import connected_components, pagerank, tree_roots
-from clickstar.operators.joins import absent, lookup, matching
+from clickstar.operators.joins import ROWS_PER_SHARD_SETTING, absent, lookup, matching
 from clickstar.operators.ranking import distinct_places, mark_first, shared_places, with_new_keys
 from clickstar.operators.sequences import as_of_join, neighbours, running, trailing_sum
 from clickstar.operators.sessions import with_session_start
@@ -33,7 +33,8 @@ def numbers(spark, names, rows):
 
 
 def positions(dice, count, spread):
-    return sorted({(dice.choice([0, 0, 1, 2]), dice.randint(-spread, spread)) for _ in range(count)})
+    keys = dice.choices([0, 0, 1, 2], k=count)
+    return sorted({(key, dice.randint(-spread, spread)) for key in keys})
 
 
 def test_joins_keep_null_and_unknown_keys(session, dice):
@@ -46,11 +47,10 @@ def test_joins_keep_null_and_unknown_keys(session, dice):
     assert_rows(matching(left, wanted), [row for row in rows if row[0] in (None, 1)])
 
 
-def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(shuffling_spark):
-    session = shuffling_spark.newSession()
-    for name, value in shuffling_spark.conf.getAll.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_SHARD_SETTING, "5")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(3_000).withColumn("key", F.when(F.col("id") % 2 == 0, 7))
     joined = lookup(rows, session.range(100).toDF("key"), ["key"])
@@ -88,7 +88,7 @@ def test_places(spark, dice):
     assert_rows(shared, [(key, count + 1) for key, count in ahead.items()], "key", "place")
 
     distinct = distinct_places(table, ["group"], F.col("score"), "key")
-    by_group = {group: sorted((s for g, _, s in rows if g == group), reverse=True) for group in (0, 1)}
+    by_group = {group: sorted(s for g, _, s in rows if g == group)[::-1] for group in (0, 1)}
     expected = [(g, place, s) for g in by_group for place, s in enumerate(by_group[g], start=1)]
     assert_rows(distinct, expected, "group", "place", "score")
 

@@ -60,8 +60,8 @@ def test_faults_and_reasons_do_not_depend_on_the_fields_kept(spark, fields):
 
 
 def test_text_fields_take_any_value_as_compact_text(spark):
-    payload = rb'{"id": 7, "ip": {"a": [1, true]}, "store_id": " \u00e9\n", "product_id": "' + b'\xff"}'
-    routed = route_messages(messages(spark, [payload]), EVENT_FIELDS)
+    start = rb'{"id": 7, "ip": {"a": [1, true]}, "store_id": " \u00e9\n", "product_id": "'
+    routed = route_messages(messages(spark, [start + b'\xff"}']), EVENT_FIELDS)
     expected = [("7", '{"a":[1,true]}', " \u00e9\n", "\ufffd")]
     assert_rows(routed.select("id", "ip", "store_id", "product_id"), expected)
 
