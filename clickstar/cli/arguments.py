@@ -46,9 +46,8 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.land_stream, _warehouse, _raw_table, _source, _trigger)
     sub.add_argument("--checkpoints", required=True, metavar="FOLDER")
 
-    sub = command(commands.live, _source, _trigger)
-    sub.add_argument("job", choices=commands.LIVE_JOBS)
-    sub.add_argument("--folder", required=True, help="holds the job's tables and checkpoint")
+    command(commands.live, _live_job, _source, _trigger)
+    command(commands.live_table, _live_job, _output)
 
     sub = command(commands.quality, _warehouse, _as_of, _fail)
     sub.add_argument("--checks", metavar="FILE", help="a JSON list of checks to run instead")
@@ -81,10 +80,11 @@ def build_parser() -> ArgumentParser:
     for run in (commands.backfill, commands.replay_letters, commands.repair, commands.retired):
         command(run, _warehouse)
 
-    sub = command(commands.query)
+    sub = command(commands.query, _output)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("--tables", required=True, metavar="FOLDER", help="a snapshot or warehouse")
-    sub.add_argument("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
+
+    command(commands.sql, _warehouse, _output).add_argument("statement")
     return parser
 
 
@@ -92,6 +92,15 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, metavar="FOLDER")
 
 
+def _live_job(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=commands.LIVE_JOBS)
+    parser.add_argument("--folder", required=True, help="holds the job's tables and checkpoint")
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result's Parquet")
+
+
 def _raw_table(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default=RAW.name, help="the raw table (default: %(default)s)")
     parser.add_argument("--archive-table", help="its archive (default: its name plus _archive)")

@@ -35,7 +35,6 @@ from clickstar.schemas import (
     RAW,
     RAW_ARCHIVE,
     WAREHOUSE_TABLES,
-    TableSpec,
     archive_of,
 )
 from clickstar.sources import snapshot
@@ -106,30 +105,35 @@ def live(spark: SparkSession, options: Namespace) -> None:
     _run_stream(spark, LIVE_JOBS[options.job](spark, options.folder), options)
 
 
+def live_table(spark: SparkSession, options: Namespace) -> None:
+    """Show or export the current rows of a live table."""
+    _deliver(LIVE_JOBS[options.job](spark, options.folder).table.read(), options)
+
+
 def quality(spark: SparkSession, options: Namespace) -> None:
     """Run the twelve standing quality checks, or a list of your own."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.checks:
         checks = [Check(**entry) for entry in json.loads(Path(options.checks).read_bytes())]
-        tables = {spec.name: rows for spec, rows in _existing_tables(warehouse).items()}
-        _judge(options, run_checks(spark, checks, tables, options.as_of))
+        tables = {spec.name: rows for spec, rows in warehouse.read_existing().items()}
+        _report(options, run_checks(spark, checks, tables, options.as_of))
     else:
-        _judge(options, run_suite(warehouse, options.as_of))
+        _report(options, run_suite(warehouse, options.as_of))
 
 
 def constraints(spark: SparkSession, options: Namespace) -> None:
     """Check unique keys, foreign keys and column widths."""
-    tables = _existing_tables(Warehouse(spark, options.warehouse))
+    tables = Warehouse(spark, options.warehouse).read_existing()
     tables.pop(RAW_ARCHIVE, None)
     links = foreign_keys(tables[FACT], {spec: tables[spec] for spec in DIMENSIONS})
-    _judge(options, unique_keys(tables), links, column_lengths(tables))
+    _report(options, unique_keys(tables), links, column_lengths(tables))
 
 
 def flow(spark: SparkSession, options: Namespace) -> None:
     """Check throughput, ingest lag and bad records against their limits."""
     fact, letters = map(Warehouse(spark, options.warehouse).table, (FACT, DEAD_LETTERS))
     limits = replace(_limits(options), max_bad_records=options.max_bad_records)
-    _judge(options, monitors.flow_report(fact, letters, options.as_of, limits))
+    _report(options, monitors.flow_report(fact, letters, options.as_of, limits))
 
 
 def freshness(spark: SparkSession, options: Namespace) -> None:
@@ -140,7 +144,7 @@ def freshness(spark: SparkSession, options: Namespace) -> None:
         monitors.freshness(path, spark.read.parquet(path), stamp, *settings)
         for path, stamp in options.also
     ]
-    _judge(options, *own, *others)
+    _report(options, *own, *others)
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
@@ -182,7 +186,16 @@ def retired(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit, model or trial run by name."""
-    result = all_queries()[options.name](spark, options.tables)
+    _deliver(all_queries()[options.name](spark, options.tables), options)
+
+
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    Warehouse(spark, options.warehouse).register_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -235,17 +248,12 @@ def _chosen_tables(spark: SparkSession, options: Namespace) -> list[Table]:
     return [Warehouse(spark, options.warehouse).table(TABLES[name]) for name in options.tables]
 
 
-def _existing_tables(warehouse: Warehouse) -> dict[TableSpec, DataFrame]:
-    tables = map(warehouse.table, WAREHOUSE_TABLES)
-    return {table.spec: table.read() for table in tables if table.exists()}
-
-
 def _limits(options: Namespace) -> monitors.FlowLimits:
     window = timedelta(minutes=options.window_minutes)
     return monitors.FlowLimits(window, options.min_recent_rows, options.max_lag_minutes)
 
 
-def _judge(options: Namespace, *reports: DataFrame) -> None:
+def _report(options: Namespace, *reports: DataFrame) -> None:
     """Print reports, which have one row per check, and only then fail on the first bad row."""
     rows = [row for report in reports for row in report.collect()]
     for row in rows:

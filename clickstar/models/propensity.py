@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
@@ -13,6 +11,7 @@ from clickstar.analytics.journeys import timed_views
 from clickstar.functions.numbers import sum_if
 from clickstar.functions.urls import query_parameter
 from clickstar.operators.sessions import slot_of, with_session_start
+from clickstar.sources.literals import literal
 from clickstar.sources.scratch import materialize
 
 FEATURES = ("device_key", "referrer_key", "store_key", "collection", "utm_source")
@@ -80,7 +79,7 @@ def _probability(model: LogisticRegressionModel, sparse: Column) -> Column:
     `model.transform` would ship the training summary and with it the session, which Spark 4.1
     cannot serialise once it has observed a metric.
     """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    weights = literal(model.coefficients.toArray().tolist(), "array<double>")
     terms = F.zip_with(sparse["indices"], sparse["values"], lambda at, value: weights[at] * value)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
 

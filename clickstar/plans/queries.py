@@ -44,6 +44,7 @@ from clickstar.schemas import (
     TableSpec,
 )
 from clickstar.sources import snapshot
+from clickstar.sources.scratch import materialize
 from clickstar.sources.snapshot import MONTH_END
 from clickstar.sources.tables import Table
 
@@ -112,9 +113,9 @@ def lookup_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's five keys in the stored dimensions, and how many members are still missing."""
     natural_keys = (name for spec in NUMBERED_DIMENSIONS for name in spec.natural_key)
     events = enriched_events(snapshot.messages(spark, folder))
-    keyed = with_dimension_keys(
-        events.select(*MESSAGE_KEY, "view_id", *natural_keys), snapshot.warehouse(spark, folder)
-    )
+    # A lookup in a large dimension reads its input twice, which must not mean parsing twice.
+    named = materialize(events.select(*MESSAGE_KEY, "view_id", *natural_keys), "natural-keys")
+    keyed = with_dimension_keys(named, snapshot.warehouse(spark, folder))
     unresolved = sum(
         (F.concat(*spec.natural_key).isNotNull() & F.col(spec.key).isNull()).cast("int")
         for spec in NUMBERED_DIMENSIONS

@@ -1,20 +1,25 @@
-"""Rows that come from a job's configuration, such as the names of its checks."""
+"""Small constants from a job's configuration or model, brought into a plan."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.schemas import ddl
 
 
+def literal(value: list | dict, data_type: str) -> Column:
+    """A list or map as one constant. `F.lit` would call into the JVM once for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:
     """A few constant rows. Unlike `createDataFrame`, this starts no Python worker."""
-    document = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
-    parsed = F.from_json(F.lit(document), f"array<struct<{ddl(columns)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    table = literal(records, f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))

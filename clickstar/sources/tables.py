@@ -1,10 +1,10 @@
 """Parquet tables that can be appended to and replaced, whole or day by day.
 
-Rows lie in `<table>/<day>=<date>/version=<name>/`. An append adds files to the day's current
-version. A replacement writes a new version beside it and then switches a small pointer file,
-much as a metastore moves a partition's location. Readers therefore never see half a
-replacement, a job may rewrite a table from its own rows, and no job deletes data:
-`Table.retired_folders` lists what storage housekeeping may drop.
+Rows lie in `<table>/version=<name>/<day>=<date>/`. An append adds files to the day's current
+folder. A replacement writes a new version and then switches a small pointer file, much as a
+metastore moves a partition's location. Readers therefore never see half a replacement, a job may
+rewrite a table from its own rows, and no job deletes data: `Table.retired_folders` lists what
+storage housekeeping may drop.
 
 A table has one appending job at a time. One replacement, of other days, may run beside it.
 """
@@ -18,12 +18,13 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import ntz
 from clickstar.schemas import TableSpec, ddl
 from clickstar.sources.files import Folder
+from clickstar.sources.literals import literal
 
 _SCHEMA_FILE = "_schema.json"
 _POINTER_FOLDER = "_versions"
@@ -36,17 +37,19 @@ DayFilter = Callable[[date | None], bool]
 
 @dataclass(frozen=True)
 class _Pointer:
-    """Which version is current: the one named in `days`, else `default`."""
+    """Which version is current for a day: the one named in `days`, else `default`."""
 
     number: int = 0
     default: str = "initial"
     days: dict[str, str] = field(default_factory=dict)
 
-    def version_of(self, day_column: str | None) -> Column:
-        if not self.days:
-            return F.lit(self.default)
-        versions = F.from_json(F.lit(json.dumps(self.days)), "map<string,string>")
-        return F.coalesce(versions[F.col(day_column).cast("string")], F.lit(self.default))
+    def is_current(self, folder: str) -> bool:
+        version = self.days.get(str(_day_of(folder)), self.default)
+        return folder.partition("/")[0] == f"{_VERSION}={version}"
+
+
+def _every_day(day: date | None) -> bool:
+    return True
 
 
 class Table:
@@ -66,6 +69,7 @@ class Table:
         self.base = base
 
     def exists(self) -> bool:
+        """Whether the table has been created."""
         return self._folder.has(_SCHEMA_FILE)
 
     def is_untouched(self) -> bool:
@@ -85,7 +89,7 @@ class Table:
         """The rows as they are now, with the declared columns."""
         return self.scan().select(*self.spec.columns) if self.path else self._read_base()
 
-    def scan(self, days: DayFilter | None = None) -> DataFrame:
+    def scan(self, days: DayFilter = _every_day) -> DataFrame:
         """The rows as they are now, with the lineage and day columns too.
 
         The folders of days that `days` turns down are not even listed. It is a way to save work,
@@ -101,7 +105,7 @@ class Table:
             return self.scan()
         first, column = moment.date(), F.col(self.spec.day)
         rows = self.scan(lambda day: day is None or day >= first)
-        return rows.where(column.isNull() | (column >= first))
+        return rows.where(column.isNull() | (column >= F.to_date(ntz(moment))))
 
     def after(self, moment: datetime) -> DataFrame:
         """The rows stamped strictly after `moment`."""
@@ -117,21 +121,29 @@ class Table:
         """The rows that a clone started with."""
         return self._conform(self._read_base())
 
-    def written(self, days: DayFilter | None = None) -> DataFrame:
+    def written(self, days: DayFilter = _every_day) -> DataFrame:
         """The rows in the table's own folder: for a clone, those added since it was made."""
-        # The pointer is read before the files are listed, so all that it names is complete.
-        current = self._pointer().version_of(self.spec.day)
-        paths = [self.path]
-        if days is not None:
-            names = self._folder.glob(f"{self.spec.day}=*")
-            paths = [f"{self.path}/{name}" for name in names if days(_day_of(name))]
-        schema = ddl({**self._stored_columns, _VERSION: "string"})
-        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return files.where(F.col(_VERSION) == current).drop(_VERSION)
+        pointer = self._pointer()
+        replaced = (name for day, name in pointer.days.items() if days(date.fromisoformat(day)))
+        paths = [
+            f"{self.path}/{folder}"
+            for version in sorted({pointer.default, *replaced})
+            for folder in self._data_folders(version)
+            if days(_day_of(folder)) and pointer.is_current(folder)
+        ]
+        if not paths and not self.exists():
+            raise FileNotFoundError(f"{self.path} holds no {self.spec.name} table")
+        reader = self.spark.read.schema(ddl({**self._stored_columns, _VERSION: "string"}))
+        return reader.option("basePath", self.path).parquet(*paths).drop(_VERSION)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many. Columns are matched by name; no rows, no files."""
-        return self._write(rows, self._pointer().version_of(self.spec.day))
+        pointer = self._pointer()
+        version = F.lit(pointer.default)
+        if pointer.days:
+            day = F.col(self.spec.day).cast("string")
+            version = F.coalesce(literal(pointer.days, "map<string,string>")[day], version)
+        return self._write(self._conform(rows).withColumn(_VERSION, version), self.path, _VERSION)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> int:
         """Make `rows` the content of the given days, or of the whole table, in one step."""
@@ -144,7 +156,8 @@ class Table:
             new = _Pointer(number, version)
         else:
             new = _Pointer(number, old.default, old.days | {str(day): version for day in days})
-        count = self._write(rows, F.lit(version))
+        # Spark stages a write inside its target, so this one must not share the append's target.
+        count = self._write(self._conform(rows), f"{self.path}/{_VERSION}={version}")
         self._folder.write_text(f"{_POINTER_FOLDER}/{number:010}.json", json.dumps(asdict(new)))
         return count
 
@@ -153,14 +166,8 @@ class Table:
 
         Ask while no job is writing, since a replacement in progress looks abandoned.
         """
-        pointer = self._pointer()
-        pattern = "/".join(f"{column}=*" for column in self._partition_columns)
-        retired = []
-        for name in self._folder.glob(pattern):
-            values = dict(part.split("=", 1) for part in name.split("/"))
-            if values[_VERSION] != pointer.days.get(values.get(self.spec.day), pointer.default):
-                retired.append(f"{self.path}/{name}")
-        return retired
+        pointer, folders = self._pointer(), self._data_folders("*")
+        return [f"{self.path}/{folder}" for folder in folders if not pointer.is_current(folder)]
 
     @cached_property
     def _folder(self) -> Folder:
@@ -169,13 +176,16 @@ class Table:
         return Folder(self.spark, self.path)
 
     @property
-    def _stored_columns(self) -> dict[str, str]:
-        spec = self.spec
-        return {**spec.columns, **spec.lineage, **({spec.day: "date"} if spec.day else {})}
+    def _day_column(self) -> dict[str, str]:
+        return {self.spec.day: "date"} if self.spec.day else {}
 
     @property
-    def _partition_columns(self) -> list[str]:
-        return [self.spec.day, _VERSION] if self.spec.day else [_VERSION]
+    def _stored_columns(self) -> dict[str, str]:
+        return {**self.spec.columns, **self.spec.lineage, **self._day_column}
+
+    def _data_folders(self, version: str) -> list[str]:
+        days = f"/{self.spec.day}=*" if self.spec.day else ""
+        return self._folder.glob(f"{_VERSION}={version}{days}")
 
     def _read_base(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(self.base)
@@ -187,27 +197,25 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bring rows into the stored order and types. Only lineage columns may be missing."""
         spec = self.spec
-        missing = set(spec.lineage) - set(rows.columns)
-        sources = {name: "NULL" for name in missing} | {spec.day: f"`{spec.stamp}`"}
+        sources = {name: f"`{name}`" for name in self._stored_columns}
+        sources |= dict.fromkeys(set(spec.lineage) - set(rows.columns), "NULL")
+        sources |= dict.fromkeys(self._day_column, f"`{spec.stamp}`")
+        types = self._stored_columns
         return rows.selectExpr(
-            *(
-                f"CAST({sources.get(name, f'`{name}`')} AS {data_type}) AS `{name}`"
-                for name, data_type in self._stored_columns.items()
-            )
+            *(f"CAST({source} AS {types[name]}) AS `{name}`" for name, source in sources.items())
         )
 
-    def _write(self, rows: DataFrame, version: Column) -> int:
-        rows = self._conform(rows)
+    def _write(self, rows: DataFrame, target: str, *outer_partitions: str) -> int:
         if self.spec.day:
             # Gathers a small day into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.spec.day)
         seen = Observation()
-        rows = rows.withColumn(_VERSION, version).observe(seen, F.count("*").alias("rows"))
-        rows.write.mode("append").partitionBy(*self._partition_columns).parquet(self.path)
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("append")
+        writer.partitionBy(*outer_partitions, *self._day_column).parquet(target)
         return seen.get["rows"]
 
 
-def _day_of(name: str) -> date | None:
-    """The day in a name that starts with `<column>=<day>`."""
-    text = name.partition("/")[0].partition("=")[2]
-    return None if text == _NO_DAY else date.fromisoformat(text)
+def _day_of(folder: str) -> date | None:
+    """The day of a data folder, which is named `version=<name>[/<column>=<day>]`."""
+    text = folder.partition("/")[2].partition("=")[2]
+    return None if text in ("", _NO_DAY) else date.fromisoformat(text)

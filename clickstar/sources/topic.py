@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.times import EPOCH, MICROSECOND, ntz
 from clickstar.operators.joins import estimated_bytes
 from clickstar.schemas import MESSAGE_COLUMNS, MESSAGE_KEY, ddl
+from clickstar.sources.literals import literal
 
 DEFAULT_BATCH_SIZE = 10_000
 
@@ -138,8 +139,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def by_partition(numbers: Mapping[int, int]) -> Column:
     """The number that is given for a message's partition, or null."""
-    table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
-    return table.cast("map<bigint,bigint>")[F.col("kafka_partition")]
+    keys, values = (literal(list(part), "array<bigint>") for part in (numbers, numbers.values()))
+    return F.map_from_arrays(keys, values)[F.col("kafka_partition")]
 
 
 def _unread(messages: DataFrame, positions: Mapping[int, int] | None) -> DataFrame:

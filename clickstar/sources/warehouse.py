@@ -25,13 +25,25 @@ class Warehouse:
     snapshot: str | None = None
 
     def table(self, spec: TableSpec) -> Table:
+        """The table that `spec` declares, whether or not it exists yet."""
         path = f"{self.root}/{spec.name}" if self.root else None
         base = f"{self.snapshot}/{spec.name}.parquet" if self.snapshot else None
         return Table(self.spark, spec, path, base)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of one table."""
         return self.table(spec).read()
 
+    def read_existing(self) -> dict[TableSpec, DataFrame]:
+        """The current rows of each of the ten tables that has been created."""
+        tables = map(self.table, WAREHOUSE_TABLES)
+        return {table.spec: table.read() for table in tables if table.exists()}
+
+    def register_views(self) -> None:
+        """Let Spark SQL see the tables by name, as they are now."""
+        for spec, rows in self.read_existing().items():
+            rows.createOrReplaceTempView(spec.name)
+
     def create(self, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> Warehouse:
         """Create the tables that are missing and leave the others as they are."""
         concurrently(self.spark, {spec: self.table(spec).create for spec in specs})

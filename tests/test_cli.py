@@ -1,11 +1,12 @@
 """A warehouse's day, run through the command line."""
 
 import json
+import shlex
 
 import pytest
 
 from clickstar.cli import main
-from tests.support import NOON, message_rows, publish, write_snapshot
+from tests.support import NOON, assert_rows, message_rows, publish, write_snapshot
 
 # Made-up payloads: one sound event, one with a mistyped field and one that is corrupt.
 PAYLOADS = [
@@ -18,13 +19,13 @@ PAYLOADS = [
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def command(line, status=0):
-        words = line.format(tmp=tmp_path).split()
-        if words[0] not in ("query", "live"):
+        words = shlex.split(line.format(tmp=tmp_path))
+        if words[0] not in ("query", "live", "live-table"):
             words += ["--warehouse", f"{tmp_path}/warehouse"]
         assert main(words) == status
         printed = capsys.readouterr()
         lines = printed.out.splitlines()
-        return printed.err if status else [json.loads(x) if x[0] == "{" else x for x in lines]
+        return printed.err if status else [json.loads(x) if x[:1] == "{" else x for x in lines]
 
     publish(tmp_path / "topic", message_rows(PAYLOADS))
     return command
@@ -50,6 +51,16 @@ def test_stream_check_and_report(spark, run, tmp_path):
     assert all(row["passed"] for row in run("constraints"))
     run("query views_by_country_device --tables {tmp}/warehouse --output {tmp}/report")
     assert spark.read.parquet(f"{tmp_path}/report").first()["views"] == 2
+    assert "|  a|" in run("sql 'SELECT min(view_id) AS id FROM fact_product_view'")
+    for view in spark.catalog.listTables():
+        spark.catalog.dropTempView(view.name)
+
+
+def test_live_table(spark, run, tmp_path):
+    run("live flow-windows --folder {tmp}/flow --messages {tmp}/topic --catch-up")
+    run("live-table flow-windows --folder {tmp}/flow --output {tmp}/windows")
+    windows = spark.read.parquet(f"{tmp_path}/windows")
+    assert_rows(windows, [(1, 2), (1, 2)], "valid_records", "bad_records")
 
 
 def test_take_over_land_and_archive(run, tmp_path):
@@ -61,5 +72,5 @@ def test_take_over_land_and_archive(run, tmp_path):
 
     assert run("archive --as-of 2025-04-01") == [{"archived": 2, "archived_last_hour": 2}]
     [retired] = run("retired")
-    assert "raw_product_view/transfer_day=2025-03-01/version=" in retired
+    assert "/raw_product_view/" in retired and retired.endswith("/transfer_day=2025-03-01")
     assert run("backfill")[0]["rows_added"]["fact_product_view"] == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstar.plans.compaction import compact
 from clickstar.schemas import DIM_PRODUCT, DIM_STORE, RAW
+from clickstar.session import concurrently
 from clickstar.sources.jdbc import range_predicates
 from clickstar.sources.scratch import scratch_path
 from clickstar.sources.tables import Table
@@ -57,10 +58,30 @@ def test_replacing_days_spares_other_days_earlier_readers_and_all_files(spark, w
     assert_rows(earlier, zip([0, 1, 2]), "id")
     assert files < data_files(table.path)
     assert table.retired_folders() == [
-        f"{table.path}/transfer_day={day}/version=initial" for day in ("2025-03-01", "2025-03-02")
+        f"{table.path}/version=initial/transfer_day={day}" for day in ("2025-03-01", "2025-03-02")
     ]
 
 
+def test_a_replacement_can_run_beside_appends_to_other_days(spark, warehouse):
+    table = fill(warehouse.table(RAW), [(0, "", NOON - DAY)])
+
+    def append():
+        for key in range(1, 6):
+            fill(table, [(key, "", NOON)])
+
+    def rewrite():
+        for _ in range(5):
+            table.replace(table.before(NOON - DAY / 2), [(NOON - DAY).date()])
+
+    concurrently(spark, {"append": append, "rewrite": rewrite})
+    assert_rows(table.read(), zip(range(6)), "id")
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no raw_product_view"):
+        Warehouse(spark, str(tmp_path)).table(RAW).after(NOON)
+
+
 def test_a_failed_replacement_changes_nothing(warehouse):
     table = fill(warehouse.table(DIM_STORE), [(1, "a")])
     with pytest.raises(Exception, match="broken on purpose"):
