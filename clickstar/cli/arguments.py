@@ -77,9 +77,11 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.compact, _warehouse, _as_of)
     sub.add_argument("--tables", nargs="+", choices=commands.TABLES, default=stamped)
 
-    for run in (commands.backfill, commands.replay_letters, commands.repair, commands.retired):
+    for run in (commands.backfill, commands.replay_letters, commands.repair):
         command(run, _warehouse)
 
+    command(commands.retired).add_argument("folder", help="a warehouse or a live job's folder")
+
     sub = command(commands.query, _output)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("--tables", required=True, metavar="FOLDER", help="a snapshot or warehouse")

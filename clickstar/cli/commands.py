@@ -39,7 +39,7 @@ from clickstar.schemas import (
 )
 from clickstar.sources import snapshot
 from clickstar.sources.jdbc import Database
-from clickstar.sources.tables import Table
+from clickstar.sources.tables import Table, retired_folders
 from clickstar.sources.topic import KafkaTopic, MessageFiles, MessageSource
 from clickstar.sources.warehouse import Warehouse
 from clickstar.streaming import aggregates, ingest, journeys
@@ -178,10 +178,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def retired(spark: SparkSession, options: Namespace) -> None:
     """List the folders that purges and rewrites have taken out of their tables."""
-    warehouse = Warehouse(spark, options.warehouse)
-    for spec in WAREHOUSE_TABLES:
-        for folder in warehouse.table(spec).retired_folders():
-            print(folder)
+    for folder in retired_folders(spark, options.folder):
+        print(folder)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

@@ -74,7 +74,10 @@ class Archival:
 
     def unarchived(self) -> DataFrame:
         """The expired rows whose id is not in the archive."""
-        return absent(self.expired(), self.archive.read(), [self.source.spec.key])
+        expired, key = self.expired(), self.source.spec.key
+        # Ids rise with time, so their range rules out nearly all of an archive that only grows.
+        span = (expired.select(bound(key)).scalar() for bound in (F.min, F.max))
+        return absent(expired, self.archive.read().where(F.col(key).between(*span)), [key])
 
     def archived_last_hour(self) -> DataFrame:
         """The archive's rows from this run and from any attempt in the hour before it."""

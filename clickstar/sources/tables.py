@@ -3,7 +3,7 @@
 Rows lie in `<table>/version=<name>/<day>=<date>/`. An append adds files to the day's current
 folder. A replacement writes a new version and then switches a small pointer file, much as a
 metastore moves a partition's location. Readers therefore never see half a replacement, a job may
-rewrite a table from its own rows, and no job deletes data: `Table.retired_folders` lists what
+rewrite a table from its own rows, and no job deletes data: `retired_folders` lists what
 storage housekeeping may drop.
 
 A table has one appending job at a time. One replacement, of other days, may run beside it.
@@ -40,12 +40,21 @@ class _Pointer:
     """Which version is current for a day: the one named in `days`, else `default`."""
 
     number: int = 0
-    default: str = "initial"
+    default: str = "0-initial"
     days: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def read(cls, table: Folder) -> _Pointer:
+        names = table.glob(f"{_POINTER_FOLDER}/*.json")
+        return cls(**json.loads(table.read_text(names[-1]))) if names else cls()
+
     def is_current(self, folder: str) -> bool:
         version = self.days.get(str(_day_of(folder)), self.default)
-        return folder.partition("/")[0] == f"{_VERSION}={version}"
+        return _version_of(folder) == version
+
+    def has_passed(self, folder: str) -> bool:
+        number = int(_version_of(folder).partition("-")[0])
+        return number <= self.number and not self.is_current(folder)
 
 
 def _every_day(day: date | None) -> bool:
@@ -74,7 +83,7 @@ class Table:
 
     def is_untouched(self) -> bool:
         """Whether the table is empty and has always been, as opposed to emptied by a purge."""
-        return self._pointer().number == 0 and self.read().isEmpty()
+        return _Pointer.read(self._folder).number == 0 and self.read().isEmpty()
 
     def create(self) -> Table:
         """Create the table if it is missing. An existing one is checked, never altered."""
@@ -123,12 +132,13 @@ class Table:
 
     def written(self, days: DayFilter = _every_day) -> DataFrame:
         """The rows in the table's own folder: for a clone, those added since it was made."""
-        pointer = self._pointer()
+        pointer = _Pointer.read(self._folder)
         replaced = (name for day, name in pointer.days.items() if days(date.fromisoformat(day)))
+        inside = f"/{self.spec.day}=*" if self.spec.day else ""
         paths = [
             f"{self.path}/{folder}"
             for version in sorted({pointer.default, *replaced})
-            for folder in self._data_folders(version)
+            for folder in self._folder.glob(f"{_VERSION}={version}{inside}")
             if days(_day_of(folder)) and pointer.is_current(folder)
         ]
         if not paths and not self.exists():
@@ -138,7 +148,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many. Columns are matched by name; no rows, no files."""
-        pointer = self._pointer()
+        pointer = _Pointer.read(self._folder)
         version = F.lit(pointer.default)
         if pointer.days:
             day = F.col(self.spec.day).cast("string")
@@ -149,9 +159,9 @@ class Table:
         """Make `rows` the content of the given days, or of the whole table, in one step."""
         if self.base:
             raise ValueError(f"The rows that {self.spec.name} inherits cannot be replaced")
-        old = self._pointer()
+        old = _Pointer.read(self._folder)
         number = old.number + 1
-        version = f"v{number}-{uuid.uuid4().hex[:8]}"
+        version = f"{number}-{uuid.uuid4().hex[:8]}"
         if days is None:
             new = _Pointer(number, version)
         else:
@@ -161,14 +171,6 @@ class Table:
         self._folder.write_text(f"{_POINTER_FOLDER}/{number:010}.json", json.dumps(asdict(new)))
         return count
 
-    def retired_folders(self) -> list[str]:
-        """The folders that no new read will use: replaced versions and abandoned attempts.
-
-        Ask while no job is writing, since a replacement in progress looks abandoned.
-        """
-        pointer, folders = self._pointer(), self._data_folders("*")
-        return [f"{self.path}/{folder}" for folder in folders if not pointer.is_current(folder)]
-
     @cached_property
     def _folder(self) -> Folder:
         if self.path is None:
@@ -183,17 +185,9 @@ class Table:
     def _stored_columns(self) -> dict[str, str]:
         return {**self.spec.columns, **self.spec.lineage, **self._day_column}
 
-    def _data_folders(self, version: str) -> list[str]:
-        days = f"/{self.spec.day}=*" if self.spec.day else ""
-        return self._folder.glob(f"{_VERSION}={version}{days}")
-
     def _read_base(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(self.base)
 
-    def _pointer(self) -> _Pointer:
-        names = self._folder.glob(f"{_POINTER_FOLDER}/*.json")
-        return _Pointer(**json.loads(self._folder.read_text(names[-1]))) if names else _Pointer()
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bring rows into the stored order and types. Only lineage columns may be missing."""
         spec = self.spec
@@ -215,7 +209,26 @@ class Table:
         return seen.get["rows"]
 
 
+def retired_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of the tables under `root` that no new read will use.
+
+    These are replaced versions and abandoned attempts. A replacement that may still be in
+    progress is not among them.
+    """
+    retired = []
+    for marker in Folder(spark, root).glob(f"*/{_SCHEMA_FILE}"):
+        table = Folder(spark, f"{root}/{marker.partition('/')[0]}")
+        pointer = _Pointer.read(table)
+        folders = table.glob(f"{_VERSION}=*/*=*") or table.glob(f"{_VERSION}=*")
+        retired += [f"{table.path}/{name}" for name in folders if pointer.has_passed(name)]
+    return retired
+
+
+def _version_of(folder: str) -> str:
+    """The version of a data folder, which is named `version=<version>[/<column>=<day>]`."""
+    return folder.partition("/")[0].partition("=")[2]
+
+
 def _day_of(folder: str) -> date | None:
-    """The day of a data folder, which is named `version=<name>[/<column>=<day>]`."""
     text = folder.partition("/")[2].partition("=")[2]
     return None if text in ("", _NO_DAY) else date.fromisoformat(text)

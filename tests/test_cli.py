@@ -20,7 +20,7 @@ PAYLOADS = [
 def run(spark, tmp_path, capsys):
     def command(line, status=0):
         words = shlex.split(line.format(tmp=tmp_path))
-        if words[0] not in ("query", "live", "live-table"):
+        if words[0] not in ("query", "live", "live-table", "retired"):
             words += ["--warehouse", f"{tmp_path}/warehouse"]
         assert main(words) == status
         printed = capsys.readouterr()
@@ -71,6 +71,6 @@ def test_take_over_land_and_archive(run, tmp_path):
     assert "table_name=fact_product_view" in run("freshness --as-of 2025-03-01T12:05 --fail", 1)
 
     assert run("archive --as-of 2025-04-01") == [{"archived": 2, "archived_last_hour": 2}]
-    [retired] = run("retired")
+    [retired] = run("retired {tmp}/warehouse")
     assert "/raw_product_view/" in retired and retired.endswith("/transfer_day=2025-03-01")
     assert run("backfill")[0]["rows_added"]["fact_product_view"] == 1

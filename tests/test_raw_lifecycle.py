@@ -5,6 +5,7 @@ import pytest
 from clickstar.plans.raw_landing import RawWriter, transfer
 from clickstar.plans.retention import Archival, ArchivalError
 from clickstar.schemas import CONSUMER_COMMITS, RAW, RAW_ARCHIVE
+from clickstar.sources.tables import retired_folders
 from clickstar.sources.topic import MessageFiles
 from tests.support import NOON, assert_rows, bag, fill, message_rows, publish
 
@@ -60,7 +61,7 @@ def test_a_crash_before_positions_are_saved_doubles_nothing(
     assert not bag(raw.read(), "id") & bag(archive.read(), "id")
 
 
-def test_archival_is_strict_at_the_cutoff_and_survives_a_stop(raw, archive):
+def test_archival_is_strict_at_the_cutoff_and_survives_a_stop(warehouse, raw, archive):
     just_before = CUTOFF - timedelta(microseconds=1)
     stamps = [CUTOFF - timedelta(days=5), just_before, CUTOFF, NOON, None]
     fill(raw, [(key, "{}", stamp) for key, stamp in enumerate(stamps)])
@@ -75,7 +76,7 @@ def test_archival_is_strict_at_the_cutoff_and_survives_a_stop(raw, archive):
     assert [archival.run(), archival.run()] == [0, 0]
     assert_rows(raw.read(), zip([2, 3, 4]), "id")
     assert_rows(archive.read(), [(0, NOON), (1, NOON)], "id", "archived_at")
-    assert len(raw.retired_folders()) == 2
+    assert len(retired_folders(warehouse.spark, warehouse.root)) == 2
 
 
 def test_a_late_row_for_a_purged_day_is_kept_until_it_is_archived_too(raw, archive):

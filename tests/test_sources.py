@@ -10,7 +10,7 @@ from clickstar.schemas import DIM_PRODUCT, DIM_STORE, RAW
 from clickstar.session import concurrently
 from clickstar.sources.jdbc import range_predicates
 from clickstar.sources.scratch import scratch_path
-from clickstar.sources.tables import Table
+from clickstar.sources.tables import Table, retired_folders
 from clickstar.sources.topic import KafkaTopic, MessageFiles, from_kafka_records
 from clickstar.sources.warehouse import Warehouse
 from tests.support import NOON, assert_rows, fill, frame, publish, write_snapshot
@@ -57,8 +57,9 @@ def test_replacing_days_spares_other_days_earlier_readers_and_all_files(spark, w
     assert_rows(warehouse.read(RAW), zip([10, 11, 2]), "id")
     assert_rows(earlier, zip([0, 1, 2]), "id")
     assert files < data_files(table.path)
-    assert table.retired_folders() == [
-        f"{table.path}/version=initial/transfer_day={day}" for day in ("2025-03-01", "2025-03-02")
+    Path(table.path, "version=2-unfinished", "transfer_day=2025-03-03").mkdir(parents=True)
+    assert retired_folders(spark, warehouse.root) == [
+        f"{table.path}/version=0-initial/transfer_day={day}" for day in ("2025-03-01", "2025-03-02")
     ]
 
 
