@@ -120,16 +120,24 @@ def cube(
     """Views and exact visitors for all sixteen subtotals of country, store, device type and hour.
 
     `rolled_up` has a bit for each attribute that is summed over, which tells it from a real null.
+
+    `DataFrame.cube` with a distinct count would shuffle every visitor sixteen times. Here a
+    visitor's combinations are brought together first, and multiplied and merged where they lie.
     """
-    attributes = ("country_code", "store_id", "device_type", "hour")
+    bits = {"country_code": 8, "store_id": 4, "device_type": 2, "hour": 1}
+    rolled_up = F.col("rolled_up")
+    kept = (F.when(rolled_up.bitwiseAND(bits[name]) == 0, F.col(name)).alias(name) for name in bits)
     keyed = _views_by(fact, "location_key", "store_key", "device_key", "date_key", "ip_address")
     return (
         _with_members(keyed, locations.drop("ip_address"), stores, devices, dates)
-        .groupBy(*attributes, "ip_address")
+        .groupBy(*bits, "ip_address")
+        .agg(_total_views())
+        .repartition("ip_address")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .groupBy("ip_address", rolled_up, *kept)
         .agg(_total_views())
-        .cube(*attributes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), _total_views(), _visitors())
-        .select(*CUBE.columns)
+        .groupBy(rolled_up, *bits)
+        .agg(_total_views(), F.count("ip_address").alias("visitors"))
     )
 
 

@@ -35,16 +35,14 @@ def build_parser() -> ArgumentParser:
 
     command(commands.load, _warehouse, _source, _loading)
 
-    sub = command(commands.stream, _warehouse, _source, _loading, _trigger)
-    sub.add_argument("--checkpoints", required=True, metavar="FOLDER")
+    sub = command(commands.stream, _warehouse, _source, _loading, _trigger, _progress)
     sub.add_argument("--environment", default="local", help="each has its own checkpoint")
 
     sub = command(commands.land, _warehouse, _raw_table, _source)
     sub.add_argument("--cap", type=int, help="land at most this many messages")
     sub.add_argument("--group", default=TRANSFER_GROUP, help="whose positions to resume and save")
 
-    sub = command(commands.land_stream, _warehouse, _raw_table, _source, _trigger)
-    sub.add_argument("--checkpoints", required=True, metavar="FOLDER")
+    command(commands.land_stream, _warehouse, _raw_table, _source, _trigger, _progress)
 
     command(commands.live, _live_job, _source, _trigger)
     command(commands.live_table, _live_job, _output)
@@ -149,7 +147,12 @@ def _trigger(parser: ArgumentParser) -> None:
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
     when.add_argument("--catch-up", action="store_true", help="stop when nothing is left to read")
-    when.add_argument(
+
+
+def _progress(parser: ArgumentParser) -> None:
+    kept = parser.add_mutually_exclusive_group(required=True)
+    kept.add_argument("--checkpoints", metavar="FOLDER", help="where the stream keeps its position")
+    kept.add_argument(
         "--replay",
         action="store_true",
         help="feed an unordered export in arrival order, about --batch-size messages at a time",

@@ -81,8 +81,9 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Stream the topic into the star and quarantine bad messages."""
-    job = ingest.StarLoad(_loader(spark, options), options.checkpoints, options.environment)
-    _run_stream(spark, job, options)
+    checkpoints = options.checkpoints or scratch_path(spark, "checkpoints")
+    job = ingest.StarLoad(_loader(spark, options), checkpoints, options.environment)
+    _run_or_replay(spark, job, options)
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
@@ -95,9 +96,9 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 def land_stream(spark: SparkSession, options: Namespace) -> None:
     """Copy JSON messages into the raw table continuously."""
-    checkpoint = f"{options.checkpoints}/landing-{options.table}"
-    job = ingest.RawLanding(RawWriter(*_raw_tables(spark, options)), checkpoint)
-    _run_stream(spark, job, options)
+    checkpoints = options.checkpoints or scratch_path(spark, "checkpoints")
+    writer = RawWriter(*_raw_tables(spark, options))
+    _run_or_replay(spark, ingest.RawLanding(writer, f"{checkpoints}/{options.table}"), options)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
@@ -227,14 +228,20 @@ def _loader(spark: SparkSession, options: Namespace) -> StarLoader:
 
 
 def _run_stream(spark: SparkSession, job: StreamJob, options: Namespace) -> None:
-    source = _source(options)
+    messages = _source(options).stream(spark)
+    if options.catch_up:
+        job.catch_up(messages)
+    else:
+        job.start(messages, options.trigger_seconds).awaitTermination()
+
+
+def _run_or_replay(spark: SparkSession, job: StreamJob, options: Namespace) -> None:
+    """A replay keeps no position. If it is interrupted, it is simply run again."""
     if options.replay:
-        messages = source.read(spark)
+        messages = _source(options).read(spark)
         replay(messages, job, batches=math.ceil(messages.count() / options.batch_size))
-    elif options.catch_up:
-        job.catch_up(source.stream(spark))
     else:
-        job.start(source.stream(spark), options.trigger_seconds).awaitTermination()
+        _run_stream(spark, job, options)
 
 
 def _raw_tables(spark: SparkSession, options: Namespace) -> tuple[Table, Table]:

@@ -14,6 +14,8 @@ _DEFAULT_ROWS_PER_SHARD = 5_000
 _SHARDS_PER_TASK = 8
 # Bounds the broadcast list of keys to split. Any other key holds under 0.01% of the rows.
 _MOST_SPLIT_KEYS = 10_000
+# Reading a batch twice pays off against a table that is this many times its size.
+_MUCH_LARGER = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -45,7 +47,7 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), on, "left")
         elif fits_broadcast(keys):
-            wanted = table.join(F.broadcast(keys), on, "left_semi")
+            wanted = table.join(F.broadcast(keys.distinct()), on, "left_semi")
             joined = joined.join(F.broadcast(wanted), on, "left")
         else:
             joined = _sharded_left_join(joined, table, _hot_keys(keys), on)
@@ -64,15 +66,15 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def absent(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key `stored` lacks.
 
-    Spark cannot broadcast the left side of an anti-join, so a small batch would cost a shuffle
-    of every stored key. Its keys first filter the scan instead.
+    Spark cannot broadcast the left side of an anti-join, so for a small batch it would move every
+    stored key. The batch's keys first filter the scan instead.
     """
     on = list(on)
     stored, keys = stored.select(*on), rows.select(*on)
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), on, "left_anti")
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) and estimated_bytes(stored) > _MUCH_LARGER * estimated_bytes(keys):
         stored = stored.join(F.broadcast(keys), on, "left_semi")
+    elif fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), on, "left_anti")
     return rows.join(stored.distinct(), on, "left_anti")
 
 
