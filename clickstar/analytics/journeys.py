@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.numbers import share_within
+from clickstar.functions.times import SECONDS_PER_DAY
 from clickstar.functions.urls import domain_of, is_external
 from clickstar.operators.graphs import tree_roots
 from clickstar.operators.joins import lookup, union_all
@@ -19,7 +20,7 @@ from clickstar.operators.sessions import IDLE_SECONDS, session_slots, slot_of
 from clickstar.sources.scratch import materialize
 
 PURCHASE_STEPS = ("product_view", "cart_add", "checkout", "purchase")
-ATTRIBUTION_SECONDS = 7 * 86_400
+ATTRIBUTION_SECONDS = 7 * SECONDS_PER_DAY
 
 _SLOT = ["ip_address", "slot"]
 _SESSION = ["ip_address", "session_start"]

@@ -18,6 +18,7 @@ from clickstar.streaming.job import TRIGGER_SECONDS
 
 
 def build_parser() -> ArgumentParser:
+    """A parser whose result holds the chosen command's function as `run`."""
     parser = ArgumentParser("clickstar", description="Run a job of the clickstream warehouse.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 

@@ -17,6 +17,7 @@ from clickstar.functions.numbers import floor_div
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
+SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0.
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -86,6 +87,11 @@ class TimeGrid:
     end: datetime
     step: timedelta = HOUR
 
+    @classmethod
+    def from_epoch(cls, step: timedelta) -> TimeGrid:
+        """A grid for numbering periods, with no end of its own."""
+        return cls(EPOCH, EPOCH, step)
+
     @property
     def size(self) -> int:
         return (self.end - self.start) // self.step

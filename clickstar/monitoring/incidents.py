@@ -8,25 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.numbers import floor_div
-from clickstar.functions.times import EPOCH, MICROSECOND, TimeGrid, minutes_between, ntz
+from clickstar.functions.times import MICROSECOND, SECONDS_PER_DAY, TimeGrid, minutes_between, ntz
 from clickstar.operators.sequences import neighbours
 from clickstar.sources.tables import Table
 
 _PERIODS_PER_BLOCK = 4_096
-_SECONDS_PER_DAY = 86_400
 
 
 def outages(fact: DataFrame, longer_than: timedelta = timedelta(minutes=15)) -> DataFrame:
     """The pauses in loading, each with the number of views that happened during it."""
     # No outage fits inside a period of the limit's length, so its two ends can stand for it.
     periods = fact.dropna(subset="ingested_at").groupBy(
-        TimeGrid(EPOCH, EPOCH, longer_than).floor(F.col("ingested_at")).alias("period")
+        TimeGrid.from_epoch(longer_than).floor(F.col("ingested_at")).alias("period")
     )
     ends = periods.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     stopped, resumed = F.col("stopped_at"), F.col("resumed_at")
-    seconds = TimeGrid(EPOCH, EPOCH, timedelta(seconds=1))
+    seconds = TimeGrid.from_epoch(timedelta(seconds=1))
     after, before = seconds.floor(stopped), seconds.ceiling(resumed)
-    days = F.sequence(floor_div(after, _SECONDS_PER_DAY), floor_div(before, _SECONDS_PER_DAY))
+    days = F.sequence(floor_div(after, SECONDS_PER_DAY), floor_div(before, SECONDS_PER_DAY))
     pauses = (
         neighbours(ends, [], ends.columns, _PERIODS_PER_BLOCK)
         .select(F.col("earlier.last").alias("stopped_at"), F.col("later.first").alias("resumed_at"))
@@ -35,7 +34,7 @@ def outages(fact: DataFrame, longer_than: timedelta = timedelta(minutes=15)) ->
     )
     # Matching on the day turns the range join into an equi-join with few outages per key.
     stamp = F.col("time_stamp")
-    same_day = floor_div(stamp, _SECONDS_PER_DAY) == F.col("day")
+    same_day = floor_div(stamp, SECONDS_PER_DAY) == F.col("day")
     views = fact.groupBy("time_stamp").count()
     return (
         pauses.join(views, same_day & (stamp > after) & (stamp < before), "left")

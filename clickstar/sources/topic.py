@@ -31,6 +31,8 @@ _LOGIN_MODULES = {
 
 
 class MessageSource(Protocol):
+    """Where a job gets its messages, as a batch or as a stream."""
+
     def read(self, spark: SparkSession, positions: Mapping[int, int] | None = None) -> DataFrame:
         """The messages at or past each partition's position; all where it has none."""
 

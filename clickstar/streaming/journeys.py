@@ -7,43 +7,19 @@ results that lie within half an hour of one of its events.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.events.parsing import valid_events
-from clickstar.functions.times import from_epoch_seconds
 from clickstar.operators.joins import lookup, matching, union_all
 from clickstar.operators.sequences import as_of_join
 from clickstar.operators.sessions import IDLE_SECONDS, slot_of, with_session_start
-from clickstar.schemas import MESSAGE_KEY, TableSpec
+from clickstar.schemas import MESSAGE_KEY
 from clickstar.session import cached
-from clickstar.sources.tables import Table
+from clickstar.streaming.event_log import EventLog
 from clickstar.streaming.job import StreamJob
 from clickstar.streaming.live_table import LiveTable
 
-# The slot of 1 January 2100. Later ones, as from stamps in milliseconds, share its folder.
-_LAST_DATED_SLOT = 4_102_444_800 // IDLE_SECONDS
-
-
-class EventLog:
-    """Events in one folder per day of their `time_stamp`. A repeated batch leaves copies."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
-        stored = {**columns, "time_stamp": "bigint", "slot": "bigint", "slot_at": "timestamp_ntz"}
-        spec = TableSpec("event_log", stored, stamp="slot_at", day="event_day")
-        self.table = Table(spark, spec, path).create()
-
-    def append(self, events: DataFrame) -> None:
-        slotted = events.withColumn("slot", slot_of()).withColumn("slot_at", _slot_time())
-        self.table.append(slotted.select(*self.table.spec.columns).distinct())
-
-    def around(self, slots: DataFrame) -> DataFrame:
-        """The events of the days in which the given rows' `slot` values lie."""
-        days = {day for (day,) in slots.select(F.to_date(_slot_time())).distinct().collect()}
-        return self.table.scan(lambda day: day in days)
-
 
 class DeviceSessions(StreamJob):
     """Each device's sessions, open ones too. A late event may extend one or merge two."""
@@ -65,7 +41,7 @@ class DeviceSessions(StreamJob):
         return (
             valid_events(messages, ["device_id", "time_stamp", "collection"])
             .where((F.col("device_id") != "") & F.col("time_stamp").isNotNull())
-            .select("device_id", "id", "time_stamp", adds.alias("adds"))
+            .select("device_id", "id", "time_stamp", "kafka_ts", adds.alias("adds"))
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,6 +68,7 @@ class DeviceSessions(StreamJob):
         return spans.withColumn("is_touched", is_touched).where("is_touched")
 
     def _recount(self, spans: DataFrame) -> DataFrame:
+        """Count the changed sessions from the log, since distinct ids cannot be added up."""
         # A session has an event in every slot that it covers, so this adds no empty ones.
         covered = F.explode(F.sequence(slot_of("first_stamp"), slot_of("last_stamp")))
         slots = spans.select(*self.table.key, covered.alias("slot")).distinct()
@@ -139,6 +116,7 @@ class CartMatches(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Match the batch's cart additions, and again those that one of its views may precede."""
         moment, slot = [*self.SUBJECT, "time_stamp"], F.col("slot")
         is_view = F.col("collection") == "product_view"
         with cached(batch) as events:
@@ -152,6 +130,7 @@ class CartMatches(StreamJob):
                 self.table.upsert(lookup(carts, matches, moment), batch_id)
 
     def _match(self, moments: DataFrame) -> DataFrame:
+        """The best logged view for each distinct moment, which all its resends then share."""
         stamp, slot = F.col("time_stamp"), F.col("slot")
         searched = moments.select(*self.SUBJECT, F.explode(F.array(slot - 1, slot)).alias("slot"))
         views = matching(self.views.around(searched), searched).select(*self.SUBJECT, stamp, "id")
@@ -161,8 +140,3 @@ class CartMatches(StreamJob):
             F.col("match.id").alias("view_id"),
             (stamp - F.col("match.time_stamp")).alias("seconds_to_cart"),
         )
-
-
-def _slot_time() -> Column:
-    slot = F.least(F.greatest("slot", F.lit(0)), F.lit(_LAST_DATED_SLOT))
-    return from_epoch_seconds(slot * IDLE_SECONDS)

@@ -85,11 +85,12 @@ def test_a_late_event_merges_two_sessions(spark, tmp_path, feed):
     assert_rows(job.table.read(), [("d", 0, 3_600, 2, 1), ("d", 90_000, 90_000, 1, 0)])
 
 
-def test_a_view_that_arrives_after_its_cart_addition_still_matches(spark, tmp_path, feed):
+@pytest.mark.parametrize("midnight", [86_400, 1_740_787_200], ids=["wrong clock", "recent"])
+def test_a_view_that_arrives_after_its_cart_addition_still_matches(spark, tmp_path, feed, midnight):
     job = CartMatches(spark, str(tmp_path / "job"))
-    feed(job, event("cart", 86_400, "cart_add"), event("too early", 84_599))
+    feed(job, event("cart", midnight, "cart_add"), event("too early", midnight - 1_801))
     assert_rows(job.table.read(), [(None, None)], "view_id", "seconds_to_cart")
-    feed(job, event("z", 84_600), event("y", 84_600), event("too late", 86_401))
+    feed(job, *(event(name, midnight - 1_800) for name in "zy"), event("too late", midnight + 1))
     assert_rows(job.table.read(), [("y", 1_800)], "view_id", "seconds_to_cart")
 
 
