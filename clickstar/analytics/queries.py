@@ -6,16 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.analytics import journeys, products, sketches, traffic, visitors
-from clickstar.schemas import (
-    DIM_DATE,
-    DIM_DEVICE,
-    DIM_LOCATION,
-    DIM_PRODUCT,
-    DIM_REFERRER,
-    DIM_STORE,
-    FACT,
-)
+from clickstar.analytics import journeys, products, sketches, summaries, traffic, visitors
+from clickstar.schemas import DIM_DEVICE, DIM_LOCATION, DIM_PRODUCT, DIM_REFERRER, DIM_STORE, FACT
 from clickstar.sources import snapshot
 from clickstar.sources.snapshot import MONTH_END, MONTH_START, table, tables
 
@@ -49,10 +41,8 @@ def hourly_traffic(
 
 def traffic_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard table of all traffic subtotals, and read it back."""
-    star = tables(spark, folder, FACT, DIM_LOCATION, DIM_STORE, DIM_DEVICE, DIM_DATE)
-    dashboard = snapshot.empty_warehouse(spark).table(traffic.CUBE).create()
-    dashboard.replace(traffic.cube(*star))
-    return dashboard.read()
+    star = snapshot.warehouse(spark, folder)
+    return summaries.refresh_cube(star, snapshot.empty_warehouse(spark)).read()
 
 
 def campaign_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +124,8 @@ def navigation_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Write a visitor summary per store and day, and estimate every total from those alone."""
-    stored = snapshot.empty_warehouse(spark).table(sketches.VISITOR_SKETCHES).create()
-    stored.replace(sketches.visitor_sketches(table(spark, folder, FACT)))
+    star = snapshot.warehouse(spark, folder)
+    stored = summaries.refresh_visitor_sketches(star, snapshot.empty_warehouse(spark))
     return sketches.visitor_estimates(stored.read())
 
 

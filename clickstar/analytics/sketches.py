@@ -9,12 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import seconds_since
-from clickstar.schemas import TableSpec
-
-VISITOR_SKETCHES = TableSpec(
-    "visitor_sketches",
-    {"store_key": "bigint", "view_day": "date", "views": "bigint", "sketch": "binary"},
-)
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _LOG_REGISTERS = 14

@@ -12,20 +12,6 @@ from clickstar.functions.times import TimeGrid, ntz
 from clickstar.functions.urls import domain_of, is_external, query_parameter
 from clickstar.operators.joins import lookup_each
 from clickstar.operators.ranking import top_places
-from clickstar.schemas import TableSpec
-
-CUBE = TableSpec(
-    "traffic_cube",
-    {
-        "rolled_up": "int",
-        "country_code": "string",
-        "store_id": "string",
-        "device_type": "string",
-        "hour": "int",
-        "views": "bigint",
-        "visitors": "bigint",
-    },
-)
 
 
 def by_country_and_device(fact: DataFrame, locations: DataFrame, devices: DataFrame) -> DataFrame:

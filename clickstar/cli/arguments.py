@@ -76,7 +76,7 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.compact, _warehouse, _as_of)
     sub.add_argument("--tables", nargs="+", choices=commands.TABLES, default=stamped)
 
-    for run in (commands.backfill, commands.replay_letters, commands.repair):
+    for run in (commands.backfill, commands.replay_letters, commands.repair, commands.summarize):
         command(run, _warehouse)
 
     command(commands.retired).add_argument("folder", help="a warehouse or a live job's folder")

@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstar.analytics import summaries
 from clickstar.catalog import all_queries
 from clickstar.functions.agent_families import full_labels
 from clickstar.functions.user_agents import common_labels
@@ -178,6 +179,13 @@ def repair(spark: SparkSession, options: Namespace) -> None:
     _print(repair_fact(warehouse, warehouse.table(FACT), warehouse.table(SET_ASIDE)))
 
 
+def summarize(spark: SparkSession, options: Namespace) -> None:
+    """Refresh the traffic cube and the visitor sketches for dashboards."""
+    warehouse = Warehouse(spark, options.warehouse)
+    summaries.refresh_cube(warehouse, warehouse)
+    summaries.refresh_visitor_sketches(warehouse, warehouse)
+
+
 def retired(spark: SparkSession, options: Namespace) -> None:
     """List the folders that purges and rewrites have taken out of their tables."""
     for folder in retired_folders(spark, options.folder):

@@ -24,7 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SETTING} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     owner = (context.applicationId, shared)

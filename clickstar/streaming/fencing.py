@@ -1,0 +1,27 @@
+"""Stop an old run of a stream when a new one starts on the same tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from clickstar.sources.files import Folder
+
+
+class Superseded(RuntimeError):
+    """A later run has taken over."""
+
+
+class Claim:
+    """One run's turn at writing. The latest claim holds, so a crash leaves no lock to clear."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        taken = (int(name.removesuffix(".claim")) for name in self._folder.glob("*.claim"))
+        number = max(taken, default=0) + 1
+        self._folder.write_text(f"{number}.claim", spark.sparkContext.applicationId)
+        self._successor = f"{number + 1}.claim"
+
+    def verify(self) -> None:
+        """Raise `Superseded` if another claim has been made since this one."""
+        if self._folder.has(self._successor):
+            raise Superseded(f"{self._folder.read_text(self._successor)} has taken over")

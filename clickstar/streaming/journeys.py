@@ -73,7 +73,8 @@ class DeviceSessions(StreamJob):
         covered = F.explode(F.sequence(slot_of("first_stamp"), slot_of("last_stamp")))
         slots = spans.select(*self.table.key, covered.alias("slot")).distinct()
         return (
-            slots.join(self.log.around(slots), ["device_id", "slot"])
+            lookup(self.log.around(slots), slots, ["device_id", "slot"])
+            .dropna(subset="session_start")
             .groupBy(*self.table.key, "id")
             .agg(F.max("time_stamp").alias("time_stamp"), F.bool_or("adds").alias("adds"))
             .groupBy(*self.table.key)

@@ -5,7 +5,9 @@ import shlex
 
 import pytest
 
+from clickstar.analytics.summaries import TRAFFIC_CUBE
 from clickstar.cli import main
+from clickstar.sources.warehouse import Warehouse
 from tests.support import NOON, assert_rows, message_rows, publish, write_snapshot
 
 # Made-up payloads: one sound event, one with a mistyped field and one that is corrupt.
@@ -46,9 +48,13 @@ def test_stream_check_and_report(spark, run, tmp_path):
     )
     assert "check_name=stores, actual=1.0" in run("quality --checks {tmp}/checks.json --fail", 1)
 
+    run("summarize")
     assert run("replay-letters")[0]["rows_added"]["fact_product_view"] == 1
     assert run("compact --tables fact_product_view") == [{"fact_product_view": 2}]
     assert all(row["passed"] for row in run("constraints"))
+    run("summarize")
+    cube = Warehouse(spark, f"{tmp_path}/warehouse").read(TRAFFIC_CUBE)
+    assert_rows(cube.where("rolled_up = 15"), [(2, 1)], "views", "visitors")
     run("query views_by_country_device --tables {tmp}/warehouse --output {tmp}/report")
     assert spark.read.parquet(f"{tmp_path}/report").first()["views"] == 2
     assert "|  a|" in run("sql 'SELECT min(view_id) AS id FROM fact_product_view'")

@@ -112,6 +112,14 @@ def test_the_running_star_load_takes_bounded_batches(spark, tmp_path, warehouse)
     assert [path.name for path in (tmp_path / "checkpoints").iterdir()] == ["star-load-staging"]
 
 
+def test_a_second_star_load_stops_the_first(tmp_path, warehouse, feed):
+    first, second = (StarLoad(StarLoader(warehouse), str(tmp_path), name) for name in "ab")
+    with pytest.raises(StreamingQueryException, match="has taken over"):
+        feed(first, event("a", 0))
+    assert warehouse.read(FACT).isEmpty()
+    second.claim.verify()
+
+
 def test_live_table_compacts_without_changing_what_a_repeated_batch_sees(spark, tmp_path):
     key, values = {"name": "string"}, {"count": "bigint"}
     table = LiveTable(spark, str(tmp_path), key, values, compact_every=2)
