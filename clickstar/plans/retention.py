@@ -56,12 +56,10 @@ class Archival:
         if not self.unarchived().isEmpty():
             raise ArchivalError(f"Some expired rows of {self.source.spec.name} are not archived")
         spec = self.source.spec
-        days = [day for (day,) in self.expired().select(spec.day).distinct().collect()]
+        days = {day for (day,) in self.expired().select(spec.day).distinct().collect()}
         if days:
-            kept = self.source.since(self.cutoff).where(
-                F.col(spec.day).isin(days) & (F.col(spec.stamp) >= ntz(self.cutoff))
-            )
-            self.source.replace(kept, days)
+            boundary = self.source.scan(lambda day: day == self.cutoff.date() and day in days)
+            self.source.replace(boundary.where(F.col(spec.stamp) >= ntz(self.cutoff)), days)
 
     def verify(self) -> None:
         """Fail if an expired row is still in the source."""

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -63,7 +63,7 @@ def test_a_crash_before_positions_are_saved_doubles_nothing(
 
 def test_archival_is_strict_at_the_cutoff_and_survives_a_stop(warehouse, raw, archive):
     just_before = CUTOFF - timedelta(microseconds=1)
-    stamps = [CUTOFF - timedelta(days=5), just_before, CUTOFF, NOON, None]
+    stamps = [datetime(1, 1, 1), just_before, CUTOFF, NOON, None]
     fill(raw, [(key, "{}", stamp) for key, stamp in enumerate(stamps)])
     archival = Archival(raw, archive, NOON)
 
