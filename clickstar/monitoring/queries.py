@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.functions.times import TimeGrid
-from clickstar.monitoring import flow, incidents, topic
+from clickstar.monitoring import flow, growth, incidents, topic
 from clickstar.operators.joins import union_all
 from clickstar.schemas import CONSUMER_COMMITS, DEAD_LETTERS, FACT, RAW
 from clickstar.sources import snapshot
@@ -52,6 +52,12 @@ def volume_anomalies(
     return incidents.volume_anomalies(snapshot.warehouse(spark, folder).table(FACT), start, end)
 
 
+def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The members that each day of the topic would add to each dimension."""
+    messages, warehouse = snapshot.messages(spark, folder), snapshot.warehouse(spark, folder)
+    return growth.dimension_growth(messages, warehouse)
+
+
 def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Each consumer group's unread messages and expired offsets in each partition."""
     commits = snapshot.table(spark, folder, CONSUMER_COMMITS)

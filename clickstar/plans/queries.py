@@ -39,6 +39,7 @@ from clickstar.schemas import (
     NUMBERED_DIMENSIONS,
     RAW,
     RAW_ARCHIVE,
+    STAR_TABLES,
     SURROGATE_KEYS,
     WAREHOUSE_TABLES,
     TableSpec,
@@ -66,6 +67,13 @@ def batch_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return added_views(warehouse)
 
 
+def lenient_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that the topic adds if mistyped events are loaded instead of quarantined."""
+    warehouse = snapshot.clone(spark, folder)
+    load_backlog(snapshot.topic(folder), StarLoader(warehouse, lenient=True))
+    return added_views(warehouse)
+
+
 def load_and_check(
     spark: SparkSession, folder: str, as_of: datetime = _WEEK_AFTER_MONTH
 ) -> DataFrame:
@@ -127,7 +135,7 @@ def fact_insert_if_absent(
     spark: SparkSession, folder: str, split_at: datetime = _WEEK_AFTER_MONTH - timedelta(days=1)
 ) -> DataFrame:
     """The fact after two batches and a replay of the second. Dimensions are left out."""
-    fact = snapshot.clone(spark, folder, [FACT]).table(FACT)
+    fact = snapshot.clone(spark, folder).table(FACT).create()
     events = enriched_events(with_topic_origin(snapshot.messages(spark, folder)))
     unkeyed = events.withColumns({key: F.lit(None) for key in SURROGATE_KEYS})
     is_early = F.col("ingested_at") < ntz(split_at)
@@ -140,7 +148,7 @@ def fact_insert_if_absent(
 
 def dead_letter_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The dead letters after the topic was quarantined as batch 0 and that batch was replayed."""
-    letters = snapshot.clone(spark, folder, [DEAD_LETTERS]).table(DEAD_LETTERS)
+    letters = snapshot.clone(spark, folder).table(DEAD_LETTERS).create()
     batch = route_messages(with_topic_origin(snapshot.messages(spark, folder)))
     quarantine(letters, batch, batch_id=0)
     quarantine(letters, batch, batch_id=0)
@@ -149,7 +157,7 @@ def dead_letter_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows added by a capped transfer, one that catches up and one that finds nothing."""
-    warehouse = snapshot.clone(spark, folder, specs=[])
+    warehouse = snapshot.clone(spark, folder)
     writer = RawWriter(warehouse.table(RAW), warehouse.table(RAW_ARCHIVE))
     commits = warehouse.table(CONSUMER_COMMITS)
     for run_number, cap in enumerate((HOURLY_CAP, None, None), start=1):
@@ -198,7 +206,7 @@ def archival_retry(spark: SparkSession, folder: str, as_of: datetime = MONTH_END
 
 def backfill_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The facts recovered from the raw table and its archive, with the row each came from."""
-    warehouse = snapshot.clone(spark, folder, WAREHOUSE_TABLES)
+    warehouse = snapshot.clone(spark, folder).create()
     backfill(warehouse)
     return with_dimension_attributes(warehouse.table(FACT).written(), warehouse).select(
         "view_id",
@@ -216,7 +224,7 @@ def backfill_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Reprocess the quarantine leniently, and say what became of each letter."""
-    warehouse = snapshot.clone(spark, folder)
+    warehouse = snapshot.clone(spark, folder).create(STAR_TABLES)
     replay_dead_letters(warehouse)
     return replay_outcomes(warehouse)
 
@@ -229,7 +237,7 @@ def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_dimension(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    dimension = snapshot.clone(spark, folder, [spec]).table(spec)
+    dimension = snapshot.clone(spark, folder).table(spec).create()
     merge_dimension(dimension, enriched_events(with_topic_origin(snapshot.messages(spark, folder))))
     return _with_is_new(dimension)
 
@@ -245,7 +253,7 @@ def _archival_on_copies(spark: SparkSession, folder: str, as_of: datetime) -> Ar
     # Rows can be purged only from a table that owns them, so the raw table is copied in full.
     owned = snapshot.empty_warehouse(spark)
     take_over(owned, snapshot.warehouse(spark, folder).read, [RAW])
-    archive = snapshot.clone(spark, folder, specs=[]).table(RAW_ARCHIVE)
+    archive = snapshot.clone(spark, folder).table(RAW_ARCHIVE)
     return Archival(owned.table(RAW), archive, as_of)
 
 

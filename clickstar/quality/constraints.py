@@ -25,7 +25,7 @@ def unique_keys(tables: Tables) -> DataFrame:
         tables[spec].select(
             F.lit(spec.name).alias("table_name"),
             F.lit(kind).alias("key_kind"),
-            _key_text(columns).alias("key"),
+            key_text(columns).alias("key"),
             F.lit(1).alias("rows"),
         )
         for spec, kind, columns in constraints
@@ -105,7 +105,7 @@ def column_lengths(tables: Tables) -> DataFrame:
     return report.withColumn("passed", F.col("too_long") == 0)
 
 
-def _key_text(columns: tuple[str, ...]) -> Column:
+def key_text(columns: tuple[str, ...]) -> Column:
     """A key as one text that equals another only if all parts do; null if any part is."""
     if len(columns) == 1:
         return F.col(columns[0]).cast("string")

@@ -7,12 +7,11 @@ tables accept a working warehouse in its place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.schemas import FACT, STAR_TABLES, TableSpec
+from clickstar.schemas import FACT, TableSpec
 from clickstar.sources.scratch import scratch_path
 from clickstar.sources.topic import MessageFiles
 from clickstar.sources.warehouse import Warehouse
@@ -48,9 +47,9 @@ def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFram
     return list(map(warehouse(spark, folder).read, specs))
 
 
-def clone(spark: SparkSession, folder: str, specs: Iterable[TableSpec] = STAR_TABLES) -> Warehouse:
-    """A writable copy of the exported tables that shares their files."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), snapshot=folder).create(specs)
+def clone(spark: SparkSession, folder: str) -> Warehouse:
+    """A place in scratch space whose tables, once created, start with the exported rows."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), snapshot=folder)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
