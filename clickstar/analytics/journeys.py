@@ -36,6 +36,7 @@ def sessions(fact: DataFrame) -> DataFrame:
     views = timed_views(fact)
     stamp, url = F.col("time_stamp"), F.col("current_url")
     # The least of these is the least non-null address at the first, or at the last, second.
+    # Inverting the bits reverses the order and, unlike negating, cannot overflow.
     entry = F.struct(stamp, url.isNull(), url)
     leave = F.struct(F.bitwise_not(stamp), url.isNull(), url, stamp)
     cells = views.groupBy("ip_address", slot_of(), "product_key").agg(

@@ -90,6 +90,7 @@ def identities(messages: DataFrame) -> DataFrame:
         .distinct(),
         "logins",
     )
+    # A device's home is its least account, to which it links all its others.
     homes = logins.groupBy("device_id").agg(F.min("account").alias("home"))
     links = lookup(logins, homes, ["device_id"]).select("account", "home")
     components = connected_components(links.toDF("source", "target")).toDF("home", "component")
@@ -97,6 +98,7 @@ def identities(messages: DataFrame) -> DataFrame:
     signed_in = lookup(homes.dropna(), components, ["home"]).select(
         "device_id", F.coalesce("component", "home").alias("component")
     )
+    # `components` has a row for each linked account. A shopper without links has just one.
     shoppers = (
         union_all([signed_in, components])
         .groupBy("component")

@@ -94,6 +94,7 @@ class TimeGrid:
 
     @property
     def size(self) -> int:
+        """The number of whole steps from start to end."""
         return (self.end - self.start) // self.step
 
     def steps_in(self, span: timedelta) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickstar.operators.joins import fits_broadcast, lookup, lookup_each, union_all
 from clickstar.sources.scratch import materialize, materialize_and_count
 
+# Hops through a broadcast table cost no shuffle, so several share one pass.
 _HOPS_PER_PASS = 3
 _ITERATIONS_PER_CUT = 7
 
@@ -30,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _undirected(lookup_each(graph, ends), "new_source", "new_target")
         graph, remaining = materialize_and_count(contracted, "edges")
 
+    # Undo the contractions from last to first. Without any, the empty graph gives the schema.
     labels = merges.pop() if merges else graph
     for leaders in reversed(merges):
         followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"])

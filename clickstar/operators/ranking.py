@@ -24,7 +24,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> D
 def mark_first(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Keep all rows and add `is_first`, true for exactly one row per key: its first by `order`.
 
-    Rows compete within their input split, and only the winners meet across splits.
+    Rows compete within their input split, and only the winners meet across splits. So even a key
+    that holds most of the rows never brings more than one split's worth to a task.
     """
     heat = Window.partitionBy(key, "_split").orderBy(*order)
     final = Window.partitionBy(key, "_lost_in").orderBy(*order, "_split")

@@ -33,6 +33,7 @@ class Archival:
 
     @property
     def cutoff(self) -> datetime:
+        """Rows stamped strictly before this time have expired."""
         return self.as_of - timedelta(days=self.retention_days)
 
     def run(self) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -65,10 +66,10 @@ def run_suite(
         no_null("ip_address"),
         ("letters", F.count("*"), Expectation("bad_json_rate_below_threshold", "lt", bad_limit)),
     ]
-    return verdicts(
-        measure(rows, {at: check[1:] for at, check in enumerate(checks) if check[0] == scope})
-        for scope, rows in scopes.items()
-    )
+    by_scope = defaultdict(dict)
+    for position, (scope, actual, expectation) in enumerate(checks):
+        by_scope[scope][position] = (actual, expectation)
+    return verdicts(measure(rows, by_scope[scope]) for scope, rows in scopes.items())
 
 
 def suite_history(

@@ -47,7 +47,7 @@ class TableSpec:
     """The declaration of one table.
 
     Attributes:
-        columns: Names and Spark types, in order. The first is the primary key.
+        columns: Names and Spark types, in order. In the ten warehouse tables the first is the key.
         natural_key: The columns that identify a dimension member in an event.
         widths: The most code points that each limited text column should hold.
         stamp: The time column whose date picks a row's folder.
@@ -65,6 +65,7 @@ class TableSpec:
 
     @property
     def key(self) -> str:
+        """The name of the first column."""
         return next(iter(self.columns))
 
 

@@ -20,6 +20,7 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
+        """Make the folder and any above it."""
         self._fs.mkdirs(self._root)
 
     def create_until_exit(self, prefix: str) -> str:
@@ -42,6 +43,7 @@ class Folder:
             self._fs.delete(made, True)
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
@@ -51,10 +53,12 @@ class Folder:
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
     def rename(self, old: str, new: str) -> None:
+        """Give a file or folder another name, whose parent must exist."""
         if not self._fs.rename(self._child(old), self._child(new)):
             raise OSError(f"Could not rename {old} to {new} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")

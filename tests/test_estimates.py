@@ -1,4 +1,4 @@
-"""Sketches, PageRank and models, held against exact answers and simple baselines."""
+"""The queries without a SQL definition, held against exact answers and simple baselines."""
 
 import math
 from collections import defaultdict
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickstar.analytics import queries as analytics
 from clickstar.catalog import all_queries
 from clickstar.definitions import definition
+from clickstar.events.queries import classify_user_agents_full
 from clickstar.functions.times import ntz
 from clickstar.models import queries as models
 from clickstar.models.forecast import forecast_week
@@ -50,6 +51,14 @@ def test_an_empty_snapshot_gives_no_rows(spark, tmp_path, name):
     assert all_queries()[name](spark, write_snapshot(tmp_path)).collect() == []
 
 
+def test_the_full_taxonomy_labels_every_user_agent_once(spark, folder):
+    found = classify_user_agents_full(spark, folder).toArrow()
+    agents = duck(folder).sql(definition("events/classify_user_agents")).to_arrow_table()
+    shared = ("user_agent", "os", "device_type", "events")
+    assert bag(found, *shared) == bag(agents, *shared)
+    assert all(browser for (browser,) in bag(found, "browser"))
+
+
 def test_visitor_estimates(spark, folder):
     exact = duck(folder).sql("""
         SELECT store_key, event_ts::DATE AS view_day, count(*), count(DISTINCT ip_address)
