@@ -84,6 +84,14 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.query, _output)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("--tables", required=True, metavar="FOLDER", help="a snapshot or warehouse")
+    sub.add_argument(
+        "--time",
+        type=_named_time,
+        action="append",
+        default=[],
+        metavar="NAME=TIME",
+        help="set one of the query's times, such as start, end, as_of or cutoff",
+    )
 
     command(commands.sql, _warehouse, _output).add_argument("statement")
     return parser
@@ -163,3 +171,8 @@ def _progress(parser: ArgumentParser) -> None:
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _named_time(text: str) -> tuple[str, datetime]:
+    name, _, moment = text.partition("=")
+    return name, _utc_time(moment)

@@ -194,7 +194,7 @@ def retired(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit, model or trial run by name."""
-    _deliver(all_queries()[options.name](spark, options.tables), options)
+    _deliver(all_queries()[options.name](spark, options.tables, **dict(options.time)), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:

@@ -35,9 +35,11 @@ def flow_history(
     return flow.flow_history(warehouse.table(FACT), warehouse.table(DEAD_LETTERS), schedule)
 
 
-def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession, folder: str, start: datetime = MONTH_START, end: datetime = MONTH_END
+) -> DataFrame:
     """The month's stretches of failed flow checks, to see how often the limits would alert."""
-    return incidents.alert_episodes(flow_history(spark, folder))
+    return incidents.alert_episodes(flow_history(spark, folder, start, end))
 
 
 def ingest_outages(spark: SparkSession, folder: str) -> DataFrame:

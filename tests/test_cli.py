@@ -2,10 +2,12 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
 from clickstar.analytics.summaries import TRAFFIC_CUBE
+from clickstar.catalog import all_queries
 from clickstar.cli import main
 from clickstar.sources.warehouse import Warehouse
 from tests.support import NOON, assert_rows, message_rows, publish, write_snapshot
@@ -62,6 +64,18 @@ def test_stream_check_and_report(spark, run, tmp_path):
         spark.catalog.dropTempView(view.name)
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in page] == []
+
+
+def test_a_query_takes_other_dates(spark, run, tmp_path):
+    write_snapshot(tmp_path / "export")
+    dates = "--time start=2030-01-01 --time end=2030-01-03"
+    run("query volume_anomalies --tables {tmp}/export --output {tmp}/hours " + dates)
+    assert spark.read.parquet(f"{tmp_path}/hours").count() == 48
+
+
 def test_live_table(spark, run, tmp_path):
     run("live flow-windows --folder {tmp}/flow --messages {tmp}/topic --catch-up")
     run("live-table flow-windows --folder {tmp}/flow --output {tmp}/windows")

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar.catalog import all_queries, queries_of
-from tests.support import physical_plan
+from clickstar.plans.star_load import insert_first_views
+from clickstar.schemas import FACT
+from clickstar.sources.scratch import materialize
+from tests.support import fill, physical_plan
 
 READ_ONLY = [name for part in ("events", "quality", "monitoring") for name in queries_of(part)]
 REPORTS = [
@@ -32,6 +36,14 @@ def test_no_python_and_no_cross_join(plan_of, name):
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
+def test_a_batch_searches_the_fact_within_its_id_range(warehouse, monkeypatch):
+    fact = fill(warehouse.table(FACT), [("a",), ("z",)])
+    monkeypatch.setattr(fact, "append", physical_plan)
+    events = fact.scan().withColumns({"view_id": F.lit("m"), "arrival": F.lit(1)})
+    plan = insert_first_views(fact, materialize(events, "events"), id_range=("l", "n"))
+    assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(view_id,l\)", plan)
+
+
 def test_filters_do_not_parse_a_message_again(plan_of):
     steps = [step for step in plan_of("enrich_events").splitlines() if "from_json" in step]
     assert len(steps) == 1
