@@ -39,7 +39,7 @@ def repair_fact(warehouse: Warehouse, repaired: Table, set_aside: Table) -> dict
     )
     judged = mark_first(warehouse.table(FACT).scan(), "view_id", order).withColumn("reason", reason)
     with cached(judged) as rows:
-        # Rows are set aside first, so a failure between the two writes cannot lose them.
+        # Rows are set aside first, so a retry after a failure may repeat them but loses none.
         rejected = set_aside.create().append(rows.where(F.col("reason").isNotNull()))
         sound = _without_orphan_keys(rows.where(F.col("reason").isNull()), dimensions)
         kept = repaired.create().replace(sound)

@@ -122,6 +122,19 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(f"{shared}/") and first != second
 
 
+def test_only_a_local_session_may_lack_a_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickstar.sources.scratch.SETTING", "spark.never.set")
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    table = Warehouse(spark, scratch_path(spark, "work")).table(RAW).create()
+    assert table.path.startswith(f"file://{tmp_path}/")
+    assert_rows(fill(table, [(1, "", NOON)]).read(), [(1, "", NOON)])
+
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="all executors share"):
+        scratch_path(spark, "work")
+
+
 def test_message_files_resume_from_positions(spark, tmp_path):
     rows = [(0, 2**40, NOON), (0, 2**40 + 1, NOON), (1, 0, NOON)]
     unread = MessageFiles(publish(tmp_path / "topic", rows)).read(spark, {0: 2**40 + 1, 5: 9})
