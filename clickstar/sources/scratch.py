@@ -38,14 +38,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write rows to scratch space, with any Parquet `options`, and read them back.
 
     This cuts their lineage, fixes any generated values and tells Spark their true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
