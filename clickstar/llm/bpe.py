@@ -111,6 +111,12 @@ class BytePairCodec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([packed(ids), self.decode(ids)], ["ids", "decoded"])
 
+    def encode_verified(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ids, and whether they decode to it."""
+        ids = self.encode(texts)
+        intact = pc.equal(self.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
+
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._encode_chunks)
@@ -222,6 +228,13 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text: str = "text")
     return docs.withColumns({"packed_ids": result["ids"], "decoded": result["decoded"]})
 
 
+def encode_verified(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Like `encode`, but decode the ids again and add `lossless`: whether that gave the text."""
+    both = vectorised(docs.sparkSession, codec.encode_verified, "ids array<int>, intact boolean")
+    result = both(whole_text(text))
+    return docs.withColumns({"token_ids": result["ids"], "lossless": result["intact"]})
+
+
 def _chunks(texts: pa.Array) -> Words:
     """Cut texts at places that no match of `SPLIT_PATTERN` crosses or looks across.
 

@@ -9,15 +9,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import bpe, token_files
+from clickstar.llm import bpe, pii_patterns, token_files
+from clickstar.llm.decontamination import find_leaks
+from clickstar.llm.extraction import extract_articles
+from clickstar.llm.near_duplicates import group_near_duplicates
+from clickstar.llm.pii import PiiTagger, find_personal_data
+from clickstar.llm.pii_examples import starter_table
+from clickstar.llm.quality import THRESHOLD, QualityClassifier
+from clickstar.llm.repeated_spans import remove_repeated_spans
 from clickstar.sources.scratch import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+COPY_SIMILARITY = 0.85
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +38,67 @@ def vocabulary(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for measuring the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
+    """The classifier that the folder's labels teach, apart from those held out."""
+    labels = table(spark, folder, "labels").where(~is_held_out())
+    return QualityClassifier.train(table(spark, folder, "documents"), labels)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without the site's menus, adverts and comments."""
+    articles = extract_articles(table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out."""
+    scored = quality_classifier(spark, folder).score(table(spark, folder, "documents"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return group_near_duplicates(table(spark, folder, "documents"), COPY_SIMILARITY)
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that occurred before, and what was cut from it."""
+    cleaned = remove_repeated_spans(table(spark, folder, "documents").select("doc_id", "text"))
+    lost = F.aggregate("removed", F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
+    return cleaned.withColumn("removed_chars", lost.cast("bigint"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the benchmark items that it holds, exactly or slightly changed."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the patterns found."""
+
+    def listed(spans: Column) -> Column:
+        fields = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(fields, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    base = F.filter("spans", lambda span: span["by_pattern"])
+    tagger = PiiTagger.train(starter_table(spark))
+    return find_personal_data(table(spark, folder, "documents"), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii_patterns.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def byte_pair_digests(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
