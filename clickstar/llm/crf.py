@@ -19,6 +19,7 @@ from clickstar.llm.words import owners
 WINDOW = (-2, -1, 0, 1, 2)
 # The only feature of a neighbour beyond the sequence's ends.
 _EDGE = "edge"
+_FORBIDDEN = -1e9
 
 
 @dataclass(frozen=True)
@@ -66,22 +67,27 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, sequences: Sequences, tags: np.ndarray, steps: int = 80, ridge: float = 0.05
+        cls,
+        sequences: Sequences,
+        tags: np.ndarray,
+        allowed: np.ndarray,
+        steps: int = 80,
+        ridge: float = 0.05,
     ) -> ChainModel:
-        """Maximise the conditional likelihood of `tags`, numbered from 0, with Adam."""
+        """Maximise the conditional likelihood of `tags` among paths of `allowed` transitions."""
         names = sorted({name for names in sequences.classes for name in names} | {_EDGE})
-        count = int(tags.max(initial=0)) + 1
+        count = allowed.shape[1]
         model = cls(
             {name: number for number, name in enumerate(names)},
             np.zeros((len(WINDOW), len(names), count), np.float32),
-            np.zeros((count + 1, count), np.float32),
+            np.where(allowed, 0, _FORBIDDEN).astype(np.float32),
         )
         indicators = sequences.indicators(model.features)
         previous = np.roll(tags, 1)
         previous[sequences.offsets[:-1]] = count
         seen_pairs = np.zeros(model.transitions.shape)
         np.add.at(seen_pairs, (previous, tags), 1)
-        cells = [(near[:, None] * count + np.arange(count)).ravel() for near in sequences.neighbours]
+        cells = [(at[:, None] * count + np.arange(count)).ravel() for at in sequences.neighbours]
 
         optimisers = _Adam(model.weights), _Adam(model.transitions)
         for _ in range(steps):
@@ -90,7 +96,7 @@ class ChainModel:
             by_class = [np.bincount(at, excess.ravel(), len(indicators) * count) for at in cells]
             by_feature = indicators.T @ np.reshape(by_class, (len(WINDOW), -1, count))
             optimisers[0].descend(by_feature + ridge * model.weights)
-            optimisers[1].descend(pairs - seen_pairs + ridge * model.transitions)
+            optimisers[1].descend(allowed * (pairs - seen_pairs + ridge * model.transitions))
         return model
 
     def decode(self, sequences: Sequences) -> np.ndarray:

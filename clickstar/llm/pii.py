@@ -60,7 +60,12 @@ class PiiTagger:
                 first = int(np.searchsorted(words.ends, start, side="right"))
                 for word in range(first, np.searchsorted(words.starts, end)):
                     tags[word] = numbers.setdefault((span["kind"], word == first), len(numbers))
-        return cls(ChainModel.fit(_Shapes().of(words), tags), list(numbers))
+        # A word can only continue a span of its own kind, and a line starts outside any.
+        allowed = [
+            [begins or kind in ("", earlier) for kind, begins in numbers]
+            for earlier, _ in (*numbers, _OUTSIDE)
+        ]
+        return cls(ChainModel.fit(_Shapes().of(words), tags, np.array(allowed)), list(numbers))
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """Each text's spans by start. The field's are left out where a pattern's covers them."""

@@ -35,12 +35,12 @@ _KINDS = {
         ("lives at {}", "to {},"),
     ),
     "email": (
-        ("~.~@~.com", "~.##@~#.~.org", "~@~.net", "^.^@~.com", "~ [at] ~ [dot] com", "~ (at) ~.org"),
+        ("~.~@~.com", "~.##@~#.~.org", "~@~.net", "^.^@~.com", "~ [at] ~ [dot] com", "~ (at) ~.eu"),
         (),
         ("contact {}", "<{}>", "at {}"),
     ),
     "phone": (
-        ("(###) ###-####", "###-###-####", "+# (###) ###-####", "###.###.####", "+## ## #### ####"),
+        ("(###) ###-####", "###-###-####", "+# (###) ###-####", "###.###.####", "+## ## ### ####"),
         ("#### ### ####", "###-####", "##########", "## ## ## ## ##"),
         ("call {}", "Tel: {}", "phone is {}"),
     ),
@@ -106,6 +106,9 @@ def _line(chance: random.Random) -> tuple[str, list[dict]]:
 
 def _filler(chance: random.Random, noise: str) -> str:
     forms = chance.choices(("~", "~,", "~. ^", "^", "^."), (12, 2, 2, 1, 1), k=chance.randrange(6))
+    if chance.random() < 0.04:
+        # A headline: however many capitalised words follow each other, they are no address.
+        forms += ["^"] * chance.randint(4, 40)
     if chance.random() < 0.5:
         forms.insert(chance.randrange(len(forms) + 1), chance.choice(_HARMLESS))
     return "".join(f"{_fill(form, chance)}{noise} " for form in forms)
