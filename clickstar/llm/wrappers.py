@@ -13,6 +13,7 @@ much text, and how much link text, the pages have put there.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Collection, Iterable, Sequence
 from difflib import SequenceMatcher
@@ -27,6 +28,7 @@ WITNESSES = 3
 
 _TEXT = "#text"
 _LONGEST_GROUP = 4
+_TELLING_BLOCKS = 3
 # As in browsers, elements nested deeper than this become siblings.
 _DEEPEST = 64
 
@@ -66,8 +68,8 @@ class Pattern(NamedTuple):
     def of_page(cls, tokens: Sequence[Token], numbered: bool = False) -> Pattern:
         """The expression of one page. If `numbered`, its slots list their blocks."""
         texts = [token.content for token in tokens if isinstance(token, Text)]
-        # Adverts and dates differ even between copies of a page, but its longest block does not.
-        witness = [_hash(max(texts, key=len, default=""))]
+        # Adverts and dates differ even between copies of a page, but its longest blocks do not.
+        witness = [_hash("".join(heapq.nlargest(_TELLING_BLOCKS, texts, key=len)))]
         labels, levels, number = [], [[]], 0
         for token in tokens:
             if isinstance(token, Open):
