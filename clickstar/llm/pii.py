@@ -118,8 +118,9 @@ class PiiTagger:
                 row = int(np.searchsorted(words.offsets, first, side="right")) - 1
                 byte, position = words.bounds[row], 0
             byte, position = words.starts[first], position + len(decoded(byte, words.starts[first]))
-            start, end = _trimmed(decoded(byte, words.ends[last]))
-            if start < end:
+            content = decoded(byte, words.ends[last])
+            if any(map(str.isalnum, content)):
+                start, end = _trimmed(content)
                 yield row, Span(kind, position + start, position + end)
 
 
