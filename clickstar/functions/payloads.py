@@ -13,7 +13,16 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The only fields that can be mistyped, each with a type that takes any JSON value.
-_UNTYPED = {"time_stamp": "variant", "show_recommendation": "variant", "option": "string"}
+_UNTYPED = dict.fromkeys(("time_stamp", "show_recommendation", "option"), "string")
+
+# Spark reads a fraction or exponent into a double even where it is wanted as text. So such a
+# number is parsed as a string that starts with this mark, which is two Unicode noncharacters.
+_NUMBER_MARK = "\ufdd0\ufdef"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_NEXT_FRACTION = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|-?\d++(?![.eE])|[^"'\d-]++)*+)"""
+    f"({_FRACTION})"
+)
 
 
 def payload_text(value: Column) -> Column:
@@ -42,12 +51,18 @@ def decode_event(text: Column, fields: Collection[str]) -> Column:
     """
     wanted = {*fields, "id", *_UNTYPED}
     types = {name: data_type for name, data_type in EVENT_FIELDS.items() if name in wanted}
-    return _let(
-        _parse(text, types),
-        lambda event: F.when(event["fault"].isNull(), event).otherwise(
-            _let(_parse(text, {**types, **_UNTYPED}), lambda loose: _diagnose(loose, text))
-        ),
-    )
+
+    def decode(source: Column) -> Column:
+        diagnosed = _let(_parse(source, types | _UNTYPED), lambda loose: _diagnose(loose, source))
+        event = _let(
+            _parse(source, types),
+            lambda strict: F.when(strict["fault"].isNull(), strict).otherwise(diagnosed),
+        )
+        is_marked = F.octet_length(source) > F.octet_length(text)
+        return _let(event, lambda e: F.when(is_marked, _unmarked(e, types)).otherwise(e))
+
+    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return _let(F.when(text.rlike(rf"[:,\[]\s*+{_FRACTION}"), marked).otherwise(text), decode)
 
 
 def last_entries(members: Column) -> Column:
@@ -109,10 +124,27 @@ def _parse(
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": "fault", **(options or {})})
 
 
+def _unmarked(event: Column, types: Mapping[str, str]) -> Column:
+    """Turn the marked strings in an event's texts into the numbers that they were."""
+    # As JSON, a number inside a field's own JSON text has a backslash before both its quotes.
+    plain = F.regexp_replace(
+        F.to_json(event), rf'\\"{_NUMBER_MARK}([^\\"]*+)\\"|{_NUMBER_MARK}', "$1"
+    )
+    return F.from_json(plain, ddl({**types, "fault": "string"}))
+
+
 def _diagnose(loose: Column, text: Column) -> Column:
     """Give the typed fields of a loosely parsed event their types, and name the first fault."""
-    stamp, shown, option = loose["time_stamp"], loose["show_recommendation"], loose["option"]
-    stamp_type, shown_type = F.schema_of_variant(stamp), F.schema_of_variant(shown)
+
+    def typed(name: str, data_type: str) -> Column:
+        # A variant keeps a value's own type. It is null for an object with a repeated name.
+        return _let(
+            _parse(text, {name: "variant"})[name],
+            lambda value: F.when(F.schema_of_variant(value) == data_type, value.cast(data_type)),
+        )
+
+    stamp, shown = typed("time_stamp", "BIGINT"), typed("show_recommendation", "BOOLEAN")
+    option = loose["option"]
     reparsed = _parse(
         F.concat(F.lit('{"option":'), option, F.lit("}")), {"option": EVENT_FIELDS["option"]}
     )
@@ -122,14 +154,14 @@ def _diagnose(loose: Column, text: Column) -> Column:
     fault = (
         F.when(~text.rlike(r"\A[ \t\r\n]*\{"), "not_object")
         .when(loose["fault"].isNotNull(), "broken_json")
-        .when(~stamp_type.isin("BIGINT", "VOID"), "bad_time_stamp")
-        .when(~shown_type.isin("BOOLEAN", "VOID"), "bad_show_recommendation")
+        .when(loose["time_stamp"].isNotNull() & stamp.isNull(), "bad_time_stamp")
+        .when(loose["show_recommendation"].isNotNull() & shown.isNull(), "bad_show_recommendation")
         .when(~option_fits, "bad_option")
     )
     return (
         loose.withField("id", F.when(loose["fault"].isNull(), loose["id"]))
-        .withField("time_stamp", F.when(stamp_type == "BIGINT", stamp.cast("bigint")))
-        .withField("show_recommendation", F.when(shown_type == "BOOLEAN", shown.cast("boolean")))
+        .withField("time_stamp", stamp)
+        .withField("show_recommendation", shown)
         .withField("option", F.when(option_fits, reparsed["option"]))
         .withField("fault", fault)
     )

@@ -31,6 +31,9 @@ FAULTS = [
     ('{"id":"x","time_stamp":1e3}', "bad_time_stamp"),
     ('{"id":"x","time_stamp":9223372036854775808}', "bad_time_stamp"),
     ('{"option":1,"show_recommendation":1,"time_stamp":[]}', "bad_time_stamp"),
+    ('{"id":"x","time_stamp":{"k":1,"k":2}}', "bad_time_stamp"),
+    ('{"id":01.5}', "broken_json"),
+    ('{"id":1.5,"ip":1.}', "broken_json"),
     ('{"id":"x","show_recommendation":"true"}', "bad_show_recommendation"),
     ('{"id":"x","option":{"k":"v"}}', "bad_option"),
     ('{"id":"x","option":["size"]}', "bad_option"),
@@ -66,10 +69,21 @@ def test_text_fields_take_any_value_as_compact_text(spark):
     assert_rows(routed.select("id", "ip", "store_id", "product_id"), expected)
 
 
+def test_fractions_keep_their_digits_where_text_is_declared(spark):
+    long = "0.12345678901234567890123"
+    payload = (
+        f'{{"id": 12345678.5, "ip": {long}, "store_id": {{"a": [1.50, 7, "2.0"]}}, "time_stamp": 5,'
+        ' "product_id": "x\\":1.0,", "option": [{"size": 1e2}]}'
+    )
+    routed = route_messages(messages(spark, [payload]), EVENT_FIELDS)
+    found = routed.select("id", "ip", "store_id", "time_stamp", "product_id", "option").first()
+    assert found == ("12345678.5", long, '{"a":[1.50,7,"2.0"]}', 5, 'x":1.0,', [{"size": "1e2"}])
+
+
 def test_lenient_routing_nulls_only_the_mistyped_field(spark):
     payloads = [
         '{"option":[["a"],{"id":"inner"}],"id":"x","time_stamp":5,"store_id":"s"}',
-        '{"time_stamp":"5","id":"y","show_recommendation":true}',
+        '{"time_stamp":{"k":1,"k":2},"id":"y","show_recommendation":true}',
         '{"time_stamp":"5"}',
         '{"id":"z","store_id":"s"',
     ]
