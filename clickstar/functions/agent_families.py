@@ -33,12 +33,18 @@ _ROBOTS = (
     ("ia_archiver", r"ia_archiver"),
     ("Yeti", r"\bYeti/"),
     ("Scrapy", r"Scrapy/"),
+    ("PingdomBot", r"Pingdom"),
+    ("StatusCakeBot", r"StatusCake"),
+    ("Site24x7", r"Site24x7"),
+    ("DatadogSynthetics", r"Datadog/?Synthetics"),
+    ("NewRelicPingerBot", r"NewRelicPinger"),
 )
 # Any other robot names itself in a product token, alone or after "compatible;". A phone
-# model such as "CUBOT X30" does not qualify.
+# model such as "CUBOT X30" does not qualify. Assistants that fetch for a person end in "-User".
 _SELF_NAMED_ROBOT = (
     r"(?:\A|compatible; ?|[ ;(](?=[\w.-]{1,60}/))"
-    r"([\w .-]{0,60}?(?i:bot|spider|crawler|fetcher|scraper|indexer))(?=[/;)-]| [\d(]|\z)"
+    r"([\w .-]{0,60}?(?:(?i:bot|spider|crawler|fetcher|scraper|indexer|archiver|monitor|checker)"
+    r"|-User))(?=[/;)_-]| [\d(]|\z)"
 )
 _TOOLS = (
     ("HeadlessChrome", r"HeadlessChrome"),
@@ -121,6 +127,8 @@ _WEB_VIEWS = (
     ("Chrome Mobile WebView", r"; wv\)|Version/[\d.]+ Chrome/"),
     ("Mobile Safari UI/WKWebView", r"\A(?!.*Safari/)(?=.*AppleWebKit).*iP(?:hone|ad|od)"),
 )
+# Native apps that speak through their system's own network library.
+_NATIVE_APPS = (("CFNetwork", r"CFNetwork/"), ("Dalvik", r"Dalvik/"))
 _ENGINE_BROWSERS = (
     ("Firefox Mobile", r"\A(?=.*(?:Mobile|Tablet)).*Firefox/"),
     ("Firefox", r"Firefox/"),
@@ -132,17 +140,19 @@ _ENGINE_BROWSERS = (
     ("Mobile Safari", r"\A(?=.*Mobile).*Safari/"),
     ("Safari", r"Safari/"),
 )
+# Apps on a Mac name its processor after the kernel; those on a phone or tablet do not.
+_HANDHELD_DARWIN = r"Darwin/[\d.]++(?! \((?:x86_64|i386|arm64)\))"
 _SYSTEMS = (
     ("Windows Phone", r"Windows Phone"),
     ("Windows", r"Windows"),
     ("tvOS", r"Apple ?TV|tvOS"),
-    ("iOS", r"iP(?:hone|ad|od)|\biOS\b"),
+    ("iOS", rf"iP(?:hone|ad|od)|\biOS\b|{_HANDHELD_DARWIN}"),
     ("HarmonyOS", r"HarmonyOS|OpenHarmony"),
     ("KaiOS", r"KAIOS"),
     ("Chromecast", r"CrKey"),
     ("Android", r"Android"),
     ("Chrome OS", r"CrOS"),
-    ("Mac OS X", r"Mac OS X|Macintosh"),
+    ("Mac OS X", r"Mac OS X|Macintosh|Darwin/"),
     ("Tizen", r"Tizen"),
     ("webOS", r"[Ww]eb[O0]S"),
     ("Sailfish", r"Sailfish"),
@@ -163,8 +173,15 @@ _SYSTEMS = (
     ("Solaris", r"SunOS"),
     ("Linux", r"Linux"),
 )
-_TABLET = r"iPad|Kindle|PlayBook|Tablet(?! PC)|\A(?!.*(?:Mobi|Opera Mini)).*Android"
-_PHONE = r"iPhone|iPod|Mobi|Opera Mini|Windows Phone|BlackBerry|BB10|Symbian|KAIOS"
+# An Android browser says "Mobile" on a phone. An app says nothing, so only its model can tell.
+_TABLET = (
+    r"iPad|Kindle|PlayBook|Tablet(?! PC)|\A(?!.*(?:Mobi|Opera Mini))(?=.*(?:Safari|Gecko)/).*Android"
+    r"|\A(?!.*Mobi).*Android.*(?:\bSM-[TXP]\d|\bTB-?\w*\d|\bTab\b|Pad\b)"
+)
+_PHONE = (
+    r"iPhone|iPod|Mobi|Opera Mini|Windows Phone|BlackBerry|BB10|Symbian|KAIOS|Android|\biOS\b"
+    rf"|{_HANDHELD_DARWIN}"
+)
 
 
 def full_labels(agent: Column) -> dict[str, Column]:
@@ -176,7 +193,7 @@ def full_labels(agent: Column) -> dict[str, Column]:
     robots = _add_cases(missing, agent, _ROBOTS).when(
         agent.rlike(_SELF_NAMED_ROBOT), F.regexp_extract(agent, _SELF_NAMED_ROBOT, 1)
     )
-    clients = (*_TOOLS, *_APPS, *_BRANDED_BROWSERS, *_WEB_VIEWS, *_ENGINE_BROWSERS)
+    clients = (*_TOOLS, *_APPS, *_BRANDED_BROWSERS, *_WEB_VIEWS, *_NATIVE_APPS, *_ENGINE_BROWSERS)
     shapes = (("Tablet", _TABLET), ("Mobile", _PHONE))
     return {
         "browser": _add_cases(robots, agent, clients).otherwise(OTHER),
@@ -190,7 +207,7 @@ def agent_kind(browser: Column) -> Column:
     return (
         F.when(browser.isin(UNKNOWN, OTHER), "unknown")
         .when(browser.isin(_families(_BRANDED_BROWSERS + _ENGINE_BROWSERS)), "browser")
-        .when(browser.isin(_families(_APPS + _WEB_VIEWS)), "in_app")
+        .when(browser.isin(_families(_APPS + _WEB_VIEWS + _NATIVE_APPS)), "in_app")
         .when(browser.isin(_families(_TOOLS)), "tool")
         .otherwise("robot")
     )

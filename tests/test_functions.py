@@ -139,6 +139,14 @@ def test_full_labels(spark):
         (f"{PHONE} (compatible; Googlebot/2.1)", "Googlebot", "Android", "Mobile", "robot"),
         ("Mozilla/5.0 (compatible; Odd 7 fetcher/1)", "Odd 7 fetcher", "Other", "Desktop", "robot"),
         ("facebookexternalhit/1.1", "FacebookBot", "Other", "Desktop", "robot"),
+        ("Mozilla/5.0; compatible; ChatGPT-User/1.0", "ChatGPT-User", "Other", "Desktop", "robot"),
+        ("ChatGPT-User/1.0", "ChatGPT-User", "Other", "Desktop", "robot"),
+        ("Pingdom.com_bot_version_1.4", "PingdomBot", "Other", "Desktop", "robot"),
+        ("price_bot_v2", "price_bot", "Other", "Desktop", "robot"),
+        ("Shop/7 CFNetwork/1410.0.3 Darwin/22.6.0", "CFNetwork", "iOS", "Mobile", "in_app"),
+        ("Shop/7 CFNetwork/1410 Darwin/22.6 (x86_64)", "CFNetwork", "Mac OS X", "Desktop", "in_app"),
+        ("Dalvik/2.1.0 (Linux; U; Android 13; SM-S911B)", "Dalvik", "Android", "Mobile", "in_app"),
+        ("Dalvik/2.1.0 (Linux; U; Android 13; SM-X710)", "Dalvik", "Android", "Tablet", "in_app"),
         ("curl/8.4.0", "curl", "Other", "Desktop", "tool"),
         ("???", "Other", "Other", "Desktop", "unknown"),
         (None, "Unknown", "Unknown", "Unknown", "unknown"),
