@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from clickstar.functions.times import ntz
 from clickstar.operators.joins import union_all
@@ -54,10 +55,10 @@ def run_checks(
     """Run a list of checks as one query, and report all of them in order.
 
     Their SQL sees `tables` by name, and `as_of` as the only cell of the table `run`. The first
-    cell of a result is its measurement, and an empty result measures 0.
+    cell of a result is its measurement, null if that is no number. An empty result measures 0.
     """
     if not checks:
-        raise ValueError("Give at least one check")
+        return verdicts([measure(spark.range(0), {0: (F.count("*"), Expectation(""))})]).limit(0)
     visible = {**tables, "run": spark.range(1, numPartitions=1).select(ntz(as_of).alias("as_of"))}
     # Table expressions give the names a meaning here without touching the session's views.
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in visible)
@@ -65,7 +66,7 @@ def run_checks(
     for position, check in enumerate(checks):
         query = check.sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         result = spark.sql(f"WITH {names} (\n{query}\n) LIMIT 1", **visible)
-        actual = F.when(F.count("*") == 0, 0.0).otherwise(F.first(result[0].cast("double")))
+        actual = F.when(F.count("*") == 0, 0.0).otherwise(F.first(_first_number(result)))
         expectation = Expectation(check.name, check.operator, check.expected)
         measurements.append(measure(result, {position: (actual, expectation)}))
     return verdicts(measurements)
@@ -109,3 +110,8 @@ def require_passed(report: DataFrame | Iterable[Row]) -> None:
             broken = [name.removesuffix("_ok") for name, cell in cells.items() if cell is False]
             figures = [f"{name}={cell}" for name, cell in cells.items() if type(cell) is not bool]
             raise CheckFailed(", ".join([*(f"{name} limit broken" for name in broken), *figures]))
+
+
+def _first_number(result: DataFrame) -> Column:
+    can_be_number = isinstance(result.schema[0].dataType, NumericType | BooleanType | StringType)
+    return (result[0] if can_be_number else F.lit(None)).try_cast("double")

@@ -54,6 +54,16 @@ def test_queries_may_use_any_sql_and_leave_no_views(spark):
     assert not spark.catalog.listTables()
 
 
+def test_a_value_that_is_no_number_hides_no_other_result(spark):
+    values = ["as_of FROM run", "'text'", "array(1)", "'7'", "true"]
+    report = run_checks(spark, [Check(value, f"SELECT {value}") for value in values], {}, NOON)
+    assert [(row["actual"], row["passed"]) for row in report.collect()] == [
+        (actual, True) for actual in (None, None, None, 7, 1)
+    ]
+    nothing = run_checks(spark, [], {}, NOON)
+    assert nothing.columns == report.columns and nothing.isEmpty()
+
+
 def test_a_run_fails_at_the_first_failed_check_in_list_order(spark):
     checks = [
         Check("z", "SELECT 1"),
