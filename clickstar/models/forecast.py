@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.analytics.traffic import store_hours
@@ -13,46 +13,58 @@ from clickstar.sources.scratch import materialize
 
 WEEK = timedelta(days=7)
 
-# A pattern is trusted as much as the general one once it rests on this many views.
+# A store's own rhythm is trusted as much as the general one once it rests on this many views.
 _VIEWS_TO_TRUST = 2_000
+# What a view of today weighs. Weights are whole numbers, so their sums are exact in any order.
+_FULL_WEIGHT = 1_000
 
 
 def forecast_week(
-    fact: DataFrame, stores: DataFrame, start: datetime, history_weeks: int = 3
+    fact: DataFrame, stores: DataFrame, start: datetime, half_life_days: float = 28
 ) -> DataFrame:
     """Every store's actual `views` and their `forecast` for each hour of the week from `start`.
 
-    The forecast is the store's mean daily views, times the hour's share of its day, times a
-    factor for the weekday. A small store borrows its hourly shares from all stores. Only the
-    `history_weeks` before `start` are learned from.
+    The forecast is the usual total of that weekday, times the store's share of all views, times
+    the hour's share of the store's day. A small store borrows its hourly shares from all stores.
+
+    Every row before `start` is learned from. Its weight halves with each `half_life_days` of age
+    but never reaches zero, so a clock that is years behind does no harm.
     """
-    hours = materialize(
-        store_hours(fact, stores, start - history_weeks * WEEK, start + WEEK), "store-hours"
-    ).withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start")})
-    is_past = F.col("hour_start") < ntz(start)
-    history = hours.where(is_past)
-
-    past_views = F.sum(F.when(is_past, F.col("views")))
-    total = past_views.over(Window.partitionBy("store_id"))
-    at_this_hour = past_views.over(Window.partitionBy("store_id", "hour"))
-    share = (at_this_hour + _VIEWS_TO_TRUST * F.col("hour_share")) / (total + _VIEWS_TO_TRUST)
-    forecast = total / history_weeks * F.col("weekday_share") * share
-
-    # The median keeps one unusual day from shaping its weekday.
-    days = history.groupBy("weekday", F.to_date("hour_start")).agg(F.sum("views").alias("views"))
-    weekdays = days.groupBy("weekday").agg((F.median("views") * history_weeks).alias("views"))
-    clock = history.groupBy("hour").agg(F.sum("views").alias("views"))
+    moment, weight = F.col("event_ts"), F.sum("weight")
+    age = F.date_diff(F.to_date(ntz(start)), "day")
+    history = (
+        fact.where(moment < ntz(start))
+        .groupBy("store_key", F.to_date(moment).alias("day"), F.hour(moment).alias("hour"))
+        .count()
+        .join(stores, "store_key")
+        .withColumn("weight", F.col("count") * _weight_at(age / half_life_days))
+    )
+    history = materialize(history, "store-hours")
+
+    # Days vote with their views. So neither a sale nor the stray days of wrong clocks set the level.
+    days = history.groupBy("day").agg(F.sum("count").alias("total"), weight.alias("weight"))
+    usual = F.percentile("total", 0.5, F.col("weight"))
+    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(usual.alias("level"))
+    level = F.coalesce("level", days.select(usual).scalar())
+
+    clock = history.groupBy("hour").agg(weight.alias("all_at_hour"))
+    cells = history.groupBy("store_id", "hour").agg(weight.alias("own_at_hour"))
+    totals = history.groupBy("store_id").agg(weight.alias("own"))
+    everything, trust = history.select(weight).scalar(), _VIEWS_TO_TRUST * _FULL_WEIGHT
+    general = (F.col("all_at_hour") + trust / 24) / (everything + trust)
+    share = (F.col("own_at_hour") + trust * general) / (F.col("own") + trust)
+    forecast = F.coalesce(level * F.col("own") / everything * share, F.lit(0.0))
     return (
-        hours.join(F.broadcast(_shares(clock, "hour", 24)), "hour")
-        .join(F.broadcast(_shares(weekdays, "weekday", 7)), "weekday")
-        .withColumn("forecast", forecast)
-        .where(~is_past)
-        .select("store_id", "hour_start", "views", "forecast")
+        store_hours(fact, stores, start, start + WEEK)
+        .withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start")})
+        .join(F.broadcast(clock), "hour", "left")
+        .join(F.broadcast(weekdays), "weekday", "left")
+        .join(cells, ["store_id", "hour"], "left")
+        .join(totals, "store_id", "left")
+        .fillna(0, ["all_at_hour", "own_at_hour", "own"])
+        .select("store_id", "hour_start", "views", forecast.alias("forecast"))
     )
 
 
-def _shares(cycle: DataFrame, phase: str, phases: int) -> DataFrame:
-    """Each phase's share of a cycle's views, drawn towards equal shares while views are few."""
-    total = cycle.select(F.sum("views")).scalar()
-    share = (F.col("views") + _VIEWS_TO_TRUST / phases) / (total + _VIEWS_TO_TRUST)
-    return cycle.select(phase, share.alias(f"{phase}_share"))
+def _weight_at(half_lives: Column) -> Column:
+    return F.floor(_FULL_WEIGHT * F.pow(0.5, half_lives)) + 1

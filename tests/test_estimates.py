@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from clickstar.models.segments import MEASURES
 from clickstar.schemas import DIM_PRODUCT, DIM_STORE, FACT
 from clickstar.sources import snapshot
 from tests.awkward import HOLD_OUT_STAMP, write_awkward_snapshot
-from tests.support import bag, duck, write_snapshot
+from tests.support import bag, duck, frame, write_snapshot
 from tests.test_definitions import DEFINED
 
 PRODUCT_VIEWS = """
@@ -208,6 +209,13 @@ def test_forecast_is_no_worse_than_the_hourly_mean(spark, folder):
     assert errors["forecast"] <= 1.1 * errors["mean"]
 
 
+def test_forecast_learns_from_rows_of_any_age(spark):
+    stores = frame(spark, DIM_STORE.columns, [(1, "long ago"), (2, "never")])
+    fact = frame(spark, FACT.columns, [{"store_key": 1, "event_ts": datetime(2020, 1, 1, 9)}])
+    found = forecast_week(fact, stores, models.HOLD_OUT_FROM).toPandas().groupby("store_id")
+    assert found["forecast"].sum().to_dict() == pytest.approx({"long ago": 7, "never": 0})
+
+
 def test_models_learn_nothing_from_held_out_rows(spark, awkward):
     fact, products, stores = snapshot.tables(spark, awkward, FACT, DIM_PRODUCT, DIM_STORE)
     cutoff = models.HOLD_OUT_FROM
