@@ -15,8 +15,8 @@ from clickstar.functions.times import SECONDS_PER_DAY
 from clickstar.functions.urls import domain_of, is_external
 from clickstar.operators.graphs import tree_roots
 from clickstar.operators.joins import lookup, union_all
-from clickstar.operators.sequences import as_of_join, neighbours, running
-from clickstar.operators.sessions import IDLE_SECONDS, session_slots, slot_of
+from clickstar.operators.sequences import BURST_SECONDS, as_of_join, neighbours, running
+from clickstar.operators.sessions import IDLE_SECONDS, session_slots, slot_of, with_session_start
 from clickstar.sources.scratch import materialize
 
 PURCHASE_STEPS = ("product_view", "cart_add", "checkout", "purchase")
@@ -39,18 +39,23 @@ def sessions(fact: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order and, unlike negating, cannot overflow.
     entry = F.struct(stamp, url.isNull(), url)
     leave = F.struct(F.bitwise_not(stamp), url.isNull(), url, stamp)
-    cells = views.groupBy("ip_address", slot_of(), "product_key").agg(
+    # The catalogue bounds a slot's set of products, however many views the slot has.
+    slots = views.groupBy("ip_address", slot_of()).agg(
         F.count("*").alias("views"),
+        F.collect_set("product_key").alias("products"),
         F.min(entry).alias("entry"),
         F.min(leave).alias("leave"),
         F.bool_or(F.col("collection").eqNullSafe("purchase")).alias("purchased"),
     )
+    spans = {"first_stamp": F.col("entry.time_stamp"), "last_stamp": F.col("leave.time_stamp")}
+    once_per_slot = F.when(F.col("number") > 0, 0).otherwise(F.col("views"))
     return (
-        cells.join(session_slots(views, "ip_address"), _SLOT)
+        with_session_start(slots.withColumns(spans), "ip_address")
+        .select("*", F.posexplode_outer("products").alias("number", "product_key"))
         .groupBy(_SESSION)
         .agg(
-            F.min("leave")["time_stamp"].alias("session_end"),
-            F.sum("views").alias("views"),
+            F.max("last_stamp").alias("session_end"),
+            F.sum(once_per_slot).alias("views"),
             F.count_distinct("product_key").alias("products"),
             F.min("entry")["current_url"].alias("entry_url"),
             F.min("leave")["current_url"].alias("exit_url"),
@@ -97,15 +102,11 @@ def funnel(fact: DataFrame, stores: DataFrame, steps: Sequence[str] = PURCHASE_S
 
 def transitions(fact: DataFrame) -> DataFrame:
     """How sessions move from one kind of event to the next. Null stands for entry and exit."""
-    views = timed_views(fact)
-    steps = (
-        views.dropna(subset="collection")
-        .select("ip_address", slot_of(), "time_stamp", "collection")
-        .distinct()
-        .join(session_slots(views, "ip_address"), _SLOT)
-    )
+    moments = timed_views(fact).select("ip_address", slot_of(), "time_stamp", "collection")
+    moments = materialize(moments.distinct(), "moments")
+    steps = moments.dropna(subset="collection").join(session_slots(moments, "ip_address"), _SLOT)
     return (
-        neighbours(steps, _SESSION, ["time_stamp", "collection"], IDLE_SECONDS)
+        neighbours(steps, _SESSION, ["time_stamp", "collection"], BURST_SECONDS)
         .groupBy(
             F.col("earlier.collection").alias("from_collection"),
             F.col("later.collection").alias("to_collection"),
@@ -185,9 +186,10 @@ def entries(fact: DataFrame) -> DataFrame:
     columns = ("ip_address", "time_stamp", "node")
     children = page_views.select(*columns, F.col("referrer").alias("page")).dropna()
     parents = page_views.select(*columns, F.col("current_url").alias("page"))
-    matched = as_of_join(
-        children, parents, ["ip_address", "page"], "time_stamp", IDLE_SECONDS, strictly_before=True
-    )
+    moment = ["ip_address", "page", "time_stamp"]
+    asked = children.select(*moment).distinct()
+    found = as_of_join(asked, parents, moment[:2], "time_stamp", IDLE_SECONDS, strictly_before=True)
+    matched = children.join(found, moment)
     parent = F.col("match.node").alias("parent")
     links = materialize(matched.select("node", parent).dropna(), "links")
 

@@ -14,7 +14,7 @@ from clickstar.operators.cooccurrence import best_partners
 from clickstar.operators.graphs import pagerank
 from clickstar.operators.joins import lookup
 from clickstar.operators.ranking import shared_places, top_places
-from clickstar.operators.sequences import neighbours
+from clickstar.operators.sequences import BURST_SECONDS, neighbours
 from clickstar.operators.sessions import IDLE_SECONDS
 from clickstar.sources.scratch import materialize
 
@@ -55,6 +55,7 @@ def trending(
         .withColumn("gain", F.col("recent_views") - F.col("earlier_views"))
         .withColumn("growth", F.try_divide("gain", "earlier_views"))
     )
+    changes = materialize(changes, "changes")
     return shared_places(changes, [], F.col("gain")).select(*changes.columns, "place")
 
 
@@ -103,7 +104,7 @@ def centrality(
 ) -> DataFrame:
     """PageRank of products over visitors' moves from one product to the next within a session."""
     stops = product_views(fact, products, "ip_address", "time_stamp").dropna().distinct()
-    pairs = neighbours(stops, ["ip_address"], ["time_stamp", "product_id"], IDLE_SECONDS)
+    pairs = neighbours(stops, ["ip_address"], ["time_stamp", "product_id"], BURST_SECONDS)
     source, target = F.col("earlier.product_id"), F.col("later.product_id")
     pause = F.try_subtract("later.time_stamp", "earlier.time_stamp")
     is_move = (source != target) & (pause <= IDLE_SECONDS)

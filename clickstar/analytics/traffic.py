@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clickstar.functions.numbers import share_within
 from clickstar.functions.times import TimeGrid, ntz
 from clickstar.functions.urls import domain_of, is_external, query_parameter
-from clickstar.operators.joins import lookup_each
 from clickstar.operators.ranking import top_places
+from clickstar.sources.scratch import materialize
 
 
 def by_country_and_device(fact: DataFrame, locations: DataFrame, devices: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ def top_referrers(
         .groupBy("store_id", "referrer_domain")
         .agg(_total_views())
     )
+    external = materialize(external, "referrers")
     totals = external.groupBy("store_id").agg(F.sum("views").alias("total"))
     share = (F.col("views") / F.col("total")).alias("share")
     return (
@@ -150,7 +151,10 @@ def _views_by(fact: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _with_members(rows: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    return lookup_each(rows, ((members, members.columns[:1]) for members in dimensions))
+    """The rows are aggregated already, so Spark can pick each join from measured sizes."""
+    for members in dimensions:
+        rows = rows.join(members, members.columns[0], "left")
+    return rows
 
 
 def _total_views() -> Column:

@@ -37,8 +37,9 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
     """Left-join several tables, each on its own columns of `rows`.
 
     A small table is broadcast. Few rows pick their part out of a large table as it is scanned,
-    and that part is broadcast. Otherwise both sides are shuffled, with hot keys split up by a
-    hash of the whole row. So `rows` should hold no unused columns and no masses of exact copies.
+    and Spark broadcasts that part if it measures small. Otherwise both sides are shuffled, with
+    hot keys split up by a hash of the whole row. So `rows` should hold no unused columns and no
+    masses of exact copies.
     """
     joined = rows
     for table, key in tables:
@@ -48,7 +49,7 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
             joined = joined.join(F.broadcast(table), on, "left")
         elif fits_broadcast(keys):
             wanted = table.join(F.broadcast(keys), on, "left_semi")
-            joined = joined.join(F.broadcast(wanted), on, "left")
+            joined = joined.join(wanted, on, "left")
         else:
             joined = _sharded_left_join(joined, table, _hot_keys(keys), on)
     return joined

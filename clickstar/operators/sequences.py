@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.numbers import floor_div
 
+# A block width for epoch seconds that splits even a crawler's burst, at few blocks for each day.
+BURST_SECONDS = 30
+
 _SPANS_PER_BLOCK = 64
 
 
@@ -113,7 +116,8 @@ def as_of_join(
 
     `match` is a struct of the mark's position and its other columns, which break ties in favour
     of the least values. It is null where there is none. No candidate pairs are formed: rows and
-    marks are sorted together, and each row sees the last mark that went by.
+    marks are sorted together, and each row sees the last mark that went by. A position
+    should have only a few rows, so match the distinct ones and join the others back.
     """
     details = [name for name in marks.columns if name not in (*keys, position)]
     block = floor_div(F.col(position), tolerance)
