@@ -4,23 +4,24 @@ Counting pairs basket by basket is quadratic in the basket, and a crawler's bask
 catalogue. Three things keep the work down without changing the result:
 
 * Items in too few baskets to qualify are dropped first.
-* The widest baskets form no pairs. Each is one bit of a mask on its items, and their share of a
-  pair's count is the number of common bits.
+* Wide baskets form no pairs, however many there are. Each is one bit of a mask on its items, and
+  their share of a pair's count is the number of common bits. Only masks that occur are compared.
 * Other baskets are cut into tiles of bounded size, so that a large one is spread over many tasks
   and counted before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.operators.joins import lookup, lookup_each, union_all
-from clickstar.operators.ranking import top_places
-from clickstar.sources.scratch import materialize
+from clickstar.operators.ranking import distinct_places, top_places
+from clickstar.sources.scratch import materialize, materialize_and_count
 
 TILE_SIZE = 128
-_MASK_BITS = 8
+# A basket with over this share of all items costs less as a bit of every mask than as pairs.
+_WIDE_SHARE = 1 / 16
 
 
 def best_partners(
@@ -32,22 +33,18 @@ def best_partners(
     (baskets with one or both) and `place`, from 1 to `count`, with ties to the least partner.
     """
     entries = materialize(entries, "entries")
-    bits = materialize(_bits_of_widest(entries, tile_size), "wide-baskets")
-    entries = entries.join(F.broadcast(bits), "basket", "left")
-    totals = entries.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
-    )
-    items = materialize(totals.where(F.col("baskets") >= min_shared), "items")
+    bits, wide = _bits_of_wide(entries, tile_size)
+    entries = lookup(entries, bits, ["basket"])
+    items = materialize(_masks(entries, wide).where(F.col("baskets") >= min_shared), "items")
 
-    ordinary = lookup(entries.where(F.col("bit").isNull()), items, ["item"])
+    ordinary = lookup(entries.where(F.col("bit").isNull()), items.drop("mask"), ["item"])
     qualified = ordinary.where(F.col("baskets").isNotNull()).select("basket", "item")
-    candidates = (
-        union_all([_tiled_pairs(qualified, tile_size), _pairs_by_mask(items, count, min_shared)])
-        .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    found = [_pairs_in_baskets(qualified, tile_size)]
+    if wide >= min_shared:
+        found.append(_pairs_by_mask(items, count, min_shared, tile_size))
+    candidates = union_all(found).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
     partners = items.toDF("partner", "partner_baskets", "partner_mask")
-    shared = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+    shared = F.col("shared") + _common_bits(F.col("mask"), F.col("partner_mask"))
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     pairs = (
         lookup_each(candidates, [(items, ["item"]), (partners, ["partner"])])
@@ -61,54 +58,104 @@ def best_partners(
     return top_places(pairs, ["item"], [F.desc("shared"), "partner"], count)
 
 
-def _bits_of_widest(entries: DataFrame, tile_size: int) -> DataFrame:
-    wide = entries.groupBy("basket").count().where(F.col("count") > tile_size)
-    widest = wide.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
-    number = F.row_number().over(Window.orderBy("basket")) - 1
-    return widest.select("basket", F.pow(F.lit(2), number).cast("int").alias("bit"))
+def _bits_of_wide(entries: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
+    """The wide baskets with their `bit`, counted from 0, and how many they are."""
+    catalogue = entries.select(F.count_distinct("item")).scalar()
+    is_wide = F.col("count") > F.greatest(F.lit(tile_size), catalogue * _WIDE_SHARE)
+    wide, number = materialize_and_count(entries.groupBy("basket").count().where(is_wide), "wide")
+    if number <= 1:
+        return wide.select("basket", F.lit(0).alias("bit")), number
+    numbered = distinct_places(wide, [], F.col("count"), "basket")
+    return materialize(numbered.select("basket", (F.col("place") - 1).alias("bit")), "bits"), number
+
 
+def _masks(entries: DataFrame, bits: int) -> DataFrame:
+    """Each item's number of `baskets`, and its `mask` as an array of 64-bit words."""
+    words = entries.groupBy("item", F.expr("int(coalesce(bit, 0) DIV 64) AS word")).agg(
+        F.count("*").alias("baskets"), F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
+    )
+    items = words.groupBy("item").agg(
+        F.sum("baskets").alias("baskets"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+    )
+    numbers = F.sequence(F.lit(0), F.lit(max(bits - 1, 0) // 64))
+    mask = F.transform(numbers, lambda word: F.coalesce(F.col("words")[word], F.lit(0)))
+    return items.select("item", "baskets", mask.alias("mask"))
 
-def _tiled_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
-    """One row with `shared` 1 for each time that two items meet, the lesser item first."""
+
+def _common_bits(one: Column, other: Column) -> Column:
+    counts = F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseAND(right)))
+    several_words = F.aggregate(counts, F.lit(0), lambda total, part: total + part)
+    return F.when(F.size(one) == 1, F.bit_count(one[0].bitwiseAND(other[0]))).otherwise(several_words)
+
+
+def _meeting_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Each two tiles of a basket once, as `items` and `partners`, and each tile with itself."""
     widths = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tile, first = F.col("tile"), F.lit(0).cast("bigint")
     tiles = (
         lookup(entries, widths, ["basket"])
         .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("item").alias("items"))
     )
-    opposite = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))
-    sides = tiles.select("basket", "tile", opposite.alias("other_tile"), "items")
+    later = tiles.select("basket", tile, F.explode(F.sequence(tile, F.col("tiles") - 1)), "items")
+    earlier = tiles.select("basket", F.explode(F.sequence(first, tile)), tile, "items")
     cell = ["basket", "tile", "other_tile"]
     # Tiles are few bytes and much work, so their number of tasks must not shrink with their size.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sides.repartition(tasks, *cell)
-        .join(sides.toDF("basket", "other_tile", "tile", "partners"), cell)
-        .select(F.explode("items").alias("item"), "partners")
-        .select("item", F.explode("partners").alias("partner"), F.lit(1).alias("shared"))
-        .where(F.col("item") < F.col("partner"))
+        later.toDF(*cell, "items")
+        .repartition(tasks, *cell)
+        .join(earlier.toDF(*cell, "partners"), cell)
+        .select("items", "partners", (tile == F.col("other_tile")).alias("is_itself"))
+    )
+
+
+def _pairs_in_baskets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """One row with `shared` 1 for each time that two items meet."""
+    pairs = (
+        _meeting_tiles(entries, tile_size)
+        .withColumn("item", F.explode("items"))
+        .withColumn("partner", F.explode("partners"))
+        .where(~F.col("is_itself") | (F.col("item") < F.col("partner")))
     )
+    return _lesser_first(pairs, shared=1)
 
 
-def _pairs_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The pairs, with `shared` 0, that could win a place through the widest baskets alone.
+def _pairs_by_mask(items: DataFrame, count: int, min_shared: int, tile_size: int) -> DataFrame:
+    """The pairs, with `shared` 0, that could win a place through the wide baskets alone.
 
-    Such a pair's count depends only on the two masks. So among the items of one mask, only the
-    least `count` beside the item itself can be its partners.
+    Such a pair's count depends only on the two masks. So the items of a mask have the same best
+    partners, and only its least `count` beside the item itself can be anyone's.
     """
-    masked = items.where(F.bit_count("mask") >= min_shared).select("item", "mask")
-    offers = (
-        top_places(masked, ["mask"], ["item"], count + 1)
-        .withColumn("suits", F.explode(F.sequence(F.lit(1), F.lit(2**_MASK_BITS - 1))))
-        .where(F.bit_count(F.col("mask").bitwiseAND(F.col("suits"))) >= min_shared)
-        .select(F.col("suits").alias("mask"), F.col("item").alias("partner"))
-    )
-    return (
-        masked.join(offers, "mask")
-        .where(F.col("item") != F.col("partner"))
-        .select(
-            F.least("item", "partner").alias("item"),
-            F.greatest("item", "partner").alias("partner"),
-            F.lit(0).alias("shared"),
-        )
+    masked = items.where(_common_bits(F.col("mask"), F.col("mask")) >= min_shared)
+    offers = top_places(masked, ["mask"], ["item"], count + 1).groupBy("mask")
+    offers = offers.agg(F.min("item").alias("least"), F.collect_list("item").alias("offered"))
+    offers = materialize(offers, "masks")
+
+    one_basket = offers.select(F.lit(0).alias("basket"), F.struct("mask", "least").alias("item"))
+    swapped = F.struct(F.col("partners").alias("items"), F.col("items").alias("partners"))
+    directions = F.array(F.struct("items", "partners"), F.when(~F.col("is_itself"), swapped))
+
+    def ranked(partner: Column) -> Column:
+        behind = -_common_bits(F.col("own.mask"), partner["mask"])
+        return F.struct(behind.alias("behind"), partner["least"].alias("least"))
+
+    best_of_tile = F.slice(F.sort_array(F.transform("partners", ranked)), 1, count + 1)
+    contenders = (
+        _meeting_tiles(one_basket, 4 * tile_size)
+        .select(F.inline(directions))
+        .withColumn("own", F.explode("items"))
+        .select(F.col("own.mask").alias("own"), F.inline(best_of_tile))
+        .where(-F.col("behind") >= min_shared)
     )
+    best_masks = top_places(contenders, ["own"], ["behind", "least"], count + 1)
+    offered = best_masks.join(offers, "least").select("own", "behind", F.explode("offered"))
+    order = ["behind", "partner"]
+    best = top_places(offered.toDF("mask", *order), ["mask"], order, count + 1)
+    return _lesser_first(masked.join(best, "mask").where("item != partner"), shared=0)
+
+
+def _lesser_first(pairs: DataFrame, shared: int) -> DataFrame:
+    ends = F.least("item", "partner"), F.greatest("item", "partner")
+    return pairs.select(*ends, F.lit(shared)).toDF("item", "partner", "shared")
