@@ -7,19 +7,21 @@ import sys
 from collections.abc import Sequence
 
 from clickstar.cli.arguments import build_parser
+from clickstar.plans.compaction import CompactionError
 from clickstar.plans.retention import ArchivalError
 from clickstar.quality.checks import CheckFailed
 from clickstar.session import build_session
+from clickstar.sources.fencing import Superseded
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a check or a verification failed."""
+    """Run one command. The status is 1 if a check failed or a later run took over."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickstar").setLevel(logging.INFO)
     try:
         options.run(build_session(f"clickstar {options.command}"), options)
-    except (CheckFailed, ArchivalError) as failure:
+    except (CheckFailed, ArchivalError, CompactionError, Superseded) as failure:
         print(f"FAILED: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -10,6 +10,7 @@ from clickstar.catalog import all_queries
 from clickstar.cli import commands
 from clickstar.functions.times import utc_now
 from clickstar.monitoring.flow import FLOW_LIMITS, FRESHNESS_LIMITS, FlowLimits
+from clickstar.plans.compaction import TARGET_BYTES
 from clickstar.plans.raw_landing import TRANSFER_GROUP
 from clickstar.plans.retention import RETENTION_DAYS
 from clickstar.schemas import FACT, RAW
@@ -73,13 +74,16 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.archive, _warehouse, _raw_table, _as_of)
     sub.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
 
-    sub = command(commands.compact, _warehouse, _as_of)
-    sub.add_argument("--tables", nargs="+", choices=commands.TABLES, default=stamped)
+    sub = command(commands.compact, _warehouse)
+    sub.add_argument("--tables", nargs="+", choices=commands.TABLES, default=list(commands.TABLES))
+    sub.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20, help="size of a file")
+
+    command(commands.export, _warehouse).add_argument("--to", required=True, metavar="FOLDER")
 
     for run in (commands.backfill, commands.replay_letters, commands.repair, commands.summarize):
         command(run, _warehouse)
 
-    command(commands.retired).add_argument("folder", help="a warehouse or a live job's folder")
+    command(commands.retired).add_argument("folder", help="of a warehouse, live job or checkpoints")
 
     sub = command(commands.query, _output)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
@@ -135,7 +139,6 @@ def _source(parser: ArgumentParser) -> None:
     where.add_argument("--kafka", metavar="SERVERS", help="read a Kafka topic")
     where.add_argument("--messages", metavar="FOLDER", help="read messages from Parquet files")
     parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="in messages")
-    parser.add_argument("--files-per-batch", type=int, help="bounds a micro-batch of --messages")
     kafka = parser.add_argument_group(
         "Kafka", f"The login comes from {commands.KAFKA_USER} and {commands.KAFKA_PASSWORD}."
     )
@@ -149,7 +152,6 @@ def _source(parser: ArgumentParser) -> None:
 def _loading(parser: ArgumentParser) -> None:
     parser.add_argument("--lenient", action="store_true", help="load events with mistyped fields")
     parser.add_argument("--agents", choices=commands.AGENT_LABELS, default="common")
-    parser.add_argument("--resend-horizon-days", type=int, help="forget ids after this long")
 
 
 def _trigger(parser: ArgumentParser) -> None:
@@ -159,12 +161,8 @@ def _trigger(parser: ArgumentParser) -> None:
 
 
 def _progress(parser: ArgumentParser) -> None:
-    kept = parser.add_mutually_exclusive_group(required=True)
-    kept.add_argument("--checkpoints", metavar="FOLDER", help="where the stream keeps its position")
-    kept.add_argument(
-        "--replay",
-        action="store_true",
-        help="feed an unordered export in arrival order, about --batch-size messages at a time",
+    parser.add_argument(
+        "--checkpoints", required=True, metavar="FOLDER", help="where the stream keeps its position"
     )
 
 

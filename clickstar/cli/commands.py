@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import os
 from argparse import Namespace
 from collections.abc import Mapping
@@ -21,6 +20,7 @@ from clickstar.functions.user_agents import common_labels
 from clickstar.monitoring import flow as monitors
 from clickstar.plans import compaction, recovery
 from clickstar.plans.bootstrap import take_over
+from clickstar.plans.export import export_star
 from clickstar.plans.raw_landing import RawWriter, transfer
 from clickstar.plans.repair import SET_ASIDE, repair_fact
 from clickstar.plans.retention import Archival
@@ -40,13 +40,12 @@ from clickstar.schemas import (
 )
 from clickstar.sources import snapshot
 from clickstar.sources.jdbc import Database
-from clickstar.sources.scratch import scratch_path
-from clickstar.sources.tables import Table, retired_folders
-from clickstar.sources.topic import KafkaTopic, MessageFiles, MessageSource
+from clickstar.sources.tables import Table, unneeded
+from clickstar.sources.topic import KafkaTopic, MessageFiles
 from clickstar.sources.warehouse import Warehouse
 from clickstar.streaming import aggregates, ingest, journeys
+from clickstar.streaming.feeds import consume, spent_shares
 from clickstar.streaming.job import StreamJob
-from clickstar.streaming.replay import replay
 
 # Secrets come from the environment, since a command line is visible to other users.
 KAFKA_USER, KAFKA_PASSWORD = "KAFKA_SASL_USERNAME", "KAFKA_SASL_PASSWORD"
@@ -83,9 +82,8 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Stream the topic into the star and quarantine bad messages."""
-    checkpoints = options.checkpoints or scratch_path(spark, "checkpoints")
-    job = ingest.StarLoad(_loader(spark, options), checkpoints, options.environment)
-    _run_or_replay(spark, job, options)
+    job = ingest.StarLoad(_loader(spark, options), options.checkpoints, options.environment)
+    _run_stream(spark, job, options)
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
@@ -98,9 +96,8 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 def land_stream(spark: SparkSession, options: Namespace) -> None:
     """Copy JSON messages into the raw table continuously."""
-    checkpoints = options.checkpoints or scratch_path(spark, "checkpoints")
     writer = RawWriter(*_raw_tables(spark, options))
-    _run_or_replay(spark, ingest.RawLanding(writer, f"{checkpoints}/{options.table}"), options)
+    _run_stream(spark, ingest.RawLanding(writer, f"{options.checkpoints}/{options.table}"), options)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
@@ -153,14 +150,23 @@ def freshness(spark: SparkSession, options: Namespace) -> None:
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Move raw rows past their retention to the archive, and verify the move."""
     archival = Archival(*_raw_tables(spark, options), options.as_of, options.retention_days)
-    copied = archival.run()
-    _print({"archived": copied, "archived_last_hour": archival.archived_last_hour().count()})
+    figures = {
+        "archived": archival.run(),
+        "archived_last_hour": archival.archived_last_hour().count(),
+        "awaiting_removal": unneeded(spark, archival.source.path),
+    }
+    _print(figures)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of finished days."""
-    tables, today = _chosen_tables(spark, options), options.as_of.date()
-    _print({table.spec.name: compaction.compact(table, today) for table in tables})
+    """Merge small files. The streams may keep running."""
+    tables, size = _chosen_tables(spark, options), options.target_mb * 2**20
+    _print({table.spec.name: compaction.compact(table, size) for table in tables if table.exists()})
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Publish the star as one flat table by event day, or bring that table up to date."""
+    export_star(Warehouse(spark, options.warehouse), options.to)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -174,7 +180,7 @@ def replay_letters(spark: SparkSession, options: Namespace) -> None:
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the fact so that its keys hold again. Stop the stream first."""
+    """Rewrite the fact so that its keys hold again. This stops a running stream."""
     warehouse = Warehouse(spark, options.warehouse)
     _print(repair_fact(warehouse, warehouse.table(FACT), warehouse.table(SET_ASIDE)))
 
@@ -187,9 +193,9 @@ def summarize(spark: SparkSession, options: Namespace) -> None:
 
 
 def retired(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that purges and rewrites have taken out of their tables."""
-    for folder in retired_folders(spark, options.folder):
-        print(folder)
+    """List the files and folders that no job needs any more, for housekeeping to remove."""
+    for path in unneeded(spark, options.folder) + spent_shares(spark, options.folder):
+        print(path)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -207,12 +213,13 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show()
+        for row in result.toLocalIterator():
+            _print(row.asDict(recursive=True))
 
 
-def _source(options: Namespace) -> MessageSource:
+def _source(options: Namespace) -> KafkaTopic | MessageFiles:
     if options.messages:
-        return MessageFiles(options.messages, options.files_per_batch)
+        return MessageFiles(options.messages, options.batch_size)
     return KafkaTopic(
         options.kafka,
         options.topic,
@@ -227,30 +234,15 @@ def _source(options: Namespace) -> MessageSource:
 
 
 def _loader(spark: SparkSession, options: Namespace) -> StarLoader:
-    days = options.resend_horizon_days
     return StarLoader(
         Warehouse(spark, options.warehouse),
         lenient=options.lenient,
         label_agent=AGENT_LABELS[options.agents],
-        resend_horizon=timedelta(days=days) if days else None,
     )
 
 
 def _run_stream(spark: SparkSession, job: StreamJob, options: Namespace) -> None:
-    messages = _source(options).stream(spark)
-    if options.catch_up:
-        job.catch_up(messages)
-    else:
-        job.start(messages, options.trigger_seconds).awaitTermination()
-
-
-def _run_or_replay(spark: SparkSession, job: StreamJob, options: Namespace) -> None:
-    """A replay keeps no position. If it is interrupted, it is simply run again."""
-    if options.replay:
-        messages = _source(options).read(spark)
-        replay(messages, job, batches=math.ceil(messages.count() / options.batch_size))
-    else:
-        _run_stream(spark, job, options)
+    consume(spark, _source(options), job, None if options.catch_up else options.trigger_seconds)
 
 
 def _raw_tables(spark: SparkSession, options: Namespace) -> tuple[Table, Table]:

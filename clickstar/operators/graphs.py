@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.operators.joins import fits_broadcast, lookup, lookup_each, union_all
-from clickstar.sources.scratch import materialize, materialize_and_count
+from clickstar.sources.scratch import Succession, materialize, materialize_and_count
 
 # Hops through a broadcast table cost no shuffle, so several share one pass.
 _HOPS_PER_PASS = 3
@@ -80,6 +80,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     pool_id = F.lit(None).cast(nodes.schema["node"].dataType)
     start = nodes.sparkSession.range(1, numPartitions=1)
     held = start.select(pool_id.alias("node"), F.lit(1.0).alias("amount"))
+    states = Succession("scores")
     for iteration in range(1, iterations + 1):
         senders = F.broadcast(held) if small else held
         held = (
@@ -89,7 +90,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         )
         # Spark splits a hub's skewed join only if both sides are freshly shuffled.
         if not small or iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
-            held = materialize(held, "scores")
+            held = states.materialize(held)
 
     pooled = held.where(F.col("node").isNull()).select(F.sum("amount")).scalar()
     score = F.coalesce("amount", F.lit(0.0)) + pooled / size

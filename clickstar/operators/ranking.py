@@ -69,12 +69,7 @@ def distinct_places(rows: DataFrame, group: Sequence[str], score: Column, key: s
     return placed.withColumn("place", F.col("place") + among_tied - 1)
 
 
-def greatest_key(stored: DataFrame, key: str) -> Column:
-    """A subquery for the greatest value of `key`, or 0 if there is none."""
-    return F.coalesce(stored.select(F.max(key)).scalar(), F.lit(0))
-
-
-def with_new_keys(rows: DataFrame, key: str, above: Column, identity: Sequence[str]) -> DataFrame:
+def with_new_keys(rows: DataFrame, key: str, above: int, identity: Sequence[str]) -> DataFrame:
     """Give each row a unique number greater than `above`.
 
     Rows are hashed on `identity` into lanes that count independently and interleave. Unlike

@@ -25,6 +25,6 @@ def take_over(
 
     def fill(spec: TableSpec) -> int:
         table = warehouse.table(spec).create()
-        return table.replace(read_stored(spec)) if table.is_untouched() else 0
+        return table.replace(read_stored(spec), files=()) if table.is_untouched() else 0
 
     return concurrently(warehouse.spark, {spec.name: partial(fill, spec) for spec in specs})

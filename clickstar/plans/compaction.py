@@ -3,38 +3,79 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.sources.tables import Table
+from clickstar.sources.literals import literal
+from clickstar.sources.tables import DataFile, Table
 
 logger = logging.getLogger(__name__)
 
-MIN_ROWS_PER_FILE = 100_000
+TARGET_BYTES = 128 * 2**20
 
 
-def compact(table: Table, before: date, min_rows_per_file: int = MIN_ROWS_PER_FILE) -> int:
-    """Rewrite the days before `before` whose files are small, and return the rows rewritten.
+class CompactionError(RuntimeError):
+    """The merged files do not hold the rows that went into them. The table is as it was."""
 
-    A stream may go on appending to later days. A table without days is rewritten whole, so its
-    writer must be stopped.
+
+def compact(
+    table: Table,
+    target_bytes: int = TARGET_BYTES,
+    order: str | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
+    """Merge each day's files that are under half the target size, and return how many they were.
+
+    A stream may go on appending meanwhile, and readers see each row once throughout. Large files
+    are left alone, so the work follows what was added and not the size of the table.
+
+    Args:
+        order: The column to sort merged files by, which lets searches on it skip pages. By
+            default a dimension's natural key, or else the table's key.
+        fold: Drops the rows that others among them make redundant.
     """
-    day = F.col(table.spec.day) if table.spec.day else F.date_sub(F.lit(before), 1)
-    files = F.count_distinct("file")
-    fragmented = (
-        table.written()
-        .select(day.alias("day"), F.input_file_name().alias("file"))
-        .groupBy("day")
-        .agg(((files > 1) & (F.count("*") < files * min_rows_per_file)).alias("is_fragmented"))
-        .where(F.col("is_fragmented") & (F.col("day") < before))
-    )
-    days = [row["day"] for row in fragmented.collect()]
-    if not days:
+    spec, groups = table.spec, _small_files(table, target_bytes)
+    files = [file for group in groups.values() for file in group]
+    if not files:
         return 0
-    if table.spec.day:
-        count = table.replace(table.written(lambda candidate: candidate in days), days)
-    else:
-        count = table.replace(table.written().hint("rebalance"))
-    logger.info("Compacted %d rows of %s", count, table.spec.name)
-    return count
+    rows = table.read_files(files)
+    rows = fold(rows).select(*rows.columns) if fold else rows
+
+    def verify(written: DataFrame) -> None:
+        if _digest(written) != _digest(rows):
+            raise CompactionError(f"Merging would have changed the rows of {spec.name}")
+
+    counts = {
+        str(day): max(sum(file.size for file in group) // target_bytes, 1)
+        for day, group in groups.items()
+    }
+    by_day = [spec.day] if spec.day else []
+    day = F.coalesce(*(F.col(name).cast("string") for name in by_day), F.lit(str(None)))
+    piece = F.pmod(F.xxhash64(*spec.columns), literal(counts, "map<string,bigint>")[day])
+    merged = rows.repartition(sum(counts.values()), *by_day, piece)
+    merged = merged.sortWithinPartitions(*by_day, order or (*spec.natural_key, spec.key)[0])
+    table.replace(merged, files, verify, arrange=False)
+    logger.info("Merged %d files of %s", len(files), spec.name)
+    # Small files are mostly overhead, so what they became can be small again.
+    return len(files) + (compact(table, target_bytes, order, fold) if _shrank(counts, files) else 0)
+
+
+def _shrank(counts: dict[str, int], files: list[DataFile]) -> bool:
+    return len(counts) < sum(counts.values()) < len(files)
+
+
+def _small_files(table: Table, target_bytes: int) -> dict[date | None, list[DataFile]]:
+    by_day = defaultdict(list)
+    for file in table.files():
+        if 2 * file.size < target_bytes:
+            by_day[file.day].append(file)
+    return {day: files for day, files in by_day.items() if len(files) > 1}
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, neither of which depends on their order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.times import calendar_parts
 from clickstar.operators.joins import absent, lookup_each
-from clickstar.operators.ranking import first_per_key, greatest_key, with_new_keys
+from clickstar.operators.ranking import first_per_key, with_new_keys
 from clickstar.schemas import DIM_DATE, FACT, NUMBERED_DIMENSIONS, TableSpec
 from clickstar.sources.tables import Table
 from clickstar.sources.warehouse import Warehouse
@@ -28,10 +28,10 @@ def members(events: DataFrame, dimension: TableSpec) -> DataFrame:
 
 def merge_dimension(table: Table, events: DataFrame) -> int:
     """Append the members that the dimension lacks and return how many. Stored rows never change."""
-    spec, stored = table.spec, table.read()
+    spec, stored = table.spec, table.claim().read()
     new = absent(members(events, spec), stored, spec.natural_key)
     if spec in NUMBERED_DIMENSIONS:
-        new = with_new_keys(new, spec.key, greatest_key(stored, spec.key), spec.natural_key)
+        new = with_new_keys(new, spec.key, table.greatest_key(), spec.natural_key)
     return table.append(new)
 
 

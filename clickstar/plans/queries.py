@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.events.enrichment import enriched_events, with_topic_origin
 from clickstar.events.parsing import route_messages
-from clickstar.functions.times import ntz
+from clickstar.functions.times import date_key, ntz
 from clickstar.operators.joins import absent, union_all
 from clickstar.plans.bootstrap import take_over
+from clickstar.plans.compaction import compact
 from clickstar.plans.dead_letters import quarantine
 from clickstar.plans.dimensions import (
     merge_dimension,
     with_dimension_attributes,
     with_dimension_keys,
 )
+from clickstar.plans.export import FLAT_VIEWS, export_star
 from clickstar.plans.raw_landing import HOURLY_CAP, RawWriter, transfer
 from clickstar.plans.recovery import backfill, replay_dead_letters, replay_outcomes
 from clickstar.plans.repair import SET_ASIDE, repair_fact
 from clickstar.plans.retention import Archival, ArchivalError
 from clickstar.plans.star_load import StarLoader, added_views, insert_first_views, load_backlog
+from clickstar.plans.storage import stored_rows
 from clickstar.quality.profiles import column_profile
 from clickstar.quality.suite import run_suite
 from clickstar.schemas import (
@@ -44,8 +49,10 @@ from clickstar.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
+from clickstar.session import concurrently
 from clickstar.sources import snapshot
-from clickstar.sources.scratch import materialize
+from clickstar.sources.literals import literal_rows
+from clickstar.sources.scratch import materialize, scratch_path
 from clickstar.sources.snapshot import MONTH_END
 from clickstar.sources.tables import Table
 
@@ -204,6 +211,51 @@ def archival_retry(spark: SparkSession, folder: str, as_of: datetime = MONTH_END
     )
 
 
+def reclaim_storage(spark: SparkSession, folder: str, as_of: datetime = MONTH_END) -> DataFrame:
+    """What readers see and what the files hold, after a retried retention run has freed storage."""
+    copies = snapshot.empty_warehouse(spark)
+    take_over(copies, snapshot.warehouse(spark, folder).read, [RAW, RAW_ARCHIVE])
+    broken, retry = (Archival(*map(copies.table, (RAW, RAW_ARCHIVE)), as_of) for _ in range(2))
+    broken.stage_copy()
+    retry.run()
+    retry.reclaim()
+
+    live = F.col("is_live")
+    return (
+        union_all(
+            rows.withColumns({"table_name": F.lit(table.spec.name), "is_live": F.lit(is_live)})
+            for table in (retry.source, retry.archive)
+            for rows, is_live in ((table.read(), True), (stored_rows(table), False))
+        )
+        .groupBy("table_name", F.to_date("transferred_at").alias("transfer_day"))
+        .agg(
+            F.count_if(live).alias("live_rows"),
+            F.count_distinct(F.when(live, F.col("id"))).alias("distinct_ids"),
+            F.count_if(~live).alias("stored_rows"),
+            F.min("transferred_at").alias("oldest_at"),
+        )
+    )
+
+
+def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's rows and files by day, after it was written in small files and compacted."""
+    stored, copies = snapshot.warehouse(spark, folder), snapshot.empty_warehouse(spark)
+    trials = {
+        spec: partial(_compaction_trial, copies.table(spec), stored.read(spec))
+        for spec in (*STAR_TABLES, RAW)
+    }
+    return union_all(concurrently(spark, trials).values())
+
+
+def star_export(
+    spark: SparkSession, folder: str, first_run_at: datetime = MONTH_END - timedelta(days=1)
+) -> DataFrame:
+    """The flat table of the star, after a first export and a second that brings it up to date."""
+    star, path = snapshot.warehouse(spark, folder), scratch_path(spark, "export")
+    export_star(star, path, star.read(FACT).where(F.col("ingested_at") < ntz(first_run_at)))
+    return export_star(star, path).scan().select(FLAT_VIEWS.day, *FLAT_VIEWS.columns)
+
+
 def backfill_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The facts recovered from the raw table and its archive, with the row each came from."""
     warehouse = snapshot.clone(spark, folder).create()
@@ -242,6 +294,34 @@ def _merged_dimension(spark: SparkSession, folder: str, spec: TableSpec) -> Data
     return _with_is_new(dimension)
 
 
+def _compaction_trial(table: Table, rows: DataFrame) -> DataFrame:
+    """Write the rows as a stream would have, by the hour or a few keys at a time, and compact."""
+    spec = table.spec
+    piece = date_key(F.col(spec.stamp)) if spec.stamp else F.pmod(spec.key, F.lit(16))
+    table.create().append(rows, split_by=piece)
+    before = Counter(file.day for file in table.files())
+    compact(table)
+
+    after, sizes = Counter(), Counter()
+    for file in table.files():
+        after[file.day] += 1
+        sizes[file.day] += file.size
+    figures = dict.fromkeys(("files_before", "files_after", "bytes_after"), "bigint")
+    layout = literal_rows(
+        table.spark,
+        ((day and str(day), before[day], after[day], sizes[day]) for day in after),
+        {"file_day": "date", **figures},
+    )
+    day = (F.col(spec.stamp) if spec.stamp else F.lit(None)).cast("date").alias("stamp_day")
+    copies = table.read().groupBy(*spec.columns).count()
+    return (
+        copies.groupBy(F.lit(spec.name).alias("table_name"), day)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .join(layout, F.col("stamp_day").eqNullSafe(F.col("file_day")))
+        .drop("file_day")
+    )
+
+
 def _with_is_new(clone: Table) -> DataFrame:
     return union_all(
         rows.select(*clone.spec.columns, F.lit(is_new).alias("is_new"))

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.events.parsing import json_messages
 from clickstar.functions.times import ntz, utc_now
 from clickstar.monitoring.topic import saved_positions
 from clickstar.operators.joins import absent
-from clickstar.operators.ranking import greatest_key
+from clickstar.operators.ranges import any_of
 from clickstar.schemas import MESSAGE_KEY
 from clickstar.sources.literals import literal_rows
 from clickstar.sources.tables import Table
@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 TRANSFER_GROUP = "raw-transfer"
 HOURLY_CAP = 1_000
 
+_READING_ORDER = ("kafka_offset", "kafka_partition")
+# The search for a cap looks at no more messages than this at a time.
+_LONGEST_STEP = 100_000
+
 
 class OffsetRange(NamedTuple):
     """The offsets that a batch spans in one partition, and when the first of them arrived."""
@@ -44,10 +48,13 @@ def offset_ranges(messages: DataFrame) -> list[OffsetRange]:
 
 
 class RawWriter:
-    """Appends to a raw table, with ids that neither it nor its archive has used."""
+    """Appends to a raw table, with ids that neither it nor its archive has used.
+
+    Opening a writer takes the table over: any earlier one fails at its next append.
+    """
 
     def __init__(self, raw: Table, archive: Table):
-        self.raw = raw.create()
+        self.raw = raw.create().claim()
         self.archive = archive.create()
         used = raw.read().select("id").union(archive.read().select("id"))
         self._next_id = (used.agg(F.max("id")).first()[0] or 0) + 1
@@ -56,10 +63,9 @@ class RawWriter:
         """Append the JSON messages within `ranges` that were not landed before; return how many."""
         count = 0
         if ranges:
-            offset = F.col("kafka_offset")
-            inside = offset.between(
-                by_partition({span.partition: span.first for span in ranges}),
-                by_partition({span.partition: span.last for span in ranges}),
+            partition, offset = map(F.col, MESSAGE_KEY)
+            inside = any_of(
+                [(partition == s.partition) & offset.between(s.first, s.last) for s in ranges]
             )
             new = messages.where(inside)
             landed = self._landed_since(min(span.earliest for span in ranges)).where(inside)
@@ -120,14 +126,30 @@ def transfer(
 
 
 def _up_to_cap(messages: DataFrame, cap: int) -> DataFrame:
-    """The messages up to the `cap`-th that holds JSON, which is a prefix of every partition."""
-    order = ("kafka_offset", "kafka_partition")
-    lowest = json_messages(messages).select(*order).orderBy(*order).limit(cap)
-    found, last = lowest.agg(F.count("*"), F.max(F.struct(*order))).first()
-    if found < cap:
-        return messages
-    offset, partition = map(F.col, order)
-    return messages.where((offset < last[0]) | ((offset == last[0]) & (partition <= last[1])))
+    """The messages up to the `cap`-th that holds JSON, which is a prefix of every partition.
+
+    Each step finds the next few positions without reading payloads, and parses only those.
+    """
+
+    def lowest(rows: DataFrame, count: int) -> tuple[int, Sequence[int]]:
+        first = rows.select(*_READING_ORDER).orderBy(*_READING_ORDER).limit(count)
+        return first.agg(F.count("*"), F.max(F.struct(*_READING_ORDER))).first()
+
+    rest = messages
+    while True:
+        step = min(2 * cap + 100, _LONGEST_STEP)
+        seen, end = lowest(rest, step)
+        if not seen:
+            return messages
+        found, last = lowest(json_messages(rest.where(_not_after(*end))), min(cap, step))
+        if found == cap:
+            return messages.where(_not_after(*last))
+        rest, cap = messages.where(~_not_after(*end)), cap - found
+
+
+def _not_after(last_offset: int, last_partition: int) -> Column:
+    offset, partition = map(F.col, _READING_ORDER)
+    return (offset < last_offset) | ((offset == last_offset) & (partition <= last_partition))
 
 
 def _save_positions(commits: Table, group: str, ranges: Sequence[OffsetRange]) -> None:
@@ -137,7 +159,7 @@ def _save_positions(commits: Table, group: str, ranges: Sequence[OffsetRange]) -
         dict.fromkeys(("number", "kafka_partition", "next_offset"), "bigint"),
     )
     details = {
-        "commit_id": F.col("number") + greatest_key(commits.read(), "commit_id"),
+        "commit_id": F.col("number") + commits.greatest_key(),
         "consumer_group": F.lit(group),
         "committed_at": ntz(utc_now()),
     }

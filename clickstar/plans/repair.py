@@ -32,6 +32,8 @@ def repair_fact(warehouse: Warehouse, repaired: Table, set_aside: Table) -> dict
     values. The others, and rows without an id, are appended to `set_aside` with their reason.
     Keys that their dimension lacks become null. Returns the number of rows kept and set aside.
     """
+    # No loader may add to a fact between its being read here and its being replaced.
+    repaired.create().claim()
     dimensions = {spec: warehouse.read(spec) for spec in DIMENSIONS}
     order = [F.asc_nulls_last(name) for name in ("ingested_at", *FACT.columns)]
     reason = F.when(F.col("view_id").isNull(), "NULL_VIEW_ID").when(
@@ -42,7 +44,7 @@ def repair_fact(warehouse: Warehouse, repaired: Table, set_aside: Table) -> dict
         # Rows are set aside first, so a retry after a failure may repeat them but loses none.
         rejected = set_aside.create().append(rows.where(F.col("reason").isNotNull()))
         sound = _without_orphan_keys(rows.where(F.col("reason").isNull()), dimensions)
-        kept = repaired.create().replace(sound)
+        kept = repaired.replace(sound)
 
     fact = repaired.read()
     verifications = {

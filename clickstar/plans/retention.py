@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.times import HOUR, ntz
 from clickstar.operators.joins import absent
-from clickstar.sources.tables import Table
+from clickstar.plans.storage import reclaim, stored_rows
+from clickstar.sources.tables import Staged, Table
 
 logger = logging.getLogger(__name__)
 
@@ -46,21 +47,41 @@ class Archival:
 
     def copy(self) -> int:
         """Append the expired rows that the archive lacks, and return how many."""
-        self.archive.create()
-        return self.archive.append(self.unarchived().withColumn("archived_at", ntz(self.as_of)))
+        return self.archive.publish(self.stage_copy())
+
+    def stage_copy(self) -> Staged:
+        """The first half of `copy`: write those rows without showing them to readers."""
+        self.archive.create().claim()
+        rows = self.unarchived(self.expired())
+        return self.archive.stage(rows.withColumn("archived_at", ntz(self.as_of)))
 
     def purge(self) -> None:
         """Remove the expired rows from the source, but only if the archive holds all their ids.
 
         Whole days are dropped without being read. Only the cutoff's own day is rewritten.
         """
-        if not self.unarchived().isEmpty():
-            raise ArchivalError(f"Some expired rows of {self.source.spec.name} are not archived")
-        spec = self.source.spec
-        days = {day for (day,) in self.expired().select(spec.day).distinct().collect()}
-        if days:
-            boundary = self.source.scan(lambda day: day == self.cutoff.date() and day in days)
-            self.source.replace(boundary.where(F.col(spec.stamp) >= ntz(self.cutoff)), days)
+        spec, last_day = self.source.spec, self.cutoff.date()
+        # Only files that are confirmed here go, so a row that lands meanwhile is safe.
+        files = self.source.files(lambda day: day is not None and day <= last_day)
+        is_expired = F.col(spec.stamp) < ntz(self.cutoff)
+        if not self.unarchived(self.source.read_files(files).where(is_expired)).isEmpty():
+            raise ArchivalError(f"Some expired rows of {spec.name} are not archived")
+        boundary = self.source.read_files(file for file in files if file.day == last_day)
+        if boundary.where(is_expired).isEmpty():
+            files, boundary = [file for file in files if file.day < last_day], boundary.limit(0)
+        if files:
+            self.source.replace(boundary.where(~is_expired), files)
+
+    def reclaim(self) -> list[str]:
+        """Free the storage that neither table needs, and return what is left to housekeeping.
+
+        If nothing is, the source's remaining files themselves are checked for expired rows.
+        """
+        awaiting = reclaim(self.source) + reclaim(self.archive)
+        is_expired = F.col(self.source.spec.stamp) < ntz(self.cutoff)
+        if not awaiting and not stored_rows(self.source).where(is_expired).isEmpty():
+            raise ArchivalError(f"The files of {self.source.spec.name} still hold expired rows")
+        return awaiting
 
     def verify(self) -> None:
         """Fail if an expired row is still in the source."""
@@ -71,9 +92,9 @@ class Archival:
         """The source's rows from before the cutoff. A row without a time never expires."""
         return self.source.before(self.cutoff)
 
-    def unarchived(self) -> DataFrame:
-        """The expired rows whose id is not in the archive."""
-        expired, key = self.expired(), self.source.spec.key
+    def unarchived(self, expired: DataFrame) -> DataFrame:
+        """Those of the expired rows whose id is not in the archive."""
+        key = self.source.spec.key
         # Ids rise with time, so their range rules out nearly all of an archive that only grows.
         span = (expired.select(bound(key)).scalar() for bound in (F.min, F.max))
         return absent(expired, self.archive.read().where(F.col(key).between(*span)), [key])

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,16 +30,9 @@ class Folder:
         self._fs.deleteOnExit(made)
         return f"{self.path}/{name}"
 
-    @contextmanager
-    def temporary(self, prefix: str) -> Iterator[str]:
-        """Make a subfolder with an unused name, and remove that subfolder after the block."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._fs.mkdirs(made)
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._fs.delete(made, True)
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Callers must know that this very run has made it."""
+        self._fs.delete(self._child(name), True)
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -48,14 +40,31 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match `pattern`."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        return sorted(self._names(self._fs.globStatus(self._child(pattern)), pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches `pattern`, by its relative name."""
+        found = self._fs.globStatus(self._child(pattern))
+        return {name: found[at].getLen() for at, name in enumerate(self._names(found, pattern))}
+
+    def walk(self) -> list[str]:
+        """The full paths of all files in and below the folder."""
+        found, paths = self._fs.listFiles(self._root, True), []
+        while found.hasNext():
+            paths.append(found.next().getPath().toString())
+        return paths
 
     def rename(self, old: str, new: str) -> None:
-        """Give a file or folder another name, whose parent must exist."""
-        if not self._fs.rename(self._child(old), self._child(new)):
-            raise OSError(f"Could not rename {old} to {new} in {self.path}")
+        """Give a file or folder another name, making any folder above it."""
+        target, failure = self._child(new), f"Could not rename {old} to {new} in {self.path}"
+        try:
+            if not self._fs.exists(parent := target.getParent()):
+                self._fs.mkdirs(parent)
+            renamed = self._fs.rename(self._child(old), target)
+        except Py4JJavaError as error:
+            raise OSError(failure) from error
+        if not renamed:
+            raise OSError(failure)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -80,5 +89,14 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def _names(self, statuses, pattern: str) -> list[str]:
+        """The JVM joins the paths, since fetching each on its own takes several calls."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
+
     def _child(self, name: str):
         return self._make_path(self._root, name)

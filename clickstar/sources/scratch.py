@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def scratch_root(spark: SparkSession) -> str:
         shared = f"file://{tempfile.gettempdir()}"
     owner = (context.applicationId, shared)
     if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared.rstrip("/")).create_until_exit("clickstar")
+        made = Folder(spark, shared.rstrip("/")).create_until_exit("clickstar")
+        _own_folders.setdefault(owner, made)
     return _own_folders[owner]
 
 
@@ -38,15 +40,42 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies inside a folder that this application has made for itself."""
+    own = (made for (by, _), made in _own_folders.items() if by == spark.sparkContext.applicationId)
+    return any(path.startswith(f"{made}/") and "/.." not in path[len(made) :] for made in own)
+
+
+def discard(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Free some of this application's scratch space early. Any other path is refused."""
+    for path in paths:
+        if not is_scratch(spark, path):
+            raise ValueError(f"{path} is not in this application's scratch space")
+        parent, _, name = path.rpartition("/")
+        Folder(spark, parent).remove(name)
+
+
+class Succession:
+    """Materializes the states of an iteration, and frees each as soon as the next is written."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._last: list[str] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The previous one must not be read after this."""
+        previous, self._last = self._last, [scratch_path(rows.sparkSession, self._purpose)]
+        stored = _store(rows, *self._last)
+        discard(rows.sparkSession, previous)
+        return stored
+
+
 def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write rows to scratch space, with any Parquet `options`, and read them back.
 
     This cuts their lineage, fixes any generated values and tells Spark their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, purpose), **options)
 
 
 def materialize_and_count(
@@ -57,3 +86,8 @@ def materialize_and_count(
     count = F.count("*") if where is None else F.count_if(where)
     stored = materialize(rows.observe(seen, count.alias("rows")), purpose)
     return stored, seen.get["rows"]
+
+
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

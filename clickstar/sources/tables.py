@@ -1,61 +1,70 @@
-"""Parquet tables that can be appended to and replaced, whole or day by day.
+"""Parquet tables that can be appended to and rewritten, also at the same time.
 
-Rows lie in `<table>/version=<name>/<day>=<date>/`. An append adds files to the day's current
-folder. A replacement writes a new version and then switches a small pointer file, much as a
-metastore moves a partition's location. Readers therefore never see half a replacement, a job may
-rewrite a table from its own rows, and no job deletes data: `retired_folders` lists what
-storage housekeeping may drop.
+Rows lie in `<table>/version=<name>/<day>=<date>/`. An append writes to a staging folder of its
+own and then moves the files into the first version, so nothing that a killed run left half-done
+is ever published. A rewrite makes a new version and then switches a small pointer file, which
+also names the files that the version stands in for. Readers therefore see each row once, and
+files that were appended meanwhile stay. No table deletes data: `unneeded` lists what can go.
 
-A table has one appending job at a time. One replacement, of other days, may run beside it.
+Of several appending runs only the latest may go on, and likewise of several rewriting ones.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import ntz
 from clickstar.schemas import TableSpec, ddl
+from clickstar.sources.fencing import Claim, revoked
 from clickstar.sources.files import Folder
-from clickstar.sources.literals import literal
 
 _SCHEMA_FILE = "_schema.json"
 _POINTER_FOLDER = "_versions"
 _VERSION = "version"
+_APPENDED = "0-initial"
 # How Spark names the folder of a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 DayFilter = Callable[[date | None], bool]
 
 
+class DataFile(NamedTuple):
+    """A file of a table, by its name within the table's folder."""
+
+    name: str
+    size: int
+    day: date | None
+
+
+class Staged(NamedTuple):
+    """Rows that are written, but that no reader sees yet."""
+
+    folder: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class _Pointer:
-    """Which version is current for a day: the one named in `days`, else `default`."""
+    """The versions that count, and the files in them that no longer do."""
 
     number: int = 0
-    default: str = "0-initial"
-    days: dict[str, str] = field(default_factory=dict)
+    versions: Collection[str] = (_APPENDED,)
+    retired: Collection[str] = ()
 
     @classmethod
     def read(cls, table: Folder) -> _Pointer:
         names = table.glob(f"{_POINTER_FOLDER}/*.json")
         return cls(**json.loads(table.read_text(names[-1]))) if names else cls()
 
-    def is_current(self, folder: str) -> bool:
-        version = self.days.get(str(_day_of(folder)), self.default)
-        return _version_of(folder) == version
-
-    def has_passed(self, folder: str) -> bool:
-        number = int(_version_of(folder).partition("-")[0])
-        return number <= self.number and not self.is_current(folder)
-
 
 def _every_day(day: date | None) -> bool:
     return True
@@ -76,6 +85,8 @@ class Table:
         self.spec = spec
         self.path = path
         self.base = base
+        self._claim: Claim | None = None
+        self._greatest_key: int | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -94,6 +105,15 @@ class Table:
             raise ValueError(f"{self.path} is not a {self.spec.name} table; it holds {found}")
         return self
 
+    def claim(self) -> Table:
+        """Become the table's only appender, until another run does.
+
+        The first append does this too. A job whose rows depend on what the table holds must do
+        it before it reads.
+        """
+        self._claim = self._claim or Claim(self._folder, "appenders")
+        return self
+
     def read(self) -> DataFrame:
         """The rows as they are now, with the declared columns."""
         return self.scan().select(*self.spec.columns) if self.path else self._read_base()
@@ -133,42 +153,98 @@ class Table:
     def written(self, days: DayFilter = _every_day) -> DataFrame:
         """The rows in the table's own folder: for a clone, those added since it was made."""
         pointer = _Pointer.read(self._folder)
-        replaced = (name for day, name in pointer.days.items() if days(date.fromisoformat(day)))
-        inside = f"/{self.spec.day}=*" if self.spec.day else ""
-        paths = [
-            f"{self.path}/{folder}"
-            for version in sorted({pointer.default, *replaced})
-            for folder in self._folder.glob(f"{_VERSION}={version}{inside}")
-            if days(_day_of(folder)) and pointer.is_current(folder)
-        ]
-        if not paths and not self.exists():
+        retired = set(pointer.retired)
+        mixed, names = {name.rpartition("/")[0] for name in retired}, []
+        for folder in self._data_folders(pointer, days):
+            names += self._folder.glob(f"{folder}/*.parquet") if folder in mixed else [folder]
+        if not names and not self.exists():
             raise FileNotFoundError(f"{self.path} holds no {self.spec.name} table")
-        reader = self.spark.read.schema(ddl({**self._stored_columns, _VERSION: "string"}))
-        return reader.option("basePath", self.path).parquet(*paths).drop(_VERSION)
+        return self._read(name for name in names if name not in retired)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return how many. Columns are matched by name; no rows, no files."""
+    def files(self, days: DayFilter = _every_day) -> list[DataFile]:
+        """The files that hold the rows of `written`."""
         pointer = _Pointer.read(self._folder)
-        version = F.lit(pointer.default)
-        if pointer.days:
-            day = F.col(self.spec.day).cast("string")
-            version = F.coalesce(literal(pointer.days, "map<string,string>")[day], version)
-        return self._write(self._conform(rows).withColumn(_VERSION, version), self.path, _VERSION)
-
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> int:
-        """Make `rows` the content of the given days, or of the whole table, in one step."""
-        if self.base:
+        retired = set(pointer.retired)
+        return [
+            DataFile(name, size, _day_of(folder))
+            for folder in self._data_folders(pointer, days)
+            for name, size in self._folder.sizes(f"{folder}/*.parquet").items()
+            if name not in retired
+        ]
+
+    def read_files(self, files: Iterable[DataFile]) -> DataFrame:
+        """The rows of just these files, with the columns of `scan`."""
+        return self._read(file.name for file in files)
+
+    def greatest_key(self) -> int:
+        """The greatest whole-number key, or 0. The table is claimed, so it is only read once."""
+        if self._greatest_key is None:
+            self._greatest_key = self.claim().read().agg(F.max(self.spec.key)).first()[0] or 0
+        return self._greatest_key
+
+    def append(self, rows: DataFrame, split_by: Column | None = None) -> int:
+        """Add rows and return how many. Columns are matched by name; no rows, no files.
+
+        Rows that differ in `split_by` never share a file.
+        """
+        return self.publish(self.stage(rows, split_by))
+
+    def stage(self, rows: DataFrame, split_by: Column | None = None) -> Staged:
+        """The first half of an append: write the rows where no reader looks."""
+        claim = self.claim()._claim
+        folder = claim.staging_place()
+        with claim.held():
+            return Staged(folder, self._write(rows, folder, split_by))
+
+    def publish(self, staged: Staged) -> int:
+        """The second half. If it is cut short, some whole files are in and the others never are."""
+        inside = "/*=*" * bool(self.spec.day)
+        with self._claim.held():
+            names = [
+                name
+                for piece in ("", "/piece=*")
+                for name in self._folder.glob(f"{staged.folder}{inside}{piece}/*.parquet")
+            ]
+            for number, name in enumerate(names if staged.rows else ()):
+                _, _, *parts = name.split("/")
+                folder = "/".join([f"{_VERSION}={_APPENDED}", *parts[: bool(self.spec.day)]])
+                self._folder.rename(name, f"{folder}/{number}-{parts[-1]}")
+        # A run that was superseded before it listed its files has found none to fail on.
+        self._claim.verify()
+        self._claim.clear(staged.folder)
+        return staged.rows
+
+    def replace(
+        self,
+        rows: DataFrame,
+        files: Collection[DataFile] | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        arrange: bool = True,
+    ) -> int:
+        """Put `rows` in the place of the given files, or of all, in one step.
+
+        Args:
+            verify: Gets the rows as written, before any reader does, and may raise.
+            arrange: Whether to size the files; otherwise the rows are written as partitioned.
+        """
+        if self.base and files is None:
             raise ValueError(f"The rows that {self.spec.name} inherits cannot be replaced")
+        claim = Claim(self._folder, "rewriters")
         old = _Pointer.read(self._folder)
-        number = old.number + 1
-        version = f"{number}-{uuid.uuid4().hex[:8]}"
-        if days is None:
-            new = _Pointer(number, version)
-        else:
-            new = _Pointer(number, old.default, old.days | {str(day): version for day in days})
-        # Spark stages a write inside its target, so this one must not share the append's target.
-        count = self._write(self._conform(rows), f"{self.path}/{_VERSION}={version}")
-        self._folder.write_text(f"{_POINTER_FOLDER}/{number:010}.json", json.dumps(asdict(new)))
+        replaced = {file.name for file in (self.files() if files is None else files)}
+        if not replaced.isdisjoint(old.retired):
+            raise ValueError(f"Some of these files of {self.spec.name} are replaced already")
+        version = f"{old.number + 1}-{uuid.uuid4().hex[:8]}"
+        count = self._write(rows, f"{_VERSION}={version}", arrange=arrange)
+        if verify:
+            verify(self._read([f"{_VERSION}={version}"]))
+
+        retired = sorted(replaced.union(_still_there(self._folder, old.retired)))
+        new = _Pointer(old.number + 1, [*old.versions, version], retired)
+        draft = claim.staging_place()
+        self._folder.write_text(draft, json.dumps(asdict(new)))
+        with claim.held():
+            self._folder.rename(draft, f"{_POINTER_FOLDER}/{new.number:010}.json")
         return count
 
     @cached_property
@@ -185,6 +261,16 @@ class Table:
     def _stored_columns(self) -> dict[str, str]:
         return {**self.spec.columns, **self.spec.lineage, **self._day_column}
 
+    def _data_folders(self, pointer: _Pointer, days: DayFilter) -> list[str]:
+        folders = self._folder.glob(f"{_VERSION}=*" + "/*=*" * bool(self.spec.day))
+        current = set(pointer.versions)
+        return [name for name in folders if _version_of(name) in current and days(_day_of(name))]
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self._stored_columns, _VERSION: "string"}))
+        paths = (f"{self.path}/{name}" for name in names)
+        return reader.option("basePath", self.path).parquet(*paths).drop(_VERSION)
+
     def _read_base(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(self.base)
 
@@ -193,35 +279,53 @@ class Table:
         spec = self.spec
         sources = {name: f"`{name}`" for name in self._stored_columns}
         sources |= dict.fromkeys(set(spec.lineage) - set(rows.columns), "NULL")
-        sources |= dict.fromkeys(self._day_column, f"`{spec.stamp}`")
+        sources |= dict.fromkeys(self._day_column.keys() - set(rows.columns), f"`{spec.stamp}`")
         types = self._stored_columns
         return rows.selectExpr(
             *(f"CAST({source} AS {types[name]}) AS `{name}`" for name, source in sources.items())
         )
 
-    def _write(self, rows: DataFrame, target: str, *outer_partitions: str) -> int:
-        if self.spec.day:
+    def _write(
+        self, rows: DataFrame, folder: str, split_by: Column | None = None, arrange: bool = True
+    ) -> int:
+        rows, partitions = self._conform(rows), list(self._day_column)
+        if split_by is not None:
+            rows, partitions = rows.withColumn("piece", split_by), [*partitions, "piece"]
+        if partitions and arrange:
             # Gathers a small day into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.spec.day)
-        seen = Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("append")
-        writer.partitionBy(*outer_partitions, *self._day_column).parquet(target)
+            rows = rows.hint("rebalance", *partitions)
+        seen, figures = Observation(), (F.count("*").alias("rows"), F.max(self.spec.key).alias("key"))
+        rows.observe(seen, *figures).write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        if self._greatest_key is not None:
+            self._greatest_key = max(self._greatest_key, seen.get["key"] or 0)
         return seen.get["rows"]
 
 
-def retired_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of the tables under `root` that no new read will use.
+def unneeded(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders that no new read will use, of the table at `path` or those below it.
 
-    These are replaced versions and abandoned attempts. A replacement that may still be in
-    progress is not among them.
+    These are replaced files and what unfinished runs have left. A write that may still be in
+    progress is not among them: it counts as unfinished once a later run has taken over.
     """
-    retired = []
-    for marker in Folder(spark, root).glob(f"*/{_SCHEMA_FILE}"):
-        table = Folder(spark, f"{root}/{marker.partition('/')[0]}")
+    top, found = Folder(spark, path), []
+    for marker in top.glob(_SCHEMA_FILE) + top.glob(f"*/{_SCHEMA_FILE}"):
+        table = Folder(spark, f"{path}/{marker}".rpartition("/")[0])
         pointer = _Pointer.read(table)
-        folders = table.glob(f"{_VERSION}=*/*=*") or table.glob(f"{_VERSION}=*")
-        retired += [f"{table.path}/{name}" for name in folders if pointer.has_passed(name)]
-    return retired
+        abandoned = (
+            name
+            for name in table.glob(f"{_VERSION}=*")
+            if _version_of(name) not in pointer.versions
+            and int(_version_of(name).partition("-")[0]) <= pointer.number
+        )
+        names = [*_still_there(table, pointer.retired), *abandoned, *revoked(table)]
+        found += [f"{table.path}/{name}" for name in names]
+    return found
+
+
+def _still_there(table: Folder, names: Collection[str]) -> list[str]:
+    folders = {name.rpartition("/")[0] for name in names}
+    present = {name for folder in folders for name in table.glob(f"{folder}/*.parquet")}
+    return sorted(present.intersection(names))
 
 
 def _version_of(folder: str) -> str:

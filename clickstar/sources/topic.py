@@ -6,15 +6,17 @@ Both sources give the columns of `MESSAGE_COLUMNS`, so no job knows which one it
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import EPOCH, MICROSECOND, ntz
 from clickstar.operators.joins import estimated_bytes
+from clickstar.operators.ranges import any_of
 from clickstar.schemas import MESSAGE_COLUMNS, MESSAGE_KEY, ddl
 from clickstar.sources.literals import literal
 
@@ -31,14 +33,11 @@ _LOGIN_MODULES = {
 
 
 class MessageSource(Protocol):
-    """Where a job gets its messages, as a batch or as a stream."""
+    """Where a batch job gets its messages. For streams, see `clickstar.streaming.feeds`."""
 
     def read(self, spark: SparkSession, positions: Mapping[int, int] | None = None) -> DataFrame:
         """The messages at or past each partition's position; all where it has none."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream from the earliest one."""
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -103,14 +102,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class MessageFiles:
-    """Messages in Parquet files. A stream needs a folder, and takes its oldest files first.
+    """Messages in Parquet files, in any order.
 
     Attributes:
-        files_per_batch: The most files that one micro-batch takes; all new ones by default.
+        batch_size: The most messages that one micro-batch takes, however large a file is.
     """
 
     path: str
-    files_per_batch: int | None = None
+    batch_size: int = DEFAULT_BATCH_SIZE
 
     def read(self, spark: SparkSession, positions: Mapping[int, int] | None = None) -> DataFrame:
         reader = spark.read.schema(ddl(MESSAGE_COLUMNS))
@@ -121,11 +120,10 @@ class MessageFiles:
             return messages.repartition(cores, *MESSAGE_KEY)
         return messages
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def read_files(self, spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+        """The messages in some of the files, named as `DataFrame.inputFiles` does."""
+        reader = spark.read.schema(ddl(MESSAGE_COLUMNS))
+        return reader.parquet(*map(unquote, uris), recursiveFileLookup=True)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -148,7 +146,10 @@ def by_partition(numbers: Mapping[int, int]) -> Column:
 def _unread(messages: DataFrame, positions: Mapping[int, int] | None) -> DataFrame:
     if not positions:
         return messages
-    return messages.where(F.coalesce(F.col("kafka_offset") >= by_partition(positions), F.lit(True)))
+    # Plain comparisons reach the Parquet scan, which then skips what was read before.
+    partition, offset = map(F.col, MESSAGE_KEY)
+    resumed = [(partition == number) & (offset >= start) for number, start in positions.items()]
+    return messages.where(any_of(resumed) | ~partition.isin(*positions))
 
 
 def _quoted(text: str) -> str:

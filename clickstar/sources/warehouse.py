@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +23,22 @@ class Warehouse:
     spark: SparkSession
     root: str | None
     snapshot: str | None = None
+    claimed: Mapping[TableSpec, Table] = field(default_factory=dict)
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` declares, whether or not it exists yet."""
+        if spec in self.claimed:
+            return self.claimed[spec]
         path = f"{self.root}/{spec.name}" if self.root else None
         base = f"{self.snapshot}/{spec.name}.parquet" if self.snapshot else None
         return Table(self.spark, spec, path, base)
 
+    def claim(self, specs: Iterable[TableSpec]) -> Warehouse:
+        """This warehouse for a run that takes over appending to the given tables."""
+        unclaimed = replace(self, claimed={})
+        claims = {spec: unclaimed.table(spec).claim for spec in specs}
+        return replace(self, claimed=concurrently(self.spark, claims))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of one table."""
         return self.table(spec).read()

@@ -134,6 +134,7 @@ class HourlyStoreViews(StreamJob):
             f"{folder}/hours",
             key={"store_id": "string", "date_key": "bigint"},
             values={"views": "bigint", "visitors": "bigint", "purchases": "bigint"},
+            period="date_key",
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:

@@ -1,17 +1,24 @@
-"""Rehearse the star load's recovery from crashes before relying on it."""
+"""Rehearse how the loads recover from crashes and double starts before relying on it."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from clickstar.plans.raw_landing import RawWriter, transfer
 from clickstar.plans.star_load import Stage, StarLoader
+from clickstar.schemas import CONSUMER_COMMITS, RAW, RAW_ARCHIVE
+from clickstar.session import concurrently
+from clickstar.sources.fencing import Superseded
+from clickstar.sources.topic import MessageSource
 from clickstar.sources.warehouse import Warehouse
+from clickstar.streaming.feeds import Feed, arrivals, replay
 from clickstar.streaming.ingest import StarLoad
-from clickstar.streaming.replay import arrivals
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +46,7 @@ def crash_and_restart(
             raise PlannedCrash(f"Batch {batch_id} stops now that {stage.value}")
 
     job = StarLoad(StarLoader(warehouse, on_stage=crash_if_planned), checkpoints, "drill")
-    for stream in arrivals(messages, batches):
+    for stream in arrivals(messages, job, batches):
         planned = len(pending)
         try:
             job.catch_up(stream)
@@ -48,3 +55,48 @@ def crash_and_restart(
                 raise
             logger.info("Restarting from %s", job.checkpoint)
             job.catch_up(stream)
+
+
+def start_star_load_twice(messages: DataFrame, warehouse: Warehouse, checkpoints: str) -> None:
+    """Start a second load while the first is inside a batch, and then rerun the one that gave way."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        rivals = []
+
+        def start_rival(batch_id: int, stage: Stage) -> None:
+            if not rivals:
+                rival = StarLoad(StarLoader(warehouse), checkpoints, "second")
+                rivals.append(pool.submit(replay, messages, rival))
+
+        first = StarLoad(StarLoader(warehouse, on_stage=start_rival), checkpoints, "first")
+        try:
+            replay(messages, first)
+        except StreamingQueryException as failure:
+            if Superseded.__name__ not in str(failure):
+                raise
+            logger.warning("The first star load gave way to the second")
+        for rival in rivals:
+            rival.result()
+
+    rerun = StarLoad(StarLoader(warehouse), checkpoints, "first")
+    for share in Feed(warehouse.spark, rerun).shares():
+        rerun.catch_up(share)
+
+
+def start_transfer_twice(source: MessageSource, warehouse: Warehouse) -> None:
+    """Run two transfers that have read the same next id, and then rerun the one that gave way."""
+
+    def open_writer() -> RawWriter:
+        return RawWriter(warehouse.table(RAW), warehouse.table(RAW_ARCHIVE))
+
+    def finishes(writer: RawWriter) -> bool:
+        try:
+            transfer(source, writer, warehouse.table(CONSUMER_COMMITS))
+        except Superseded as failure:
+            logger.warning("A transfer gave way: %s", failure)
+            return False
+        return True
+
+    warehouse.create([CONSUMER_COMMITS])
+    runs = {name: partial(finishes, open_writer()) for name in ("first", "second")}
+    if not all(concurrently(warehouse.spark, runs).values()):
+        transfer(source, open_writer(), warehouse.table(CONSUMER_COMMITS))

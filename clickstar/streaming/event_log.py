@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.functions.numbers import floor_div
 from clickstar.functions.times import EPOCH, SECONDS_PER_DAY, from_epoch_seconds, seconds_since
+from clickstar.operators.ranges import Range, within
 from clickstar.operators.sessions import IDLE_SECONDS, slot_of
+from clickstar.plans.compaction import compact
 from clickstar.schemas import TableSpec
 from clickstar.sources.tables import Table
+from clickstar.streaming.live_table import COMPACT_EVERY, FILE_BYTES
 
 _PLAUSIBLE_DELAY = 14 * SECONDS_PER_DAY
+_SLOTS_PER_DAY = SECONDS_PER_DAY // IDLE_SECONDS
 
 
 class EventLog:
@@ -23,20 +27,29 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
-        stored = {**columns, "time_stamp": "bigint", "slot": "bigint", "filed_at": "timestamp_ntz"}
+        numbers = dict.fromkeys(("time_stamp", "slot", "batch_id"), "bigint")
+        stored = {**columns, **numbers, "filed_at": "timestamp_ntz"}
         spec = TableSpec("event_log", stored, stamp="filed_at", day="event_day")
         self.table = Table(spark, spec, path).create()
 
-    def append(self, events: DataFrame) -> None:
+    def append(self, events: DataFrame, batch_id: int) -> None:
         """Store events that have the log's columns, a `time_stamp` and a `kafka_ts`."""
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact(self.table, FILE_BYTES, order="slot", fold=lambda rows: rows.distinct())
         stamp = F.col("time_stamp")
         delay = seconds_since(stamp, F.col("kafka_ts"))
         plausible = F.when(delay.between(-_PLAUSIBLE_DELAY, _PLAUSIBLE_DELAY), stamp)
-        filed = events.withColumns({"slot": slot_of(), "filed_at": from_epoch_seconds(plausible)})
-        self.table.append(filed.select(*self.table.spec.columns).distinct())
-
-    def around(self, slots: DataFrame) -> DataFrame:
-        """The events in the folders that can hold the given rows' `slot` values."""
-        day_number = floor_div(F.col("slot"), SECONDS_PER_DAY // IDLE_SECONDS)
-        wanted = {number for (number,) in slots.select(day_number).distinct().collect()}
-        return self.table.scan(lambda day: day is None or (day - EPOCH.date()).days in wanted)
+        filed_at = from_epoch_seconds(plausible)
+        added = {"slot": slot_of(), "batch_id": F.lit(batch_id), "filed_at": filed_at}
+        self.table.append(events.withColumns(added).select(*self.table.spec.columns).distinct())
+
+    def during(self, slots: Sequence[Range]) -> DataFrame:
+        """The events in these ranges of slots. Other days are not listed, nor other files read."""
+
+        def is_wanted(day: date | None) -> bool:
+            return day is None or any(
+                low // _SLOTS_PER_DAY <= (day - EPOCH.date()).days <= high // _SLOTS_PER_DAY
+                for low, high in slots
+            )
+
+        return self.table.scan(is_wanted).where(within("slot", slots))

@@ -45,7 +45,7 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Doing it again, wholly or in part, must change nothing."""
 
-    def start(self, messages: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
+    def start(self, messages: DataFrame, trigger_seconds: float) -> StreamingQuery:
         """Run from the checkpoint until stopped."""
         return self._start(messages, processingTime=f"{trigger_seconds} seconds")
 

@@ -7,11 +7,12 @@ results that lie within half an hour of one of its events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.events.parsing import valid_events
 from clickstar.operators.joins import lookup, matching, union_all
+from clickstar.operators.ranges import any_of, covering_ranges, within
 from clickstar.operators.sequences import as_of_join
 from clickstar.operators.sessions import IDLE_SECONDS, slot_of, with_session_start
 from clickstar.schemas import MESSAGE_KEY
@@ -34,6 +35,7 @@ class DeviceSessions(StreamJob):
             f"{folder}/sessions",
             key={"device_id": "string", "session_start": "bigint"},
             values={"session_end": "bigint", "events": "bigint", "cart_adds": "bigint"},
+            period="session_start",
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -41,51 +43,88 @@ class DeviceSessions(StreamJob):
         return (
             valid_events(messages, ["device_id", "time_stamp", "collection"])
             .where((F.col("device_id") != "") & F.col("time_stamp").isNotNull())
-            .select("device_id", "id", "time_stamp", "kafka_ts", adds.alias("adds"))
+            .select("device_id", "id", "time_stamp", "kafka_ts", slot_of(), adds.alias("adds"))
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
-            self.log.append(events)
+            self.log.append(events, batch_id)
             with cached(self._changed_spans(events, batch_id)) as spans:
-                absorbed = spans.where(
-                    ~F.col("is_new") & (F.col("first_stamp") != F.col("session_start"))
-                ).withColumn("session_start", F.col("first_stamp"))
-                self.table.upsert(self._recount(spans), batch_id, remove=absorbed)
+                moved = ~F.col("is_new") & (F.col("first_stamp") != F.col("session_start"))
+                bounds = {"session_start": F.col("first_stamp"), "session_end": F.col("last_stamp")}
+                absorbed = spans.where(moved).withColumns(bounds)
+                self.table.upsert(self._sessions(events, spans, batch_id), batch_id, absorbed)
 
     def _changed_spans(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The batch's spans and the stored sessions that they touch, with their new start."""
-        arrived = events.groupBy("device_id", slot_of()).agg(
-            F.min("time_stamp").alias("first_stamp"),
-            F.max("time_stamp").alias("last_stamp"),
-            F.lit(True).alias("is_new"),
+        arrived = events.groupBy("device_id", "slot").agg(
+            F.min("time_stamp").alias("first_stamp"), F.max("time_stamp").alias("last_stamp")
         )
-        stored = self.table.before(batch_id, among=events.select("device_id")).select(
-            "device_id", "session_start", "session_end", F.lit(False)
+        near = any_of([_reaches(*slots) for slots in covering_ranges(events, "slot")])
+        stored = self.table.before(batch_id, events.select("device_id"), near).withColumnsRenamed(
+            {"session_start": "first_stamp", "session_end": "last_stamp"}
         )
-        spans = with_session_start(arrived.drop("slot").union(stored), "device_id")
-        is_touched = F.bool_or("is_new").over(Window.partitionBy(*self.table.key))
-        return spans.withColumn("is_touched", is_touched).where("is_touched")
-
-    def _recount(self, spans: DataFrame) -> DataFrame:
-        """Count the changed sessions from the log, since distinct ids cannot be added up."""
+        spans = with_session_start(union_all([arrived.drop("slot"), stored]), "device_id")
+        session, is_new = Window.partitionBy(*self.table.key), F.col("events").isNull()
+        marks = {
+            "is_new": is_new,
+            "is_touched": F.bool_or(is_new).over(session),
+            "merges": F.count("events").over(session) > 1,
+        }
+        return spans.withColumns(marks).where("is_touched")
+
+    def _sessions(self, events: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
+        """The changed sessions: their stored counts plus the ids that they have not had before.
+
+        Only sessions that merge are counted afresh, since their ids may overlap.
+        """
+        key, merges = self.table.key, F.col("merges")
         # A session has an event in every slot that it covers, so this adds no empty ones.
         covered = F.explode(F.sequence(slot_of("first_stamp"), slot_of("last_stamp")))
-        slots = spans.select(*self.table.key, covered.alias("slot")).distinct()
-        return (
-            lookup(self.log.around(slots), slots, ["device_id", "slot"])
+        slots = spans.select(*key, "is_new", merges, covered.alias("slot"))
+        sightings = [events.withColumn("is_earlier", F.lit(False))]
+        if batch_id:
+            stored_slots = slots.where("NOT is_new")
+            resent = self.log.during(covering_ranges(stored_slots, "slot"))
+            resent = resent.where(within("id", covering_ranges(events, "id")))
+            earlier = self.log.during(covering_ranges(stored_slots.where(merges), "slot")).union(
+                matching(resent, events.select("device_id", "id"))
+            )
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+            sightings.append(earlier.withColumn("is_earlier", F.lit(True)))
+
+        counted = F.col("is_earlier") & ~merges
+        seen = union_all(sightings).select("device_id", "slot", "id", "adds", "is_earlier")
+        gains = (
+            lookup(seen, slots.drop("is_new").distinct(), ["device_id", "slot"])
             .dropna(subset="session_start")
-            .groupBy(*self.table.key, "id")
-            .agg(F.max("time_stamp").alias("time_stamp"), F.bool_or("adds").alias("adds"))
-            .groupBy(*self.table.key)
+            .groupBy(*key, "id")
+            .agg(
+                (~F.bool_or(counted)).cast("bigint").alias("events"),
+                (F.bool_or("adds") & ~F.bool_or(F.col("adds") & counted))
+                .cast("bigint")
+                .alias("cart_adds"),
+            )
+        )
+        kept = (F.when(~merges, F.col(name)).alias(name) for name in ("events", "cart_adds"))
+        return (
+            union_all([gains, spans.select(*key, "last_stamp", *kept)])
+            .groupBy(*key)
             .agg(
-                F.max("time_stamp").alias("session_end"),
-                F.count("*").alias("events"),
-                F.count_if("adds").alias("cart_adds"),
+                F.max("last_stamp").alias("session_end"),
+                F.sum("events").alias("events"),
+                F.sum("cart_adds").alias("cart_adds"),
             )
         )
 
 
+def _reaches(first_slot: int, last_slot: int) -> Column:
+    """Whether a stored session comes within a slot of that range."""
+    since = max((first_slot - 1) * IDLE_SECONDS, -(2**63))
+    until = min((last_slot + 2) * IDLE_SECONDS, 2**63 - 1)
+    return (F.col("session_end") >= since) & (F.col("session_start") <= until)
+
+
 class CartMatches(StreamJob):
     """Each cart addition with the device's latest view of that product in the half hour before."""
 
@@ -107,6 +146,7 @@ class CartMatches(StreamJob):
                 "view_id": "string",
                 "seconds_to_cart": "bigint",
             },
+            period="slot",
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -122,7 +162,7 @@ class CartMatches(StreamJob):
         is_view = F.col("collection") == "product_view"
         with cached(batch) as events:
             views = events.where(is_view).dropna(subset=moment)
-            self.views.append(views)
+            self.views.append(views, batch_id)
             in_reach = views.select(*self.SUBJECT, F.explode(F.array(slot, slot + 1)).alias("slot"))
             added = events.where(~is_view).withColumnRenamed("id", "cart_id")
             affected = union_all([added, self.table.before(batch_id, among=in_reach)])
@@ -134,7 +174,8 @@ class CartMatches(StreamJob):
         """The best logged view for each distinct moment, which all its resends then share."""
         stamp, slot = F.col("time_stamp"), F.col("slot")
         searched = moments.select(*self.SUBJECT, F.explode(F.array(slot - 1, slot)).alias("slot"))
-        views = matching(self.views.around(searched), searched).select(*self.SUBJECT, stamp, "id")
+        logged = self.views.during(covering_ranges(searched, "slot"))
+        views = matching(logged, searched).select(*self.SUBJECT, stamp, "id")
         return as_of_join(moments, views, self.SUBJECT, "time_stamp", IDLE_SECONDS).select(
             *self.SUBJECT,
             stamp,

@@ -1,26 +1,33 @@
-"""A keyed result table that a stream updates at a cost in proportion to what changed."""
+"""A keyed result table that a stream updates by appending what changed."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.operators.joins import matching, union_all
+from clickstar.operators.ranges import covering_ranges, within
 from clickstar.operators.ranking import first_per_key
+from clickstar.plans.compaction import compact
 from clickstar.schemas import TableSpec
 from clickstar.sources.tables import Table
 
 COMPACT_EVERY = 120
+FILE_BYTES = 32 * 2**20
 
 
 class LiveTable:
     """Each batch appends its changed and removed rows; a read takes each key's latest one.
 
     A repeated batch appends the same rows under the same batch id, which a read cannot tell from
-    one copy. Every `compact_every` batches the changes are folded into one row per key. Batch ids
-    must come from one checkpoint, so the table and that checkpoint belong together.
+    one copy. Every `compact_every` batches the small files are folded into one row per key, and
+    large ones stay. Batch ids must come from one checkpoint, so the two belong together.
+
+    Args:
+        period: An integer column that places a row in time and never changes for a key. Merged
+            files are sorted by it, and a batch reads only the parts with its own periods.
     """
 
     def __init__(
@@ -29,35 +36,46 @@ class LiveTable:
         path: str,
         key: Mapping[str, str],
         values: Mapping[str, str],
+        period: str | None = None,
         compact_every: int = COMPACT_EVERY,
     ):
         self.key, self.values = list(key), list(values)
-        self.compact_every = compact_every
+        self.period, self.compact_every = period, compact_every
         columns = {**key, **values, "batch_id": "bigint", "removed": "boolean"}
         self.changes = Table(spark, TableSpec("live_table", columns), path).create()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._fold(self.changes.read()).select(*self.key, *self.values)
+        return self._current(self.changes.read())
 
-    def before(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+    def before(
+        self, batch_id: int, among: DataFrame | None = None, near: Column | None = None
+    ) -> DataFrame:
         """The rows as a batch found them, whatever an earlier attempt at it wrote.
 
-        With `among`, only rows that agree with it are folded. Its columns must be ones that never
-        change for a key.
+        Args:
+            among: Keep only rows that agree with it, in columns that never change for a key.
+            near: A filter for the scan. If a change passes it, so must the key's later ones.
         """
-        changes = self._changes_before(batch_id)
+        changes = self.changes.read()
+        changes = changes.where(F.col("batch_id") < batch_id) if batch_id else changes.limit(0)
+        if near is not None:
+            changes = changes.where(near)
         if among is not None:
+            if batch_id and self.period in among.columns:
+                changes = changes.where(within(self.period, covering_ranges(among, self.period)))
             changes = matching(changes, among)
-        return self._fold(changes).select(*self.key, *self.values)
+        return self._current(changes)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
-        """Set the given rows, one per key, and drop the keys in `remove`."""
+        """Set the given rows, one per key, and drop the rows in `remove`."""
         if batch_id and batch_id % self.compact_every == 0:
-            self.changes.replace(self._fold(self._changes_before(batch_id)))
+            # What an earlier attempt at this batch wrote must not hide the state before it.
+            settled = F.col("batch_id") < batch_id
+            compact(self.changes, FILE_BYTES, self.period, lambda r: self._latest(r.where(settled)))
         parts = [rows.select(*self.key, *self.values, F.lit(False).alias("removed"))]
         if remove is not None:
-            parts.append(remove.select(*self.key, F.lit(True).alias("removed")))
+            parts.append(remove.select(*self.key, *self.values, F.lit(True).alias("removed")))
         self.changes.append(union_all(parts).withColumn("batch_id", F.lit(batch_id)))
 
     def plus(self, increments: DataFrame, batch_id: int) -> DataFrame:
@@ -66,9 +84,8 @@ class LiveTable:
         totals = (F.sum(name).alias(name) for name in self.values)
         return increments.unionByName(stored).groupBy(*self.key).agg(*totals)
 
-    def _changes_before(self, batch_id: int) -> DataFrame:
-        changes = self.changes.read()
-        return changes.where(F.col("batch_id") < batch_id) if batch_id else changes.limit(0)
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return self._latest(changes).where(~F.col("removed")).select(*self.key, *self.values)
 
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.key, -F.col("batch_id")).where(~F.col("removed"))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.key, -F.col("batch_id"))

@@ -5,7 +5,11 @@ The topic is replayed in several micro-batches, with a stop and a restart betwee
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from clickstar.operators.joins import union_all
 from clickstar.plans.raw_landing import RawWriter
 from clickstar.plans.star_load import Stage, StarLoader, added_views
 from clickstar.schemas import DEAD_LETTERS, FACT, MESSAGE_KEY, RAW, RAW_ARCHIVE, STAR_TABLES
+from clickstar.session import concurrently
 from clickstar.sources import snapshot
 from clickstar.sources.scratch import scratch_path
 from clickstar.sources.snapshot import MONTH_END
@@ -24,10 +29,10 @@ from clickstar.streaming.aggregates import (
     HourlyStoreViews,
     TopProducts,
 )
-from clickstar.streaming.drills import crash_and_restart
+from clickstar.streaming.drills import crash_and_restart, start_star_load_twice, start_transfer_twice
+from clickstar.streaming.feeds import Feed, consume, replay
 from clickstar.streaming.ingest import CleanEvents, RawLanding, StarLoad
 from clickstar.streaming.journeys import CartMatches, DeviceSessions
-from clickstar.streaming.replay import replay
 
 
 def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +43,41 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return added_views(warehouse)
 
 
+def stream_rate_limited(spark: SparkSession, folder: str) -> DataFrame:
+    """What each bounded micro-batch read and wrote, in a load that was restarted after the first."""
+    topic = snapshot.topic(folder)
+    third = math.ceil(topic.read(spark).count() / 3)
+    topic = replace(topic, batch_size=min(topic.batch_size, third or 1))
+    warehouse, checkpoints = snapshot.empty_warehouse(spark), scratch_path(spark, "checkpoints")
+
+    stopped = StarLoad(StarLoader(warehouse), checkpoints)
+    for share in islice(Feed(spark, stopped).poll(topic).shares(), 1):
+        stopped.catch_up(share)
+    restarted = StarLoad(StarLoader(warehouse), checkpoints)
+    consume(spark, topic, restarted, trigger_seconds=None)
+    return restarted.batches.read()
+
+
+def concurrent_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's rows and keys after the star load and the raw transfer were started twice."""
+    warehouse, topic = snapshot.clone(spark, folder), snapshot.topic(folder)
+    checkpoints = scratch_path(spark, "checkpoints")
+    drills = {
+        "star": partial(start_star_load_twice, topic.read(spark), warehouse, checkpoints),
+        "raw": partial(start_transfer_twice, topic, warehouse),
+    }
+    concurrently(spark, drills)
+    return union_all(
+        union_all([table.inherited(), table.written().withColumn("added", F.lit(1))]).agg(
+            F.lit(table.spec.name).alias("table_name"),
+            (F.count("*") - F.count("added")).alias("rows_before"),
+            F.count("added").alias("rows_added"),
+            F.count_distinct(table.spec.key).alias("distinct_keys"),
+        )
+        for table in map(warehouse.table, (*STAR_TABLES, RAW))
+    )
+
+
 def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's size after a star load that crashed twice in the middle of a batch."""
     warehouse = snapshot.clone(spark, folder)

@@ -1,6 +1,7 @@
 """Builders for small inputs, and ways to compare results. All content is made up for the tests."""
 
 import json
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -97,5 +98,21 @@ def assert_rows(rows, expected, *columns):
     assert bag(rows, *columns) == Counter(expected)
 
 
+def rows_read(spark, action):
+    """How many rows all scans, of files and of caches, deliver while `action` runs."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -59,7 +59,11 @@ def test_stream_check_and_report(spark, run, tmp_path):
     assert_rows(cube.where("rolled_up = 15"), [(2, 1)], "views", "visitors")
     run("query views_by_country_device --tables {tmp}/warehouse --output {tmp}/report")
     assert spark.read.parquet(f"{tmp_path}/report").first()["views"] == 2
-    assert "|  a|" in run("sql 'SELECT min(view_id) AS id FROM fact_product_view'")
+    assert run("sql 'SELECT min(view_id) AS id FROM fact_product_view'") == [{"id": "a"}]
+    assert run("sql 'SELECT repeat(7, 50) AS long FROM range(30)'") == [{"long": "7" * 50}] * 30
+    run("export --to {tmp}/flat")
+    assert spark.read.parquet(f"{tmp_path}/flat").count() == 2
+    assert len(run("retired {tmp}/checkpoints")) == 1
     for view in spark.catalog.listTables():
         spark.catalog.dropTempView(view.name)
 
@@ -87,10 +91,11 @@ def test_take_over_land_and_archive(run, tmp_path):
     write_snapshot(tmp_path / "export", consumer_commits=[(1, "raw-transfer", 0, 1, NOON)])
     assert run("bootstrap --from-snapshot {tmp}/export")[0]["consumer_commits"] == 1
     assert run("land --messages {tmp}/topic --cap 5") == [{"landed": 1}]
-    run("land-stream --messages {tmp}/topic --replay --batch-size 2")
+    run("land-stream --messages {tmp}/topic --checkpoints {tmp}/checkpoints --catch-up --batch-size 2")
     assert "table_name=fact_product_view" in run("freshness --as-of 2025-03-01T12:05 --fail", 1)
 
-    assert run("archive --as-of 2025-04-01") == [{"archived": 2, "archived_last_hour": 2}]
-    [retired] = run("retired {tmp}/warehouse")
-    assert "/raw_product_view/" in retired and retired.endswith("/transfer_day=2025-03-01")
+    [report] = run("archive --as-of 2025-04-01")
+    retired = run("retired {tmp}/warehouse")
+    assert report == {"archived": 2, "archived_last_hour": 2, "awaiting_removal": retired}
+    assert len(retired) == 2 and all("/transfer_day=2025-03-01/" in path for path in retired)
     assert run("backfill")[0]["rows_added"]["fact_product_view"] == 1

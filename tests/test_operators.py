@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickstar.operators.cooccurrence import best_partners
 from clickstar.operators.graphs import connected_components, pagerank, tree_roots
 from clickstar.operators.joins import ROWS_PER_SHARD_SETTING, absent, lookup, matching
+from clickstar.operators.ranges import covering_ranges
 from clickstar.operators.ranking import distinct_places, mark_first, shared_places, with_new_keys
 from clickstar.operators.sequences import as_of_join, neighbours, running, trailing_sum
 from clickstar.operators.sessions import with_session_start
@@ -199,7 +200,7 @@ def test_pagerank_with_dangling_and_isolated_nodes(session, dice):
     assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-14)
 
 
-@pytest.mark.parametrize("crawlers", [0, 1, 3, 12])
+@pytest.mark.parametrize("crawlers", [0, 1, 3, 12, 70])
 def test_best_partners_are_exact_however_many_baskets_are_wide(spark, dice, crawlers):
     baskets = [dice.sample(range(80), dice.randint(1, 5)) for _ in range(120)]
     baskets += [dice.sample(range(100), dice.randint(30, 100)) for _ in range(crawlers)]
@@ -214,3 +215,12 @@ def test_best_partners_are_exact_however_many_baskets_are_wide(spark, dice, craw
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = best_partners(numbers(spark, "basket item", entries), 3, min_shared=2, tile_size=6)
     assert_rows(found, expected)
+
+
+def test_ranges_cover_every_value_and_are_cut_at_the_widest_gaps(spark):
+    strays = [-(2**63), 10**6, 2**63 - 1]
+    ranges = covering_ranges(numbers(spark, "value", zip([*range(500), *strays, None])), "value")
+    assert len(ranges) <= 16 and {(value, value) for value in strays} < set(ranges)
+    assert sum(high - low + 1 for low, high in ranges) == 503
+    assert covering_ranges(spark.range(50_000), "id") == [(0, 49_999)]
+    assert covering_ranges(spark.range(0), "id") == []

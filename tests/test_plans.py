@@ -40,10 +40,15 @@ def test_a_batch_searches_the_fact_within_its_id_range(warehouse, monkeypatch):
     fact = fill(warehouse.table(FACT), [("a",), ("z",)])
     monkeypatch.setattr(fact, "append", physical_plan)
     events = fact.scan().withColumns({"view_id": F.lit("m"), "arrival": F.lit(1)})
-    plan = insert_first_views(fact, materialize(events, "events"), id_range=("l", "n"))
+    plan = insert_first_views(fact, materialize(events, "events"), id_ranges=[("l", "n")])
     assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(view_id,l\)", plan)
 
 
+@pytest.mark.parametrize("name", ["visitor_sessions", "views_by_country_device", "traffic_cube"])
+def test_the_fact_is_scanned_once_even_without_broadcasts(plan_of, name):
+    assert len(re.findall("FileScan.*fact_product_view", plan_of(name))) == 1
+
+
 def test_filters_do_not_parse_a_message_again(plan_of):
     steps = [step for step in plan_of("enrich_events").splitlines() if "from_json" in step]
     assert len(steps) == 1

@@ -2,10 +2,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from clickstar.events.parsing import json_messages
 from clickstar.plans.raw_landing import RawWriter, transfer
 from clickstar.plans.retention import Archival, ArchivalError
+from clickstar.plans.storage import stored_rows
 from clickstar.schemas import CONSUMER_COMMITS, RAW, RAW_ARCHIVE
-from clickstar.sources.tables import retired_folders
+from clickstar.sources import snapshot
+from clickstar.sources.fencing import Superseded
+from clickstar.sources.tables import unneeded
 from clickstar.sources.topic import MessageFiles
 from tests.support import NOON, assert_rows, bag, fill, message_rows, publish
 
@@ -46,6 +50,29 @@ def test_capped_runs_resume_and_skip_what_is_not_json(topic, raw, archive, commi
     assert_rows(commits.read(), saved, "kafka_partition", "next_offset")
 
 
+def test_a_capped_run_parses_little_more_than_it_lands(tmp_path, raw, archive, commits, monkeypatch):
+    parsed = []
+
+    def counting(messages):
+        parsed.append(messages.count())
+        return json_messages(messages)
+
+    monkeypatch.setattr("clickstar.plans.raw_landing.json_messages", counting)
+    backlog = MessageFiles(publish(tmp_path / "topic", message_rows(["junk"] * 150 + ["1"] * 9_000)))
+    assert transfer(backlog, RawWriter(raw, archive), commits, cap=10) == 10
+    assert_rows(raw.scan(), zip(range(150, 160)), "kafka_offset")
+    assert sum(parsed) < 500
+
+
+def test_of_two_writers_that_were_opened_together_the_earlier_stops(warehouse, topic, commits):
+    first, second = (RawWriter(*map(warehouse.table, (RAW, RAW_ARCHIVE))) for _ in range(2))
+    assert transfer(topic, second, commits, cap=2) == 2
+    with pytest.raises(Superseded):
+        transfer(topic, first, commits)
+    assert transfer(topic, RawWriter(*map(warehouse.table, (RAW, RAW_ARCHIVE))), commits) == 2
+    assert len(bag(warehouse.read(RAW), "id")) == 4
+
+
 def test_a_crash_before_positions_are_saved_doubles_nothing(
     topic, raw, archive, commits, monkeypatch
 ):
@@ -76,7 +103,20 @@ def test_archival_is_strict_at_the_cutoff_and_survives_a_stop(warehouse, raw, ar
     assert [archival.run(), archival.run()] == [0, 0]
     assert_rows(raw.read(), zip([2, 3, 4]), "id")
     assert_rows(archive.read(), [(0, NOON), (1, NOON)], "id", "archived_at")
-    assert len(retired_folders(warehouse.spark, warehouse.root)) == 2
+    awaiting = archival.reclaim()
+    assert len(awaiting) == 2 and awaiting == unneeded(warehouse.spark, warehouse.root)
+
+
+def test_a_run_frees_the_storage_of_its_own_copies(spark):
+    raw, archive = map(snapshot.empty_warehouse(spark).create().table, (RAW, RAW_ARCHIVE))
+    fill(raw, [(1, "{}", CUTOFF - timedelta(hours=1)), (2, "{}", CUTOFF)])
+    archival = Archival(raw, archive, NOON)
+    with pytest.raises(ArchivalError, match="still hold expired rows"):
+        archival.reclaim()
+    archival.run()
+    assert stored_rows(raw).count() == 3
+    assert archival.reclaim() == unneeded(spark, raw.path) == []
+    assert bag(stored_rows(raw)) == bag(raw.read())
 
 
 def test_a_late_row_for_a_purged_day_is_kept_until_it_is_archived_too(raw, archive):

@@ -5,15 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickstar.plans.compaction import compact
 from clickstar.schemas import DIM_PRODUCT, DIM_STORE, RAW
-from clickstar.session import concurrently
 from clickstar.sources.jdbc import range_predicates
-from clickstar.sources.scratch import scratch_path
-from clickstar.sources.tables import Table, retired_folders
+from clickstar.sources.scratch import discard, scratch_path
+from clickstar.sources.tables import Table, unneeded
 from clickstar.sources.topic import KafkaTopic, MessageFiles, from_kafka_records
 from clickstar.sources.warehouse import Warehouse
-from tests.support import NOON, assert_rows, fill, frame, publish, write_snapshot
+from tests.support import NOON, assert_rows, fill, frame, physical_plan, publish, write_snapshot
 
 DAY = timedelta(days=1)
 
@@ -48,34 +46,19 @@ def test_time_filters_open_only_the_folders_they_need(warehouse):
         assert len(found.inputFiles()) == files
 
 
-def test_replacing_days_spares_other_days_earlier_readers_and_all_files(spark, warehouse):
+def test_replacing_files_spares_other_rows_earlier_readers_and_the_files(spark, warehouse):
     table = fill(warehouse.table(RAW), [(day, "", NOON + day * DAY) for day in range(3)])
-    earlier, files = table.read(), data_files(table.path)
-    table.replace(frame(spark, RAW.columns, [(10, "", NOON)]), [NOON.date(), (NOON + DAY).date()])
-    fill(table, [(11, "", NOON + DAY)])
+    earlier, old = table.read(), table.files(lambda day: day <= (NOON + DAY).date())
+    fill(table, [(11, "", NOON)])
+    table.replace(frame(spark, RAW.columns, [(10, "", NOON)]), old)
+    fill(table, [(12, "", NOON + DAY)])
 
-    assert_rows(warehouse.read(RAW), zip([10, 11, 2]), "id")
+    assert_rows(warehouse.read(RAW), zip([10, 11, 12, 2]), "id")
     assert_rows(earlier, zip([0, 1, 2]), "id")
-    assert files < data_files(table.path)
     Path(table.path, "version=2-unfinished", "transfer_day=2025-03-03").mkdir(parents=True)
-    assert retired_folders(spark, warehouse.root) == [
-        f"{table.path}/version=0-initial/transfer_day={day}" for day in ("2025-03-01", "2025-03-02")
-    ]
-
-
-def test_a_replacement_can_run_beside_appends_to_other_days(spark, warehouse):
-    table = fill(warehouse.table(RAW), [(0, "", NOON - DAY)])
-
-    def append():
-        for key in range(1, 6):
-            fill(table, [(key, "", NOON)])
-
-    def rewrite():
-        for _ in range(5):
-            table.replace(table.before(NOON - DAY / 2), [(NOON - DAY).date()])
-
-    concurrently(spark, {"append": append, "rewrite": rewrite})
-    assert_rows(table.read(), zip(range(6)), "id")
+    assert unneeded(spark, warehouse.root) == [f"{table.path}/{file.name}" for file in old]
+    with pytest.raises(ValueError, match="replaced already"):
+        table.replace(earlier, old)
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, tmp_path):
@@ -104,24 +87,20 @@ def test_a_clone_never_writes_to_its_snapshot(spark, tmp_path):
     assert {path: path.read_bytes() for path in data_files(folder)} == before
 
 
-def test_compaction_merges_finished_days_and_keeps_their_rows(warehouse):
-    raw, stores = warehouse.table(RAW), warehouse.table(DIM_STORE)
-    batches = [[(run, "", NOON - DAY), (run, "", NOON), (run, "", None)] for run in range(3)]
-    for run, batch in enumerate(batches):
-        fill(raw, batch)
-        fill(stores, [(run, "s")])
-    assert [compact(table, NOON.date()) for table in (raw, stores, raw, stores)] == [3, 3, 0, 0]
-    assert_rows(raw.read(), sum(batches, []))
-    assert raw.read().select(F.input_file_name()).distinct().count() == 7
-    assert stores.read().count() == 3
-
-
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch_path(spark, "work"), scratch_path(spark, "work")
     assert first.startswith(f"{shared}/") and first != second
 
 
+def test_nothing_outside_the_own_scratch_space_is_discarded(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    for path in (f"{tmp_path}/kept", f"{scratch_path(spark, 'work')}/../../other"):
+        with pytest.raises(ValueError, match="scratch space"):
+            discard(spark, [path])
+    assert (tmp_path / "kept").exists()
+
+
 def test_only_a_local_session_may_lack_a_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("clickstar.sources.scratch.SETTING", "spark.never.set")
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
@@ -139,6 +118,8 @@ def test_message_files_resume_from_positions(spark, tmp_path):
     rows = [(0, 2**40, NOON), (0, 2**40 + 1, NOON), (1, 0, NOON)]
     unread = MessageFiles(publish(tmp_path / "topic", rows)).read(spark, {0: 2**40 + 1, 5: 9})
     assert_rows(unread, rows[1:], "kafka_partition", "kafka_offset", "kafka_ts")
+    pushed = physical_plan(unread).partition("PushedFilters")[2]
+    assert f"GreaterThanOrEqual(kafka_offset,{2**40 + 1})" in pushed
 
 
 def test_kafka_options():

@@ -20,7 +20,8 @@ from clickstar.schemas import (
     RAW_ARCHIVE,
     STAR_TABLES,
 )
-from tests.support import NOON, assert_rows, bag, fill, frame, messages
+from clickstar.sources.fencing import Superseded
+from tests.support import NOON, assert_rows, bag, fill, frame, messages, rows_read
 
 # Made-up events: the second resends the first with other content, and two payloads are corrupt.
 BATCH = [
@@ -75,16 +76,37 @@ def test_a_batch_that_fails_midway_is_completed_by_its_retry(spark, warehouse, s
     require_passed(foreign_keys(tables[FACT], {spec: tables[spec] for spec in DIMENSIONS}))
 
 
-def test_options_for_leniency_labels_and_the_resend_horizon(spark, warehouse):
-    stored = [("old", NOON - timedelta(days=9)), ("recent", NOON - timedelta(days=2))]
-    fill(warehouse.table(FACT), [{"view_id": key, "ingested_at": at} for key, at in stored])
-    loader = StarLoader(
-        warehouse, lenient=True, label_agent=full_labels, resend_horizon=timedelta(days=3)
-    )
-    payloads = [{"id": "old", "time_stamp": "soon", "user_agent": "curl/8"}, {"id": "recent"}]
+def test_a_resend_adds_nothing_however_old_the_stored_row_is(spark, warehouse):
+    fill(warehouse.table(FACT), [{"view_id": "old", "ingested_at": NOON - timedelta(days=900)}])
+    loader = StarLoader(warehouse, lenient=True, label_agent=full_labels)
+    payloads = [{"id": "new", "time_stamp": "soon", "user_agent": "curl/8"}, {"id": "old"}]
     assert loader.load_messages(messages(spark, payloads)).bad_records == 0
-    expected = [("old", None), ("old", "curl"), ("recent", None)]
-    assert_rows(added_views(warehouse), expected, "view_id", "browser")
+    assert_rows(added_views(warehouse), [("old", None), ("new", "curl")], "view_id", "browser")
+
+
+def test_a_loader_that_is_overtaken_stops_before_it_doubles_anything(spark, warehouse):
+    def overtake(batch_id, stage):
+        StarLoader(warehouse).load_messages(messages(spark, BATCH))
+
+    with pytest.raises(Superseded, match="has taken over"):
+        StarLoader(warehouse, on_stage=overtake).load_messages(messages(spark, BATCH))
+    assert {spec.name: warehouse.read(spec).count() for spec in STAR_TABLES} == SIZES
+
+
+def test_stray_ids_do_not_make_a_batch_read_all_history(spark, warehouse):
+    history = [
+        {"view_id": f"{day:03}{row:04}", "ingested_at": NOON - timedelta(days=20 - day)}
+        for day in range(20)
+        for row in range(1_000)
+    ]
+    fill(warehouse.table(FACT), history)
+    fill(warehouse.table(DEAD_LETTERS), [{**row, "id": key} for key, row in enumerate(history)])
+    loader = StarLoader(warehouse)
+    loader.load_messages(messages(spark, ["junk"]))
+
+    batch = messages(spark, [{"id": ""}, {"id": "0030007"}, {"id": "0200000"}, "junk"], 1)
+    assert rows_read(spark, lambda: loader.load_messages(batch)) < 2_000
+    assert warehouse.read(FACT).count() == len(history) + 2
 
 
 def test_a_repeated_natural_key_does_not_double_a_fact(spark, warehouse):

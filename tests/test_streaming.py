@@ -1,3 +1,4 @@
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -15,12 +16,12 @@ from clickstar.streaming.aggregates import (
     HourlyStoreViews,
     TopProducts,
 )
+from clickstar.streaming.feeds import arrivals, consume
 from clickstar.streaming.ingest import CleanEvents, StarLoad
 from clickstar.streaming.journeys import CartMatches, DeviceSessions
 from clickstar.streaming.live_table import LiveTable
-from clickstar.streaming.replay import arrivals
 from tests.awkward import write_awkward_snapshot
-from tests.support import assert_rows, bag, duck, frame, message_rows, publish
+from tests.support import NOON, assert_rows, bag, duck, frame, message_rows, publish
 
 JOBS = {
     "stream_dedup_events": CleanEvents,
@@ -41,7 +42,7 @@ def feed(spark, tmp_path):
     def send(job, *payloads):
         folder = publish(tmp_path / "topic", message_rows(payloads, first_offset=len(sent)))
         sent.extend(payloads)
-        job.catch_up(MessageFiles(folder).stream(spark))
+        consume(spark, MessageFiles(folder), job, trigger_seconds=None)
 
     return send
 
@@ -62,7 +63,7 @@ def test_every_live_table_survives_a_batch_that_is_written_twice(spark, tmp_path
             write(batch, batch_id)
             raise InterruptedError("stopped before the checkpoint")
 
-        for number, stream in enumerate(arrivals(snapshot.messages(spark, folder), batches=3)):
+        for number, stream in enumerate(arrivals(snapshot.messages(spark, folder), job, batches=3)):
             if number == 1:
                 job.write = write_and_crash
                 with pytest.raises(StreamingQueryException, match="before the checkpoint"):
@@ -83,6 +84,8 @@ def test_a_late_event_merges_two_sessions(spark, tmp_path, feed):
     assert job.table.read().count() == 3
     feed(job, event("b", 1_800))
     assert_rows(job.table.read(), [("d", 0, 3_600, 2, 1), ("d", 90_000, 90_000, 1, 0)])
+    feed(job, event("a", 5_000, "cart_add"), event("b", -9, "cart_add"), event("c", 10))
+    assert_rows(job.table.read(), [("d", -9, 5_000, 3, 2), ("d", 90_000, 90_000, 1, 0)])
 
 
 @pytest.mark.parametrize("midnight", [86_400, 1_740_787_200], ids=["wrong clock", "recent"])
@@ -94,22 +97,43 @@ def test_a_view_that_arrives_after_its_cart_addition_still_matches(spark, tmp_pa
     assert_rows(job.table.read(), [("y", 1_800)], "view_id", "seconds_to_cart")
 
 
-def test_the_running_star_load_takes_bounded_batches(spark, tmp_path, warehouse):
-    stages = []
-    for offset in (0, 2):
-        folder = publish(tmp_path / "topic", message_rows([{"id": offset}, "junk"], offset))
-    loader = StarLoader(warehouse, on_stage=lambda *reached: stages.append(reached))
-    job = StarLoad(loader, str(tmp_path / "checkpoints"), "staging")
-    query = job.start(MessageFiles(folder, files_per_batch=1).stream(spark), trigger_seconds=1)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+def test_a_folder_is_loaded_in_order_in_bounded_batches_across_a_crash(spark, tmp_path, warehouse):
+    rows = message_rows([{"id": "a", "ip": "first"}, "junk", {"id": "a", "ip": "later"}, {"id": "b"}])
+    publish(tmp_path / "the topic", rows[:0:-1])
+    source = MessageFiles(publish(tmp_path / "the topic", rows[:1]), batch_size=2)
 
-    assert stages == [(batch_id, stage) for batch_id in (0, 1) for stage in Stage]
-    assert_rows(warehouse.read(FACT), zip("02"), "view_id")
-    assert_rows(warehouse.read(DEAD_LETTERS), zip([0, 1]), "batch_id")
-    assert [path.name for path in (tmp_path / "checkpoints").iterdir()] == ["star-load-staging"]
+    def crash(batch_id, stage):
+        if (batch_id, stage) == (1, Stage.FACTS_WRITTEN):
+            raise InterruptedError
+
+    with pytest.raises(StreamingQueryException):
+        consume(spark, source, StarLoad(StarLoader(warehouse, on_stage=crash), str(tmp_path)), None)
+    publish(tmp_path / "the topic", message_rows([None], first_offset=4))
+    job = StarLoad(StarLoader(warehouse), str(tmp_path))
+    consume(spark, source, job, trigger_seconds=None)
+
+    assert_rows(warehouse.read(FACT), [("a", "first"), ("b", None)], "view_id", "ip_address")
+    assert_rows(warehouse.read(DEAD_LETTERS), zip([0, 2]), "batch_id")
+    at = [NOON + timedelta(seconds=offset) for offset in range(5)]
+    expected = [(0, 2, at[0], at[1], 1, 1), (1, 2, at[2], at[3], 0, 1), (2, 1, at[4], at[4], 1, 0)]
+    assert_rows(job.batches.read(), expected)
+
+
+def test_a_live_folder_gives_one_batch_for_each_trigger(spark, tmp_path, monkeypatch):
+    source = MessageFiles(publish(tmp_path / "topic", message_rows([{"id": 0}, {"id": 1}])), 1)
+    job, stored = CleanEvents(spark, str(tmp_path / "job")), []
+
+    def wait(moment):
+        stored.append(job.table.read().count())
+        if len(stored) == 3:
+            publish(tmp_path / "topic", message_rows([{"id": 2}], first_offset=2))
+        if stored[-1] == 3:
+            raise InterruptedError
+
+    monkeypatch.setattr("clickstar.streaming.feeds._wait_until", wait)
+    with pytest.raises(InterruptedError):
+        consume(spark, source, job)
+    assert stored == [1, 2, 2, 3]
 
 
 def test_a_second_star_load_stops_the_first(tmp_path, warehouse, feed):
@@ -117,7 +141,8 @@ def test_a_second_star_load_stops_the_first(tmp_path, warehouse, feed):
     with pytest.raises(StreamingQueryException, match="has taken over"):
         feed(first, event("a", 0))
     assert warehouse.read(FACT).isEmpty()
-    second.claim.verify()
+    feed(second, event("a", 0))
+    assert warehouse.read(FACT).count() == 1
 
 
 def test_live_table_compacts_without_changing_what_a_repeated_batch_sees(spark, tmp_path):
@@ -129,4 +154,4 @@ def test_live_table_compacts_without_changing_what_a_repeated_batch_sees(spark,
     for _ in range(2):
         table.upsert(table.plus(rows([(None, 5), ("c", 5)]), 2), 2)
     assert_rows(table.read(), [("a", 2), (None, 6), ("c", 5)])
-    assert table.changes.read().count() == 4
+    assert table.changes.read().count() == 5
