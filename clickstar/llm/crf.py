@@ -7,7 +7,7 @@ advance together, so Python takes one step for each position and not for each to
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,13 +30,13 @@ class Sequences:
     tokens: np.ndarray
     offsets: np.ndarray
 
-    @cached_property
-    def steps(self) -> list[np.ndarray]:
-        """For each position, where the sequences that reach it have it, the longest first."""
+    def steps(self, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """Each position, and where the sequences that reach it have it, the longest first."""
         lengths = np.diff(self.offsets)
         firsts = self.offsets[np.argsort(-lengths, kind="stable")]
         reaching = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        return [firsts[:count] + position for position, count in enumerate(reaching)]
+        for position in range(len(reaching))[:: -1 if backwards else 1]:
+            yield position, firsts[: reaching[position]] + position
 
     @cached_property
     def neighbours(self) -> list[np.ndarray]:
@@ -106,17 +106,19 @@ class ChainModel:
 
     def viterbi(self, emissions: np.ndarray, sequences: Sequences) -> np.ndarray:
         """The best path through each sequence, given each token's score for each tag."""
-        moves, best = self.transitions[:-1], []
-        for tokens in sequences.steps:
-            if best:
-                arrival = (best[-1][:, None, : len(tokens)] + moves[:, :, None]).max(axis=0)
-            else:
-                arrival = np.repeat(self.transitions[-1][:, None], len(tokens), axis=1)
-            arrival += emissions[tokens].T
-            best.append(arrival)
+        moves, best = self.transitions[:-1], np.empty_like(emissions)
+        scores = self.transitions[-1][:, None]
+        for position, tokens in sequences.steps():
+            if position:
+                scores = (scores[:, None, : len(tokens)] + moves[:, :, None]).max(axis=0)
+            scores = np.add(scores, emissions[tokens].T, order="C")
+            best[tokens] = scores.T
+            # Only differences matter, and on a very long line totals would swamp them.
+            scores -= scores.max(axis=0)
 
         tags, following = np.zeros(len(emissions), np.int64), np.zeros(0, np.int64)
-        for tokens, scores in zip(reversed(sequences.steps), reversed(best)):
+        for _, tokens in sequences.steps(backwards=True):
+            scores = best[tokens].T
             scores[:, : len(following)] += moves[:, following]
             tags[tokens] = following = scores.argmax(axis=0)
         return tags
@@ -129,16 +131,17 @@ class ChainModel:
         local = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         forward, backward = np.zeros(local.shape), np.ones(local.shape)
         scale = np.ones((len(local), 1))
-        for position, tokens in enumerate(sequences.steps):
+        for position, tokens in sequences.steps():
             mass = local[tokens] * (forward[tokens - 1] @ moves if position else starts)
             scale[tokens] = mass.sum(axis=1, keepdims=True)
             forward[tokens] = mass / scale[tokens]
 
         pairs = np.zeros(moves.shape)
-        for tokens in reversed(sequences.steps[1:]):
-            onward = local[tokens] * backward[tokens] / scale[tokens]
-            backward[tokens - 1] = onward @ moves.T
-            pairs += forward[tokens - 1].T @ onward
+        for position, tokens in sequences.steps(backwards=True):
+            if position:
+                onward = local[tokens] * backward[tokens] / scale[tokens]
+                backward[tokens - 1] = onward @ moves.T
+                pairs += forward[tokens - 1].T @ onward
         marginals = forward * backward
         return marginals, np.vstack([pairs * moves, marginals[sequences.offsets[:-1]].sum(axis=0)])
 
