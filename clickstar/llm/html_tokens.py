@@ -161,7 +161,9 @@ def _decoded(text: str) -> str:
 @lru_cache(maxsize=4096)
 def _label(name: str, attributes: str) -> str:
     values = {key: "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # A heading's id is an anchor made from its text, as in `related-work`.
+    naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in naming).split()
     own = " ".join(word for word in names if not word.startswith(_DESCRIPTIVE))
     words = sorted(set(re.findall("[a-z]+", own)))
     if values.get("role") in ("main", "article"):

@@ -65,12 +65,13 @@ def test_marked_furniture_goes_and_the_article_stays_whole():
     <FORM><main><article><header><h1>Fish &amp;\n chips</h1></header>
     <p title="a > b">One <b>bo</b>ld&nbsp; &#x263A; 1 < 2<script>"</p>"</script> word<!-- <p>x -->.
     <div class="ad-slot">Buy</div><p>Same<p>Same<p><a href=x>Only a link</a><button>Like</button>
+    <h2 id="related-food">Also</h2>
     <ul><li>Salt<li>Vinegar</ul><table><tr><td>1<td>2</table><blockquote>&lt;p&gt;</blockquote>
     <section class=comments><article><p>A reader's very long remark on all this</article></section>
     <form><p>Sign up</form><p hidden>Unseen</article></main></FORM><aside>More</aside><footer>(c)"""
     assert article_text(markup).split("\n") == [
         *("Fish & chips", "One bold ☺ 1 < 2 word.", "Same", "Same", "Only a link"),
-        *("Salt", "Vinegar", "1", "2", "<p>"),
+        *("Also", "Salt", "Vinegar", "1", "2", "<p>"),
     ]
 
 
