@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -23,6 +24,7 @@ SLICE_BYTES = 2 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
+_supply_lock = threading.Lock()
 
 
 def whole_text(column: str) -> Column:
@@ -70,13 +72,18 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
     context = spark.sparkContext
-    # A package that is no folder came in an archive, which Spark has distributed already.
-    if _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-        folder, name = Folder(spark, scratch_root(spark)), f"{_PACKAGE.name}-workers.zip"
-        folder.write_bytes(name, content.getvalue())
-        context.addPyFile(f"{folder.path}/{name}")
-        _supplied_applications.add(context.applicationId)
+    with _supply_lock:
+        # A package that is no folder came in an archive, which Spark has distributed already.
+        if _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
+            folder, name = Folder(spark, scratch_root(spark)), f"{_PACKAGE.name}-workers.zip"
+            folder.write_bytes(name, _zipped_package())
+            context.addPyFile(f"{folder.path}/{name}")
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+    return content.getvalue()
