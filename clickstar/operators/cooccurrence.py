@@ -146,11 +146,11 @@ def _pairs_by_mask(items: DataFrame, count: int, min_shared: int, tile_size: int
         _meeting_tiles(one_basket, 4 * tile_size)
         .select(F.inline(directions))
         .withColumn("own", F.explode("items"))
-        .select(F.col("own.mask").alias("own"), F.inline(best_of_tile))
+        .select("own.mask", F.inline(best_of_tile))
         .where(-F.col("behind") >= min_shared)
     )
-    best_masks = top_places(contenders, ["own"], ["behind", "least"], count + 1)
-    offered = best_masks.join(offers, "least").select("own", "behind", F.explode("offered"))
+    best_masks = top_places(contenders, ["mask"], ["behind", "least"], count + 1)
+    offered = best_masks.join(offers, "least").select("mask", "behind", F.explode("offered"))
     order = ["behind", "partner"]
     best = top_places(offered.toDF("mask", *order), ["mask"], order, count + 1)
     return _lesser_first(masked.join(best, "mask").where("item != partner"), shared=0)

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 ROWS_PER_SHARD_SETTING = "spark.clickstar.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 5_000
@@ -37,7 +38,7 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
     """Left-join several tables, each on its own columns of `rows`.
 
     A small table is broadcast. Few rows pick their part out of a large table as it is scanned,
-    and Spark broadcasts that part if it measures small. Otherwise both sides are shuffled, with
+    and that part is broadcast if it is surely small. Otherwise both sides are shuffled, with
     hot keys split up by a hash of the whole row. So `rows` should hold no unused columns and no
     masses of exact copies.
     """
@@ -49,7 +50,10 @@ def lookup_each(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]
             joined = joined.join(F.broadcast(table), on, "left")
         elif fits_broadcast(keys):
             wanted = table.join(F.broadcast(keys), on, "left_semi")
-            joined = joined.join(wanted, on, "left")
+            # The keys bound that part's rows, but not how long its other values are.
+            others = (field.dataType for field in table.schema if field.name not in on)
+            is_bounded = all(isinstance(kind, NumericType | BooleanType) for kind in others)
+            joined = joined.join(F.broadcast(wanted) if is_bounded else wanted, on, "left")
         else:
             joined = _sharded_left_join(joined, table, _hot_keys(keys), on)
     return joined
