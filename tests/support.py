@@ -110,7 +110,8 @@ def rows_read(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # Skipped stages have read nothing, and Spark forgets them first.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 

@@ -1,7 +1,7 @@
 """The queries without a SQL definition, held against exact answers and simple baselines."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -19,7 +19,8 @@ from clickstar.models.forecast import forecast_week
 from clickstar.models.propensity import predict_cart_adds
 from clickstar.models.recommendations import recommend
 from clickstar.models.segments import MEASURES
-from clickstar.schemas import DIM_PRODUCT, DIM_STORE, FACT
+from clickstar.plans.queries import compact_tables
+from clickstar.schemas import DIM_PRODUCT, DIM_STORE, FACT, RAW, STAR_TABLES
 from clickstar.sources import snapshot
 from tests.awkward import HOLD_OUT_STAMP, write_awkward_snapshot
 from tests.support import bag, duck, frame, write_snapshot
@@ -52,6 +53,16 @@ def test_an_empty_snapshot_gives_no_rows(spark, tmp_path, name):
     assert all_queries()[name](spark, write_snapshot(tmp_path)).collect() == []
 
 
+def test_compaction_keeps_the_rows_of_every_day_in_one_file(spark, awkward):
+    found, expected = compact_tables(spark, awkward).toArrow(), Counter()
+    for spec in (*STAR_TABLES, RAW):
+        counts = f"'{spec.name}', {spec.stamp or 'NULL'}::DATE, count(*), count(DISTINCT stored)"
+        sql = f"SELECT {counts} FROM {spec.name} AS stored GROUP BY 1, 2"
+        expected += bag(duck(awkward).sql(sql).to_arrow_table())
+    assert bag(found, "table_name", "stamp_day", "row_count", "distinct_rows") == expected
+    assert set(bag(found, "files_after")) == {(1,)} and max(bag(found, "files_before")) > (1,)
+
+
 def test_the_full_taxonomy_labels_every_user_agent_once(spark, folder):
     found = classify_user_agents_full(spark, folder).toArrow()
     agents = duck(folder).sql(definition("events/classify_user_agents")).to_arrow_table()
