@@ -8,6 +8,7 @@ hashes, offsets and the texts that lose something are shuffled.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -25,7 +26,12 @@ from clickstar.llm.workers import vectorised, whole_text
 from clickstar.sources.scratch import materialize
 
 # A sentence ends at a line feed, or at white space after closing punctuation, and owns that space.
-_SENTENCE_END = re.compile(r"""[.!?…\n](?:(?<=\n)|["'”’»)\]]*\s)\s*""")
+_SENTENCE_END = re.compile(r"[.!?…\n](?:(?<=\n)|[^\w\s]{0,8}\s)\s*")
+_WORD = re.compile(r"(\S+)\s*")
+# Text without punctuation would be one sentence and never repeat. So one with more blanks than
+# this is cut after every word whose hash the second number divides, wherever that word stands.
+_RUN_ON_BLANKS = 40
+_CLAUSE_WORDS = 5
 _RANGES = "array<struct<start: int, end: int>>"
 # With 96 bits, no two of a trillion different spans are expected to share a hash.
 _HASH = ["hash_high", "hash_low"]
@@ -91,9 +97,14 @@ class SpanRule:
 
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and where the last one ends. Every sentence has a word."""
-    start = len(text) - len(text.lstrip())
-    bounds = [start, *(found.end() for found in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    bounds = [len(text) - len(text.lstrip())]
+    for end in [*(found.end() for found in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
+        if text.count(" ", bounds[-1], end) > _RUN_ON_BLANKS:
+            words = _WORD.finditer(text, bounds[-1], end)
+            bounds += (word.end() for word in words if _ends_clause(word[1]))
+        if end > bounds[-1]:
+            bounds.append(end)
+    return bounds
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -133,6 +144,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return changed.union(unchanged)
 
 
+def _ends_clause(word: str) -> bool:
+    return zlib.crc32(word.encode()) % _CLAUSE_WORDS == 0
+
+
 def _cut_out(rows: pa.StructArray) -> pa.StructArray:
     results = []
     for row in rows.to_pylist():

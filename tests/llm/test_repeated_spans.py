@@ -54,6 +54,15 @@ def test_only_later_occurrences_go_and_line_breaks_stay(spark):
     assert by_id(cleaned, "removed")[9] == [{"start": start, "end": start + 1 + len(passage)}]
 
 
+def test_a_passage_is_found_in_text_without_punctuation(spark):
+    passage, *own = (prose(seed, 60).replace(".", "") for seed in range(5))
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]
+    cleaned = by_id(remove_repeated_spans(documents(spark, texts)), "text")
+    assert cleaned[0] == texts[0]
+    assert cleaned[1].startswith(own[2]) and cleaned[1].endswith(own[3])
+    assert len(cleaned[1].split()) < 145
+
+
 def test_odd_rows_have_their_stated_results(any_spark):
     long, short = prose(1, 80_000), prose(2, 24)
     unchanged = [*enumerate(ODD_TEXTS), (20, long), (30, short), (30, short), (None, short)]
