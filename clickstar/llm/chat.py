@@ -126,7 +126,7 @@ def _segments(template: ChatTemplate) -> Column:
     before_name, before_text, after_text = template.unknown
     turn = F.array(*map(segment, (before_name, name, before_text, text, after_text)))
     for known, role in template.roles.items():
-        parts = segment(role.open), segment(text, role.loss), segment(role.close, role.loss_on_close)
+        parts = map(segment, (role.open, text, role.close), (False, role.loss, role.loss_on_close))
         turn = F.when(F.col("role") == known, F.array(*parts)).otherwise(turn)
     opening = F.array_repeat(segment(template.begin), (F.col("position") == 0).cast("int"))
     return F.concat(opening, turn)

@@ -21,7 +21,9 @@ _CUES = {
     "secret": "token password passwd secret key api_key apikey bearer",
     "at": "at",
     "dot": "dot",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "harmless": "version release page isbn order invoice commit checksum sha256 md5",
 }
 _CUE_OF_WORD = {word: cue for cue, words in _CUES.items() for word in words.split()}

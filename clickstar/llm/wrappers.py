@@ -158,7 +158,9 @@ def _roll_up(parts: Sequence[Pattern], groups: Collection[str] = ()) -> Sequence
     return parts
 
 
-def _roll_up_period(parts: Sequence[Pattern], period: int, groups: Collection[str]) -> list[Pattern]:
+def _roll_up_period(
+    parts: Sequence[Pattern], period: int, groups: Collection[str]
+) -> list[Pattern]:
     labels, rolled, start = _labels(parts), [], 0
     while start < len(parts):
         unit, end = labels[start : start + period], start + period

@@ -16,7 +16,8 @@ from tests.support import assert_rows, physical_plan
 
 
 def library(ranks):
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = bpe.SPLIT_PATTERN
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

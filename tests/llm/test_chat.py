@@ -51,7 +51,7 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark, stretch_turns):
         "uasua": (2, False),
         "uxa": (1, False),
     }
-    rows = [(key, at, ROLES[r], "") for key, roles in enumerate(cases) for at, r in enumerate(roles)]
+    rows = [(key, at, ROLES[r], "") for key, own in enumerate(cases) for at, r in enumerate(own)]
     verdicts = validate(format_turns(frame(spark, TURNS, rows), stretch_turns=stretch_turns))
     assert_rows(verdicts, [(key, len(roles), *cases[roles]) for key, roles in enumerate(cases)])
 

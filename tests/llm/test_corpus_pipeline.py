@@ -31,7 +31,8 @@ def test_each_stage_takes_effect_and_clean_documents_get_through(spark, data_dir
         -2: "Our garden club meets on the first day of each month, in the old mill by the river. "
         "New members are welcome, and can write to rose@example.org for the details of a visit.",
     }
-    added = [{"doc_id": key, "text": text} for key, text in [*texts.items(), (-6, story), (-1, None)]]
+    planted = [*texts.items(), (-6, story), (-1, None)]
+    added = [{"doc_id": key, "text": text} for key, text in planted]
     documents = pa.concat_tables([corpus, pa.Table.from_pylist(added, corpus.schema)])
     folder = snapshot(tmp_path, corpus_dir, documents.append_column("key", documents["lang"]))
 

@@ -16,7 +16,7 @@ from clickstar.llm.queries import personal_data_spans
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 # Every name, address, number and secret in this file is made up for the tests.
-PIECES = [*"a_@.-+ ()é", "1", "25", "256", "007", "1.2.3.4", "b@c.d", "4111 1111 1111 1111", "+1 55"]
+PIECES = [*"a_@.-+ ()é", "1", "25", "256", "007", "1.2.3.4", "b@c.d", "4111" + " 1111" * 3, "+1 55"]
 
 
 @pytest.fixture(scope="module")

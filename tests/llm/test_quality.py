@@ -43,7 +43,8 @@ def test_held_out_documents_are_judged_well_and_teach_nothing(spark, corpus_dir,
     assert np.mean([scores[row["doc_id"]].predicted == row["quality"] for row in held_out]) > 0.97
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
+    blanked = dict.fromkeys(("lang", "source"), F.lit(""))
+    changes = {"labels": {"quality": flipped}, "documents": blanked}
     for name, columns in changes.items():
         changed = table(spark, corpus_dir, name).withColumns(columns).repartition(3)
         changed.write.parquet(f"{tmp_path}/{name}.parquet")

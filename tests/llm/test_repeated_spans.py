@@ -13,7 +13,8 @@ def brute_force(texts, rule):
     """The words that stay, from trying every run of sentences that is long enough."""
     seen, results = set(), {}
     for key, text in sorted(texts.items()):
-        sentences = [tuple(text[start:end].split()) for start, end in pairwise(sentence_bounds(text))]
+        bounds = pairwise(sentence_bounds(text))
+        sentences = [tuple(text[start:end].split()) for start, end in bounds]
         removed = set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
