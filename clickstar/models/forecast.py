@@ -41,7 +41,7 @@ def forecast_week(
     )
     history = materialize(history, "store-hours")
 
-    # Days vote with their views. So neither a sale nor the stray days of wrong clocks set the level.
+    # Days vote with their views, so neither one sale nor stray days of wrong clocks set the level.
     days = history.groupBy("day").agg(F.sum("count").alias("total"), weight.alias("weight"))
     usual = F.percentile("total", 0.5, F.col("weight"))
     weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(usual.alias("level"))

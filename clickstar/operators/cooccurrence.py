@@ -86,7 +86,8 @@ def _masks(entries: DataFrame, bits: int) -> DataFrame:
 def _common_bits(one: Column, other: Column) -> Column:
     counts = F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseAND(right)))
     several_words = F.aggregate(counts, F.lit(0), lambda total, part: total + part)
-    return F.when(F.size(one) == 1, F.bit_count(one[0].bitwiseAND(other[0]))).otherwise(several_words)
+    one_word = F.bit_count(one[0].bitwiseAND(other[0]))
+    return F.when(F.size(one) == 1, one_word).otherwise(several_words)
 
 
 def _meeting_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -150,9 +151,9 @@ def _pairs_by_mask(items: DataFrame, count: int, min_shared: int, tile_size: int
         .where(-F.col("behind") >= min_shared)
     )
     best_masks = top_places(contenders, ["mask"], ["behind", "least"], count + 1)
-    offered = best_masks.join(offers, "least").select("mask", "behind", F.explode("offered"))
-    order = ["behind", "partner"]
-    best = top_places(offered.toDF("mask", *order), ["mask"], order, count + 1)
+    offered = best_masks.join(offers.drop("mask"), "least")
+    offered = offered.select("mask", "behind", F.explode("offered").alias("partner"))
+    best = top_places(offered, ["mask"], ["behind", "partner"], count + 1)
     return _lesser_first(masked.join(best, "mask").where("item != partner"), shared=0)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from clickstar.schemas import WAREHOUSE_TABLES, TableSpec
 from clickstar.session import concurrently
+from clickstar.sources.fencing import Superseded
 from clickstar.sources.warehouse import Warehouse
 
 
@@ -25,6 +26,11 @@ def take_over(
 
     def fill(spec: TableSpec) -> int:
         table = warehouse.table(spec).create()
-        return table.replace(read_stored(spec), files=()) if table.is_untouched() else 0
+
+        def verify(written: DataFrame) -> None:
+            if not table.is_untouched():
+                raise Superseded(f"Another run has written to {spec.name} in the meantime")
+
+        return table.replace(read_stored(spec), (), verify) if table.is_untouched() else 0
 
     return concurrently(warehouse.spark, {spec.name: partial(fill, spec) for spec in specs})

@@ -60,12 +60,10 @@ def compact(
     merged = merged.sortWithinPartitions(*by_day, order or (*spec.natural_key, spec.key)[0])
     table.replace(merged, files, verify, arrange=False)
     logger.info("Merged %d files of %s", len(files), spec.name)
-    # Small files are mostly overhead, so what they became can be small again.
-    return len(files) + (compact(table, target_bytes, order, fold) if _shrank(counts, files) else 0)
-
-
-def _shrank(counts: dict[str, int], files: list[DataFile]) -> bool:
-    return len(counts) < sum(counts.values()) < len(files)
+    if len(counts) < sum(counts.values()) < len(files):
+        # Small files are mostly overhead, so a day's several new files may be small again.
+        return len(files) + compact(table, target_bytes, order, fold)
+    return len(files)
 
 
 def _small_files(table: Table, target_bytes: int) -> dict[date | None, list[DataFile]]:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.joins import lookup
 from clickstar.plans.dimensions import with_dimension_attributes
-from clickstar.schemas import DIM_DATE, FACT, TableSpec
+from clickstar.schemas import DIM_DATE, DIMENSIONS, FACT, TableSpec
+from clickstar.sources.fencing import Superseded
 from clickstar.sources.tables import Table
 from clickstar.sources.warehouse import Warehouse
 
@@ -40,15 +41,20 @@ def export_star(warehouse: Warehouse, path: str, facts: DataFrame | None = None)
     """
     export = Table(warehouse.spark, FLAT_VIEWS, path).create()
     facts = warehouse.read(FACT) if facts is None else facts
-    identity = F.xxhash64("view_id", "ingested_at", *(n for n in FACT.columns if "_key" in n))
+    identity = F.xxhash64("view_id", "ingested_at", *(spec.key for spec in DIMENSIONS))
     facts = facts.withColumns({"view_day": F.to_date("event_ts"), "fact_hash": identity})
 
     files = export.files()
+
+    def verify(written: DataFrame) -> None:
+        if export.files() != files:
+            raise Superseded(f"Another export has changed {path} in the meantime")
+
     if days := _differing_days(facts, export.read_files(files)):
         day = F.coalesce(F.col("view_day").cast("string"), F.lit(str(None)))
         changed = with_dimension_attributes(facts.where(day.isin(*map(str, days))), warehouse)
         rows = lookup(changed, warehouse.read(DIM_DATE).select("date_key", "hour"), ["date_key"])
-        export.replace(rows, [file for file in files if file.day in days])
+        export.replace(rows, [file for file in files if file.day in days], verify)
     logger.info("Exported %d days to %s", len(days), path)
     return export
 

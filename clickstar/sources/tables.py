@@ -225,7 +225,8 @@ class Table:
 
         Args:
             verify: Gets the rows as written, before any reader does, and may raise.
-            arrange: Whether to size the files; otherwise the rows are written as partitioned.
+            arrange: If false, the rows have the columns of `scan` and are written just as they
+                are partitioned and sorted.
         """
         if self.base and files is None:
             raise ValueError(f"The rows that {self.spec.name} inherits cannot be replaced")
@@ -279,7 +280,7 @@ class Table:
         spec = self.spec
         sources = {name: f"`{name}`" for name in self._stored_columns}
         sources |= dict.fromkeys(set(spec.lineage) - set(rows.columns), "NULL")
-        sources |= dict.fromkeys(self._day_column.keys() - set(rows.columns), f"`{spec.stamp}`")
+        sources |= dict.fromkeys(self._day_column, f"`{spec.stamp}`")
         types = self._stored_columns
         return rows.selectExpr(
             *(f"CAST({source} AS {types[name]}) AS `{name}`" for name, source in sources.items())
@@ -288,13 +289,14 @@ class Table:
     def _write(
         self, rows: DataFrame, folder: str, split_by: Column | None = None, arrange: bool = True
     ) -> int:
-        rows, partitions = self._conform(rows), list(self._day_column)
+        rows, partitions = self._conform(rows) if arrange else rows, list(self._day_column)
         if split_by is not None:
             rows, partitions = rows.withColumn("piece", split_by), [*partitions, "piece"]
         if partitions and arrange:
             # Gathers a small day into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *partitions)
-        seen, figures = Observation(), (F.count("*").alias("rows"), F.max(self.spec.key).alias("key"))
+        seen = Observation()
+        figures = F.count("*").alias("rows"), F.max(self.spec.key).alias("key")
         rows.observe(seen, *figures).write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         if self._greatest_key is not None:
             self._greatest_key = max(self._greatest_key, seen.get["key"] or 0)

@@ -58,7 +58,7 @@ def crash_and_restart(
 
 
 def start_star_load_twice(messages: DataFrame, warehouse: Warehouse, checkpoints: str) -> None:
-    """Start a second load while the first is inside a batch, and then rerun the one that gave way."""
+    """Start a second load while the first is inside a batch, then rerun the one that gave way."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         rivals = []
 

@@ -30,7 +30,7 @@ _ROW_BITS = 33
 
 
 class Feed:
-    """The shares that wait for a job. A delivery is the shares of the messages found at one time."""
+    """The shares that wait for a job. Those of the messages found at one time are a delivery."""
 
     def __init__(self, spark: SparkSession, job: StreamJob):
         self._spark = spark

@@ -29,7 +29,11 @@ from clickstar.streaming.aggregates import (
     HourlyStoreViews,
     TopProducts,
 )
-from clickstar.streaming.drills import crash_and_restart, start_star_load_twice, start_transfer_twice
+from clickstar.streaming.drills import (
+    crash_and_restart,
+    start_star_load_twice,
+    start_transfer_twice,
+)
 from clickstar.streaming.feeds import Feed, consume, replay
 from clickstar.streaming.ingest import CleanEvents, RawLanding, StarLoad
 from clickstar.streaming.journeys import CartMatches, DeviceSessions
@@ -44,7 +48,7 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rate_limited(spark: SparkSession, folder: str) -> DataFrame:
-    """What each bounded micro-batch read and wrote, in a load that was restarted after the first."""
+    """What each bounded micro-batch read and wrote, in a load restarted after the first."""
     topic = snapshot.topic(folder)
     third = math.ceil(topic.read(spark).count() / 3)
     topic = replace(topic, batch_size=min(topic.batch_size, third or 1))

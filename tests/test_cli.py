@@ -91,7 +91,7 @@ def test_take_over_land_and_archive(run, tmp_path):
     write_snapshot(tmp_path / "export", consumer_commits=[(1, "raw-transfer", 0, 1, NOON)])
     assert run("bootstrap --from-snapshot {tmp}/export")[0]["consumer_commits"] == 1
     assert run("land --messages {tmp}/topic --cap 5") == [{"landed": 1}]
-    run("land-stream --messages {tmp}/topic --checkpoints {tmp}/checkpoints --catch-up --batch-size 2")
+    run("land-stream --messages {tmp}/topic --checkpoints {tmp}/saved --catch-up --batch-size 2")
     assert "table_name=fact_product_view" in run("freshness --as-of 2025-03-01T12:05 --fail", 1)
 
     [report] = run("archive --as-of 2025-04-01")

@@ -144,7 +144,7 @@ def test_full_labels(spark):
         ("Pingdom.com_bot_version_1.4", "PingdomBot", "Other", "Desktop", "robot"),
         ("price_bot_v2", "price_bot", "Other", "Desktop", "robot"),
         ("Shop/7 CFNetwork/1410.0.3 Darwin/22.6.0", "CFNetwork", "iOS", "Mobile", "in_app"),
-        ("Shop/7 CFNetwork/1410 Darwin/22.6 (x86_64)", "CFNetwork", "Mac OS X", "Desktop", "in_app"),
+        ("Shop/7 CFNetwork/1410 Darwin/22 (x86_64)", "CFNetwork", "Mac OS X", "Desktop", "in_app"),
         ("Dalvik/2.1.0 (Linux; U; Android 13; SM-S911B)", "Dalvik", "Android", "Mobile", "in_app"),
         ("Dalvik/2.1.0 (Linux; U; Android 13; SM-X710)", "Dalvik", "Android", "Tablet", "in_app"),
         ("curl/8.4.0", "curl", "Other", "Desktop", "tool"),

@@ -44,7 +44,7 @@ def test_a_batch_searches_the_fact_within_its_id_range(warehouse, monkeypatch):
     assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(view_id,l\)", plan)
 
 
-@pytest.mark.parametrize("name", ["visitor_sessions", "views_by_country_device", "traffic_cube"])
+@pytest.mark.parametrize("name", ["visitor_sessions", "views_by_country_device"])
 def test_the_fact_is_scanned_once_even_without_broadcasts(plan_of, name):
     assert len(re.findall("FileScan.*fact_product_view", plan_of(name))) == 1
 

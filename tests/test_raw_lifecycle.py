@@ -50,7 +50,7 @@ def test_capped_runs_resume_and_skip_what_is_not_json(topic, raw, archive, commi
     assert_rows(commits.read(), saved, "kafka_partition", "next_offset")
 
 
-def test_a_capped_run_parses_little_more_than_it_lands(tmp_path, raw, archive, commits, monkeypatch):
+def test_a_capped_run_does_not_parse_the_backlog(tmp_path, raw, archive, commits, monkeypatch):
     parsed = []
 
     def counting(messages):
@@ -58,7 +58,8 @@ def test_a_capped_run_parses_little_more_than_it_lands(tmp_path, raw, archive, c
         return json_messages(messages)
 
     monkeypatch.setattr("clickstar.plans.raw_landing.json_messages", counting)
-    backlog = MessageFiles(publish(tmp_path / "topic", message_rows(["junk"] * 150 + ["1"] * 9_000)))
+    rows = message_rows(["junk"] * 150 + ["1"] * 9_000)
+    backlog = MessageFiles(publish(tmp_path / "topic", rows))
     assert transfer(backlog, RawWriter(raw, archive), commits, cap=10) == 10
     assert_rows(raw.scan(), zip(range(150, 160)), "kafka_offset")
     assert sum(parsed) < 500

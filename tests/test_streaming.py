@@ -1,3 +1,4 @@
+import shutil
 from datetime import timedelta
 from functools import partial
 
@@ -16,7 +17,7 @@ from clickstar.streaming.aggregates import (
     HourlyStoreViews,
     TopProducts,
 )
-from clickstar.streaming.feeds import arrivals, consume
+from clickstar.streaming.feeds import arrivals, consume, spent_shares
 from clickstar.streaming.ingest import CleanEvents, StarLoad
 from clickstar.streaming.journeys import CartMatches, DeviceSessions
 from clickstar.streaming.live_table import LiveTable
@@ -98,7 +99,8 @@ def test_a_view_that_arrives_after_its_cart_addition_still_matches(spark, tmp_pa
 
 
 def test_a_folder_is_loaded_in_order_in_bounded_batches_across_a_crash(spark, tmp_path, warehouse):
-    rows = message_rows([{"id": "a", "ip": "first"}, "junk", {"id": "a", "ip": "later"}, {"id": "b"}])
+    first, later = ({"id": "a", "ip": ip} for ip in ("first", "later"))
+    rows = message_rows([first, "junk", later, {"id": "b"}])
     publish(tmp_path / "the topic", rows[:0:-1])
     source = MessageFiles(publish(tmp_path / "the topic", rows[:1]), batch_size=2)
 
@@ -119,6 +121,15 @@ def test_a_folder_is_loaded_in_order_in_bounded_batches_across_a_crash(spark, tm
     assert_rows(job.batches.read(), expected)
 
 
+def test_a_stream_resumes_after_housekeeping_removed_its_spent_shares(spark, tmp_path, feed):
+    job = CleanEvents(spark, str(tmp_path / "job"))
+    feed(job, {"id": "a"})
+    [spent] = spent_shares(spark, str(tmp_path / "job"))
+    shutil.rmtree(spent)
+    feed(job, {"id": "b"})
+    assert_rows(job.table.read(), zip("ab"), "view_id")
+
+
 def test_a_live_folder_gives_one_batch_for_each_trigger(spark, tmp_path, monkeypatch):
     source = MessageFiles(publish(tmp_path / "topic", message_rows([{"id": 0}, {"id": 1}])), 1)
     job, stored = CleanEvents(spark, str(tmp_path / "job")), []

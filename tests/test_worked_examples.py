@@ -83,7 +83,8 @@ def test_flow_history_and_its_alert_episodes(report):
         ],
     )
     columns = "first_failed_at", "recovered_at", "failed_runs", "worst_lag_minutes"
-    assert_rows(report("alert_episodes", NOON, at(20), **tables), [(at(10), at(20), 2, 15)], *columns)
+    episodes = report("alert_episodes", NOON, at(20), **tables)
+    assert_rows(episodes, [(at(10), at(20), 2, 15)], *columns)
 
 
 def test_each_hourly_check_sees_the_two_hours_before_it(report):
@@ -147,6 +148,6 @@ def test_a_member_adds_to_its_dimension_on_its_first_day_only(report):
 
 
 def test_a_lenient_load_lets_a_mistyped_first_event_win(report):
-    events = [{"id": "a", "time_stamp": "1", "ip": "first"}, {"id": "a", "time_stamp": 1}, {"ip": 1}]
+    events = [{"id": "a", "time_stamp": "1", "ip": "first"}, {"id": "a", "time_stamp": 1}, {}]
     loaded = report("lenient_star_load", product_view_messages=message_rows(events))
     assert_rows(loaded, [("a", None, "first")], "view_id", "time_stamp", "ip_address")
