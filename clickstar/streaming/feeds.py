@@ -25,6 +25,7 @@ from clickstar.streaming.job import TRIGGER_SECONDS, StreamJob
 
 REPLAY_BATCH_SETTING = "spark.clickstar.replayBatchSize"
 _DEFAULT_REPLAY_BATCH = 1_000_000
+_FEWEST_PER_FILE = 2_000
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -60,7 +61,11 @@ class Feed:
             before = list(accumulate((sizes.get(n, 0) for n in range(tasks)), initial=0))
             place = literal(before, "array<bigint>")[part] + F.col("row") % 2**_ROW_BITS
             dealt = numbered.withColumn("share", F.call_function("div", place, F.lit(batch_size)))
-            dealt.drop("row").write.partitionBy("share").parquet(f"{self._folder.path}/{folder}")
+            # Several files let a batch be parsed on all cores.
+            cores = self._spark.sparkContext.defaultParallelism
+            per_file = max(math.ceil(batch_size / cores), _FEWEST_PER_FILE)
+            writer = dealt.drop("row").write.option("maxRecordsPerFile", per_file)
+            writer.partitionBy("share").parquet(f"{self._folder.path}/{folder}")
         delivery = {"folder": folder, "shares": math.ceil(before[-1] / batch_size), "files": files}
         self._folder.write_text(f"{len(self._deliveries):010}.json", json.dumps(delivery))
         self._remember(delivery)
