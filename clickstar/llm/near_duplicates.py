@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.minhash import SKETCH_FIELDS, MinHasher
@@ -131,15 +131,24 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     pull = F.sum("count").over(Window.partitionBy("node"))
     shared = matched(cells, sizes, ["bucket"]).withColumn("pull", pull).drop("count")
     shared = materialize(shared, "shared-buckets")
-    centres = shared.groupBy("bucket").agg(F.max(F.struct("pull", "node")).alias("centre"))
+    centres = shared.groupBy("bucket").agg(F.max(_strength()).alias("centre"))
     return materialize(lookup(shared, centres, ["bucket"]), "members")
 
 
+def _strength() -> Column:
+    return F.struct("pull", "node", "n_shingles")
+
+
 def _confirmed_spokes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The star edges (`node`, `centre`) whose sets are alike."""
-    spokes = members.where("node != centre.node").select("node", "centre").distinct()
-    spokes = spokes.withColumn("hub", F.col("centre.node"))
-    both = lookup(spokes, sets.toDF("hub", "hub_shingles"), ["hub"]).join(sets, "node")
+    # Sets of very different sizes cannot be alike, so theirs need not travel.
+    sizes = F.col("n_shingles"), F.col("centre.n_shingles")
+    possible = members.where(_alike(F.least(*sizes), sum(sizes), threshold))
+    spokes = possible.where("node != centre.node").select("node", "centre").distinct()
+    spokes = materialize(spokes.withColumn("hub", F.col("centre.node")), "star-edges")
+    hubs, _ = screen(sets.toDF("hub", "hub_shingles"), spokes, ["hub"])
+    ends, _ = screen(sets, spokes, ["node"])
+    both = lookup(spokes, hubs, ["hub"]).join(ends, "node")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
     total = F.size("shingles").cast("bigint") + F.size("hub_shingles")
     return both.where(_alike(common, total, threshold)).select("node", "centre")
@@ -154,7 +163,7 @@ def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
     """
     hubs = spokes.groupBy("node").agg(F.max("centre").alias("hub"))
     others = members.where("node != centre.node").join(hubs, "node", "left")
-    others = others.withColumn("hub", F.coalesce("hub", F.struct("pull", "node")))
+    others = others.withColumn("hub", F.coalesce("hub", _strength()))
     others = materialize(others.select("bucket", "node", "n_shingles", "hub"), "hubs")
     homes = (
         others.groupBy("bucket")
@@ -182,7 +191,7 @@ def _tiles(crowd: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     number = F.pmod(F.xxhash64("node"), "blocks")
     blocks = (
         lookup(crowd, counts, ["home", "stray"])
-        .join(sets, "node")
+        .join(screen(sets, crowd, ["node"])[0], "node")
         .groupBy("home", F.when(F.col("stray"), -1 - number).otherwise(number).alias("block"))
         .agg(F.collect_list(F.struct("node", "hub", "buckets", "shingles")).alias("members"))
     )
