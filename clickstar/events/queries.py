@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from clickstar.events.enrichment import AgentLabeller, enriched_events
 from clickstar.events.parsing import is_valid, json_messages, route_messages, valid_events
 from clickstar.functions.agent_families import agent_kind, full_labels
+from clickstar.functions.numbers import share_within
 from clickstar.functions.payloads import last_entries
 from clickstar.functions.times import calendar_parts, date_key, parse_local_time
 from clickstar.functions.urls import country_of, domain_of
 from clickstar.functions.user_agents import common_labels
-from clickstar.schemas import EVENT_FIELDS, MESSAGE_KEY
+from clickstar.schemas import CLIENT_REQUESTS, EVENT_FIELDS, MESSAGE_KEY
 from clickstar.sources import snapshot
 
 
@@ -45,6 +46,18 @@ def classify_user_agents_full(spark: SparkSession, folder: str) -> DataFrame:
     return agents.withColumn("agent_kind", agent_kind(F.col("browser")))
 
 
+def client_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's web requests by kind of client, to see how much load robots and tools make."""
+    day = F.to_date("requested_at").alias("request_day")
+    agents = snapshot.table(spark, folder, CLIENT_REQUESTS).groupBy(day, "user_agent").count()
+    return (
+        agents.withColumn("family", full_labels(F.col("user_agent"))["browser"])
+        .groupBy("request_day", agent_kind(F.col("family")).alias("agent_kind"))
+        .agg(F.sum("count").alias("requests"), F.count("user_agent").alias("agents"))
+        .withColumn("share", share_within("requests", "request_day"))
+    )
+
+
 def extract_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Each page or referrer address with its domain, country code and number of uses."""
     fields = ["current_url", "referrer_url"]

@@ -176,7 +176,7 @@ _SYSTEMS = (
 # An Android browser says "Mobile" on a phone. An app says nothing, so only its model can tell.
 _TABLET = (
     r"iPad|Kindle|PlayBook|Tablet(?! PC)"
-    r"|\A(?!.*(?:Mobi|Opera Mini))(?=.*(?:Safari|Gecko)/).*Android"
+    r"|\A(?!.*(?:Mobi|Opera Mini))(?=.*(?:Safari|Chrome|Gecko)/).*Android"
     r"|\A(?!.*Mobi).*Android.*(?:\bSM-[TXP]\d|\bTB-?\w*\d|\bTab\b|Pad\b)"
 )
 _PHONE = (

@@ -168,6 +168,11 @@ CONSUMER_COMMITS = TableSpec(
         "committed_at": "timestamp_ntz",
     },
 )
+# The web servers' log, which also sees clients that never run the tracker.
+CLIENT_REQUESTS = TableSpec(
+    "client_requests",
+    {"request_id": "bigint", "requested_at": "timestamp_ntz", "user_agent": "string"},
+)
 
 
 def archive_of(source: TableSpec, name: str | None = None) -> TableSpec:

@@ -10,12 +10,18 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clickstar.schemas import CONSUMER_COMMITS, MESSAGE_COLUMNS, WAREHOUSE_TABLES, ddl
+from clickstar.schemas import (
+    CLIENT_REQUESTS,
+    CONSUMER_COMMITS,
+    MESSAGE_COLUMNS,
+    WAREHOUSE_TABLES,
+    ddl,
+)
 
 NOON = datetime(2025, 3, 1, 12)
 SNAPSHOT_COLUMNS = {
     "product_view_messages": MESSAGE_COLUMNS,
-    **{spec.name: spec.columns for spec in (*WAREHOUSE_TABLES, CONSUMER_COMMITS)},
+    **{spec.name: spec.columns for spec in (*WAREHOUSE_TABLES, CONSUMER_COMMITS, CLIENT_REQUESTS)},
 }
 _ARROW_TYPES = {
     "string": pa.string(),

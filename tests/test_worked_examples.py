@@ -147,6 +147,14 @@ def test_a_member_adds_to_its_dimension_on_its_first_day_only(report):
     assert_rows(stores, expected, "arrival_day", "new_members", "members")
 
 
+def test_requests_are_shared_out_by_kind_of_client(report):
+    agents = ["curl/8", "curl/8", "Wget/1", "ExampleBot/2", None]
+    log = [(key, NOON, agent) for key, agent in enumerate(agents)]
+    mix = report("client_mix", client_requests=log)
+    expected = [("tool", 3, 2, 0.6), ("robot", 1, 1, 0.2), ("unknown", 1, 0, 0.2)]
+    assert_rows(mix, expected, "agent_kind", "requests", "agents", "share")
+
+
 def test_a_lenient_load_lets_a_mistyped_first_event_win(report):
     events = [{"id": "a", "time_stamp": "1", "ip": "first"}, {"id": "a", "time_stamp": 1}, {}]
     loaded = report("lenient_star_load", product_view_messages=message_rows(events))
