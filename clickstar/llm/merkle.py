@@ -30,6 +30,21 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     return trees.withColumn("fingerprint", F.col("tree.hash"))
 
 
+def compare_versions(docs: DataFrame, *others: str) -> DataFrame:
+    """Compare each row's `text` with the texts in its other named columns.
+
+    Adds `fingerprint`, and for each of those `<name>_fingerprint` and its `likeness` as
+    `near_<name>`, replacing any columns of such names. A null text counts as the empty one.
+    """
+    trees = "_" * max(map(len, docs.columns)) + "trees"
+    built = docs.withColumn(trees, F.transform(F.array("text", *others), merkle_tree))
+    own, added = F.col(trees)[0], {}
+    for number, name in enumerate(others, start=1):
+        other = F.col(trees)[number]
+        added |= {f"{name}_fingerprint": other["hash"], f"near_{name}": likeness(own, other)}
+    return built.withColumns({"fingerprint": own["hash"], **added}).drop(trees)
+
+
 def merkle_tree(text: Column) -> Column:
     """A struct (`hash`, `sections`), of (`hash`, `paragraphs`), of (`hash`, `line`, `sentences`).
 

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clickstar.llm.merkle import edited_lines, likeness, merkle_tree, with_fingerprints
+from clickstar.llm.merkle import compare_versions, edited_lines, merkle_tree, with_fingerprints
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import frame, physical_plan
 
@@ -26,10 +26,8 @@ def plain_tree(text):
     return node("text", *(node("section", *own) for own in sections if own)), nodes
 
 
-def compared(spark, pairs, measure):
-    rows = frame(spark, {"one": "string", "other": "string"}, pairs)
-    trees = rows.select(*(merkle_tree(F.col(name)).alias(name) for name in rows.columns))
-    return [value for (value,) in trees.select(measure(F.col("one"), F.col("other"))).collect()]
+def versions(spark, pairs):
+    return frame(spark, {"text": "string", "old": "string"}, pairs)
 
 
 def test_roots_are_those_of_a_plain_tree_and_tell_all_texts_apart(spark):
@@ -47,7 +45,9 @@ def test_likeness_is_the_share_of_common_nodes(spark):
     text = "\n".join(prose(line, 24) for line in range(30))
     pairs = [(text, other) for other in (text, text[:4_000], text[:900], prose(99, 50), "")]
     sets = [[plain_tree(side)[1] for side in pair] for pair in pairs]
-    found = compared(spark, pairs, likeness)
+    rows = compare_versions(versions(spark, pairs), "old").collect()
+    assert [row.old_fingerprint for row in rows] == [plain_tree(old)[0] for _, old in pairs]
+    found = [row.near_old for row in rows]
     assert found == pytest.approx([2 * len(a & b) / (len(a) + len(b)) for a, b in sets])
     assert found[0] == 1 > found[1] > found[2] > found[3] == 0
 
@@ -56,5 +56,7 @@ def test_differing_branches_lead_to_the_edited_lines(spark):
     lines = [prose(line, 16) for line in range(200)]
     changed = [*lines[:20], "A new line.", *lines[20:150], lines[150] + " More.", *lines[160:]]
     before, after = "\n".join(lines), "\n".join(changed)
-    found = compared(spark, [(after, before), (before, after), (before, before)], edited_lines)
+    pairs = versions(spark, [(after, before), (before, after), (before, before)])
+    trees = pairs.select(*(merkle_tree(F.col(name)).alias(name) for name in pairs.columns))
+    found = [lines for (lines,) in trees.select(edited_lines(trees.text, trees.old)).collect()]
     assert found == [[20, 151], list(range(150, 160)), []]
