@@ -21,7 +21,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import WordCache, Words, flat, offsets_of, owners, packed, utf8
+from clickstar.llm.words import (
+    WordCache,
+    Words,
+    flat,
+    offsets_of,
+    owners,
+    packed,
+    stops_after_letters,
+    utf8,
+)
 from clickstar.llm.workers import vectorised, whole_text
 
 # What the public byte-level vocabularies take as one word.
@@ -245,9 +254,7 @@ def _chunks(texts: pa.Array) -> Words:
     gaps = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(gaps & (data[:-1] >= 0x80))
     gaps[after_wide[np.isin(data[after_wide - 1], _WIDE_SPACE_BYTES)]] = False
-    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
-    gaps |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    return Words.cut(data, bounds, gaps)
+    return Words.cut(data, bounds, gaps | stops_after_letters(data))
 
 
 def _window_starts(word: bytes) -> range:

@@ -20,6 +20,7 @@ from clickstar.llm.pii import PiiTagger, find_personal_data
 from clickstar.llm.pii_examples import starter_table
 from clickstar.llm.quality import THRESHOLD, QualityClassifier
 from clickstar.llm.repeated_spans import remove_repeated_spans
+from clickstar.llm.words import Words
 from clickstar.sources.scratch import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -116,7 +117,8 @@ def token_file_index(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as Huffman-coded token files, and index what those files hold."""
-    words = token_files.FileTokenizer(vocabulary(WORD_VOCABULARY, tokenizer_dir), by_word=True)
+    definition = vocabulary(WORD_VOCABULARY, tokenizer_dir)
+    words = token_files.FileTokenizer(definition, Words.split_uncased)
     path = scratch_path(spark, "token-files")
     token_files.write_tokens(table(spark, folder, "documents"), words.encode, END_OF_DOCUMENT, path)
     return token_files.read_tokens(spark, path, pack=True).select(

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,7 @@ from clickstar.sources.files import Folder
 from clickstar.sources.literals import literal
 from clickstar.sources.scratch import materialize
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
 _MANIFEST = "manifest.json"
 _FRAME_COLUMNS = (
     "shard int, start_in_shard bigint, n_tokens bigint, doc_ids array<bigint>, "
@@ -45,21 +46,23 @@ class FileTokenizer:
     """A tokenizer file of the `tokenizers` library, used without its special tokens around texts.
 
     Args:
-        by_word: Declare that the tokenizer drops white space and never looks across it. Each
-            distinct word is then encoded once, which is many times faster.
+        split: Cuts texts into words that this tokenizer would encode just the same on their own.
+            Each distinct word is then encoded once, which is many times faster. `Words.split`
+            suits a tokenizer that drops white space, and `Words.split_uncased` one that also
+            ignores case and keeps punctuation apart from letters.
     """
 
-    def __init__(self, path: str | Path, by_word: bool = False):
+    def __init__(self, path: str | Path, split: Callable[[pa.Array], Words] | None = None):
         self._definition = Path(path).read_bytes()
-        self._by_word = by_word
+        self._split = split
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_by_word": self._by_word}
+        return {"_definition": self._definition, "_split": self._split}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._by_word:
-            return self._cache.expand(Words.split(texts))
+        if self._split:
+            return self._cache.expand(self._split(texts))
         encodings = (self._encoder(text) for text in texts.to_pylist())
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
@@ -78,9 +81,11 @@ class FileTokenizer:
         ids, lengths = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._encoder(some, is_pretokenized=True)
+            encoding = self._encoder(" ".join(some))
             ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+            word_ends = np.cumsum(np.fromiter(map(len, some), int) + 1)
+            done = np.fromiter(map(itemgetter(0), encoding.offsets), int).searchsorted(word_ends)
+            lengths.append(np.diff(done, prepend=0))
         return lists(np.array(ids, np.int32), offsets_of(np.concatenate(lengths)))
 
 

@@ -14,9 +14,11 @@ import xxhash
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-_CACHE_BYTES = 64 * 2**20
+_CACHE_BYTES = 56 * 2**20
+_SIEVE_BITS = 22
 # Words up to this many bytes are hashed all at once, and longer ones each on its own.
 _SHORT_WORD = 32
+_ENTRY = pa.schema({"tag": pa.int32(), "word": pa.binary(), "answer": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,21 @@ class Words:
     def split(cls, texts: pa.Array) -> Words:
         """The runs of characters between ASCII white space."""
         data, bounds = utf8(texts)
-        inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        inside = ~_is_space(data)
         return cls.cut(data, bounds, inside[1:] != inside[:-1], inside)
 
+    @classmethod
+    def split_uncased(cls, texts: pa.Array) -> Words:
+        """Like `split`, but a word loses its capital, and a comma or full stop stands apart."""
+        data, bounds = utf8(texts)
+        inside = ~_is_space(data)
+        gaps = inside[1:] != inside[:-1]
+        # Before a byte beyond ASCII, a letter may combine with an accent in only one of its cases.
+        initials = np.flatnonzero(gaps[:-1] & _is_among(data[1:-1], "A", "Z") & (data[2:] < 0x80))
+        data = data.copy()
+        data[initials + 1] += ord("a") - ord("A")
+        return cls.cut(data, bounds, gaps | stops_after_letters(data), inside)
+
     @classmethod
     def cut(
         cls, data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray, keep: np.ndarray | None = None
@@ -92,7 +106,7 @@ class WordCache:
 
     def __init__(self, compute: Callable[[list[str]], Sequence[Sequence[int]] | pa.ListArray]):
         self._compute = compute
-        self._known: list[tuple[pa.Array, pa.Array]] = []
+        self._known: list[pa.RecordBatch] = []
 
     def expand(self, words: Words) -> pa.ListArray:
         """For each text, the integers of all its words in order."""
@@ -101,25 +115,36 @@ class WordCache:
         return lists(data.view("<i4"), bounds[words.offsets] // 4)
 
     def _answers(self, distinct: pa.Array) -> pa.Array:
-        known, answers = (
-            pa.chunked_array([part[side] for part in self._known], pa.binary()) for side in (0, 1)
-        )
-        if known.nbytes + answers.nbytes > _CACHE_BYTES:
+        if sum(part.nbytes for part in self._known) > _CACHE_BYTES:
             del self._known[len(self._known) // 2 :]
-        places = pc.index_in(known, distinct)
+        # A few bits of each hash rule out nearly all known words before any are compared.
+        data, bounds = utf8(distinct)
+        hashes = Words(data, bounds, bounds[:-1], bounds[1:], np.arange(len(bounds))).hashes()
+        tags = (hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int32)
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[tags] = True
+        likely = [part.take(np.flatnonzero(sieve.take(part["tag"]))) for part in self._known]
+        known = pa.Table.from_batches(likely, _ENTRY)
+
+        places = pc.index_in(known["word"], distinct)
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), found)
-        parts = answers.filter(places.is_valid()).chunks
+        parts = known["answer"].filter(places.is_valid()).chunks
         if len(missing):
             new = distinct.take(missing)
             computed = self._compute(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
             parts.append(packed(pa.array(computed, pa.list_(pa.int32()))))
-            self._known.append((new, parts[-1]))
+            self._known.append(pa.record_batch([tags[missing], new, parts[-1]], _ENTRY))
         order = np.empty(len(distinct), np.int64)
         order[np.concatenate([found, missing])] = np.arange(len(distinct))
         return pa.chunked_array(parts, pa.binary()).combine_chunks().take(order)
 
 
+def stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Marks the gaps between a small ASCII letter and a comma or full stop."""
+    return _is_among(data[:-1], "a", "z") & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, which must not be null, and the bounds between them."""
     texts = texts.cast(pa.large_binary())
@@ -180,3 +205,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of `width` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)
     return hash_together(hashes[shift : shift + count] for shift in range(width))
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | _is_among(data, "\t", "\r")
+
+
+def _is_among(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))

@@ -1,7 +1,9 @@
+import random
 import zlib
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from clickstar.llm.bpe import BytePairCodec
 from clickstar.llm.huffman import HuffmanCode
 from clickstar.llm.queries import WORD_VOCABULARY, token_file_index
 from clickstar.llm.token_files import FileTokenizer, read_range, read_tokens, write_tokens
+from clickstar.llm.words import Words
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -50,11 +53,11 @@ def test_every_block_decodes_on_its_own(ids, limit):
     assert (code.decode(payload, checkpoints[7:8], 50, 50) == stream[350:400]).all()
 
 
-@pytest.mark.parametrize("by_word", [True, False])
-def test_odd_rows_are_read_back_in_order(spark, tmp_path, tokenizer_dir, expected_ids, by_word):
+@pytest.mark.parametrize("split", [None, Words.split_uncased])
+def test_odd_rows_are_read_back_in_order(spark, tmp_path, tokenizer_dir, expected_ids, split):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), (50, prose(0, 9_000)), (2**62, "x")]
     rows.append(rows[-1])
-    tokenizer, path = FileTokenizer(tokenizer_dir / WORD_VOCABULARY, by_word), str(tmp_path / "out")
+    tokenizer, path = FileTokenizer(tokenizer_dir / WORD_VOCABULARY, split), str(tmp_path / "out")
     docs = with_clashing_columns(documents(spark, rows[::-1]))
     total = write_tokens(docs, tokenizer.encode, 2, path, block_tokens=16)
 
@@ -67,6 +70,15 @@ def test_odd_rows_are_read_back_in_order(spark, tmp_path, tokenizer_dir, expecte
         assert sum((run.token_ids for run in runs), []) == sum(ids, [])[start:end]
 
 
+@pytest.mark.parametrize("split", [Words.split, Words.split_uncased])
+def test_encoding_word_by_word_changes_no_id(tokenizer_dir, expected_ids, split):
+    chance = random.Random(0)
+    pieces = [*"  \n\xa0.,'!sStaJIΣß1\u030c\u0307", "re", "<|endoftext|>", "<|Endoftext|>", "日"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(20_000)]
+    found = FileTokenizer(tokenizer_dir / WORD_VOCABULARY, split).encode(pa.array(texts))
+    assert found.to_pylist() == [expected_ids(text)[:-1] for text in texts]
+
+
 def test_wide_ids_and_empty_tables(spark, tmp_path):
     codec = BytePairCodec({bytes([byte]): 70_000 + byte for byte in range(256)})
     write_tokens(documents(spark, ["\x01", ""]), codec.encode, 0, f"{tmp_path}/wide")
