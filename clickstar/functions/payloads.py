@@ -18,6 +18,7 @@ _UNTYPED = dict.fromkeys(("time_stamp", "show_recommendation", "option"), "strin
 # Spark reads a fraction or exponent into a double even where it is wanted as text. So such a
 # number is parsed as a string that starts with this mark, which is two Unicode noncharacters.
 _NUMBER_MARK = "\ufdd0\ufdef"
+_DOUBLE_OR_NESTED = r'\A(?:[\[{"]|-?\d++\.\d++(?:E|\z))'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 _NEXT_FRACTION = (
     r"""\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|-?\d++(?![.eE])|[^"'\d-]++)*+)"""
@@ -52,17 +53,16 @@ def decode_event(text: Column, fields: Collection[str]) -> Column:
     wanted = {*fields, "id", *_UNTYPED}
     types = {name: data_type for name, data_type in EVENT_FIELDS.items() if name in wanted}
 
-    def decode(source: Column) -> Column:
-        diagnosed = _let(_parse(source, types | _UNTYPED), lambda loose: _diagnose(loose, source))
-        event = _let(
-            _parse(source, types),
-            lambda strict: F.when(strict["fault"].isNull(), strict).otherwise(diagnosed),
-        )
-        is_marked = F.octet_length(source) > F.octet_length(text)
-        return _let(event, lambda e: F.when(is_marked, _unmarked(e, types)).otherwise(e))
+    def carefully(marked: Column) -> Column:
+        event = _let(_parse(marked, types | _UNTYPED), lambda loose: _diagnose(loose, marked))
+        return _unmarked(event, types)
+
+    def checked(event: Column) -> Column:
+        is_sound = event["fault"].isNull() & ~_may_hold_fraction(event, text, types)
+        marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+        return F.when(is_sound, event).otherwise(_let(marked, carefully))
 
-    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
-    return _let(F.when(text.rlike(rf"[:,\[]\s*+{_FRACTION}"), marked).otherwise(text), decode)
+    return _let(_parse(text, types), checked)
 
 
 def last_entries(members: Column) -> Column:
@@ -124,6 +124,19 @@ def _parse(
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": "fault", **(options or {})})
 
 
+def _may_hold_fraction(event: Column, text: Column, types: Mapping[str, str]) -> Column:
+    """Whether a text field looks like a double or nested JSON without having been in quotes."""
+    doubts = [
+        event[name].rlike(_DOUBLE_OR_NESTED)
+        & ~(text.contains(f'"{name}":"') | text.contains(f'"{name}": "'))
+        for name, data_type in types.items()
+        if data_type == "string"
+    ]
+    values = F.flatten(F.transform(F.array_compact(event["option"]), F.map_values))
+    in_options = F.exists(values, lambda value: value.rlike(_DOUBLE_OR_NESTED))
+    return F.greatest(*doubts, in_options, F.lit(False))
+
+
 def _unmarked(event: Column, types: Mapping[str, str]) -> Column:
     """Turn the marked strings in an event's texts into the numbers that they were."""
     # As JSON, a number inside a field's own JSON text has a backslash before both its quotes.
