@@ -11,7 +11,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +119,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     spark = docs.sparkSession
     found = vectorised(spark, rule.spans, _SPANS)(whole_text("text"))
-    spans = materialize(docs.select(row_key(), F.inline(found)), "spans")
+    # In one step with the generator, the key would hash the whole text again for every span. And
+    # for an inner generator, Spark would find the spans twice in order to filter out empty lists.
+    by_document = docs.select(row_key(), found.alias("spans"))
+    spans = by_document.select("key", F.inline_outer("spans")).dropna(subset="echo")
+    spans = materialize(spans, "spans")
 
     # Each task first reduces its own occurrences, so a passage that is everywhere makes no skew.
     own = spans.where("NOT echo")
@@ -149,11 +153,11 @@ def _ends_clause(word: str) -> bool:
 
 
 def _cut_out(rows: pa.StructArray) -> pa.StructArray:
-    results = []
-    for row in rows.to_pylist():
-        text = row["text"]
+    cuts, results = rows.field("cuts"), []
+    pending = zip(*(cuts.flatten().field(side).to_numpy().tolist() for side in ("start", "end")))
+    for text, count in zip(rows.field("text").to_pylist(), cuts.value_lengths().to_pylist()):
         removed = []
-        for start, end in merged((cut["start"], cut["end"]) for cut in row["cuts"] or ()):
+        for start, end in merged(islice(pending, count or 0)):
             # A cut that ends a line takes the space before it instead, so the line break stays.
             body = len(text[start:end].rstrip())
             if "\n" in text[start + body : end] and text[start - 1 : start] not in ("", "\n"):
