@@ -56,7 +56,7 @@ def sessions(fact: DataFrame) -> DataFrame:
         .agg(
             F.max("last_stamp").alias("session_end"),
             F.sum(once_per_slot).alias("views"),
-            F.count_distinct("product_key").alias("products"),
+            F.size(F.collect_set("product_key")).cast("bigint").alias("products"),
             F.min("entry")["current_url"].alias("entry_url"),
             F.min("leave")["current_url"].alias("exit_url"),
             F.bool_or("purchased").alias("purchased"),
