@@ -77,7 +77,9 @@ GROUP BY text
 _WORD = regex.compile(SPLIT_PATTERN)
 # A word of n bytes takes up to n steps over n rows, so longer ones are encoded in windows.
 _WINDOW = 64
-_BYTES_PER_QUERY = 400_000
+# These bound what DuckDB holds at a time while it encodes and while it decodes.
+_BYTES_PER_QUERY = 150_000
+_TOKENS_PER_QUERY = 150_000
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -107,6 +109,9 @@ class BytePairCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
         tokens, offsets = flat(ids)
+        if len(tokens) > _TOKENS_PER_QUERY and len(ids) > 1:
+            half = len(ids) // 2
+            return pa.concat_arrays([self.decode(ids[:half]), self.decode(ids[half:])])
         spelled = self._query(
             SPELL_OUT, text=owners(offsets), position=np.arange(len(tokens)), token=tokens
         )

@@ -46,6 +46,8 @@ def vectorised(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
             yield shared.value(part)
+        # Workers outlive their tasks, and Arrow would keep the most memory that any has needed.
+        pa.default_memory_pool().release_unused()
 
     evaluate.__name__ = compute.__name__
     return F.arrow_udf(evaluate, returns)
