@@ -120,11 +120,21 @@ def _nodes(tree: Column) -> Column:
 
 def _lacking(nodes: Column, others: Column) -> Column:
     return _let(
-        F.array_except(nodes["hash"], others["hash"]),
-        lambda new: F.filter(nodes, lambda node: F.array_contains(new, node["hash"])),
+        F.sort_array(others["hash"]),
+        lambda known: F.filter(nodes, lambda node: ~_holds(known, node["hash"])),
     )
 
 
+def _holds(ascending: Column, value: Column) -> Column:
+    """A binary search. With `array_contains`, comparing two long texts would be quadratic."""
+
+    def step(place: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, place + stride) <= value, place + stride).otherwise(place)
+
+    strides = F.lit([2**power for power in reversed(range(30))])
+    return F.get(ascending, F.aggregate(strides, F.lit(0), step)).eqNullSafe(value)
+
+
 def _hash(level: str, content: Column) -> Column:
     """The level's name goes first, so no node can pass for one of another level."""
     return F.sha2(F.concat(F.lit(level), content), 256).alias("hash")

@@ -60,3 +60,12 @@ def test_differing_branches_lead_to_the_edited_lines(spark):
     trees = pairs.select(*(merkle_tree(F.col(name)).alias(name) for name in pairs.columns))
     found = [lines for (lines,) in trees.select(edited_lines(trees.text, trees.old)).collect()]
     assert found == [[20, 151], list(range(150, 160)), []]
+
+
+def test_edits_all_over_a_very_long_text_are_located(spark):
+    lines = [f"line {number}" for number in range(60_000)]
+    changed = [line + "!" * (number % 2) for number, line in enumerate(lines)]
+    pairs = versions(spark, [("\n".join(changed), "\n".join(lines)), ("a", None)])
+    trees = pairs.select(*(merkle_tree(F.col(name)).alias(name) for name in pairs.columns))
+    found = [lines for (lines,) in trees.select(edited_lines(trees.text, trees.old)).collect()]
+    assert found == [list(range(1, 60_000, 2)), [0]]
