@@ -22,21 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nearby leaders, which shrinks the graph by a constant factor. Passes grow with the logarithm
     of a component's size and not with the length of its chains.
     """
-    graph, remaining = materialize_and_count(_undirected(edges, "source", "target"), "edges")
+    states = Succession("components")
+    graph, remaining = states.materialize_and_count(_undirected(edges, "source", "target"))
     merges = []
     while remaining:
         leaders = materialize(_nearby_leaders(graph, seed=len(merges)), "leaders")
         merges.append(leaders)
         ends = [(leaders.toDF(end, f"new_{end}"), [end]) for end in ("source", "target")]
         contracted = _undirected(lookup_each(graph, ends), "new_source", "new_target")
-        graph, remaining = materialize_and_count(contracted, "edges")
+        graph, remaining = states.materialize_and_count(contracted)
 
     # Undo the contractions from last to first. Without any, the empty graph gives the schema.
     labels = merges.pop() if merges else graph
     for leaders in reversed(merges):
         followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
         label = F.coalesce("component", "leader").alias("component")
-        labels = materialize(followed.select("node", label), "labels")
+        labels = states.materialize(followed.select("node", label))
     return labels.toDF("node", "component")
 
 

@@ -69,6 +69,12 @@ class Succession:
         discard(rows.sparkSession, previous)
         return stored
 
+    def materialize_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store the next state and count its rows in the same pass."""
+        seen = Observation()
+        stored = self.materialize(rows.observe(seen, F.count("*").alias("rows")))
+        return stored, seen.get["rows"]
+
 
 def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write rows to scratch space, with any Parquet `options`, and read them back.
