@@ -16,6 +16,7 @@ from itertools import accumulate, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +26,19 @@ from clickstar.llm.words import lists, offsets_of
 from clickstar.llm.workers import vectorised, whole_text
 from clickstar.sources.scratch import materialize
 
-# A sentence ends at a line feed, or at white space after closing punctuation, and owns that space.
-_SENTENCE_END = re.compile(r"[.!?…\n](?:(?<=\n)|[^\w\s]{0,8}\s)\s*")
-_WORD = re.compile(r"(\S+)\s*")
-# Text without punctuation would be one sentence and never repeat. So one with more blanks than
-# this is cut after every word whose hash the second number divides, wherever that word stands.
-_RUN_ON_BLANKS = 40
-_CLAUSE_WORDS = 5
+# A sentence ends at a line feed, at a full-width stop, or at white space after closing punctuation.
+# It owns the space that follows.
+_SENTENCE_END = re.compile(
+    r"[.!?…。！？\n](?:(?<=\n)|(?<=[。！？])[。！？」』”）]*|[^\w\s]{0,8}\s)\s*"
+)
+# Kana and Chinese characters, which are written without spaces. Each counts as a word.
+_UNSPACED = r"぀-ヿ㐀-鿿\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"([{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
+# Text without punctuation would be one sentence and never repeat. So a sentence with more words
+# than the first number is cut into clauses of at most the second.
+_RUN_ON_WORDS = 40
+_CLAUSE_WORDS = 9
 _RANGES = "array<struct<start: int, end: int>>"
 # With 96 bits, no two of a trillion different spans are expected to share a hash.
 _HASH = ["hash_high", "hash_low"]
@@ -60,8 +67,7 @@ class SpanRule:
         """Each text's spans. An `echo` repeats an earlier span of the same text."""
         digests, places, counts = [], [], []
         for text in texts.to_pylist():
-            bounds = sentence_bounds(text)
-            sentences = [text[start:end].split() for start, end in pairwise(bounds)]
+            bounds, sentences = split_sentences(text)
             spelled = [" ".join(words).encode() for words in sentences]
             runs, seen = self._runs(list(accumulate(map(len, sentences), initial=0))), set()
             for first, end in runs:
@@ -95,16 +101,21 @@ class SpanRule:
         return sorted(runs)
 
 
-def sentence_bounds(text: str) -> list[int]:
-    """Where each sentence starts, and where the last one ends. Every sentence has a word."""
-    bounds = [len(text) - len(text.lstrip())]
+def split_sentences(text: str) -> tuple[list[int], list[list[str]]]:
+    """Where each sentence starts and the last one ends, and their words. None is without any."""
+    words_of = _WORD.findall if _HAS_UNSPACED.search(text) else str.split
+    bounds, sentences = [len(text) - len(text.lstrip())], []
     for end in [*(found.end() for found in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
-        if text.count(" ", bounds[-1], end) > _RUN_ON_BLANKS:
-            words = _WORD.finditer(text, bounds[-1], end)
-            bounds += (word.end() for word in words if _ends_clause(word[1]))
-        if end > bounds[-1]:
+        words = words_of(text[bounds[-1] : end])
+        if len(words) > _RUN_ON_WORDS:
+            ends = [word.end() for word in _WORD.finditer(text, bounds[-1], end)]
+            for first, after in pairwise(_clause_bounds(words)):
+                bounds.append(ends[after - 1])
+                sentences.append(words[first:after])
+        elif words:
             bounds.append(end)
-    return bounds
+            sentences.append(words)
+    return bounds, sentences
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -148,8 +159,14 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return changed.union(unchanged)
 
 
-def _ends_clause(word: str) -> bool:
-    return zlib.crc32(word.encode()) % _CLAUSE_WORDS == 0
+def _clause_bounds(words: list[str]) -> list[int]:
+    """Cut after the word with the least hash in every window (Schleimer et al., 2003).
+
+    Whatever its words and surroundings, a passage is then cut alike but for a window at each end.
+    """
+    windows = sliding_window_view([zlib.crc32(word.encode()) for word in words], _CLAUSE_WORDS)
+    after_least = np.arange(1, len(windows) + 1) + windows.argmin(axis=1)
+    return sorted({0, *after_least.tolist(), len(words)})
 
 
 def _cut_out(rows: pa.StructArray) -> pa.StructArray:

@@ -1,10 +1,13 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clickstar.llm.queries import deduplicated_passages
-from clickstar.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
+from clickstar.llm.repeated_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -13,8 +16,7 @@ def brute_force(texts, rule):
     """The words that stay, from trying every run of sentences that is long enough."""
     seen, results = set(), {}
     for key, text in sorted(texts.items()):
-        bounds = pairwise(sentence_bounds(text))
-        sentences = [tuple(text[start:end].split()) for start, end in bounds]
+        sentences = list(map(tuple, split_sentences(text)[1]))
         removed = set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
@@ -64,6 +66,31 @@ def test_a_passage_is_found_in_text_without_punctuation(spark):
     assert len(cleaned[1].split()) < 145
 
 
+@settings(deadline=None, database=None)
+@given(st.text("abc", min_size=51, max_size=60), st.tuples(*[st.text("abcxyz")] * 4))
+def test_a_long_run_on_passage_shares_a_span_whatever_its_words(passage, around):
+    texts = [" ".join(around[0] + passage + around[1]), "\t".join(around[2] + passage + around[3])]
+    one, other = SpanRule().spans(pa.array(texts)).to_pylist()
+    assert {span["hash_high"] for span in one} & {span["hash_high"] for span in other}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([*" \n\u3000.!”。」山a", "b " * 45, "川" * 45])).map("".join))
+def test_sentences_cover_the_text_and_none_is_empty_or_endless(text):
+    bounds, sentences = split_sentences(text)
+    pieces = ["".join(text[start:end].split()) for start, end in pairwise(bounds)]
+    assert pieces == list(map("".join, sentences))
+    assert "".join(pieces) == "".join(text.split())
+    assert all(1 <= len(words) <= 40 for words in sentences)
+
+
+def test_a_passage_is_found_in_text_without_spaces(spark):
+    passage = "渡し船は夜明け前に出た。町はまだ眠っていた。「かもめが灯台までついてきた！」"
+    texts = [f"一つ目の話。{passage}終わり。", f"別の話です。{passage}続く。"]
+    cleaned = by_id(remove_repeated_spans(documents(spark, texts)), "text")
+    assert cleaned == {0: texts[0], 1: "別の話です。続く。"}
+
+
 def test_odd_rows_have_their_stated_results(any_spark):
     long, short = prose(1, 80_000), prose(2, 24)
     unchanged = [*enumerate(ODD_TEXTS), (20, long), (30, short), (30, short), (None, short)]
