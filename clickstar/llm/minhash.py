@@ -8,6 +8,7 @@ Each shingle is hashed once and falls into one bin, which keeps its least hash (
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 from itertools import pairwise
 
@@ -107,3 +108,8 @@ class MinHasher:
             else:
                 sets.append(hash_together(hashes[first:end, None])[: end - first])
         return sets
+
+
+def alike(common, total, threshold: Fraction):
+    """Whether intersection over union reaches the threshold, in integers, for columns or arrays."""
+    return common * threshold.denominator >= (total - common) * threshold.numerator

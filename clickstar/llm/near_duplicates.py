@@ -5,9 +5,8 @@
 3. A bucket proposes a star: an edge from its most central member to each of the others. That is
    one edge for each member, where all pairs would be quadratic. Edges are confirmed on the
    full sets.
-4. Two members can be alike although neither is like the centre. So buckets whose members remain
-   apart are settled too, in tiles of bounded size. There each leftover member in turn is the
-   centre of a star, which skips what is connected already.
+4. Two members can be alike although neither is like the centre. `leftovers` finds the members
+   for which that is possible, and makes them the centres of further stars.
 5. The groups are the connected components of the confirmed edges.
 
 No bucket is capped. Every intermediate table is written to the shared folder.
@@ -15,18 +14,14 @@ No bucket is capped. Every intermediate table is written to the shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.minhash import SKETCH_FIELDS, MinHasher
+from clickstar.llm.leftovers import further_links
+from clickstar.llm.minhash import SKETCH_FIELDS, MinHasher, alike
 from clickstar.llm.sparse_joins import annotated, keyed, matched, row_key, screen, without
-from clickstar.llm.words import flat, offsets_of
 from clickstar.llm.workers import vectorised, whole_text
 from clickstar.operators.graphs import connected_components
 from clickstar.operators.joins import lookup
@@ -96,17 +91,15 @@ def _grouped(docs: DataFrame, hasher: MinHasher, threshold: Fraction, block: int
     members = _bucket_members(nodes)
 
     # Full sets are larger than their texts, so only those of candidates are made, from the texts.
-    wanted = nodes.select("key", "node").join(members.select("node"), "node", "left_semi")
+    wanted = nodes.select("key", "node").join(members.select("member.node"), "node", "left_semi")
     wanted = materialize(wanted, "candidates")
     shingles = vectorised(spark, hasher.shingles, "array<bigint>")("text").alias("shingles")
     sets = screen(texts, wanted, ["key"])[0].join(wanted, "key").select("node", shingles)
     sets = materialize(sets, "shingles")
 
     spokes = materialize(_confirmed_spokes(members, sets, threshold), "spokes")
-    tiles = _tiles(_unsettled(members, spokes), sets, block)
-    settle = partial(_settle_tiles, threshold=threshold)
-    links = tiles.mapInArrow(settle, "source bigint, target bigint")
-    components = connected_components(links.union(spokes.select("node", "centre.node")))
+    links = further_links(members, spokes, sets, threshold, block)
+    components = connected_components(links.union(spokes.select("member.node", "centre.node")))
 
     linked = nodes.select("node", "digest", "key.doc_id").join(components, "node", "left")
     linked = materialize(linked, "components")
@@ -121,141 +114,31 @@ def _grouped(docs: DataFrame, hasher: MinHasher, threshold: Fraction, block: int
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The buckets with several nodes, as (`bucket`, `node`, `n_shingles`, `pull`, `centre`).
+    """The buckets with several nodes, as (`bucket`, `member`, `centre`).
 
     A node's pull is the total size of its buckets. The member with most pull is the centre: in a
     family of edited copies that is the original, which is nearest to all others.
     """
     cells = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = materialize(cells.groupBy("bucket").count().where("count > 1"), "buckets")
-    pull = F.sum("count").over(Window.partitionBy("node"))
-    shared = matched(cells, sizes, ["bucket"]).withColumn("pull", pull).drop("count")
-    shared = materialize(shared, "shared-buckets")
-    centres = shared.groupBy("bucket").agg(F.max(_strength()).alias("centre"))
+    pull = F.sum("count").over(Window.partitionBy("node")).alias("pull")
+    member = F.struct(pull, "node", "n_shingles").alias("member")
+    shared = materialize(matched(cells, sizes, ["bucket"]).select("bucket", member), "pulls")
+    centres = shared.groupBy("bucket").agg(F.max("member").alias("centre"))
     return materialize(lookup(shared, centres, ["bucket"]), "members")
 
 
-def _strength() -> Column:
-    return F.struct("pull", "node", "n_shingles")
-
-
 def _confirmed_spokes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The star edges (`node`, `centre`) whose sets are alike."""
+    """The star edges (`member`, `centre`) whose sets are alike."""
     # Sets of very different sizes cannot be alike, so theirs need not travel.
-    sizes = F.col("n_shingles"), F.col("centre.n_shingles")
-    possible = members.where(_alike(F.least(*sizes), sum(sizes), threshold))
-    spokes = possible.where("node != centre.node").select("node", "centre").distinct()
-    spokes = materialize(spokes.withColumn("hub", F.col("centre.node")), "star-edges")
+    sizes = F.col("member.n_shingles"), F.col("centre.n_shingles")
+    possible = members.where(alike(F.least(*sizes), sum(sizes), threshold))
+    spokes = possible.where("member != centre").select("member", "centre").distinct()
+    spokes = spokes.withColumns({"node": F.col("member.node"), "hub": F.col("centre.node")})
+    spokes = materialize(spokes, "star-edges")
     hubs, _ = screen(sets.toDF("hub", "hub_shingles"), spokes, ["hub"])
     ends, _ = screen(sets, spokes, ["node"])
     both = lookup(spokes, hubs, ["hub"]).join(ends, "node")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
     total = F.size("shingles").cast("bigint") + F.size("hub_shingles")
-    return both.where(_alike(common, total, threshold)).select("node", "centre")
-
-
-def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The members of buckets that their star has not settled, once for each `home`.
-
-    A node's `hub` is the strongest centre that it is linked to, or itself, so nodes of one hub
-    are connected. A bucket's home is the strongest hub in it. The buckets of one family thus
-    share a home, and its sets travel once instead of once for each band.
-    """
-    hubs = spokes.groupBy("node").agg(F.max("centre").alias("hub"))
-    others = members.where("node != centre.node").join(hubs, "node", "left")
-    others = others.withColumn("hub", F.coalesce("hub", _strength()))
-    others = materialize(others.select("bucket", "node", "n_shingles", "hub"), "hubs")
-    homes = (
-        others.groupBy("bucket")
-        .agg(F.max("hub")["node"].alias("home"), F.min("hub")["node"].alias("weakest"))
-        .where("home != weakest")
-    )
-    crowd = (
-        lookup(others, homes, ["bucket"])
-        .dropna(subset=["home"])
-        .groupBy("home", "node", "n_shingles", F.col("hub.node").alias("hub"))
-        .agg(F.collect_list("bucket").alias("buckets"))
-    )
-    return materialize(crowd, "unsettled")
-
-
-def _tiles(crowd: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Pairs of blocks (`centres`, `members`) that bring together all nodes still to compare.
-
-    Nodes whose hub is the home need not meet each other. They get the blocks from 0 up, and
-    only strays, in the blocks below 0, act as centres.
-    """
-    crowd = crowd.withColumn("stray", F.col("hub") != F.col("home"))
-    weight = F.sum(F.col("n_shingles") + F.size("buckets"))
-    counts = crowd.groupBy("home", "stray").agg(F.ceil(weight / block_shingles).alias("blocks"))
-    number = F.pmod(F.xxhash64("node"), "blocks")
-    blocks = (
-        lookup(crowd, counts, ["home", "stray"])
-        .join(screen(sets, crowd, ["node"])[0], "node")
-        .groupBy("home", F.when(F.col("stray"), -1 - number).otherwise(number).alias("block"))
-        .agg(F.collect_list(F.struct("node", "hub", "buckets", "shingles")).alias("members"))
-    )
-    blocks = materialize(blocks, "blocks")
-    # Each block travels to the stray blocks up to itself, which spreads a large home over tasks.
-    strays = counts.where("stray").select("home", "blocks")
-    partners = F.explode(F.sequence(-F.col("blocks"), F.least("block", F.lit(-1))))
-    visits = blocks.join(strays, "home").select("home", "members", partners.alias("block"))
-    centres = blocks.where("block < 0").withColumnRenamed("members", "centres")
-    return visits.join(centres, ["home", "block"]).select("centres", "members")
-
-
-def _settle_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = [
-            link
-            for centres, members in zip(batch["centres"], batch["members"])
-            for link in _further_spokes(centres.values, members.values, threshold)
-        ]
-        sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"source": sources, "target": targets})
-
-
-def _further_spokes(
-    centres: pa.StructArray, members: pa.StructArray, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Link each centre to the members that share a bucket with it and are not yet connected."""
-    tile, first = pa.concat_arrays([centres, members]), len(centres)
-    nodes, labels = tile.field("node").to_numpy(), tile.field("hub").to_numpy().copy()
-    buckets, shingles = _Sets(tile.field("buckets")), _Sets(tile.field("shingles"))
-    for centre in range(first):
-        apart = first + np.flatnonzero(labels[first:] != labels[centre])
-        near = apart[buckets.overlaps(centre, apart) > 0]
-        total = shingles.sizes[near] + shingles.sizes[centre]
-        for member in near[_alike(shingles.overlaps(centre, near), total, threshold)]:
-            if labels[member] != labels[centre]:
-                labels[labels == labels[member]] = labels[centre]
-                yield nodes[centre], nodes[member]
-
-
-class _Sets:
-    """Sets of 64-bit values, renumbered densely so that membership is an array lookup."""
-
-    def __init__(self, sets: pa.ListArray):
-        encoded = sets.flatten().dictionary_encode()
-        self._elements = encoded.indices.to_numpy()
-        self._marks = np.zeros(len(encoded.dictionary), bool)
-        self._offsets = flat(sets)[1]
-        self.sizes = np.diff(self._offsets)
-
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many elements each of the other sets, none of them empty, shares with the one."""
-        own = self._elements[self._offsets[one] : self._offsets[one + 1]]
-        sizes = self.sizes[others]
-        bounds = offsets_of(sizes)
-        places = np.arange(bounds[-1]) + np.repeat(self._offsets[others] - bounds[:-1], sizes)
-        self._marks[own] = True
-        shared = np.add.reduceat(self._marks[self._elements[places]], bounds[:-1], dtype=np.int64)
-        self._marks[own] = False
-        return shared
-
-
-def _alike(common, total, threshold: Fraction):
-    """Whether intersection over union reaches the threshold, in integers, for columns or arrays."""
-    return common * threshold.denominator >= (total - common) * threshold.numerator
+    return both.where(alike(common, total, threshold)).select("member", "centre")

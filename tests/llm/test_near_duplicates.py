@@ -7,11 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clickstar.llm import leftovers
 from clickstar.llm.minhash import MinHasher
 from clickstar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from clickstar.llm.queries import near_duplicate_groups
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, frame
 
 
 def shingles(text):
@@ -58,6 +59,45 @@ def test_a_crowded_family_loses_no_link_between_its_outliers(shuffling_spark):
     assert_rows(group_near_duplicates(docs, 0.85, block_shingles=3_000), expected)
 
 
+def test_a_filled_template_needs_few_further_centres(spark, monkeypatch):
+    chance, template, centres = random.Random(1), prose(4, 104).split(), set()
+
+    def filled(key, gaps):
+        places = chance.sample(range(10, 95, 6), gaps)
+        return [f"own{key}" if at in places else word for at, word in enumerate(template)]
+
+    def watched_tiles(crowd, *rest, tiles=leftovers._tiles):
+        centres.update(row.node for row in crowd.where("is_centre").collect())
+        return tiles(crowd, *rest)
+
+    family = [template, *(filled(key, 1 + key % 3) for key in range(240))]
+    # Each of the longer texts is too long for the template, but like one of its shortened copies.
+    for key, short in enumerate([template[:-8], template[8:]]):
+        family += [short, short + prose(50 + key, 12).split()]
+    texts = dict(enumerate(map(" ".join, family)))
+
+    monkeypatch.setattr(leftovers, "_tiles", watched_tiles)
+    groups = group_near_duplicates(documents(spark, texts.items()), 0.85)
+    assert_rows(groups, brute_force(texts, "0.85"))
+    assert len(centres) <= 4
+
+
+def test_every_pair_that_the_limits_allow_has_a_centre(spark):
+    chance = random.Random(2)
+    rows = [
+        (home, node, chance.choice([home, -node]), chance.randint(8, 14), chance.randint(5, 13))
+        for home in range(40)
+        for node in range(1, 12)
+    ]
+    columns = dict.fromkeys(["home", "node", "hub", "n_shingles", "limit"], "bigint")
+    crowd = leftovers._with_centres(frame(spark, columns, rows)).collect()
+    assert any(row.is_centre and row.hub == row.home for row in crowd)
+    for one, other in combinations(crowd, 2):
+        fit = one.n_shingles <= other.limit and other.n_shingles <= one.limit
+        if fit and one.home == other.home and one.hub != other.hub:
+            assert one.is_centre or other.is_centre
+
+
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
     words = prose(1, 104).split()
     texts = [" ".join(words[: size + 4]) for size in (100, 80, 64, 51)]
