@@ -16,22 +16,33 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickstar.llm.chat_templates import INSTRUCT, ChatTemplate
-from clickstar.llm.workers import prepare_workers, records, whole_text
+from clickstar.llm.workers import prepare_workers, records, slices, whole_text
 
 STRETCH_TURNS = 128
 
-_DIGESTS = {
-    "conv_id": "bigint",
-    "n_turns": "bigint",
-    "turns_sha256": "string",
-    "loss_chars": "bigint",
-    "loss_sha256": "string",
-    "formatted_chars": "bigint",
-    "in_order": "boolean",
-}
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+_DIGEST = pa.struct(
+    {
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "in_order": pa.bool_(),
+    }
+)
+_DIGESTS = pa.schema({"conv_id": pa.int64(), "digest": _DIGEST})
+_TURNS_OR_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "position": pa.int64(),
+        "in_order": pa.bool_(),
+        "segments": pa.list_(pa.struct({"text": pa.string(), "loss": pa.bool_()})),
+        "digest": _DIGEST,
+    }
+)
 
 
 def format_turns(
@@ -39,8 +50,8 @@ def format_turns(
 ) -> DataFrame:
     """Format rows of (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
-    Each gives one row of `conv_id`, `position` (from 0), `role`, `in_order` and `segments`, an
-    array of (`text`, `loss`). A conversation's text is all its segments by position.
+    Each gives one row of `conv_id`, `position` (from 0), `role`, `in_order`, `segments`, an array
+    of (`text`, `loss`), and `is_last`. A conversation's text is all its segments by position.
 
     No row is dropped. One whose role may not come next, or is unknown, is written all the same
     and is not `in_order`. A null text or role is empty, null turns come last, and ties are put
@@ -63,13 +74,15 @@ def format_turns(
         "stretch",
         F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.lag("final").over(earlier).alias("entry"),
-    ).dropna(subset=["before"])
+        F.lead("size").over(earlier).alias("after"),
+    ).dropna("all", subset=["before", "after"])
 
     within = Window.partitionBy("stretch").orderBy("turn", "role", "text")
     placed = rows.join(entries, "stretch", "left").withColumns(
         {
             "position": F.coalesce("before", F.lit(0)) + F.row_number().over(within) - 1,
             "state": F.coalesce(F.lag("role").over(within), "entry"),
+            "is_last": F.lead("role").over(within).isNull() & F.col("after").isNull(),
         }
     )
     return placed.select(
@@ -78,6 +91,7 @@ def format_turns(
         "role",
         _is_allowed(template).alias("in_order"),
         _segments(template).alias("segments"),
+        "is_last",
     )
 
 
@@ -97,15 +111,22 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     """Digest what formatted text really holds, so that it can be compared with its source.
 
     For each conversation, `turns_sha256` covers the parsed turns, each as role and text with a
-    line feed after both. `loss_sha256` covers the unescaped text under the loss mask. A digest
-    is sequential, so a conversation streams through one task, a slice at a time.
+    line feed after both. `loss_sha256` covers the unescaped text under the loss mask.
+
+    Rows may come in any order. A conversation whose rows follow each other, as `format_turns`
+    leaves nearly all, is digested where it lies. Only the others' texts are shuffled; a digest is
+    sequential, so each of those streams through one task, a slice at a time.
     """
     prepare_workers(formatted.sparkSession)
-    columns = (F.col("conv_id").cast("bigint"), "position", "in_order", "segments")
-    ordered = formatted.select(*columns).repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "position").mapInArrow(
-        partial(_digest_partition, template=template),
-        ", ".join(f"{name} {kind}" for name, kind in _DIGESTS.items()),
+    columns = (F.col("conv_id").cast("bigint"), "position", "in_order", "segments", "is_last")
+    reduced = formatted.select(*columns).mapInArrow(
+        partial(_digest_whole_ones, template=template), from_arrow_schema(_TURNS_OR_DIGESTS)
+    )
+    return (
+        reduced.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .mapInArrow(partial(_digest_rest, template=template), from_arrow_schema(_DIGESTS))
+        .select("conv_id", "digest.*")
     )
 
 
@@ -139,16 +160,29 @@ def _escaped(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
-def _digest_partition(
+def _digest_whole_ones(
+    batches: Iterator[pa.RecordBatch], template: ChatTemplate
+) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        rows = []
+        for conv_id, run in groupby(part.to_pylist(), itemgetter("conv_id")):
+            turns = list(run)
+            if turns[-1]["is_last"] and all(t["position"] == at for at, t in enumerate(turns)):
+                rows.append({"conv_id": conv_id, "digest": _digest(turns, template)})
+            else:
+                rows += turns
+        yield pa.RecordBatch.from_pylist(rows, _TURNS_OR_DIGESTS)
+
+
+def _digest_rest(
     batches: Iterator[pa.RecordBatch], template: ChatTemplate
 ) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _DIGESTS.items()})
     digests = (
-        {"conv_id": conv_id, **_digest(turns, template)}
-        for conv_id, turns in groupby(records(batches), itemgetter("conv_id"))
+        {"conv_id": conv_id, "digest": digest or _digest(turns, template)}
+        for (conv_id, digest), turns in groupby(records(batches), itemgetter("conv_id", "digest"))
     )
     while rows := list(islice(digests, 1_000)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
 
 
 def _digest(turns: Iterable[dict], template: ChatTemplate) -> dict:

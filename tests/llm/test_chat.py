@@ -81,6 +81,16 @@ def test_any_rows_can_be_read_back(any_spark):
     assert_rows(read_back(formatted).drop("formatted_chars", "in_order"), expected)
 
 
+def test_digests_do_not_depend_on_where_the_rows_lie(spark):
+    rows = [(key, at, ROLES["ua"[at % 2]], f"{key} {at}") for key in range(12) for at in range(key)]
+    formatted = format_turns(frame(spark, TURNS, rows), stretch_turns=8)
+    ends = by_id(formatted.where("is_last"), "position", "conv_id")
+    assert ends == {key: key - 1 for key in range(1, 12)}
+    digests = sorted(read_back(formatted).collect())
+    assert [row.n_turns for row in digests] == list(range(1, 12))
+    assert sorted(read_back(formatted.repartition(3, "position")).collect()) == digests
+
+
 def test_no_turns_give_no_conversations(spark):
     assert by_id(read_back(format_turns(frame(spark, TURNS, []))), "n_turns", "conv_id") == {}
 
