@@ -3,6 +3,9 @@
 Pages are not shuffled for this. Each task pools its pages of equal structure, and only those
 expressions are aligned: first in several lanes for each host, then across the lanes. So a host
 with a third of all pages costs no more than any other.
+
+A host whose layouts do not fit one wrapper gets several, and each page is extracted with the one
+that took in its structure.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -20,29 +24,57 @@ from pyspark.sql import functions as F
 
 from clickstar.llm.articles import article_blocks
 from clickstar.llm.html_tokens import Text, tokenize
+from clickstar.llm.shared_slots import share_slots
 from clickstar.llm.workers import prepare_workers, records, vectorised, whole_text
 from clickstar.llm.wrappers import Pattern, generalise
-from clickstar.operators.joins import lookup
-from clickstar.sources.scratch import materialize
+from clickstar.operators.joins import lookup, matching
+from clickstar.sources.scratch import materialize, materialize_and_count
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _LANES = 16
-# A wrapper takes in no structure that would make it larger than this. Pages with such a structure
-# lose nothing, since each page is aligned with the wrapper again when it is extracted.
+# A structure that would take a wrapper past either bound starts a further wrapper for its host.
 _WRAPPER_PARTS = 2_000
+_WRAPPER_SHAPES = 100_000
 _POOLED_PARTS = 100_000
-_COLUMNS = "host string, lane bigint, shape bigint, wrapper string"
+_COLUMNS = (
+    "host string, lane bigint, shape bigint, wrapper string, pages bigint, shapes array<bigint>"
+)
+
+
+class _Layout(NamedTuple):
+    """A wrapper, the number of its pages and the hashes of their structures."""
+
+    pattern: Pattern
+    pages: int
+    shapes: list[int]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row (`host`, `wrapper`) for each host, to be read with `Pattern.from_json`."""
+    """Rows of (`host`, `layout`, `wrapper`, `pages`, `shapes`), one or more for each host.
+
+    Read a `wrapper` with `Pattern.from_json`. Each page with a host and any text is among the
+    `pages` of exactly one, whose `shapes` name its structure. Layout 0 has the host's most pages.
+    """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(_host(), whole_text("html").alias("html")).where("host != ''")
     patterns = hosted.mapInArrow(lambda batches: _to_batches(_pool(records(batches))), _COLUMNS)
     for _ in ("within lanes", "across lanes"):
         lanes = patterns.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")
         patterns = lanes.mapInArrow(lambda batches: _to_batches(_fold(records(batches))), _COLUMNS)
-    return materialize(patterns.select("host", "wrapper").hint("rebalance"), "wrappers")
+    layout = F.array_min("shapes").alias("layout")
+    named = patterns.select("host", layout, "wrapper", "pages", "shapes")
+    wrappers = materialize(named.hint("rebalance"), "wrappers")
+
+    commonest = F.max_by("layout", F.struct("pages", "layout")).alias("commonest")
+    hosts = wrappers.groupBy("host").agg(commonest, F.count("*").alias("layouts"))
+    split, count = materialize_and_count(hosts.where("layouts > 1").drop("layouts"), "hosts")
+    if not count:
+        return wrappers.withColumn("layout", F.lit(0).cast("bigint"))
+    shared = share_slots(wrappers.join(split, "host", "left_semi"))
+    single = wrappers.join(split, "host", "left_anti")
+    whole = single.unionByName(shared).join(split, "host", "left")
+    layout = F.when(F.col("layout") != F.col("commonest"), F.col("layout")).otherwise(0)
+    return materialize(whole.withColumn("layout", layout).drop("commonest"), "wrappers")
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -53,13 +85,16 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     is judged by its own structure. Repeated rows are each extracted, and other columns ignored.
 
     Args:
-        wrappers: A result of `infer_wrappers` to use, such as that of an earlier crawl.
+        wrappers: A result of `infer_wrappers` to use, such as that of an earlier crawl. A structure
+            that none of them has seen is aligned with its host's commonest wrapper.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     rows = pages.select("page_id", "url", _host(), whole_text("html").alias("html"))
     extract = vectorised(pages.sparkSession, _articles, "string")
     text = extract(F.struct("html", "wrapper")).alias("text")
-    return lookup(rows, wrappers, ["host"]).select("page_id", "url", text)
+    key = ["host", "layout"]
+    wrapped = lookup(_with_layout(rows, wrappers), wrappers.select(*key, "wrapper"), key)
+    return wrapped.select("page_id", "url", text)
 
 
 def article_text(html: str, wrapper: Pattern | None = None) -> str:
@@ -75,6 +110,29 @@ def _host() -> Column:
     return F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host")
 
 
+def _with_layout(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the layout of each page's wrapper. Only hosts with several have pages parsed for it."""
+    further = wrappers.where("layout != 0")
+    if further.isEmpty():
+        return rows.withColumn("layout", F.lit(0).cast("bigint"))
+    shape = vectorised(rows.sparkSession, _shapes, "bigint")("html").alias("shape")
+    digested = rows.withColumn("digest", F.xxhash64("html"))
+    shaped = matching(digested, further.select("host")).select("host", "digest", shape)
+    taken = further.select("host", "layout", F.explode("shapes").alias("shape"))
+    routes = materialize(shaped.distinct(), "shapes").join(taken, ["host", "shape"]).drop("shape")
+    routed = lookup(digested, materialize(routes, "layouts"), ["host", "digest"])
+    return routed.drop("digest").withColumn("layout", F.coalesce("layout", F.lit(0)))
+
+
+def _shapes(pages: pa.Array) -> pa.Array:
+    patterns = (Pattern.of_page(list(tokenize(html))) for html in pages.to_pylist())
+    return pa.array(map(_shape, patterns), pa.int64())
+
+
+def _shape(pattern: Pattern) -> int:
+    return xxhash.xxh3_64_intdigest(pattern.expression().encode()) >> 1
+
+
 def _articles(rows: pa.StructArray) -> pa.Array:
     read = lru_cache(maxsize=None)(lambda text: text and Pattern.from_json(text))
     texts = [article_text(row["html"], read(row["wrapper"])) for row in rows.to_pylist()]
@@ -83,37 +141,54 @@ def _articles(rows: pa.StructArray) -> pa.Array:
 
 def _pool(pages: Iterable[dict]) -> Iterator[tuple]:
     """Merge pages of one host and structure. Their order cannot matter for that."""
-    pooled: dict[tuple, Pattern] = {}
+    pooled: dict[tuple, _Layout] = {}
     parts = 0
     for page in pages:
         pattern = Pattern.of_page(list(tokenize(page["html"])))
-        shape = xxhash.xxh3_64_intdigest(pattern.expression().encode()) >> 1
-        key = (page["host"], shape % _LANES, shape)
+        if not pattern.children:
+            continue
+        shape = _shape(pattern)
+        key, layout = (page["host"], shape % _LANES, shape), _Layout(pattern, 1, [shape])
         if key in pooled:
-            pooled[key] = generalise(pooled[key], pattern)
+            pooled[key] = _merge_alike(pooled[key], layout)
         else:
-            pooled[key], parts = pattern, parts + pattern.size()
+            pooled[key], parts = layout, parts + pattern.size()
         if parts > _POOLED_PARTS:
-            yield from ((*key, pattern) for key, pattern in pooled.items())
+            yield from ((*key, *layout) for key, layout in pooled.items())
             pooled, parts = {}, 0
-    yield from ((*key, pattern) for key, pattern in pooled.items())
+    yield from ((*key, *layout) for key, layout in pooled.items())
 
 
 def _fold(rows: Iterable[dict]) -> Iterator[tuple]:
-    """Align each lane's structures in a fixed order. The lane becomes the result's shape."""
+    """Align each lane's structures in a fixed order, into as many wrappers as they need.
+
+    A full wrapper gets a lane to itself. The last joins lane 0, with its old lane as its shape.
+    """
     for (host, lane), own in groupby(rows, itemgetter("host", "lane")):
-        wrapper = None
-        for _, alike in groupby(own, itemgetter("shape")):
-            pattern = reduce(generalise, (Pattern.from_json(row["wrapper"]) for row in alike))
-            wider = generalise(wrapper, pattern) if wrapper else pattern
-            if pattern.children and wider.size() <= _WRAPPER_PARTS:
-                wrapper = wider
-        if wrapper:
-            yield host, 0, lane, wrapper
+        by_shape = groupby(own, itemgetter("shape"))
+        layouts = (reduce(_merge_alike, map(_read_layout, alike)) for _, alike in by_shape)
+        wrapper, pages, shapes = next(layouts)
+        for layout in layouts:
+            wider = generalise(wrapper, layout.pattern)
+            if wider.size() > _WRAPPER_PARTS or len(shapes) + len(layout.shapes) > _WRAPPER_SHAPES:
+                yield host, shapes[0], shapes[0], wrapper, pages, shapes
+                wrapper, pages, shapes = layout
+            else:
+                wrapper, pages = wider, pages + layout.pages
+                shapes += layout.shapes
+        yield host, 0, lane, wrapper, pages, shapes
+
+
+def _read_layout(row: dict) -> _Layout:
+    return _Layout(Pattern.from_json(row["wrapper"]), row["pages"], row["shapes"])
+
+
+def _merge_alike(one: _Layout, other: _Layout) -> _Layout:
+    return _Layout(generalise(one.pattern, other.pattern), one.pages + other.pages, one.shapes)
 
 
 def _to_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, 100)):
-        hosts, lanes, shapes, patterns = zip(*some)
-        wrappers = [json.dumps(pattern, separators=",:") for pattern in patterns]
-        yield pa.record_batch({"host": hosts, "lane": lanes, "shape": shapes, "wrapper": wrappers})
+        columns = dict(zip(("host", "lane", "shape", "wrapper", "pages", "shapes"), zip(*some)))
+        columns["wrapper"] = [json.dumps(part, separators=",:") for part in columns["wrapper"]]
+        yield pa.record_batch(columns)

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import partial, reduce
 from typing import NamedTuple
 
 import xxhash
@@ -108,6 +110,20 @@ class Pattern(NamedTuple):
         """The number of parts."""
         return 1 + sum(child.size() for child in self.children)
 
+    def slots(self, place: int = 0) -> Iterator[tuple[int, Slot]]:
+        """Each slot in order with its place: a hash of its path, which holds across wrappers."""
+        if self.slot:
+            yield place, self.slot
+        seen: Counter[str] = Counter()
+        for child in _ungrouped(self.children):
+            seen[child.label] += 1
+            yield from child.slots(_hash(f"{place} {child.label} {seen[child.label]}") >> 1)
+
+    def with_slots(self, slots: Iterator[Slot]) -> Pattern:
+        """The same expression with other slots, given in order."""
+        slot = self.slot and next(slots)
+        return self._replace(slot=slot, children=[part.with_slots(slots) for part in self.children])
+
     def expression(self) -> str:
         """The usual notation, with `#fixed` for the template's own texts."""
         content = "".join(child.expression() for child in self.children)
@@ -130,6 +146,11 @@ def generalise(one: Pattern, other: Pattern, same_page: bool = False) -> Pattern
     )
 
 
+def pool_slots(slots: Iterable[Slot]) -> Slot:
+    """What different pages have put at one place, taken together."""
+    return reduce(partial(_pooled, same_page=False), slots)
+
+
 def _align(ours: Sequence[Pattern], theirs: Sequence[Pattern], same_page: bool) -> list[Pattern]:
     if _labels(ours) == _labels(theirs):
         return [generalise(one, other, same_page) for one, other in zip(ours, theirs)]
@@ -197,6 +218,11 @@ def _pooled(one: Slot, other: Slot, same_page: bool) -> Slot:
     )
 
 
+def _ungrouped(parts: Iterable[Pattern]) -> Iterator[Pattern]:
+    for part in parts:
+        yield from _ungrouped(part.children) if part.is_group else [part]
+
+
 def _labels(parts: Iterable[Pattern]) -> list[str]:
     return [part.label for part in parts]
 

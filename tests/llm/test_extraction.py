@@ -35,6 +35,17 @@ def unmarked_page(number):
     return markup, "\n".join(blocks)
 
 
+def page_in_layout(number, layout, boxes):
+    """An unmarked page of unique structure with its layout's fixed boxes, and its article."""
+
+    def name(*numbers):
+        return "x".join(map(str, numbers)).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+    markup, article = unmarked_page(number)
+    fixed = "".join(f"<div class={name(layout, box)}>Box {box}</div>" for box in range(boxes))
+    return f"{markup}{fixed}<div class={name(number)}><a href=/z>Next</a></div>", article
+
+
 def test_mismatches_become_slots_options_and_repeats():
     pages = [
         "<h1>First story</h1><dl><dt>a<dd>b</dl><p>End",
@@ -84,6 +95,30 @@ def test_the_wrapper_finds_what_one_page_alone_cannot(any_spark):
     assert infer_wrappers(pages.repartition(5)).collect() == infer_wrappers(pages).collect()
 
 
+def test_layouts_that_outgrow_one_wrapper_all_lose_their_template(any_spark):
+    hosts = {
+        "many-layouts": [page_in_layout(n, n % 40, 100) for n in range(120)],
+        "huge-pages": [page_in_layout(n, 0, 1_100) for n in range(3)],
+        "one-layout": [unmarked_page(n) for n in range(1, 9)],
+    }
+    cases = [(f"//{host}", *page) for host, own in hosts.items() for page in own]
+    pages = frame(any_spark, PAGES, [(key, *case[:2]) for key, case in enumerate(cases)])
+    wrappers = infer_wrappers(pages)
+    texts = by_id(extract_articles(pages, wrappers), "text", "page_id")
+    assert texts == {key: article for key, (_, _, article) in enumerate(cases)}
+    assert_rows(wrappers.groupBy("host").sum("pages"), zip(hosts, map(len, hosts.values())))
+    several = wrappers.where("host = 'many-layouts'").collect()
+    assert max(Pattern.from_json(row.wrapper).size() for row in several) <= 2_000
+    assert sorted(infer_wrappers(pages.repartition(5)).collect()) == sorted(wrappers.collect())
+
+
+def test_several_wrappers_of_an_earlier_crawl_serve_an_unseen_structure(spark):
+    earlier = frame(spark, PAGES, [(n, "//a", page_in_layout(n, 0, 1_100)[0]) for n in range(3)])
+    markup, article = page_in_layout(7, 0, 1_100)
+    later = frame(spark, PAGES, [(7, "//a", markup)])
+    assert_rows(extract_articles(later, infer_wrappers(earlier)), [(7, "//a", article)])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = [prose(line, 5) for line in range(20_000)]
     cases = [
