@@ -47,6 +47,16 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return {name: found[at].getLen() for at, name in enumerate(self._names(found, pattern))}
 
+    def modified(self, name: str) -> int:
+        """A file's modification time, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
+    def set_modified(self, name: str, millis: int) -> None:
+        """Set a file's modification time, or fail where the file system does not keep it."""
+        self._fs.setTimes(self._child(name), millis, -1)
+        if self.modified(name) != millis:
+            raise OSError(f"Could not set the modification time of {name} in {self.path}")
+
     def walk(self) -> list[str]:
         """The full paths of all files in and below the folder."""
         found, paths = self._fs.listFiles(self._root, True), []

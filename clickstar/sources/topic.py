@@ -6,10 +6,9 @@ Both sources give the columns of `MESSAGE_COLUMNS`, so no job knows which one it
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +119,11 @@ class MessageFiles:
             return messages.repartition(cores, *MESSAGE_KEY)
         return messages
 
-    def read_files(self, spark: SparkSession, uris: Iterable[str]) -> DataFrame:
-        """The messages in some of the files, named as `DataFrame.inputFiles` does."""
-        reader = spark.read.schema(ddl(MESSAGE_COLUMNS))
-        return reader.parquet(*map(unquote, uris), recursiveFileLookup=True)
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages of all new files in each batch, in no order."""
+        # By default, Spark skips a new file that is dated a week before the latest one.
+        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("maxFileAge", "3650000d")
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -78,8 +78,7 @@ def start_star_load_twice(messages: DataFrame, warehouse: Warehouse, checkpoints
             rival.result()
 
     rerun = StarLoad(StarLoader(warehouse), checkpoints, "first")
-    for share in Feed(warehouse.spark, rerun).shares():
-        rerun.catch_up(share)
+    rerun.catch_up(Feed(warehouse.spark, rerun).stream())
 
 
 def start_transfer_twice(source: MessageSource, warehouse: Warehouse) -> None:

@@ -1,7 +1,8 @@
 """Run a streaming job on a source: in arrival order, in bounded batches, and resumably.
 
 Kafka does all that itself. A folder's files come in no order and in any size, so their messages
-are first dealt into shares of one batch each, which are kept beside the job's checkpoint.
+are first dealt into shares of one batch each, which are kept beside the job's checkpoint. A share
+is one file, and the job reads them as a file stream that takes one for each trigger.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ import json
 import math
 import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, ddl
+from clickstar.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, MESSAGE_KEY, ddl
 from clickstar.session import cached
 from clickstar.sources.files import Folder
 from clickstar.sources.literals import literal
@@ -25,7 +27,8 @@ from clickstar.streaming.job import TRIGGER_SECONDS, StreamJob
 
 REPLAY_BATCH_SETTING = "spark.clickstar.replayBatchSize"
 _DEFAULT_REPLAY_BATCH = 1_000_000
-_FEWEST_PER_FILE = 2_000
+# The endings of a share that the job's stream sees, and of one that it does not see yet.
+_PUBLISHED, _HELD = ".parquet", ".held"
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -35,60 +38,83 @@ class Feed:
 
     def __init__(self, spark: SparkSession, job: StreamJob):
         self._spark = spark
-        self._folder = Folder(spark, f"{job.checkpoint}/feed")
-        self._deliveries, self._seen_files = [], set()
-        for name in self._folder.glob("*.json"):
-            self._remember(json.loads(self._folder.read_text(name)))
-        self._next = len(self._folder.glob("*.done"))
+        self.path = f"{job.checkpoint}/feed"
+        self._folder = Folder(spark, self.path)
+        if self._folder.glob("*.json"):
+            raise ValueError(f"{self.path} has an older format; resuming would repeat its messages")
 
     def poll(self, source: MessageFiles) -> Feed:
         """Take in the source's files that no earlier delivery has had."""
-        if new := sorted(set(source.read(self._spark).inputFiles()) - self._seen_files):
-            self.take_in(source.read_files(self._spark, new), source.batch_size, new)
+        _Intake(self, source.batch_size, publish=False).catch_up(source.stream(self._spark))
         return self
 
-    def take_in(self, messages: DataFrame, batch_size: int, files: Collection[str] = ()) -> Feed:
-        """Deal messages into full shares by arrival order. The last share gets the rest."""
+    def take_in(
+        self, messages: DataFrame, batch_size: int, delivery: int = 0, publish: bool = False
+    ) -> Feed:
+        """Deal messages into full shares by arrival order. The last share gets the rest.
+
+        A delivery appears whole or not at all, and repeating it changes nothing.
+        """
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1")
+        if self._folder.has(folder := f"shares-{delivery:010}"):
+            return self
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         in_order = messages.repartitionByRange(tasks, *ARRIVAL_ORDER)
         in_order = in_order.sortWithinPartitions(*ARRIVAL_ORDER)
-        folder = f"shares-{uuid.uuid4().hex}"
+        draft = f"_draft-{uuid.uuid4().hex}"
         with cached(in_order.withColumn("row", F.monotonically_increasing_id())) as numbered:
             part = F.shiftright("row", _ROW_BITS).cast("int")
             sizes = dict(numbered.groupBy(part).count().collect())
             before = list(accumulate((sizes.get(n, 0) for n in range(tasks)), initial=0))
             place = literal(before, "array<bigint>")[part] + F.col("row") % 2**_ROW_BITS
             dealt = numbered.withColumn("share", F.call_function("div", place, F.lit(batch_size)))
-            # Several files let a batch be parsed on all cores.
-            cores = self._spark.sparkContext.defaultParallelism
-            per_file = max(math.ceil(batch_size / cores), _FEWEST_PER_FILE)
-            writer = dealt.drop("row").write.option("maxRecordsPerFile", per_file)
-            writer.partitionBy("share").parquet(f"{self._folder.path}/{folder}")
-        delivery = {"folder": folder, "shares": math.ceil(before[-1] / batch_size), "files": files}
-        self._folder.write_text(f"{len(self._deliveries):010}.json", json.dumps(delivery))
-        self._remember(delivery)
+            writer = dealt.drop("row").repartition("share").write.option("maxRecordsPerFile", 0)
+            writer.partitionBy("share").parquet(f"{self.path}/{draft}")
+        self._line_up(draft, math.ceil(before[-1] / batch_size), _PUBLISHED if publish else _HELD)
+        self._folder.rename(draft, folder)
         return self
 
+    def stream(self) -> DataFrame:
+        """Publish all shares, and give the stream of them."""
+        for name in self._folder.glob(f"shares-*/*{_HELD}"):
+            self._publish(name)
+        return self._published()
+
     def shares(self) -> Iterator[DataFrame]:
-        """Each waiting share as a stream for the job to catch up with.
+        """Publish the shares one by one and give the stream after each, so that a job can stop."""
+        for name in self._folder.glob(f"shares-*/*{_HELD}"):
+            self._publish(name)
+            yield self._published()
+
+    def _line_up(self, draft: str, count: int, ending: str) -> None:
+        """Spark takes the oldest file first, so each share is dated after the one before it."""
+        latest = map(self._folder.modified, self._folder.glob("shares-*/[0-9]*")[-1:])
+        start = max([time.time_ns() // 10**6, *latest]) + 1
+        for number in range(count):
+            [written] = self._folder.glob(f"{draft}/share={number}/*.parquet")
+            self._folder.rename(written, name := f"{draft}/{number:010}{ending}")
+            self._folder.set_modified(name, start + number)
+
+    def _publish(self, name: str) -> None:
+        self._folder.rename(name, name.removesuffix(_HELD) + _PUBLISHED)
+
+    def _published(self) -> DataFrame:
+        reader = self._spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("maxFilesPerTrigger", 1)
+        messages = reader.parquet(f"{self.path}/shares-*/*{_PUBLISHED}")
+        # A batch is one file, but is parsed on all cores.
+        return messages.repartition(self._spark.sparkContext.defaultParallelism, *MESSAGE_KEY)
 
-        A share counts as done when the next one is asked for. After a stop it may come again,
-        and the job's checkpoint then knows its files.
-        """
-        while self._next < len(self._deliveries):
-            folder, count = self._deliveries[self._next]
-            for number in range(len(self._folder.glob(f"{folder}/_*.done")), count):
-                reader = self._spark.readStream.schema(ddl(MESSAGE_COLUMNS))
-                yield reader.parquet(f"{self._folder.path}/{folder}/share={number}/*.parquet")
-                self._folder.write_text(f"{folder}/_{number}.done", "")
-            self._folder.write_text(f"{self._next:010}.done", "")
-            self._next += 1
 
-    def _remember(self, delivery: dict) -> None:
-        self._deliveries.append((delivery["folder"], delivery["shares"]))
-        self._seen_files.update(delivery["files"])
+class _Intake(StreamJob):
+    """Makes a delivery of each batch of a folder's new files."""
+
+    def __init__(self, feed: Feed, batch_size: int, publish: bool):
+        super().__init__(f"{feed.path}/intake")
+        self._feed, self._batch_size, self._publish = feed, batch_size, publish
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self._feed.take_in(batch, self._batch_size, batch_id, self._publish)
 
 
 def consume(
@@ -108,15 +134,18 @@ def consume(
             job.start(source.stream(spark), trigger_seconds).awaitTermination()
         return
     feed = Feed(spark, job)
-    while True:
-        due = time.monotonic() + (trigger_seconds or 0)
-        for share in feed.poll(source).shares():
-            due = time.monotonic() + (trigger_seconds or 0)
-            job.catch_up(share)
-            _wait_until(due)
-        if trigger_seconds is None:
-            return
-        _wait_until(due)
+    if trigger_seconds is None:
+        job.catch_up(feed.poll(source).stream())
+        return
+    intake = _Intake(feed, source.batch_size, publish=True)
+    with ExitStack() as running:
+        queries = []
+        for part, messages in ((job, feed.poll(source).stream()), (intake, source.stream(spark))):
+            queries.append(part.start(messages, trigger_seconds))
+            running.callback(queries[-1].stop)
+        # `awaitAnyTermination` would also return for the session's unrelated queries.
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
 
 
 def arrivals(messages: DataFrame, job: StreamJob, batches: int) -> Iterator[DataFrame]:
@@ -143,11 +172,20 @@ def spent_shares(spark: SparkSession, path: str) -> list[str]:
     """The folders of shares that the jobs with a checkpoint directly below `path` have finished."""
     top = Folder(spark, path)
     spent = []
-    for marker in top.glob("*/feed/*.done"):
-        delivery = json.loads(top.read_text(f"{marker.removesuffix('.done')}.json"))
-        spent.append(f"{marker.rpartition('/')[0]}/{delivery['folder']}")
-    return [f"{path}/{name}" for name in spent if top.has(name)]
-
-
-def _wait_until(moment: float) -> None:
-    time.sleep(max(moment - time.monotonic(), 0))
+    for feed in top.glob("*/feed"):
+        last = _last_finished_share(Folder(spark, f"{path}/{feed.removesuffix('/feed')}"))
+        for delivery in top.glob(f"{feed}/shares-{'[0-9]' * 10}"):
+            if all(share <= f"{feed}/{last}" for share in top.glob(f"{delivery}/[0-9]*")):
+                spent.append(f"{path}/{delivery}")
+    return spent
+
+
+def _last_finished_share(checkpoint: Folder) -> str:
+    """The file of the last batch that Spark has committed, named from the feed's folder."""
+    commits = [int(name.removeprefix("commits/")) for name in checkpoint.glob("commits/[0-9]*")]
+    if not commits:
+        return ""
+    offset = json.loads(checkpoint.read_text(f"offsets/{max(commits)}").splitlines()[-1])
+    log = f"sources/0/{offset['logOffset']}"
+    _, *files = checkpoint.read_text(log if checkpoint.has(log) else f"{log}.compact").splitlines()
+    return max("/".join(json.loads(file)["path"].split("/")[-2:]) for file in files)

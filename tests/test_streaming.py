@@ -1,4 +1,6 @@
+import os
 import shutil
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -17,8 +19,9 @@ from clickstar.streaming.aggregates import (
     HourlyStoreViews,
     TopProducts,
 )
-from clickstar.streaming.feeds import arrivals, consume, spent_shares
+from clickstar.streaming.feeds import Feed, arrivals, consume, spent_shares
 from clickstar.streaming.ingest import CleanEvents, StarLoad
+from clickstar.streaming.job import StreamJob
 from clickstar.streaming.journeys import CartMatches, DeviceSessions
 from clickstar.streaming.live_table import LiveTable
 from tests.awkward import write_awkward_snapshot
@@ -35,6 +38,18 @@ JOBS = {
 }
 
 
+class Recorder(StreamJob):
+    """Notes the offsets in each batch, and the runs of a query that brought them."""
+
+    def __init__(self, folder):
+        super().__init__(str(folder / "checkpoint"))
+        self.batches, self.runs = [], set()
+
+    def write(self, batch, batch_id):
+        self.batches.append(sorted(row.kafka_offset for row in batch.collect()))
+        self.runs.add(batch.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Publish made-up events as one more micro-batch and let a job catch up with them."""
@@ -130,21 +145,48 @@ def test_a_stream_resumes_after_housekeeping_removed_its_spent_shares(spark, tmp
     assert_rows(job.table.read(), zip("ab"), "view_id")
 
 
-def test_a_live_folder_gives_one_batch_for_each_trigger(spark, tmp_path, monkeypatch):
+def test_a_backlog_is_drained_in_order_by_a_single_query(spark, tmp_path):
+    source = MessageFiles(publish(tmp_path / "topic", message_rows([None] * 19)[::-1]), 2)
+    consume(spark, source, job := Recorder(tmp_path), trigger_seconds=None)
+    assert job.batches == [*([n, n + 1] for n in range(0, 18, 2)), [18]]
+    assert len(job.runs) == 1
+    assert not list(tmp_path.rglob("*.done"))
+    assert len(spent_shares(spark, str(tmp_path))) == 1
+
+
+def test_a_repeated_delivery_and_a_backdated_file_are_each_read_once(spark, tmp_path):
+    source = MessageFiles(publish(tmp_path / "topic", message_rows([None, None])), 1)
+    job = Recorder(tmp_path)
+    job.catch_up(next(Feed(spark, job).poll(source).shares()))
+    assert spent_shares(spark, str(tmp_path)) == []
+    Feed(spark, job).take_in(source.read(spark), source.batch_size)
+    publish(tmp_path / "topic", message_rows([None], first_offset=2))
+    os.utime(tmp_path / "topic" / "1.parquet", (1, 1))
+    consume(spark, source, job, trigger_seconds=None)
+    assert job.batches == [[0], [1], [2]]
+
+
+def test_a_live_folder_gives_one_batch_for_each_trigger(spark, tmp_path):
     source = MessageFiles(publish(tmp_path / "topic", message_rows([{"id": 0}, {"id": 1}])), 1)
-    job, stored = CleanEvents(spark, str(tmp_path / "job")), []
+    job, stored, periods = CleanEvents(spark, str(tmp_path / "job")), [], set()
+    write, seconds = job.write, 4
 
-    def wait(moment):
+    def write_and_count(batch, batch_id):
+        periods.add(time.time() // seconds)
+        write(batch, batch_id)
         stored.append(job.table.read().count())
-        if len(stored) == 3:
-            publish(tmp_path / "topic", message_rows([{"id": 2}], first_offset=2))
+        if len(stored) == 2:
+            publish(tmp_path / "late", message_rows([{"id": 2}], first_offset=2))
+            (tmp_path / "late").rename(tmp_path / "topic" / "late")
         if stored[-1] == 3:
-            raise InterruptedError
-
-    monkeypatch.setattr("clickstar.streaming.feeds._wait_until", wait)
-    with pytest.raises(InterruptedError):
-        consume(spark, source, job)
-    assert stored == [1, 2, 2, 3]
+            raise InterruptedError("all are stored")
+
+    job.write = write_and_count
+    with pytest.raises(StreamingQueryException, match="all are stored"):
+        consume(spark, source, job, seconds)
+    assert stored == [1, 2, 3]
+    assert len(periods) == 3
+    assert not spark.streams.active
 
 
 def test_a_second_star_load_stops_the_first(tmp_path, warehouse, feed):
