@@ -106,6 +106,15 @@ def assert_rows(rows, expected, *columns):
 
 def rows_read(spark, action):
     """How many rows all scans, of files and of caches, deliver while `action` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def rows_shuffled(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """The figures of each stage that `action` runs."""
     context = spark.sparkContext
     group = uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -118,7 +127,7 @@ def rows_read(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Skipped stages have read nothing, and Spark forgets them first.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def physical_plan(rows):
