@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.events.parsing import valid_events
-from clickstar.operators.joins import lookup, matching, union_all
+from clickstar.operators.joins import lookup, matching, sieved, union_all
 from clickstar.operators.ranges import any_of, covering_ranges, within
 from clickstar.operators.sequences import as_of_join
 from clickstar.operators.sessions import IDLE_SECONDS, slot_of, with_session_start
@@ -49,19 +49,22 @@ class DeviceSessions(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
             self.log.append(events, batch_id)
-            with cached(self._changed_spans(events, batch_id)) as spans:
+            count = events.count()
+            with cached(self._changed_spans(events, count, batch_id)) as spans:
                 moved = ~F.col("is_new") & (F.col("first_stamp") != F.col("session_start"))
                 bounds = {"session_start": F.col("first_stamp"), "session_end": F.col("last_stamp")}
                 absorbed = spans.where(moved).withColumns(bounds)
-                self.table.upsert(self._sessions(events, spans, batch_id), batch_id, absorbed)
+                sessions = self._sessions(events, count, spans, batch_id)
+                self.table.upsert(sessions, batch_id, absorbed)
 
-    def _changed_spans(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _changed_spans(self, events: DataFrame, count: int, batch_id: int) -> DataFrame:
         """The batch's spans and the stored sessions that they touch, with their new start."""
         arrived = events.groupBy("device_id", "slot").agg(
             F.min("time_stamp").alias("first_stamp"), F.max("time_stamp").alias("last_stamp")
         )
         near = any_of([_reaches(*slots) for slots in covering_ranges(events, "slot")])
-        stored = self.table.before(batch_id, events.select("device_id"), near).withColumnsRenamed(
+        devices = events.select("device_id")
+        stored = self.table.before(batch_id, devices, near, count).withColumnsRenamed(
             {"session_start": "first_stamp", "session_end": "last_stamp"}
         )
         spans = with_session_start(union_all([arrived.drop("slot"), stored]), "device_id")
@@ -73,10 +76,13 @@ class DeviceSessions(StreamJob):
         }
         return spans.withColumns(marks).where("is_touched")
 
-    def _sessions(self, events: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
+    def _sessions(
+        self, events: DataFrame, count: int, spans: DataFrame, batch_id: int
+    ) -> DataFrame:
         """The changed sessions: their stored counts plus the ids that they have not had before.
 
-        Only sessions that merge are counted afresh, since their ids may overlap.
+        Only sessions that merge are counted afresh, since their ids may overlap. Logged events
+        that are not needed for this are dropped in the scan; any that remain change no count.
         """
         key, merges = self.table.key, F.col("merges")
         # A session has an event in every slot that it covers, so this adds no empty ones.
@@ -87,8 +93,10 @@ class DeviceSessions(StreamJob):
             stored_slots = slots.where("NOT is_new")
             resent = self.log.during(covering_ranges(stored_slots, "slot"))
             resent = resent.where(within("id", covering_ranges(events, "id")))
-            earlier = self.log.during(covering_ranges(stored_slots.where(merges), "slot")).union(
-                matching(resent, events.select("device_id", "id"))
+            merging = stored_slots.where(merges).select("device_id", "slot")
+            recounted = self.log.during(covering_ranges(merging, "slot"))
+            earlier = sieved(recounted, merging, merging.count()).union(
+                sieved(resent, events.select("device_id", "id"), count)
             )
             earlier = earlier.where(F.col("batch_id") < batch_id)
             sightings.append(earlier.withColumn("is_earlier", F.lit(True)))

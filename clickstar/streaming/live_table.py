@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.operators.joins import matching, union_all
+from clickstar.operators.joins import matching, sieved, union_all
 from clickstar.operators.ranges import covering_ranges, within
 from clickstar.operators.ranking import first_per_key
 from clickstar.plans.compaction import compact
@@ -49,13 +49,19 @@ class LiveTable:
         return self._current(self.changes.read())
 
     def before(
-        self, batch_id: int, among: DataFrame | None = None, near: Column | None = None
+        self,
+        batch_id: int,
+        among: DataFrame | None = None,
+        near: Column | None = None,
+        most: int | None = None,
     ) -> DataFrame:
         """The rows as a batch found them, whatever an earlier attempt at it wrote.
 
         Args:
             among: Keep only rows that agree with it, in columns that never change for a key.
             near: A filter for the scan. If a change passes it, so must the key's later ones.
+            most: An upper bound on the rows of `among`. With it, other keys are dropped before
+                any shuffle, though a few of them may remain.
         """
         changes = self.changes.read()
         changes = changes.where(F.col("batch_id") < batch_id) if batch_id else changes.limit(0)
@@ -64,7 +70,7 @@ class LiveTable:
         if among is not None:
             if batch_id and self.period in among.columns:
                 changes = changes.where(within(self.period, covering_ranges(among, self.period)))
-            changes = matching(changes, among)
+            changes = matching(changes, among) if most is None else sieved(changes, among, most)
         return self._current(changes)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
