@@ -113,11 +113,7 @@ class MessageFiles:
     def read(self, spark: SparkSession, positions: Mapping[int, int] | None = None) -> DataFrame:
         reader = spark.read.schema(ddl(MESSAGE_COLUMNS))
         messages = _unread(reader.parquet(self.path, recursiveFileLookup=True), positions)
-        # Payloads compress tenfold and are slow to parse, so a few splits must not idle cores.
-        cores = spark.sparkContext.defaultParallelism
-        if estimated_bytes(messages) <= cores / 2 * _SMALLEST_SPLIT_BYTES:
-            return messages.repartition(cores, *MESSAGE_KEY)
-        return messages
+        return on_all_cores(messages, estimated_bytes(messages))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages of all new files in each batch, in no order."""
@@ -126,6 +122,15 @@ class MessageFiles:
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
+def on_all_cores(messages: DataFrame, file_bytes: int) -> DataFrame:
+    """Spread messages from files over the cores, unless the files' splits do that already."""
+    # Payloads compress tenfold and are slow to parse, so a few splits must not idle cores.
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if file_bytes <= cores / 2 * _SMALLEST_SPLIT_BYTES:
+        return messages.repartition(cores, *MESSAGE_KEY)
+    return messages
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka reader into messages, with the broker time in UTC."""
     return records.select(

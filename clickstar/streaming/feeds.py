@@ -16,9 +16,9 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.schemas import MESSAGE_COLUMNS, MESSAGE_KEY, ddl
+from clickstar.schemas import MESSAGE_COLUMNS, ddl
 from clickstar.sources.files import Folder
-from clickstar.sources.topic import KafkaTopic, MessageFiles
+from clickstar.sources.topic import KafkaTopic, MessageFiles, on_all_cores
 from clickstar.streaming.job import TRIGGER_SECONDS, StreamJob
 from clickstar.streaming.shares import in_shares
 
@@ -26,7 +26,12 @@ REPLAY_BATCH_SETTING = "spark.clickstar.replayBatchSize"
 _DEFAULT_REPLAY_BATCH = 1_000_000
 # The endings of a share that the job's stream sees, and of one that it does not see yet.
 _PUBLISHED, _HELD = ".parquet", ".held"
-_SHARE_FORMAT = {"maxRecordsPerFile": 0, "compression": "zstd"}
+_SHARE_FORMAT = {
+    "maxRecordsPerFile": 0,
+    "compression": "zstd",
+    # Short row groups let many tasks read one share.
+    "parquet.block.row.count.limit": 10_000,
+}
 
 
 class Feed:
@@ -90,8 +95,8 @@ class Feed:
     def _published(self) -> DataFrame:
         reader = self._spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("maxFilesPerTrigger", 1)
         messages = reader.parquet(f"{self.path}/shares-*/*{_PUBLISHED}")
-        # A batch is one file, but is parsed on all cores.
-        return messages.repartition(self._spark.sparkContext.defaultParallelism, *MESSAGE_KEY)
+        firsts = self._folder.sizes(f"shares-*/{0:010}{_PUBLISHED}")
+        return on_all_cores(messages, min(firsts.values(), default=0))
 
 
 class _Intake(StreamJob):
